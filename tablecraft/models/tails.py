@@ -1,0 +1,98 @@
+"""Tail probabilities that turn a finished test statistic into a p-value.
+
+These take plain numbers, once per test or model term. The continued fractions are those of the
+NIST Digital Library of Mathematical Functions, sections 8.9 and 8.17.
+"""
+
+import math
+from collections.abc import Iterable
+from itertools import count
+
+# With more degrees of freedom than this, the F distribution is within 1e-7 of its chi-square limit,
+# which is also about as much as the log-gamma differences of the exact form would lose.
+_LIMIT_FREEDOM = 1e8
+_PRECISION = 1e-15
+
+
+def _continued_fraction(terms: Iterable[tuple[float, float]]) -> float:
+    """``a1 / (b1 + a2 / (b2 + ...))`` by the modified Lentz method."""
+    tiny = 1e-150
+    value, upper, lower = tiny, tiny, 0.0
+    for a, b in terms:
+        upper = (b + a / upper) or tiny
+        lower = 1 / ((b + a * lower) or tiny)
+        value *= upper * lower
+        if not abs(upper * lower - 1) > _PRECISION:
+            break
+    return value
+
+
+def _regularized_beta(x: float, complement: float, a: float, b: float) -> float:
+    """``I_x(a, b)``. ``complement`` is ``1 - x``, given separately to keep its digits."""
+    if x <= 0:
+        return 0.0
+    if x * (b + 1) > complement * (a + 1):
+        return 1 - _regularized_beta(complement, x, b, a)
+
+    def terms():
+        yield 1.0, 1.0
+        for m in count():
+            yield -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1)), 1.0
+            yield (m + 1) * (b - m - 1) * x / ((a + 2 * m + 1) * (a + 2 * m + 2)), 1.0
+
+    log_beta = math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
+    front = math.exp(a * math.log(x) + b * math.log(complement) - log_beta) / a
+    return front * _continued_fraction(terms())
+
+
+def chi_square_tail(statistic: float, freedom: float) -> float:
+    """The probability that a chi-square variable exceeds ``statistic``."""
+    a, x = freedom / 2, statistic / 2
+    if x <= 0 or a <= 0:
+        return 1.0
+    front = math.exp(a * math.log(x) - x - math.lgamma(a))
+    if x >= a + 1:
+        terms = ((-k * (k - a) if k else 1.0, x + 2 * k + 1 - a) for k in count())
+        return front * _continued_fraction(terms)
+    term = total = 1 / a
+    for k in count(1):
+        term *= x / (a + k)
+        total += term
+        if not term > total * _PRECISION:
+            break
+    return 1 - front * total
+
+
+def f_tail(statistic: float, upper_freedom: float, lower_freedom: float) -> float:
+    """The probability that an F variable exceeds ``statistic``."""
+    scaled = max(statistic, 0.0) * upper_freedom
+    if lower_freedom > _LIMIT_FREEDOM:
+        return chi_square_tail(scaled, upper_freedom)
+    whole = lower_freedom + scaled
+    return _regularized_beta(
+        lower_freedom / whole, scaled / whole, lower_freedom / 2, upper_freedom / 2
+    )
+
+
+def t_two_sided(statistic: float, freedom: float) -> float:
+    """The probability that Student's t lies farther from 0 than ``statistic``."""
+    return f_tail(statistic * statistic, 1, freedom)
+
+
+def normal_two_sided(statistic: float) -> float:
+    """The probability that a standard normal variable lies farther from 0 than ``statistic``."""
+    return math.erfc(abs(statistic) / math.sqrt(2))
+
+
+def t_critical(confidence: float, freedom: float) -> float:
+    """The half-width, in standard errors, of a two-sided interval under Student's t."""
+    low, high = 0.0, 1.0
+    while t_two_sided(high, freedom) > 1 - confidence:
+        low, high = high, 2 * high
+    while high - low > 1e-13 * high:
+        middle = (low + high) / 2
+        if t_two_sided(middle, freedom) > 1 - confidence:
+            low = middle
+        else:
+            high = middle
+    return high

@@ -36,7 +36,7 @@ def frequent_itemsets(baskets: DataFrame, min_support: float) -> DataFrame:
     # FP-growth reads its input several times.
     stored = cut_lineage(baskets.select("items"))
     all_orders = max(stored.count(), 1)
-    # 0.09 * 100 exceeds 9 in floating point. Halfway between two counts, the threshold is safe.
+    # 0.07 * 100 exceeds 7 in floating point. Halfway between two counts, the threshold is safe.
     least_count = math.ceil(Fraction(str(min_support)) * all_orders)
     model = FPGrowth(itemsCol="items", minSupport=(least_count - 0.5) / all_orders).fit(stored)
     return model.freqItemsets.select(

@@ -9,6 +9,7 @@ from tablecraft.operators.cleaning import drop_missing
 from tablecraft.operators.periods import event_phase, events_per_period, mean_events_between
 from tablecraft.operators.profile import value_counts
 from tablecraft.sources.csv_files import write_csv
+from tablecraft.sources.folders import require_apart
 from tablecraft.sources.json_files import read_json_lines
 
 # ``ts`` and ``registration`` are epoch milliseconds. Anonymous visitors have an empty ``user_id``.
@@ -94,16 +95,18 @@ def listeners_by(log: DataFrame, attribute: str) -> DataFrame:
 
 def approx_daily_listeners(log: DataFrame) -> DataFrame:
     """Known listeners' exact events and estimated number per UTC date, shuffling only sketches."""
+    sketch = F.hll_sketch_agg("user_id", _SKETCH_BITS)
+    # A sketch that was never merged estimates from the order in which it saw its values. Merged
+    # with itself, it gives one answer for one set of ids, however the rows repeat or are spread.
+    listeners = F.hll_sketch_estimate(F.hll_union(sketch, sketch))
     return (
         drop_missing(log, ["user_id", "ts"], blank=True)
         .groupBy(log_date().alias("log_date"))
-        .agg(
-            F.count("*").alias("event_count"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("user_id", _SKETCH_BITS)).alias("listeners"),
-        )
+        .agg(F.count("*").alias("event_count"), listeners.alias("listeners"))
     )
 
 
 def run_log_to_csv(spark: SparkSession, log: str, output: str, schema: str | None = None) -> DataFrame:
     """Convert a JSON Lines log to CSV with a header, inferring the schema if none is given."""
+    require_apart(spark, output, log)
     return write_csv(read_json_lines(spark, log, schema, strict=True), output)

@@ -15,7 +15,7 @@ from tablecraft.operators.profile import row_counts
 from tablecraft.plans import sensors
 from tablecraft.plans.sensors import CUSTOMER_SCHEMA, DEVICE_SCHEMA, READING_SCHEMA, ConsentRule
 from tablecraft.sources.catalog import create_database, external_table, publish_table
-from tablecraft.sources.folders import subfolder
+from tablecraft.sources.folders import require_apart, subfolder
 from tablecraft.sources.json_files import read_json_lines, write_json_lines
 
 
@@ -45,6 +45,7 @@ def zone_path(root: str, zone: str) -> str:
 
 def run_customer_trusted(spark: SparkSession, registrations: str, output: str) -> DataFrame:
     """Keep each email's earliest registration, if it gives research consent."""
+    require_apart(spark, output, registrations)
     landed = read_json_lines(spark, registrations, CUSTOMER_SCHEMA)
     return write_json_lines(sensors.trusted_customers(landed), output)
 
@@ -53,6 +54,7 @@ def run_accelerometer_trusted(
     spark: SparkSession, readings: str, customers: str, output: str
 ) -> DataFrame:
     """Keep the landed phone readings of trusted customers."""
+    require_apart(spark, output, readings, customers)
     landed = read_json_lines(spark, readings, READING_SCHEMA)
     trusted = read_json_lines(spark, customers, CUSTOMER_SCHEMA)
     return write_json_lines(sensors.trusted_readings(landed, trusted), output)
@@ -60,6 +62,7 @@ def run_accelerometer_trusted(
 
 def run_customer_curated(spark: SparkSession, customers: str, readings: str, output: str) -> DataFrame:
     """Keep the trusted customers who have a trusted phone reading."""
+    require_apart(spark, output, customers, readings)
     trusted = read_json_lines(spark, customers, CUSTOMER_SCHEMA)
     their_readings = read_json_lines(spark, readings, READING_SCHEMA)
     return write_json_lines(sensors.curated_customers(trusted, their_readings), output)
@@ -69,6 +72,7 @@ def run_step_trainer_trusted(
     spark: SparkSession, device_rows: str, customers: str, output: str
 ) -> DataFrame:
     """Keep the landed step-trainer rows of curated customers' devices."""
+    require_apart(spark, output, device_rows, customers)
     landed = read_json_lines(spark, device_rows, DEVICE_SCHEMA)
     curated = read_json_lines(spark, customers, CUSTOMER_SCHEMA)
     return write_json_lines(sensors.trusted_device_rows(landed, curated), output)
@@ -78,6 +82,7 @@ def run_training_curated(
     spark: SparkSession, device_rows: str, readings: str, output: str
 ) -> DataFrame:
     """Pair trusted step-trainer rows and trusted phone readings of the same instant."""
+    require_apart(spark, output, device_rows, readings)
     devices = read_json_lines(spark, device_rows, DEVICE_SCHEMA)
     phones = read_json_lines(spark, readings, READING_SCHEMA)
     return write_json_lines(sensors.training_pairs(devices, phones), output)
@@ -118,6 +123,7 @@ def run_consent_append(
 
     A second run adds the rows again; ``streaming.sensors.ingest_consenting`` takes each file once.
     """
+    require_apart(spark, output, registrations)
     passed = sensors.filter_consent(read_json_lines(spark, registrations, CUSTOMER_SCHEMA), rule)
     return write_json_lines(passed, output, append=True, partition_by=partition_by)
 

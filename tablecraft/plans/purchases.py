@@ -15,7 +15,7 @@ from tablecraft.operators.ordering import first_per_key
 from tablecraft.operators.profile import row_counts
 from tablecraft.session import run_together
 from tablecraft.sources.csv_files import read_csv, write_csv
-from tablecraft.sources.folders import subfolder
+from tablecraft.sources.folders import qualified, require_apart, subfolder
 from tablecraft.sources.json_files import parse_json_objects, read_json_texts, write_json_lines
 from tablecraft.sources.scratch import materialize
 
@@ -156,7 +156,8 @@ def run_normalize_transactions(
 def run_clean_contacts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Clean a customers CSV, in place unless another folder is given."""
     cleaned = clean_contacts(read_csv(spark, source))
-    if output in (None, source):
+    if output is None or qualified(spark, output) == qualified(spark, source):
         # The cleaned rows must be stored safely before the files they came from are replaced.
         return write_csv(materialize(cleaned), source)
+    require_apart(spark, output, source)
     return write_csv(cleaned, output)

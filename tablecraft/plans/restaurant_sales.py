@@ -20,7 +20,7 @@ from tablecraft.operators.reshape import one_hot
 from tablecraft.operators.splits import TEST, TRAIN, split_rows, train_test_split
 from tablecraft.session import run_together
 from tablecraft.sources.csv_files import read_csv, write_csv
-from tablecraft.sources.folders import subfolder
+from tablecraft.sources.folders import require_apart, subfolder
 from tablecraft.sources.outputs import write_outputs
 from tablecraft.sources.scratch import materialize
 from tablecraft.sources.tables import small_table
@@ -135,6 +135,7 @@ def input_components(sales: DataFrame) -> Components:
 
 def run_weather_stack(spark: SparkSession, cities: Mapping[str, str], output: str) -> DataFrame:
     """Stack one weather CSV per city into one CSV with month, season and weekend columns."""
+    require_apart(spark, output, *cities.values())
     tables = run_together(spark, [partial(read_csv, spark, path) for path in cities.values()])
     return write_csv(stack_cities(dict(zip(cities, tables))), output)
 
@@ -149,6 +150,7 @@ def run_daily_sales(
     schema: str = STACKED_SCHEMA,
 ) -> DataFrame:
     """Build the sales data set, as CSV, from a weather CSV with the given schema."""
+    require_apart(spark, output, source)
     weather = read_csv(spark, source, schema)
     return write_csv(daily_sales(weather, populations, weekend_weights, season_weights), output)
 

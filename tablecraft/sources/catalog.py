@@ -24,9 +24,11 @@ def _column_list(fields: Sequence[StructField]) -> str:
     return ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in fields)
 
 
-def create_database(spark: SparkSession, name: str, path: str) -> None:
-    """Create a database at ``path`` unless one of that name exists."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_literal(qualified(spark, path))}")
+def create_database(spark: SparkSession, name: str, root: str) -> None:
+    """Create a database for the folders below ``root``, unless one of that name exists."""
+    # Dropping a database deletes its location, so that must not be the folder with the data.
+    location = qualified(spark, subfolder(root, "_database"))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_literal(location)}")
 
 
 def table_location(spark: SparkSession, name: str) -> str:
@@ -119,7 +121,13 @@ def publish_table(df: DataFrame, name: str, path: str, partition_by: Sequence[st
     partitions; a column that a delivery lacks is null in its rows. No stored file is rewritten.
     """
     spark = df.sparkSession
-    external_table(spark, name, df.schema, path, partition_by=partition_by)
+    schema = df.schema
+    if not spark.catalog.tableExists(name) and glob(spark, subfolder(path, "[^_.]*")):
+        # The catalog has forgotten the table, and earlier deliveries may have had more columns.
+        stored = spark.read.parquet(path, mergeSchema=True).drop(*partition_by)
+        schema = stored.unionByName(df, allowMissingColumns=True).schema
+    external_table(spark, name, schema, path, partition_by=partition_by)
+
     known = {existing.lower() for existing in spark.table(name).columns}
     if added := [field for field in df.schema if field.name.lower() not in known]:
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({_column_list(added)})")

@@ -32,12 +32,14 @@ def read_csv(
     null_value: str | None = None,
     infer_types: bool = False,
     line_breaks: bool = True,
+    line_ending: str | None = None,
 ) -> DataFrame:
     """Read CSV files. A byte-order mark is skipped; a wrong header or malformed row is an error.
 
     Without a schema every column is text, unless ``infer_types`` spends a pass on finding types.
     ``null_value`` is a text that also means null. Pass ``line_breaks=False`` if no value holds
-    one: Spark can then split a large file among tasks.
+    one: Spark can then split a large file among tasks. ``line_ending`` is taken from a file's first
+    line break unless given, which misleads if that one lies inside a value.
     """
     reader = spark.read.options(
         **DIALECT,
@@ -48,11 +50,17 @@ def read_csv(
         multiLine=line_breaks,
         nullValue=null_value or _UNUSED_MARKER,
     )
-    return reader.csv(path, schema=schema)
+    return reader.csv(path, schema=schema, lineSep=line_ending)
 
 
 def write_csv(df: DataFrame, path: str, *, header: bool = True) -> DataFrame:
-    """Replace a folder of CSV files and return its stored rows."""
+    """Replace a folder of CSV files and return its stored rows.
+
+    Readers skip blank lines, so a frame of a single column spells its nulls ``NULL``.
+    """
+    null_value = "NULL" if len(df.columns) == 1 else None
     writer = df.write.options(**DIALECT, header=header, maxRecordsPerFile=ROWS_PER_FILE)
-    writer.mode("overwrite").csv(path)
-    return read_csv(df.sparkSession, path, df.schema, header=header)
+    writer.csv(path, mode="overwrite", nullValue=null_value, lineSep="\n")
+    return read_csv(
+        df.sparkSession, path, df.schema, header=header, null_value=null_value, line_ending="\n"
+    )

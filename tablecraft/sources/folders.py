@@ -21,6 +21,15 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def require_apart(spark: SparkSession, output: str, *sources: str) -> None:
+    """Refuse an output folder that overlaps a source: replacing it would destroy or feed the input."""
+    written = subfolder(qualified(spark, output), "")
+    for source in sources:
+        read = subfolder(qualified(spark, source), "")
+        if read.startswith(written) or written.startswith(read):
+            raise ValueError(f"the output {output} overlaps the input {source}")
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The qualified paths that match a glob pattern, in order."""
     file_system, location = _resolve(spark, pattern)

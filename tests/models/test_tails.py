@@ -1,0 +1,44 @@
+import math
+
+import pytest
+
+from tablecraft.models import tails
+from tests import brute_force
+
+
+@pytest.mark.parametrize(
+    ("freedom", "critical"),
+    [(1, 12.7062047), (2, 4.3026527), (10, 2.2281389), (120, 1.9799304), (1e12, 1.9599640)],
+)
+def test_published_critical_values_of_t(freedom, critical):
+    assert tails.t_critical(0.95, freedom) == pytest.approx(critical, abs=1e-7)
+
+
+@pytest.mark.parametrize("freedom", [1, 2.5, 30, 5000])
+@pytest.mark.parametrize("t", [0, 1e-9, -0.3, 1.7, 6])
+def test_t_tail_matches_the_integrated_density(t, freedom):
+    assert tails.t_two_sided(t, freedom) == pytest.approx(brute_force.t_p_value(t, freedom), abs=1e-10)
+
+
+@pytest.mark.parametrize("freedom", [1, 4, 7, 300])
+@pytest.mark.parametrize("statistic", [0.01, 3.84, 12, 320])
+def test_chi_square_tail_matches_the_integrated_density(statistic, freedom):
+    expected = brute_force.chi_square_p_value(statistic, freedom)
+    assert tails.chi_square_tail(statistic, freedom) == pytest.approx(expected, abs=1e-10)
+
+
+@pytest.mark.parametrize(("f", "upper", "lower"), [(3.325835, 5, 10), (2.447064, 8, 20)])
+def test_published_five_percent_points_of_f(f, upper, lower):
+    assert tails.f_tail(f, upper, lower) == pytest.approx(0.05, abs=1e-7)
+
+
+@pytest.mark.parametrize("freedom", [1e7, 1e8, 1.01e8, 1e13])
+@pytest.mark.parametrize("t", [0.5, 1.75, 3])
+def test_t_approaches_the_normal_for_any_number_of_rows(t, freedom):
+    assert tails.t_two_sided(t, freedom) == pytest.approx(tails.normal_two_sided(t), abs=5e-7)
+
+
+def test_extreme_statistics_end():
+    assert tails.t_two_sided(1e200, 5) == tails.chi_square_tail(1e300, 3) == 0
+    assert math.isnan(tails.t_two_sided(math.nan, 5))
+    assert math.isnan(tails.chi_square_tail(math.nan, 5))

@@ -1,11 +1,18 @@
 """Comparing results with expected rows, SQL and plans."""
 
+import json
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
+SPARK_FAILURES = (PySparkException, Py4JJavaError)
+
 SPARK_TYPES = {
     "BIGINT": "bigint",
     "BOOLEAN": "boolean",
@@ -64,3 +71,18 @@ def assert_matches_sql(df: DataFrame, data_dir: str, sql: str) -> None:
     types = [SPARK_TYPES.get(str(each), str(each)) for each in expected.types]
     assert df.dtypes == list(zip(expected.columns, types)), f"{df.dtypes} {expected.columns} {types}"
     assert_rows(df, expected.fetchall())
+
+
+def write_lines(path: str, *records: dict | str) -> None:
+    """Write a text file, with dicts as JSON, creating its folders."""
+    file = Path(path)
+    file.parent.mkdir(parents=True, exist_ok=True)
+    lines = (record if isinstance(record, str) else json.dumps(record) for record in records)
+    file.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text; the final adaptive one if the frame has been collected."""
+    with redirect_stdout(StringIO()) as printed:
+        df.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tablecraft.functions.numbers import linear_combination
 from tablecraft.models.linear import LinearModel
 from tablecraft.models.moments import Moments
-from tablecraft.operators.cleaning import finite_rows
 from tablecraft.sources.tables import small_table
 
 
@@ -31,7 +30,7 @@ class Components:
             name: linear_combination(dict(zip(features, direction)))
             for name, direction in zip(self.names[:k], self.directions)
         }
-        return self.stats.standardize(finite_rows(df, features)).withColumns(projections).drop(*features)
+        return self.stats.standardize(df).withColumns(projections).drop(*features)
 
     def on_raw_features(self, model: LinearModel) -> LinearModel:
         """A model of scores restated on the unscaled features, so that it can be used alone."""

@@ -20,7 +20,7 @@ from tablecraft.models.linear import LinearModel, independent_columns
 from tablecraft.models.moments import Moments, moments
 from tablecraft.models.selection import Direction, Features, Step, select_features
 from tablecraft.models.tails import normal_two_sided
-from tablecraft.operators.cleaning import finite_rows
+from tablecraft.operators.cleaning import as_doubles
 from tablecraft.sources.tables import small_table
 
 COEFFICIENT_SCHEMA = """
@@ -184,13 +184,12 @@ class _Fitter:
 @contextmanager
 def _fitter(df: DataFrame, label: str, features: Sequence[str]) -> Iterator[_Fitter]:
     names = [*features, label]
-    rows = finite_rows(df, names).where(column(label).cast("double").isin(0, 1))
+    rows = df.where(column(label).cast("double").isin(0, 1))
     stats = moments(rows, names)
     if stats.deviation[-1] == 0:
         raise ValueError(f"the complete rows must hold both labels, 0 and 1, in {label}")
     feature_stats = stats.select(features)
-    matrix = feature_stats.standardize(rows).select(*(column(n).cast("double") for n in names))
-    with cached_rows(matrix) as sum_over_rows:
+    with cached_rows(as_doubles(feature_stats.standardize(rows), names)) as sum_over_rows:
         yield _Fitter(feature_stats, float(stats.mean[-1]), sum_over_rows)
 
 

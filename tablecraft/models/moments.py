@@ -7,14 +7,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecraft.functions.columns import column, quoted
+from tablecraft.functions.columns import quoted
 from tablecraft.functions.numbers import double_literal
 from tablecraft.models.blocks import sum_over_rows
-from tablecraft.operators.cleaning import finite_rows
+from tablecraft.operators.cleaning import as_doubles, finite_rows
 
 # Up to this many columns, their products fit one compiled aggregate, which is the fastest way.
 # Beyond it the JVM stops compiling the aggregate, and a matrix product in NumPy wins.
-_WIDEST_SQL_AGGREGATE = 10
+_WIDEST_SQL_AGGREGATE = 12
 
 
 @dataclass(frozen=True)
@@ -49,14 +49,19 @@ class Moments:
         return self.scatter * np.outer(factors, factors) / max(self.count, 1)
 
     def standardize(self, df: DataFrame) -> DataFrame:
-        """Replace these columns by z-scores, or by 0 where the column was constant."""
+        """The rows in which these columns are finite, with z-scores in them; 0 for a constant."""
         scores = {
-            name: F.expr(f"({quoted(name)} - {double_literal(mean)}) / {double_literal(deviation)}")
-            if deviation > 0
-            else F.lit(0.0)
+            name: F.expr(_rescaled(name, mean, deviation) if deviation > 0 else "0D")
             for name, mean, deviation in zip(self.columns, self.mean, self.deviation)
         }
-        return df.withColumns(scores)
+        return finite_rows(df, self.columns).withColumns(scores)
+
+
+def _rescaled(name: str, origin: float, unit: float = 1.0) -> str:
+    # For complete rows only. Once Spark knows that a value cannot be null, it generates no null
+    # checks around it, and wide sums of products stay short enough for the JVM to compile.
+    offset = f"double({quoted(name)}) - {double_literal(origin)}"
+    return f"coalesce(({offset}) / {double_literal(unit)}, 0D)"
 
 
 def _products_in_sql(shifted: DataFrame) -> np.ndarray:
@@ -71,15 +76,14 @@ def _products_in_sql(shifted: DataFrame) -> np.ndarray:
 def moments(df: DataFrame, columns: Sequence[str]) -> Moments:
     """The moments of the rows in which all ``columns`` are finite, from one scan."""
     width = len(columns)
-    values = finite_rows(df, columns).select(*(column(name).cast("double") for name in columns))
-    values = values.toDF(*(f"x{position}" for position in range(width)))
+    rows = finite_rows(df, columns)
     # Measured from one of the rows, a large offset costs no digits and a constant is exactly 0.
-    origin = values.first()
+    origin = as_doubles(rows, columns).first()
     if origin is None:
         return Moments(tuple(columns), 0, np.zeros(width), np.zeros((width, width)))
 
-    offsets = (f"{x} - {double_literal(start)} AS {x}" for x, start in zip(values.columns, origin))
-    shifted = values.selectExpr("1D AS one", *offsets)
+    offsets = ["1D", *map(_rescaled, columns, origin)]
+    shifted = rows.selectExpr(*(f"{offset} AS x{i}" for i, offset in enumerate(offsets)))
     if width <= _WIDEST_SQL_AGGREGATE:
         products = _products_in_sql(shifted)
     else:
@@ -92,4 +96,4 @@ def moments(df: DataFrame, columns: Sequence[str]) -> Moments:
 
 def standardize(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows in which all ``columns`` are finite, with those scaled to mean 0 and deviation 1."""
-    return moments(df, columns).standardize(finite_rows(df, columns))
+    return moments(df, columns).standardize(df)

@@ -1,14 +1,12 @@
 """Missing values, repairs, and rules that rows should keep."""
 
-import operator
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecraft.functions.columns import column
-from tablecraft.functions.numbers import finite, is_finite
+from tablecraft.functions.columns import column, quoted
+from tablecraft.functions.numbers import finite
 from tablecraft.functions.text import contains_text
 from tablecraft.sources.tables import Schema, as_struct
 
@@ -21,7 +19,7 @@ def floating_columns(df: DataFrame) -> list[str]:
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Treat NaN as missing. Left alone, Spark counts it as a value above all others."""
     return df.withColumns(
-        {name: F.when(~F.isnan(column(name)), column(name)) for name in floating_columns(df)}
+        {name: F.expr(f"nanvl({quoted(name)}, NULL)") for name in floating_columns(df)}
     )
 
 
@@ -33,9 +31,9 @@ def non_finite_to_null(df: DataFrame) -> DataFrame:
 def is_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> Column:
     """Whether a row has a null or NaN in any column, or in any of ``subset``."""
     names = df.columns if subset is None else subset
-    nulls = [column(name).isNull() for name in names]
-    nans = [F.isnan(column(name)) for name in floating_columns(df) if name in names]
-    return reduce(operator.or_, nulls + nans)
+    nulls = [f"{quoted(name)} IS NULL" for name in names]
+    nans = [f"isnan({quoted(name)})" for name in floating_columns(df) if name in names]
+    return F.expr(" OR ".join(nulls + nans))
 
 
 def drop_missing(
@@ -52,7 +50,13 @@ def drop_missing(
 
 def finite_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep the rows in which all these numeric columns hold a finite value."""
-    return df.where(reduce(operator.and_, map(is_finite, columns)))
+    tests = [f"abs(double({quoted(name)})) < double('inf')" for name in columns]
+    return df.where(" AND ".join(tests)) if tests else df
+
+
+def as_doubles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Only these columns, as doubles."""
+    return df.selectExpr(*(f"double({name}) AS {name}" for name in map(quoted, columns)))
 
 
 def conform(df: DataFrame, schema: Schema) -> DataFrame:

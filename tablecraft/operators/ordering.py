@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablecraft.functions.columns import column
+from tablecraft.functions.columns import column, quoted
 from tablecraft.sources.scratch import cut_lineage
 from tablecraft.sources.tables import small_table
 
@@ -22,11 +22,12 @@ def first_per_key(
     The order is ascending with nulls first, or descending with nulls last if ``latest``. Null keys
     form a group. As an aggregate it sends one row per key and task through the shuffle.
     """
-    ranked = F.struct(*map(column, dict.fromkeys([*order, *df.columns])))
-    winners = df.groupBy(*map(column, keys)).agg((F.max if latest else F.min)(ranked).alias("_row"))
+    ranked = F.struct(*map(quoted, dict.fromkeys([*order, *df.columns])))
+    winner = F.max(ranked) if latest else F.min(ranked)
+    winners = df.groupBy(*map(quoted, keys)).agg(winner.alias("_row"))
     # The keys are taken from the winning row too. A later join on them then shuffles this side
     # itself, which adaptive execution requires before it splits a hot key on the other side.
-    return winners.select(*(F.col("_row")[name].alias(name) for name in df.columns))
+    return winners.selectExpr(*(f"_row.{quoted(name)}" for name in df.columns))
 
 
 def number_rows(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:

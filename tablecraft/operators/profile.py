@@ -5,10 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecraft.functions.columns import column
+from tablecraft.functions.columns import column, quoted
 from tablecraft.functions.numbers import is_finite
 from tablecraft.operators.cleaning import floating_columns, nan_to_null
-from tablecraft.operators.joins import union_tagged
+from tablecraft.operators.joins import union_all, union_tagged
 from tablecraft.operators.quantiles import QUARTILES, summarize
 from tablecraft.operators.reshape import stack_columns
 from tablecraft.sources.tables import from_values
@@ -43,28 +43,20 @@ def table_profile(df: DataFrame) -> DataFrame:
     NaN counts as null. ``duplicate_rows`` are the rows beyond the first copy of each.
     """
     distinct_rows = value_counts(nan_to_null(df), df.columns, "_copies")
-
-    def rows_where(condition):
-        return F.coalesce(F.sum(F.when(condition, F.col("_copies"))), F.lit(0))
-
-    per_column = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(data_type).alias("data_type"),
-            rows_where(column(name).isNull()).alias("missing_count"),
-        )
-        for name, data_type in df.dtypes
-    ]
-    totals = distinct_rows.agg(
-        F.array(*per_column).alias("columns"),
-        rows_where(F.lit(True)).alias("row_count"),
-        F.count("*").alias("distinct_rows"),
+    missing = (f"nvl(sum(if({quoted(name)} IS NULL, _copies, 0)), 0)" for name in df.columns)
+    totals = distinct_rows.selectExpr(
+        f"array({', '.join(missing)}) AS missing",
+        "nvl(sum(_copies), 0) AS row_count",
+        "nvl(sum(_copies - 1), 0) AS duplicate_rows",
     )
+    names, types = (F.lit(list(each)) for each in zip(*df.dtypes))
     return totals.select(
-        F.inline("columns"),
+        F.inline(F.arrays_zip(names, types, "missing")).alias(
+            "column_name", "data_type", "missing_count"
+        ),
         "row_count",
         F.lit(len(df.columns)).alias("column_count"),
-        (F.col("row_count") - F.col("distinct_rows")).alias("duplicate_rows"),
+        "duplicate_rows",
     )
 
 
@@ -86,34 +78,30 @@ def value_domains(df: DataFrame) -> DataFrame:
     return value_counts(stacked, stacked.columns)
 
 
-def _one_row_per_column(summary: DataFrame, columns: Sequence[str], counts: list[str]) -> DataFrame:
-    """An empty table forms no groups, but its columns are still reported."""
-    names = from_values(summary.sparkSession, columns, "column_name")
-    return names.join(summary, "column_name", "left").fillna(0, counts)
+def _cells(df: DataFrame, columns: Sequence[str], data_type: str) -> DataFrame:
+    """The stacked columns and one null for each, so that an empty table is described too."""
+    names = from_values(df.sparkSession, columns, "column_name")
+    return union_all([stack_columns(df, columns, data_type), names])
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each column's finite values."""
-    summary = summarize(stack_columns(df, columns, "double"), ["column_name"], "value")
-    return _one_row_per_column(summary, columns, ["n_values"]).select(
+    summary = summarize(_cells(df, columns, "double"), ["column_name"], "value")
+    return summary.select(
         "column_name", "n_values", "mean_value", "std_value", "min_value", *QUARTILES, "max_value"
     )
 
 
 def describe_categorical(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's non-null count, distinct count and most frequent value; ties go to the lower."""
-    counts = value_counts(stack_columns(df, columns, "string"), ["column_name", "value"], "n")
-    summary = (
-        counts.where(F.col("value").isNotNull())
-        .groupBy("column_name")
-        .agg(
-            F.sum("n").alias("n_values"),
-            F.count("*").alias("n_distinct"),
-            F.min_by("value", F.struct(-F.col("n"), "value")).alias("top_value"),
-            F.max("n").alias("top_count"),
-        )
+    cells = _cells(df, columns, "string")
+    counts = cells.groupBy("column_name", "value").agg(F.count("value").alias("n"))
+    return counts.groupBy("column_name").agg(
+        F.sum("n").alias("n_values"),
+        F.count("value").alias("n_distinct"),
+        F.min_by("value", F.struct(-F.col("n"), "value")).alias("top_value"),
+        F.nullif(F.max("n"), F.lit(0)).alias("top_count"),
     )
-    return _one_row_per_column(summary, columns, ["n_values", "n_distinct"])
 
 
 def group_stats(df: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -3,15 +3,18 @@
 Spark's ``percentile`` gathers each group's values in one task. Here a first scan counts the values
 in narrow bands, which shows the band that holds each wanted rank, and a second scan sorts those
 bands alone. While a band is still too full for one task, an extra scan cuts it finer.
+
+Between scans, the state is one row per group and wanted rank: the range ``[low, high]`` known to
+hold it, the ``size`` of that range, and the ``rank`` counted from the range's start.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import column
-from tablecraft.functions.numbers import finite
+from tablecraft.functions.numbers import double_literal, finite
 from tablecraft.sources.scratch import cut_lineage
 
 QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
@@ -20,7 +23,13 @@ VALUES_PER_TASK = 2_000_000
 BROADCAST_BYTES = 32 * 1024 * 1024
 
 _MOMENTS = ["n_values", "mean_value", "std_value", "min_value", "max_value"]
-_FINER_CELLS = 4096
+_EXTENT = ["count(value) AS size", "min(value) AS low", "max(value) AS high"]
+_RANK_IS_INSIDE = "rank >= 0 AND rank < size"
+
+# Band numbers rise with the value, and bands are 1.6% wide at every magnitude. The logarithm of
+# the smallest double is above -750, so the sign alone keeps negative and positive values apart.
+_BAND = "if(value = 0, 0, int(sign(value)) * int((ln(abs(value)) + 750) * 64))"
+_FINER_CELL = "floor((value - low) / (high - low) * 4096)"
 
 
 def summarize(
@@ -36,115 +45,98 @@ def summarize(
     ``min_value``, ``max_value``, and one per entry of ``quantiles``, interpolated linearly at
     position ``p * (n - 1)``. A group without values has a count of 0 and nulls.
     """
-    keys = [f"_key{position}" for position in range(len(by))]
+    keys = [f"key{position}" for position in range(len(by))]
     values = df.select(*map(column, by), finite(column(value).cast("double"))).toDF(*keys, "value")
-    values = values.withColumn("band", _band(F.col("value")))
+    values = values.selectExpr("*", f"{_BAND} AS band")
     bands = _bands_with_moments(values, keys)
 
     if quantiles:
-        ranks = _resolve(values, _wanted_ranks(bands, keys, quantiles), keys, values_per_task)
-        result = ranks.groupBy(*keys, *_MOMENTS).agg(*map(_interpolated, quantiles))
+        wanted = _wanted_ranks(bands, keys, set(quantiles.values()))
+        ranks = _resolve(values, wanted, keys, values_per_task)
+        result = ranks.groupBy(*keys, *_MOMENTS).agg(*map(_interpolated, quantiles.values()))
     else:
         result = bands.select(*keys, *_MOMENTS).distinct()
     return result.toDF(*by, *_MOMENTS, *quantiles)
 
 
-def _band(value: Column) -> Column:
-    """A band number that rises with the value. Bands are 1.6% wide at every magnitude."""
-    # The logarithm of the smallest double is above -750, so the sign alone orders the two sides.
-    magnitude = F.floor((F.log(F.abs(value)) + 750) * 64)
-    return F.when(value > 0, magnitude).when(value < 0, -magnitude).when(value == 0, 0)
+def _over(partition: Sequence[str], frame: str = "") -> str:
+    return f"OVER (PARTITION BY {', '.join(partition) or 'true'} {frame})"
 
 
-def _extent() -> list[Column]:
-    return [F.count("value").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")]
+def _values_before(partition: Sequence[str]) -> str:
+    return f"(sum(size) {_over(partition, 'ORDER BY low ROWS UNBOUNDED PRECEDING')} - size)"
 
 
 def _bands_with_moments(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each band's size and extremes, beside its whole group's moments."""
-    bands = values.groupBy(*keys, "band").agg(
-        *_extent(), F.sum("value").alias("total"), F.var_pop("value").alias("spread")
-    )
-    group = Window.partitionBy(*keys)
-    bands = bands.withColumns(
-        {
-            "n_values": F.sum("size").over(group),
-            "mean_value": F.try_divide(F.sum("total").over(group), F.sum("size").over(group)),
-            "min_value": F.min("low").over(group),
-            "max_value": F.max("high").over(group),
-        }
+    """Each band's extent and the number of values before it, beside its whole group's moments."""
+    measures = [*_EXTENT, "avg(value) AS centre", "var_pop(value) AS spread"]
+    group = _over(keys)
+    squares = f"sum(size * (spread + pow(centre - mean_value, 2))) {group}"
+    return (
+        values.groupBy(*keys, "band")
+        .agg(*map(F.expr, measures))
+        .selectExpr(
+            "*",
+            f"{_values_before(keys)} AS before",
+            f"sum(size) {group} AS n_values",
+            f"try_divide(sum(size * centre) {group}, sum(size) {group}) AS mean_value",
+            f"min(low) {group} AS min_value",
+            f"max(high) {group} AS max_value",
+        )
+        .selectExpr(
+            "* EXCEPT (centre, spread)",
+            f"sqrt(try_divide(if(min_value = max_value, 0, {squares}), n_values - 1)) AS std_value",
+        )
     )
-    off_centre = F.try_divide("total", "size") - F.col("mean_value")
-    squares = F.sum(F.col("size") * (F.col("spread") + off_centre * off_centre)).over(group)
-    deviation = F.sqrt(F.try_divide(squares, F.col("n_values") - 1))
-    return bands.withColumn("std_value", deviation).drop("total", "spread")
-
 
-def _values_before(partition: Sequence[str]) -> Column:
-    earlier = Window.partitionBy(*partition).orderBy("low").rowsBetween(Window.unboundedPreceding, 0)
-    return F.sum("size").over(earlier) - F.col("size")
 
-
-def _rank_is_inside() -> Column:
-    return (F.col("rank") >= 0) & (F.col("rank") < F.col("size"))
-
-
-def _wanted_ranks(bands: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
-    """For both values around each quantile: the band that holds it, and its rank in that band."""
-    named = [F.struct(F.lit(name).alias("quantile"), F.lit(float(p)).alias("p")) for name, p in quantiles.items()]
-    position = F.col("p") * (F.col("n_values") - 1)
-    neighbours = F.array_distinct(F.array(F.floor(position), F.ceil(position)))
+def _wanted_ranks(bands: DataFrame, keys: Sequence[str], probabilities: set[float]) -> DataFrame:
+    """The band of each ``place`` next to a quantile's position; a group without values stays."""
+    position = "p * (n_values - 1)"
+    neighbours = f"array_distinct(array(floor({position}), ceil({position})))"
     return (
-        bands.withColumn("before", _values_before(keys))
-        .select("*", F.inline(F.array(*named)))
-        .withColumn("place", F.explode(neighbours))
-        .withColumn("rank", F.col("place") - F.col("before"))
-        .withColumn("share", position - F.floor(position))
-        .where(_rank_is_inside() | (F.col("n_values") == 0))
-        .drop("before", "p")
+        bands.selectExpr("*", f"explode(array({', '.join(map(double_literal, probabilities))})) AS p")
+        .selectExpr("*", f"explode({neighbours}) AS place")
+        .selectExpr("* EXCEPT (before)", "place - before AS rank")
+        .where(f"{_RANK_IS_INSIDE} OR n_values = 0")
     )
 
 
 def _resolve(values: DataFrame, ranks: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
-    """Narrow every rank's range ``[low, high]`` down to a single value."""
-    is_open = (F.col("low") < F.col("high")).eqNullSafe(True)
-    finer_cell = F.floor((F.col("value") - F.col("low")) / (F.col("high") - F.col("low")) * _FINER_CELLS)
+    """Narrow every rank's range down to a single value."""
     while True:
         ranks = cut_lineage(ranks)
-        open_ranks = ranks.where(is_open)
-        fullest, stored_bytes = open_ranks.agg(
-            F.max("size"), F.sum(F.octet_length(F.to_json(F.struct("*"))))
+        unsettled = ranks.where("low < high")
+        fullest, size_in_bytes = unsettled.selectExpr(
+            "max(size)", "sum(octet_length(to_json(struct(*))))"
         ).first()
         if fullest is None:
             return ranks
-        if stored_bytes <= BROADCAST_BYTES:
-            open_ranks = F.broadcast(open_ranks)
-        cell = F.col("value") if fullest <= limit else finer_cell
-        ranks = ranks.where(~is_open).unionByName(_narrow(values, open_ranks, keys, cell))
-        if fullest <= limit:
+        if size_in_bytes <= BROADCAST_BYTES:
+            unsettled = F.broadcast(unsettled)
+        is_last_scan = fullest <= limit
+        narrowed = _narrow(values, unsettled, keys, "value" if is_last_scan else _FINER_CELL)
+        ranks = ranks.where("low <=> high").unionByName(narrowed)
+        if is_last_scan:
             return ranks
 
 
-def _narrow(values: DataFrame, ranks: DataFrame, keys: Sequence[str], cell: Column) -> DataFrame:
+def _narrow(values: DataFrame, ranks: DataFrame, keys: Sequence[str], cell: str) -> DataFrame:
     """Cut each rank's range into cells, and keep the cell that holds the rank."""
-    identity = [name for name in ranks.columns if name not in ("size", "low", "high")]
-    shared = [*keys, "band"]
-    in_range = [F.col(f"{name}_of_value").eqNullSafe(F.col(name)) for name in shared]
-    in_range.append(F.col("value").between(F.col("low"), F.col("high")))
+    same_band = " AND ".join(f"v.{name} <=> r.{name}" for name in [*keys, "band"])
+    carried = [f"r.{name}" for name in ranks.columns if name not in ("size", "low", "high")]
     return (
-        values.withColumnsRenamed({name: f"{name}_of_value" for name in shared})
-        .join(ranks, in_range)
-        .groupBy(*identity, cell.alias("cell"))
-        .agg(*_extent())
-        .withColumn("rank", F.col("rank") - _values_before([*keys, "quantile", "place"]))
-        .where(_rank_is_inside())
+        values.alias("v")
+        .join(ranks.alias("r"), F.expr(f"{same_band} AND value >= low AND value <= high"))
+        .groupBy(*carried, F.expr(f"{cell} AS cell"))
+        .agg(*map(F.expr, _EXTENT))
+        .withColumn("rank", F.expr(f"rank - {_values_before([*keys, 'p', 'place'])}"))
+        .where(_RANK_IS_INSIDE)
         .drop("cell")
     )
 
 
-def _interpolated(name: str) -> Column:
-    def own(field: str) -> Column:
-        return F.when(F.col("quantile") == name, F.col(field))
-
-    lower, upper = F.min(own("low")), F.max(own("low"))
-    return lower + F.max(own("share")) * (upper - lower)
+def _interpolated(probability: float) -> Column:
+    p = double_literal(probability)
+    lower, upper = (f"{end}(low) FILTER (WHERE p = {p})" for end in ("min", "max"))
+    return F.expr(f"{lower} + {p} * (n_values - 1) % 1 * ({upper} - {lower})")

@@ -131,6 +131,4 @@ def run_consent_append(
 def publish_readings(delivery: DataFrame, table: str, path: str) -> DataFrame:
     """Add phone readings to a table partitioned by UTC month, whose columns follow the deliveries."""
     month = F.substring(epoch_ms_to_timestamp("time_stamp").cast("date").cast("string"), 1, 7)
-    # Rebalancing gathers small months into few files and still spreads a large one over many tasks.
-    by_month = delivery.withColumn("reading_month", month).hint("rebalance", "reading_month")
-    return publish_table(by_month, table, path, ["reading_month"])
+    return publish_table(delivery.withColumn("reading_month", month), table, path, ["reading_month"])

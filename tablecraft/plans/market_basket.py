@@ -7,9 +7,11 @@ from tablecraft.functions.columns import lookup, quoted
 from tablecraft.functions.text import strip_text
 from tablecraft.operators.baskets import association_rules, build_baskets, frequent_itemsets
 from tablecraft.operators.reshape import one_hot, pivot_sum
-from tablecraft.sources.csv_files import read_csv
+from tablecraft.sources.csv_files import read_csv, write_csv
+from tablecraft.sources.folders import subfolder
 from tablecraft.sources.outputs import write_outputs
 from tablecraft.sources.scratch import materialize
+from tablecraft.sources.tables import write_parquet
 
 ORDER_LINE_SCHEMA = """
     order_id bigint, product_name string, quantity int, order_priority string,
@@ -75,6 +77,13 @@ def presence_matrix(quantities: DataFrame) -> DataFrame:
     return quantities.selectExpr("order_id", *(f"{name} > 0 AS {name}" for name in products))
 
 
+def write_matrices(lines: DataFrame, output: str) -> DataFrame:
+    """Store the Parquet matrix ``quantities`` and its CSV form ``presence``; return the former."""
+    quantities = write_parquet(quantity_matrix(lines), subfolder(output, "quantities"))
+    write_csv(presence_matrix(quantities), subfolder(output, "presence"))
+    return quantities
+
+
 def _strongest_first(rules: DataFrame) -> DataFrame:
     return rules.orderBy(F.desc("lift"), "antecedent", "consequent")
 

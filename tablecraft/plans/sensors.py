@@ -102,11 +102,13 @@ def connected_readings(
 ) -> DataFrame:
     """Each email's first registration with the distinct readings that connect to it.
 
-    Consent plays no role. The inputs are made distinct before they meet, so copies never multiply.
+    Consent plays no role. The inputs are made distinct before they meet, so copies never multiply,
+    and the customer's details are attached last, so they don't travel with every reading.
     """
     customers = first_registrations(registrations)
-    connected = _with_own_device(customers, readings.distinct(), device_rows.distinct())
-    return connected.select(*customers.columns, "time_stamp", "x", "y", "z", "distance_from_object")
+    pairs = _with_own_device(customers, readings.distinct(), device_rows.distinct())
+    measured = pairs.select(*readings.columns, "distance_from_object")
+    return customers.join(measured.withColumnRenamed("user_email", "email"), "email")
 
 
 def count_connected(registrations: DataFrame, readings: DataFrame, device_rows: DataFrame) -> DataFrame:
@@ -133,16 +135,15 @@ def count_connected(registrations: DataFrame, readings: DataFrame, device_rows:
         whole = halves.join(far, [far_key, "time"])
         return whole.select((F.col("ways") * F.col("copies")).alias("connected_rows"))
 
-    pairs = materialize(
-        pairs.join(value_counts(pairs, [device], "owners"), device)
-        .join(value_counts(pairs, [owner], "devices"), owner)
-    )
-    widely_shared = F.col("owners") > F.greatest("devices", F.lit(_FEW_OWNERS))
-    parts = [
-        registrations.agg(F.count_distinct(owner).alias("distinct_emails")),
-        triples(pairs.where(~widely_shared), by_device, device, by_owner, owner),
-    ]
-    if not pairs.where(widely_shared).isEmpty():
+    parts = [registrations.agg(F.count_distinct(owner).alias("distinct_emails"))]
+    owners = value_counts(pairs, [device], "owners")
+    if not owners.where(F.col("owners") > _FEW_OWNERS).isEmpty():
+        devices = value_counts(pairs, [owner], "devices")
+        pairs = materialize(pairs.join(owners, device).join(devices, owner))
+        widely_shared = F.col("owners") > F.greatest("devices", F.lit(_FEW_OWNERS))
         parts.append(triples(pairs.where(widely_shared), by_owner, owner, by_device, device))
+        pairs = pairs.where(~widely_shared)
+    parts.append(triples(pairs, by_device, device, by_owner, owner))
+
     totals = ("connected_rows", "distinct_emails")
     return union_all(parts).agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in totals))

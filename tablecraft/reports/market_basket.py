@@ -97,9 +97,9 @@ GROUP BY ALL
 
 
 def order_product_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Each order's net quantity of every product. The true/false form is written as CSV."""
-    matrix = market_basket.quantity_matrix(read_order_lines(spark, data_dir))
-    write_csv(market_basket.presence_matrix(matrix), output or scratch_folder(spark, "matrix"))
+    """Store each order's net quantity of every product in wide form, and list it compactly."""
+    output = output or scratch_folder(spark, "matrix")
+    matrix = market_basket.write_matrices(read_order_lines(spark, data_dir), output)
     return matrix.select("order_id", _joined(",", matrix.columns[1:]).alias("quantities"))
 
 

@@ -38,10 +38,14 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:
-    """Local rows as a DataFrame. Passed through Arrow, they need no Python worker to be read."""
+    """A few local rows as a DataFrame of one partition, so that it is written as one file.
+
+    Passed through Arrow, the rows need no Python worker to be read.
+    """
     struct = as_struct(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    arrow = pa.Table.from_pylist(records, to_arrow_schema(struct))
+    return spark.createDataFrame(arrow, struct).coalesce(1)
 
 
 def from_values(

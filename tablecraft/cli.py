@@ -1,7 +1,7 @@
-"""The command line: ``python -m tablecraft <job> ...``.
+"""Run a job or a report.
 
-A job's required parameters are positional arguments and its optional ones are ``--options``. Dates
-are written ``yyyy-MM-dd``, and lists and mappings as JSON.
+Required parameters are positional arguments and optional ones are --options. Dates are written
+yyyy-MM-dd, and lists and mappings as JSON.
 """
 
 import argparse
@@ -25,6 +25,7 @@ from tablecraft.plans import (
     restaurant_sales,
     warehouse,
 )
+from tablecraft.reports import all_reports
 from tablecraft.session import build_session
 from tablecraft.streaming import plays, sensors
 
@@ -79,28 +80,42 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
         parser.add_argument(flag, default=parameter.default, help="default: %(default)s", **parsing)
 
 
-def _add_job(commands, name: str, job: Callable) -> None:
-    description = inspect.getdoc(job)
-    parser = commands.add_parser(name, help=description.partition("\n")[0], description=description)
-    for parameter in inspect.signature(job).parameters.values():
+def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentParser:
+    description = inspect.getdoc(function)
+    summary = description.partition("\n")[0].replace("%", "%%")
+    parser = commands.add_parser(name, help=summary, description=description)
+    parser.set_defaults(function=function)
+    for parameter in inspect.signature(function).parameters.values():
         if parameter.name != "spark":
             _add_parameter(parser, parameter)
-    parser.add_argument("--show", type=int, metavar="ROWS", help="print this many rows of the result")
+    parser.add_argument("--show", type=int, metavar="ROWS", help="print this many result rows")
+    return parser
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs."""
+    """The parser for all jobs and reports."""
     parser = argparse.ArgumentParser(prog="tablecraft", description=__doc__)
-    commands = parser.add_subparsers(dest="job", metavar="job", required=True)
+    jobs = parser.add_subparsers(metavar="job", required=True)
     for name, job in JOBS.items():
-        _add_job(commands, name, job)
+        _add_command(jobs, name, job)
+
+    report = jobs.add_parser("report", help="Run a query over a folder of raw Parquet tables.")
+    reports = report.add_subparsers(metavar="name", required=True)
+    for name, query in all_reports().items():
+        command = _add_command(reports, name.replace("_", "-"), query)
+        command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
+        command.set_defaults(show=20)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job in the session that ``spark-submit`` configured, or else in a local one."""
+    """Run one command in the session that ``spark-submit`` configured, or else in a local one."""
     arguments = vars(build_parser().parse_args(argv))
-    name, rows = arguments.pop("job"), arguments.pop("show")
-    result = JOBS[name](build_session(f"tablecraft {name}"), **arguments)
+    function, rows, path = (arguments.pop(name, None) for name in ("function", "show", "save"))
+    spark = build_session(f"tablecraft {function.__name__}")
+    result = function(spark, **arguments)
+    if path:
+        result.write.parquet(path)
+        result = spark.read.parquet(path)
     if rows:
         result.show(rows, truncate=False)

@@ -61,6 +61,14 @@ class LinearFit:
     unit_variances: np.ndarray
     collinear: tuple[str, ...]
 
+    @property
+    def mse(self) -> float:
+        return self.sse / self.n_rows
+
+    @property
+    def r_squared(self) -> float | None:
+        return 1 - self.sse / self.sst if self.sst > 0 else None
+
     @property
     def residual_freedom(self) -> int:
         return self.n_rows - len(self.model.terms)
@@ -105,10 +113,6 @@ class LinearFit:
         row = (n, self.r_squared, adjusted, f_statistic, f_p_value, self.log_likelihood, *criteria)
         return small_table(spark, [row], SUMMARY_SCHEMA)
 
-    @property
-    def r_squared(self) -> float | None:
-        return 1 - self.sse / self.sst if self.sst > 0 else None
-
 
 def independent_columns(stats: Moments) -> list[str]:
     """The columns that are neither constant nor a linear function of those before them."""

@@ -37,10 +37,10 @@ _FINAL_GAIN = 1e-12
 
 @dataclass(frozen=True)
 class LogisticFit:
-    """A model of the log odds. ``collinear`` features were left out of it."""
+    """A model of the log odds, without ``collinear`` features, and the moments of all on offer."""
 
     model: LinearModel
-    n_rows: int
+    feature_moments: Moments
     log_likelihood: float
     null_log_likelihood: float
     std_errors: np.ndarray
@@ -111,7 +111,7 @@ class _Fitter:
         shares = (self._positive_share, 1 - self._positive_share)
         return LogisticFit(
             model=LinearModel(intercept, dict(zip(used.columns, weights))),
-            n_rows=used.count,
+            feature_moments=self._stats,
             log_likelihood=point.log_likelihood,
             null_log_likelihood=used.count * sum(share * math.log(share) for share in shares),
             std_errors=np.sqrt(np.diag(to_own_units @ point.covariance @ to_own_units.T)),

@@ -29,16 +29,15 @@ def build_baskets(df: DataFrame, order: str, item: str, quantity: str) -> DataFr
 def frequent_itemsets(baskets: DataFrame, min_support: float) -> DataFrame:
     """Every set of ``items``, of any size, that at least this share of the baskets contains.
 
-    The columns are ``items``, ``order_count``, ``all_orders`` and ``support``.
+    The columns are ``items``, ``order_count``, ``all_orders`` and ``support``. The baskets are
+    read several times, so pass stored or checkpointed ones.
     """
     if not 0 < min_support <= 1:
         raise ValueError(f"min_support must be above 0 and at most 1, not {min_support}")
-    # FP-growth reads its input several times.
-    stored = cut_lineage(baskets.select("items"))
-    all_orders = max(stored.count(), 1)
+    all_orders = max(baskets.count(), 1)
     # 0.07 * 100 exceeds 7 in floating point. Halfway between two counts, the threshold is safe.
     least_count = math.ceil(Fraction(str(min_support)) * all_orders)
-    model = FPGrowth(itemsCol="items", minSupport=(least_count - 0.5) / all_orders).fit(stored)
+    model = FPGrowth(itemsCol="items", minSupport=(least_count - 0.5) / all_orders).fit(baskets)
     return model.freqItemsets.select(
         F.sort_array("items").alias("items"),
         F.col("freq").alias("order_count"),

@@ -1,6 +1,8 @@
 """Missing values, repairs, and rules that rows should keep."""
 
+import operator
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,16 +87,21 @@ def canonicalize_labels(df: DataFrame, name: str, labels: Mapping[str, str]) ->
     return df
 
 
+def _breaking_any(df: DataFrame, broken: Mapping[str, Column]) -> DataFrame:
+    """A plain filter, which Spark can move ahead of any shuffle that ``df`` needs."""
+    return df.where(reduce(operator.or_, broken.values()))
+
+
 def rule_violations(df: DataFrame, broken: Mapping[str, Column]) -> DataFrame:
     """One row, led by ``rule_name``, for each row and each named condition that is true of it."""
     names = F.array_compact(F.array(*(F.when(test, name) for name, test in broken.items())))
-    return df.select(F.explode(names).alias("rule_name"), "*")
+    return _breaking_any(df, broken).select(F.explode(names).alias("rule_name"), "*")
 
 
 def violation_counts(df: DataFrame, broken: Mapping[str, Column]) -> DataFrame:
     """``rule_name`` and ``violations`` for every rule, zeros included, from one scan."""
-    counts = df.agg(*(F.count_if(test).alias(name) for name, test in broken.items()))
-    return counts.unpivot([], None, "rule_name", "violations")
+    counts = (F.count_if(test).alias(name) for name, test in broken.items())
+    return _breaking_any(df, broken).agg(*counts).unpivot([], None, "rule_name", "violations")
 
 
 def enforce(df: DataFrame, broken: Mapping[str, Column]) -> DataFrame:

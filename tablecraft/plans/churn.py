@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.operators.cleaning import non_finite_to_null
 from tablecraft.operators.joins import union_all
-from tablecraft.sources.csv_files import read_csv
+from tablecraft.sources.csv_files import read_csv_by_name
 from tablecraft.sources.folders import subfolder
 from tablecraft.sources.outputs import write_outputs
 from tablecraft.sources.tables import write_parquet
@@ -143,7 +143,7 @@ def run_churn_dashboard(
     Replaces the Parquet folder ``extract`` and one CSV folder per sheet below ``output``, and
     returns the sheets in :func:`long_form`.
     """
-    subscribers = read_csv(spark, source, SUBSCRIBER_SCHEMA)
+    subscribers = read_csv_by_name(spark, source, SUBSCRIBER_SCHEMA)
     extract = write_parquet(build_extract(subscribers), subfolder(output, "extract"))
     tables = {name: sheet_table(extract, name, selections) for name in SHEETS}
     return long_form(write_outputs(spark, output, tables))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablecraft.functions.text import contains_text
 from tablecraft.operators import cleaning
 from tablecraft.operators.joins import merge_on
-from tablecraft.sources.csv_files import read_csv, write_csv
+from tablecraft.sources.csv_files import read_csv_by_name, write_csv
 from tablecraft.sources.folders import require_apart
 
 EMPLOYEE_SCHEMA = """
@@ -71,5 +71,5 @@ def violation_counts(records: DataFrame) -> DataFrame:
 def run_clean_employees(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Clean an employee CSV into another; fails if a negative distance or salary remains."""
     require_apart(spark, output, source)
-    cleaned = clean_employees(read_csv(spark, source, EMPLOYEE_SCHEMA))
+    cleaned = clean_employees(read_csv_by_name(spark, source, EMPLOYEE_SCHEMA))
     return write_csv(cleaning.enforce(cleaned, _negative_values()), output)

@@ -10,8 +10,8 @@ from tablecraft.operators.profile import table_profile, value_counts
 from tablecraft.operators.significance import chi_square_test, welch_t_test
 from tablecraft.plans.churn import SUBSCRIBER_SCHEMA
 from tablecraft.session import run_together
-from tablecraft.sources.outputs import write_outputs
-from tablecraft.sources.scratch import materialize
+from tablecraft.sources.outputs import Output, write_outputs
+from tablecraft.sources.scratch import cached
 from tablecraft.sources.tables import small_table
 
 AGE_BINS = 5
@@ -22,16 +22,8 @@ FINDINGS_SCHEMA = """
 """
 
 
-def run_exploration(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Describe the complete rows of a Parquet table of subscribers and test two hypotheses.
-
-    The tests ask whether those who left paid differently, and whether contract term depends on
-    area. Every table behind the findings goes to a CSV folder below ``output``. Returns one row of
-    findings, with nulls for a test that the rows leave undefined.
-    """
-    subscribers = spark.read.schema(SUBSCRIBER_SCHEMA).parquet(source)
-    kept = materialize(finite_rows(drop_missing(subscribers), floating_columns(subscribers)))
-    analyses = {
+def _analyses(subscribers: DataFrame, kept: DataFrame) -> dict[str, Output]:
+    return {
         "charge_histogram": partial(histogram, kept, ["monthly_charge"]),
         "age_histogram": partial(histogram, kept, ["age"], AGE_BINS),
         "term_by_area_test": partial(chi_square_test, kept, "contract", "area"),
@@ -45,7 +37,18 @@ def run_exploration(spark: SparkSession, source: str, output: str) -> DataFrame:
         "area_counts": value_counts(kept, ["area"]),
         "gender_area_counts": value_counts(kept, ["gender", "area"]),
     }
-    stored = write_outputs(spark, output, analyses)
+
+
+def run_exploration(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Describe the complete rows of a Parquet table of subscribers and test two hypotheses.
+
+    The tests ask whether those who left paid differently, and whether contract term depends on
+    area. Every table behind the findings goes to a CSV folder below ``output``. Returns one row of
+    findings, with nulls for a test that the rows leave undefined.
+    """
+    subscribers = spark.read.schema(SUBSCRIBER_SCHEMA).parquet(source)
+    with cached(finite_rows(drop_missing(subscribers), floating_columns(subscribers))) as kept:
+        stored = write_outputs(spark, output, _analyses(subscribers, kept))
 
     headlines = ("profile_before", "profile_after", "charge_by_churn_test", "term_by_area_test")
     before, after, welch, chi = run_together(spark, [stored[name].first for name in headlines])

@@ -4,24 +4,25 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablecraft.functions.columns import lookup
 from tablecraft.models import evaluation
 from tablecraft.models.components import principal_components
 from tablecraft.models.diagnostics import variance_inflation
 from tablecraft.models.kmeans import assign_clusters, kmeans
-from tablecraft.models.linear import linear_fit, select_linear
+from tablecraft.models.linear import LinearModel, linear_fit, select_linear
 from tablecraft.models.logistic import select_logistic
 from tablecraft.models.moments import moments, standardize
 from tablecraft.models.registry import RunRegistry
 from tablecraft.models.selection import Step, trace_table
 from tablecraft.operators.cleaning import finite_rows
 from tablecraft.operators.splits import SPLIT, TEST, TRAIN, both_sides, split_rows, train_test_split
-from tablecraft.sources.csv_files import read_csv
+from tablecraft.sources.csv_files import read_csv_by_name
 from tablecraft.sources.folders import subfolder
 from tablecraft.sources.outputs import write_outputs
-from tablecraft.sources.scratch import materialize
-from tablecraft.sources.tables import from_values, small_table
+from tablecraft.sources.scratch import cached
+from tablecraft.sources.tables import as_struct, from_values, small_table
 
 KEY, PRICE, LUXURY = "house_id", "price", "is_luxury"
 
@@ -105,7 +106,7 @@ def record_holdout_run(
     rows = price_rows(houses, test_share, seed)
     fit = linear_fit(split_rows(rows, TRAIN), PRICE, MODEL_FEATURES)
     _, mse_test = evaluation.mean_squared_error(split_rows(rows, TEST), fit.model, PRICE)
-    metrics = {"mse_train": fit.sse / fit.n_rows, "mse_test": mse_test}
+    metrics = {"mse_train": fit.mse, "mse_test": mse_test}
     return registry.record(run_name, fit.model, {"test_share": test_share, "seed": seed}, metrics)
 
 
@@ -117,6 +118,20 @@ def _per_split(metrics: DataFrame, steps: Sequence[Step]) -> DataFrame:
     return labelled.join(metrics, SPLIT, "left").fillna(0, counts)
 
 
+def _price_errors(rows: DataFrame, model: LinearModel) -> DataFrame:
+    scored = evaluation.predict_residuals(rows, model, PRICE)
+    # Least-squares residuals sum to zero; what the sum shows instead is floating-point noise.
+    bias = F.when(F.col(SPLIT) == TRAIN, 0.0).otherwise(F.col("mean_error"))
+    return evaluation.regression_metrics(scored, [SPLIT]).withColumn("mean_error", bias)
+
+
+def _read_houses(spark: SparkSession, source: str, columns: Sequence[str]) -> DataFrame:
+    """The key and those columns of a housing CSV, which need not have the others."""
+    fields = as_struct(HOUSING_SCHEMA)
+    needed = StructType([fields[name] for name in [KEY, *columns]])
+    return read_csv_by_name(spark, source, needed).select(*needed.names)
+
+
 def run_price_model(
     spark: SparkSession, source: str, output: str, test_share: float = 0.2, seed: int = 42
 ) -> DataFrame:
@@ -125,21 +140,17 @@ def run_price_model(
     Writes the CSV folders ``train``, ``test``, ``trace``, ``coefficients``, ``summary`` and
     ``metrics``, adds the run to the registry ``runs``, and returns the metrics of both splits.
     """
-    rows = materialize(price_rows(read_csv(spark, source, HOUSING_SCHEMA), test_share, seed))
-    stats = moments(split_rows(rows, TRAIN), [*MODEL_FEATURES, PRICE])
-    fit, steps = select_linear(stats, PRICE, MODEL_FEATURES, "both")
-
-    errors = evaluation.regression_metrics(evaluation.predict_residuals(rows, fit.model, PRICE), [SPLIT])
-    # Least-squares residuals sum to zero; what the sum shows instead is floating-point noise.
-    bias = F.when(F.col(SPLIT) == TRAIN, 0.0).otherwise(F.col("mean_error"))
-    outputs = {
-        **both_sides(rows),
-        "metrics": _per_split(errors.withColumn("mean_error", bias), steps),
-        "trace": trace_table(spark, steps),
-        "coefficients": fit.coefficient_table(spark),
-        "summary": fit.summary_table(spark),
-    }
-    metrics = write_outputs(spark, output, outputs)["metrics"]
+    columns = [*MODEL_FEATURES, PRICE]
+    with cached(price_rows(_read_houses(spark, source, columns), test_share, seed)) as rows:
+        sides = both_sides(rows)
+        fit, steps = select_linear(moments(sides[TRAIN], columns), PRICE, MODEL_FEATURES, "both")
+        outputs = {
+            "metrics": _per_split(_price_errors(rows, fit.model), steps),
+            "trace": trace_table(spark, steps),
+            "coefficients": fit.coefficient_table(spark),
+            "summary": fit.summary_table(spark),
+        }
+        metrics = write_outputs(spark, output, sides | outputs)["metrics"]
 
     RunRegistry(spark, subfolder(output, "runs")).record(
         "price_model",
@@ -158,23 +169,27 @@ def run_luxury_model(
     Writes the CSV folders ``train``, ``test``, ``trace``, ``coefficients``, ``variance_inflation``
     and ``metrics``, and returns the confusion matrix and accuracy of both splits.
     """
-    rows = materialize(luxury_rows(read_csv(spark, source, HOUSING_SCHEMA), test_share, seed))
-    train = split_rows(rows, TRAIN)
-    fit, steps = select_logistic(train, LUXURY, MODEL_FEATURES)
-
-    scored = evaluation.predict_classes(rows, fit.model, LUXURY)
-    outputs = {
-        **both_sides(rows),
-        "metrics": _per_split(evaluation.classification_metrics(scored, [SPLIT]), steps),
-        "variance_inflation": lambda: variance_inflation(spark, moments(train, MODEL_FEATURES)),
-        "trace": trace_table(spark, steps),
-        "coefficients": fit.coefficient_table(spark),
-    }
-    return write_outputs(spark, output, outputs)["metrics"]
+    houses = _read_houses(spark, source, [*MODEL_FEATURES, LUXURY])
+    with cached(luxury_rows(houses, test_share, seed)) as rows:
+        sides = both_sides(rows)
+        fit, steps = select_logistic(sides[TRAIN], LUXURY, MODEL_FEATURES)
+        scored = evaluation.predict_classes(rows, fit.model, LUXURY)
+        outputs = {
+            "metrics": _per_split(evaluation.classification_metrics(scored, [SPLIT]), steps),
+            "variance_inflation": variance_inflation(spark, fit.feature_moments),
+            "trace": trace_table(spark, steps),
+            "coefficients": fit.coefficient_table(spark),
+        }
+        return write_outputs(spark, output, sides | outputs)["metrics"]
 
 
 def run_component_regression(
-    spark: SparkSession, source: str, output: str, k: int = 2, test_share: float = 0.4, seed: int = 42
+    spark: SparkSession,
+    source: str,
+    output: str,
+    k: int = 2,
+    test_share: float = 0.4,
+    seed: int = 42,
 ) -> DataFrame:
     """Regress price on the first principal components of a housing CSV's numeric features.
 
@@ -182,17 +197,17 @@ def run_component_regression(
     ``train``, ``test`` and ``explained_variance``, adds the run to the registry ``runs`` with the
     model restated on the raw features, and returns one row of sizes, coefficients and errors.
     """
-    houses = read_csv(spark, source, HOUSING_SCHEMA).select(KEY, PRICE, *NUMERIC_FEATURES)
-    complete = finite_rows(houses, [PRICE, *NUMERIC_FEATURES])
-    rows = materialize(train_test_split(complete, [KEY], test_share, seed))
-    components = principal_components(moments(split_rows(rows, TRAIN), NUMERIC_FEATURES))
-    scores, names = both_sides(components.scores(rows, k)), components.names[:k]
-    outputs = {"features": rows, **scores, "explained_variance": components.variance_table(spark)}
-    write_outputs(spark, output, outputs)
-
-    fit, _ = select_linear(moments(scores[TRAIN], [*names, PRICE]), PRICE, names, "backward")
-    n_test, mse_test = evaluation.mean_squared_error(scores[TEST], fit.model, PRICE)
-    metrics = {"r_squared": fit.r_squared, "mse_train": fit.sse / fit.n_rows, "mse_test": mse_test}
+    columns = [PRICE, *NUMERIC_FEATURES]
+    complete = finite_rows(_read_houses(spark, source, columns), columns)
+    with cached(train_test_split(complete, [KEY], test_share, seed)) as rows:
+        components = principal_components(moments(split_rows(rows, TRAIN), NUMERIC_FEATURES))
+        scores, names = both_sides(components.scores(rows, k)), components.names[:k]
+        fit, _ = select_linear(moments(scores[TRAIN], [*names, PRICE]), PRICE, names, "backward")
+        n_test, mse_test = evaluation.mean_squared_error(scores[TEST], fit.model, PRICE)
+        outputs = {"features": rows, "explained_variance": components.variance_table(spark)}
+        write_outputs(spark, output, scores | outputs)
+
+    metrics = {"r_squared": fit.r_squared, "mse_train": fit.mse, "mse_test": mse_test}
     RunRegistry(spark, subfolder(output, "runs")).record(
         "component_regression",
         components.on_raw_features(fit.model),

@@ -2,6 +2,9 @@
 
 Jobs talk to each other only through JSON Lines folders. Each replaces its whole output, so a job
 or a run that stopped halfway is simply started again.
+
+Where devices spell a field differently from its column, ``landed_as`` maps the column to the field,
+as in ``{"time_stamp": "timeStamp"}``. Trusted and curated zones always use the column names.
 """
 
 from collections.abc import Sequence
@@ -16,7 +19,7 @@ from tablecraft.plans import sensors
 from tablecraft.plans.sensors import CUSTOMER_SCHEMA, DEVICE_SCHEMA, READING_SCHEMA, ConsentRule
 from tablecraft.sources.catalog import create_database, external_table, publish_table
 from tablecraft.sources.folders import require_apart, subfolder
-from tablecraft.sources.json_files import read_json_lines, write_json_lines
+from tablecraft.sources.json_files import FieldNames, as_written, read_json_lines, write_json_lines
 
 
 class Zone(NamedTuple):
@@ -43,24 +46,28 @@ def zone_path(root: str, zone: str) -> str:
     return subfolder(root, ZONES[zone].folder)
 
 
-def run_customer_trusted(spark: SparkSession, registrations: str, output: str) -> DataFrame:
+def run_customer_trusted(
+    spark: SparkSession, registrations: str, output: str, landed_as: FieldNames = None
+) -> DataFrame:
     """Keep each email's earliest registration, if it gives research consent."""
     require_apart(spark, output, registrations)
-    landed = read_json_lines(spark, registrations, CUSTOMER_SCHEMA)
+    landed = read_json_lines(spark, registrations, CUSTOMER_SCHEMA, field_names=landed_as)
     return write_json_lines(sensors.trusted_customers(landed), output)
 
 
 def run_accelerometer_trusted(
-    spark: SparkSession, readings: str, customers: str, output: str
+    spark: SparkSession, readings: str, customers: str, output: str, landed_as: FieldNames = None
 ) -> DataFrame:
     """Keep the landed phone readings of trusted customers."""
     require_apart(spark, output, readings, customers)
-    landed = read_json_lines(spark, readings, READING_SCHEMA)
+    landed = read_json_lines(spark, readings, READING_SCHEMA, field_names=landed_as)
     trusted = read_json_lines(spark, customers, CUSTOMER_SCHEMA)
     return write_json_lines(sensors.trusted_readings(landed, trusted), output)
 
 
-def run_customer_curated(spark: SparkSession, customers: str, readings: str, output: str) -> DataFrame:
+def run_customer_curated(
+    spark: SparkSession, customers: str, readings: str, output: str
+) -> DataFrame:
     """Keep the trusted customers who have a trusted phone reading."""
     require_apart(spark, output, customers, readings)
     trusted = read_json_lines(spark, customers, CUSTOMER_SCHEMA)
@@ -69,11 +76,11 @@ def run_customer_curated(spark: SparkSession, customers: str, readings: str, out
 
 
 def run_step_trainer_trusted(
-    spark: SparkSession, device_rows: str, customers: str, output: str
+    spark: SparkSession, device_rows: str, customers: str, output: str, landed_as: FieldNames = None
 ) -> DataFrame:
     """Keep the landed step-trainer rows of curated customers' devices."""
     require_apart(spark, output, device_rows, customers)
-    landed = read_json_lines(spark, device_rows, DEVICE_SCHEMA)
+    landed = read_json_lines(spark, device_rows, DEVICE_SCHEMA, field_names=landed_as)
     curated = read_json_lines(spark, customers, CUSTOMER_SCHEMA)
     return write_json_lines(sensors.trusted_device_rows(landed, curated), output)
 
@@ -88,27 +95,26 @@ def run_training_curated(
     return write_json_lines(sensors.training_pairs(devices, phones), output)
 
 
-# Each job in running order, with the zones that it reads and, last, the zone that it writes.
-_JOBS = [
-    (run_customer_trusted, "customer_landing", "customer_trusted"),
-    (run_accelerometer_trusted, "accelerometer_landing", "customer_trusted", "accelerometer_trusted"),
-    (run_customer_curated, "customer_trusted", "accelerometer_trusted", "customer_curated"),
-    (run_step_trainer_trusted, "step_trainer_landing", "customer_curated", "step_trainer_trusted"),
-    (run_training_curated, "step_trainer_trusted", "accelerometer_trusted", "training_curated"),
-]
-
-
-def run_lakehouse(spark: SparkSession, root: str, database: str = "sensor_lake") -> DataFrame:
+def run_lakehouse(
+    spark: SparkSession, root: str, database: str = "sensor_lake", landed_as: FieldNames = None
+) -> DataFrame:
     """Run the five zone jobs below a lake's root and name every zone as a table.
 
     Returns ``zone`` and ``row_count`` of the stored zones, counted only if the result is used.
     """
-    for job, *zones in _JOBS:
-        job(spark, *(zone_path(root, zone) for zone in zones))
+    at = {name: zone_path(root, name) for name in ZONES}
+    trusted, curated = at["customer_trusted"], at["customer_curated"]
+    readings, device_rows = at["accelerometer_trusted"], at["step_trainer_trusted"]
+    run_customer_trusted(spark, at["customer_landing"], trusted, landed_as)
+    run_accelerometer_trusted(spark, at["accelerometer_landing"], trusted, readings, landed_as)
+    run_customer_curated(spark, trusted, readings, curated)
+    run_step_trainer_trusted(spark, at["step_trainer_landing"], curated, device_rows, landed_as)
+    run_training_curated(spark, device_rows, readings, at["training_curated"])
 
     create_database(spark, database, root)
     for name, zone in ZONES.items():
-        external_table(spark, f"{database}.{name}", zone.schema, zone_path(root, name), "json")
+        schema = as_written(zone.schema, landed_as if name.endswith("_landing") else None)
+        external_table(spark, f"{database}.{name}", schema, at[name], "json")
     return row_counts({name: spark.table(f"{database}.{name}") for name in ZONES}, "zone")
 
 
@@ -118,17 +124,20 @@ def run_consent_append(
     output: str,
     rule: ConsentRule = "not_zero",
     partition_by: Sequence[str] = (),
+    landed_as: FieldNames = None,
 ) -> DataFrame:
     """Add every landed registration that passes a consent rule to a folder.
 
     A second run adds the rows again; ``streaming.sensors.ingest_consenting`` takes each file once.
     """
     require_apart(spark, output, registrations)
-    passed = sensors.filter_consent(read_json_lines(spark, registrations, CUSTOMER_SCHEMA), rule)
+    landed = read_json_lines(spark, registrations, CUSTOMER_SCHEMA, field_names=landed_as)
+    passed = sensors.filter_consent(landed, rule)
     return write_json_lines(passed, output, append=True, partition_by=partition_by)
 
 
 def publish_readings(delivery: DataFrame, table: str, path: str) -> DataFrame:
-    """Add phone readings to a table partitioned by UTC month, whose columns follow the deliveries."""
+    """Add phone readings to a table by UTC month, whose columns follow the deliveries."""
     month = F.substring(epoch_ms_to_timestamp("time_stamp").cast("date").cast("string"), 1, 7)
-    return publish_table(delivery.withColumn("reading_month", month), table, path, ["reading_month"])
+    by_month = delivery.withColumn("reading_month", month)
+    return publish_table(by_month, table, path, ["reading_month"])

@@ -7,10 +7,10 @@ from tablecraft.functions.columns import lookup, quoted
 from tablecraft.functions.text import strip_text
 from tablecraft.operators.baskets import association_rules, build_baskets, frequent_itemsets
 from tablecraft.operators.reshape import one_hot, pivot_sum
-from tablecraft.sources.csv_files import read_csv, write_csv
+from tablecraft.sources.csv_files import read_csv_by_name, write_csv
 from tablecraft.sources.folders import subfolder
 from tablecraft.sources.outputs import write_outputs
-from tablecraft.sources.scratch import materialize
+from tablecraft.sources.scratch import cached, cut_lineage
 from tablecraft.sources.tables import write_parquet
 
 ORDER_LINE_SCHEMA = """
@@ -108,11 +108,11 @@ def run_market_basket(
     Replaces the CSV folders ``encoded_lines``, ``baskets`` and ``rules`` below ``output``, and
     returns the rules, highest lift first.
     """
-    lines = materialize(read_csv(spark, source, ORDER_LINE_SCHEMA))
-    baskets = materialize(order_baskets(lines))
-    outputs = {
-        "rules": lambda: product_rules(baskets, min_support, min_lift),
-        "encoded_lines": lambda: encode_order_lines(lines)[0],
-        "baskets": basket_table(baskets),
-    }
-    return _strongest_first(write_outputs(spark, output, outputs)["rules"])
+    with cached(read_csv_by_name(spark, source, ORDER_LINE_SCHEMA)) as lines:
+        baskets = cut_lineage(order_baskets(lines))
+        outputs = {
+            "rules": lambda: product_rules(baskets, min_support, min_lift),
+            "encoded_lines": lambda: encode_order_lines(lines)[0],
+            "baskets": basket_table(baskets),
+        }
+        return _strongest_first(write_outputs(spark, output, outputs)["rules"])

@@ -17,7 +17,7 @@ from tablecraft.session import run_together
 from tablecraft.sources.csv_files import read_csv, write_csv
 from tablecraft.sources.folders import qualified, require_apart, subfolder
 from tablecraft.sources.json_files import parse_json_objects, read_json_texts, write_json_lines
-from tablecraft.sources.scratch import materialize
+from tablecraft.sources.scratch import cached, cut_lineage
 
 TEXT_SCHEMA = "doc_no bigint, body string"
 
@@ -97,12 +97,13 @@ def products(documents: DataFrame) -> DataFrame:
         "doc_no",
         "line_no",
         "entry.product_id",
-        strip_text(F.coalesce(entry["vendor: "], entry["vendor"], F.lit(""))).alias("vendor"),
+        F.coalesce(entry["vendor: "], entry["vendor"], F.lit("")).alias("vendor"),
         "entry.product_category",
         "entry.product_name",
     )
     place = ["doc_no", "line_no"]
-    return first_per_key(sightings.dropna(subset="product_id"), ["product_id"], place).drop(*place)
+    first = first_per_key(sightings.dropna(subset="product_id"), ["product_id"], place)
+    return first.drop(*place).withColumn("vendor", strip_text("vendor"))
 
 
 def customers(documents: DataFrame) -> DataFrame:
@@ -141,16 +142,16 @@ def run_normalize_transactions(
     ``output_name`` and the stored ``row_count``.
     """
     parsed = parse_documents(read_texts(spark, source, layout), keep_malformed=True)
-    parsed = materialize(parsed.withColumn("body", F.when(F.col("malformed"), F.col("body"))))
-    documents = parsed.where(~F.col("malformed"))
-    malformed = parsed.where("malformed").select("doc_no", "body")
-
-    writes = {
-        name: partial(write_csv, flatten(documents), subfolder(output, name))
-        for name, flatten in FLAT_TABLES.items()
-    }
-    writes["malformed"] = partial(write_json_lines, malformed, subfolder(output, "malformed"))
-    return row_counts(dict(zip(writes, run_together(spark, writes.values()))), "output_name")
+    with cached(parsed.withColumn("body", F.when(F.col("malformed"), F.col("body")))) as once:
+        documents = once.where(~F.col("malformed"))
+        writes = {
+            name: partial(write_csv, flatten(documents), subfolder(output, name))
+            for name, flatten in FLAT_TABLES.items()
+        }
+        malformed = once.where("malformed").select("doc_no", "body")
+        writes["malformed"] = partial(write_json_lines, malformed, subfolder(output, "malformed"))
+        stored = run_together(spark, writes.values())
+    return row_counts(dict(zip(writes, stored)), "output_name")
 
 
 def run_clean_contacts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -158,6 +159,6 @@ def run_clean_contacts(spark: SparkSession, source: str, output: str | None = No
     cleaned = clean_contacts(read_csv(spark, source))
     if output is None or qualified(spark, output) == qualified(spark, source):
         # The cleaned rows must be stored safely before the files they came from are replaced.
-        return write_csv(materialize(cleaned), source)
+        return write_csv(cut_lineage(cleaned), source)
     require_apart(spark, output, source)
     return write_csv(cleaned, output)

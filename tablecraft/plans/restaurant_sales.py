@@ -11,28 +11,30 @@ from tablecraft.functions.dates import calendar_features
 from tablecraft.functions.numbers import weighted_measure
 from tablecraft.models.components import Components, principal_components
 from tablecraft.models.evaluation import mean_squared_error
-from tablecraft.models.linear import select_linear, solve_linear
+from tablecraft.models.linear import LinearFit, select_linear, solve_linear
 from tablecraft.models.moments import moments
 from tablecraft.models.selection import trace_table
 from tablecraft.operators.cleaning import conform, finite_rows, non_finite_to_null
 from tablecraft.operators.joins import merge_on, union_tagged
 from tablecraft.operators.reshape import one_hot
-from tablecraft.operators.splits import TEST, TRAIN, split_rows, train_test_split
+from tablecraft.operators.splits import TEST, TRAIN, both_sides, train_test_split
 from tablecraft.session import run_together
-from tablecraft.sources.csv_files import read_csv, write_csv
+from tablecraft.sources.csv_files import read_csv_by_name, write_csv
 from tablecraft.sources.folders import require_apart, subfolder
 from tablecraft.sources.outputs import write_outputs
-from tablecraft.sources.scratch import materialize
+from tablecraft.sources.scratch import cached
 from tablecraft.sources.tables import small_table
 
 WEATHER_SCHEMA = """
     station_id bigint, obs_date date, city string, tavg double, tmin double, tmax double,
     prcp double, snow double, wdir double, wspd double, wpgt double, pres double, tsun double
 """
-STACKED_SCHEMA = WEATHER_SCHEMA + ", month int, month_name string, season string, weekend string"
-SALES_SCHEMA = """
+USABLE_WEATHER_SCHEMA = """
     station_id bigint, obs_date date, city string, tavg double, tmin double, tmax double,
-    prcp double, wspd double, pres double, month int, month_name string, season string,
+    prcp double, wspd double, pres double
+"""
+SALES_SCHEMA = f"""
+    {USABLE_WEATHER_SCHEMA}, month int, month_name string, season string,
     estimated_population bigint, daily_sales double
 """
 
@@ -136,7 +138,8 @@ def input_components(sales: DataFrame) -> Components:
 def run_weather_stack(spark: SparkSession, cities: Mapping[str, str], output: str) -> DataFrame:
     """Stack one weather CSV per city into one CSV with month, season and weekend columns."""
     require_apart(spark, output, *cities.values())
-    tables = run_together(spark, [partial(read_csv, spark, path) for path in cities.values()])
+    read = partial(read_csv_by_name, spark, schema=WEATHER_SCHEMA, allow_missing=True)
+    tables = run_together(spark, [partial(read, path) for path in cities.values()])
     return write_csv(stack_cities(dict(zip(cities, tables))), output)
 
 
@@ -147,12 +150,21 @@ def run_daily_sales(
     populations: Mapping[str, int] = POPULATIONS,
     weekend_weights: Mapping[str, float] = WEEKEND_WEIGHTS,
     season_weights: Mapping[str, float] = SEASON_WEIGHTS,
-    schema: str = STACKED_SCHEMA,
 ) -> DataFrame:
-    """Build the sales data set, as CSV, from a weather CSV with the given schema."""
+    """Build the sales data set, as CSV, from a weather CSV; columns it doesn't need are dropped."""
     require_apart(spark, output, source)
-    weather = read_csv(spark, source, schema)
-    return write_csv(daily_sales(weather, populations, weekend_weights, season_weights), output)
+    weather = read_csv_by_name(spark, source, USABLE_WEATHER_SCHEMA)
+    sales = daily_sales(weather, populations, weekend_weights, season_weights)
+    return write_csv(conform(sales, SALES_SCHEMA), output)
+
+
+def _fit_tables(spark: SparkSession, fits: Mapping[str, LinearFit]) -> dict[str, DataFrame]:
+    summaries = {name: fit.summary_table(spark) for name, fit in fits.items()}
+    coefficients = {name: fit.coefficient_table(spark) for name, fit in fits.items()}
+    return {
+        "summaries": union_tagged(summaries, "fit"),
+        "coefficients": union_tagged(coefficients, "fit"),
+    }
 
 
 def run_sales_model(
@@ -168,25 +180,17 @@ def run_sales_model(
     Writes the CSV folders ``trace``, ``summaries`` and ``coefficients``, the last two for both the
     full and the selected fit. Returns the selected terms with the train and test errors.
     """
-    rows, features = model_inputs(materialize(read_csv(spark, source, SALES_SCHEMA)), by_city)
-    rows = train_test_split(rows, KEY, test_share, seed)
-    stats = moments(split_rows(rows, TRAIN), [*features, TARGET])
-    selected, steps = select_linear(stats, TARGET, features, "backward")
+    with cached(read_csv_by_name(spark, source, SALES_SCHEMA)) as sales:
+        rows, features = model_inputs(sales, by_city)
+        sides = both_sides(train_test_split(rows, KEY, test_share, seed))
+        stats = moments(sides[TRAIN], [*features, TARGET])
+        selected, steps = select_linear(stats, TARGET, features, "backward")
+        _, mse_test = mean_squared_error(sides[TEST], selected.model, TARGET)
 
     fits = {"full": solve_linear(stats, TARGET, features), "selected": selected}
-    outputs = {
-        "trace": trace_table(spark, steps),
-        "summaries": union_tagged({name: f.summary_table(spark) for name, f in fits.items()}, "fit"),
-        "coefficients": union_tagged(
-            {name: f.coefficient_table(spark) for name, f in fits.items()}, "fit"
-        ),
-    }
-    write_outputs(spark, output, outputs)
-
-    _, mse_test = mean_squared_error(split_rows(rows, TEST), selected.model, TARGET)
-    errors = (selected.sse / selected.n_rows, mse_test)
+    write_outputs(spark, output, {"trace": trace_table(spark, steps), **_fit_tables(spark, fits)})
     return small_table(
         spark,
-        [(*term, *errors) for term in selected.model.terms.items()],
+        [(*term, selected.mse, mse_test) for term in selected.model.terms.items()],
         "term string, coefficient double, mse_train double, mse_test double",
     )

@@ -13,7 +13,7 @@ from tablecraft.functions.custom import apply_rows
 from tablecraft.operators.joins import join_exists, join_on, union_all
 from tablecraft.operators.ordering import first_per_key
 from tablecraft.operators.profile import value_counts
-from tablecraft.sources.scratch import materialize
+from tablecraft.sources.scratch import cut_lineage
 
 # All times are epoch milliseconds.
 CUSTOMER_SCHEMA = """
@@ -139,7 +139,7 @@ def count_connected(registrations: DataFrame, readings: DataFrame, device_rows:
     owners = value_counts(pairs, [device], "owners")
     if not owners.where(F.col("owners") > _FEW_OWNERS).isEmpty():
         devices = value_counts(pairs, [owner], "devices")
-        pairs = materialize(pairs.join(owners, device).join(devices, owner))
+        pairs = cut_lineage(pairs.join(owners, device).join(devices, owner))
         widely_shared = F.col("owners") > F.greatest("devices", F.lit(_FEW_OWNERS))
         parts.append(triples(pairs.where(widely_shared), by_owner, owner, by_device, device))
         pairs = pairs.where(~widely_shared)

@@ -5,3 +5,21 @@ Each takes ``(spark, data_dir)`` and returns a DataFrame. Those that also store
 state a result, a ``*_SQL`` constant beside the query does so in DuckDB's dialect, and the tests
 hold the two against each other.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+
+def all_reports() -> dict[str, Callable[..., DataFrame]]:
+    """Every report by name: the public functions of this package's modules, but for the readers."""
+    found = {}
+    for entry in pkgutil.iter_modules(__path__, f"{__name__}."):
+        module = importlib.import_module(entry.name)
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            if function.__module__ == entry.name and not name.startswith(("_", "read_")):
+                found[name] = function
+    return found

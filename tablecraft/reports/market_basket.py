@@ -8,7 +8,7 @@ from tablecraft.operators import baskets
 from tablecraft.plans import market_basket
 from tablecraft.reports.purchases import PADDING_PATTERN
 from tablecraft.sources.csv_files import write_csv
-from tablecraft.sources.scratch import scratch_folder
+from tablecraft.sources.scratch import cut_lineage, scratch_folder
 from tablecraft.sources.tables import read_table
 
 
@@ -16,6 +16,10 @@ def read_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "store_order_lines", market_basket.ORDER_LINE_SCHEMA)
 
 
+def _baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market_basket.order_baskets(read_order_lines(spark, data_dir))
+
+
 def _joined(separator: str, names: list[str]) -> Column:
     """Columns whose number depends on the data as one text, so that the result's schema doesn't."""
     cells = "".join(f", string({quoted(name)})" for name in names)
@@ -85,7 +89,7 @@ FROM lines, levels
 
 def order_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """One basket per order, net of returns."""
-    return market_basket.basket_table(market_basket.order_baskets(read_order_lines(spark, data_dir)))
+    return market_basket.basket_table(_baskets(spark, data_dir))
 
 
 ORDER_BASKETS_SQL = f"""{BASKETS_CTE}
@@ -116,7 +120,7 @@ def frequent_itemsets(
     spark: SparkSession, data_dir: str, min_support: float = market_basket.MIN_SUPPORT
 ) -> DataFrame:
     """Every set of products that at least this share of the orders contains."""
-    per_order = market_basket.order_baskets(read_order_lines(spark, data_dir))
+    per_order = cut_lineage(_baskets(spark, data_dir))
     return baskets.frequent_itemsets(per_order, min_support).select(
         market_basket.listed("items").alias("itemset"),
         F.size("items").alias("set_size"),
@@ -134,7 +138,7 @@ FROM itemsets
 
 def strongest_product_rules(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The ``k`` association rules with the highest lift; ties go by the products' names."""
-    per_order = market_basket.order_baskets(read_order_lines(spark, data_dir))
+    per_order = cut_lineage(_baskets(spark, data_dir))
     return market_basket.product_rules(per_order).limit(k)
 
 

@@ -5,8 +5,11 @@ are doubled, padding stays, an empty field is null and ``""`` is the empty text.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tablecraft.sources.tables import Schema
+from tablecraft.functions.columns import quoted
+from tablecraft.sources.tables import Schema, as_struct
 
 DIALECT = {
     "encoding": "UTF-8",
@@ -53,6 +56,36 @@ def read_csv(
     return reader.csv(path, schema=schema, lineSep=line_ending)
 
 
+def _letters(name: str) -> str:
+    return "".join(filter(str.isalnum, name.lower()))
+
+
+def read_csv_by_name(
+    spark: SparkSession, path: str, schema: Schema, *, allow_missing: bool = False
+) -> DataFrame:
+    """Read CSV files whose header names the columns of ``schema``, in any order and style.
+
+    Only letters and digits are compared, so ``SquareFootage`` is ``square_footage``. The schema's
+    columns come first and any others follow as text. An absent column is an error, or null if
+    ``allow_missing``.
+    """
+    declared = {_letters(field.name): field for field in as_struct(schema)}
+    as_written, names = StructType(), []
+    for position, heading in enumerate(read_csv(spark, path).schema):
+        field = declared.get(_letters(heading.name), heading)
+        # Spark names a blank heading by its position, but checks it as a null.
+        is_blank = heading.name == f"_c{position}"
+        as_written.add(_UNUSED_MARKER if is_blank else heading.name, field.dataType)
+        names.append(field.name)
+
+    absent = {f.name: F.lit(None).cast(f.dataType) for f in declared.values() if f.name not in names}
+    if absent and not allow_missing:
+        raise ValueError(f"{path} lacks the columns {list(absent)}")
+    order = dict.fromkeys([*(field.name for field in declared.values()), *names])
+    rows = read_csv(spark, path, as_written).toDF(*names)
+    return rows.withColumns(absent).select(*map(quoted, order))
+
+
 def write_csv(df: DataFrame, path: str, *, header: bool = True) -> DataFrame:
     """Replace a folder of CSV files and return its stored rows.
 

@@ -1,36 +1,52 @@
 """JSON Lines folders, files that hold one JSON array, and JSON text that may be damaged."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from tablecraft.functions.columns import column
 from tablecraft.sources.tables import Schema, as_struct, small_table
 
+# For each column that the files spell differently, the name of its JSON field.
+FieldNames = Mapping[str, str] | None
+
 # How lake folders are read, by jobs and by the tables that name them.
 LINES_OPTIONS = {"recursiveFileLookup": "true", "mode": "DROPMALFORMED"}
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def as_written(schema: Schema, field_names: FieldNames) -> StructType:
+    """The schema under the names that the files use."""
+    spelled = field_names or {}
+    fields = as_struct(schema)
+    return StructType([StructField(spelled.get(f.name, f.name), f.dataType) for f in fields])
+
+
 def read_json_lines(
     spark: SparkSession,
     path: str | list[str],
     schema: Schema | None = None,
     *,
+    field_names: FieldNames = None,
     nested: bool = True,
     strict: bool = False,
 ) -> DataFrame:
     """Read one record per line, inferring the schema in an extra pass if none is given.
 
+    Field names are case-sensitive; ``field_names`` says where they differ from the schema's.
     ``nested`` reads every subfolder; turn it off to read ``column=value`` folders as partitions.
     Malformed lines are skipped, or fail the read if ``strict``.
     """
     reader = spark.read.options(**LINES_OPTIONS).option("recursiveFileLookup", nested)
-    return reader.json(path, schema=schema, mode="FAILFAST" if strict else None)
+    if strict:
+        reader = reader.option("mode", "FAILFAST")
+    if not field_names:
+        return reader.json(path, schema)
+    return reader.json(path, as_written(schema, field_names)).toDF(*as_struct(schema).names)
 
 
 def write_json_lines(

@@ -1,8 +1,10 @@
-"""Intermediate results in the cluster's shared folder, where they outlive a lost executor."""
+"""The cluster's shared folder, and intermediate results that survive a lost executor."""
 
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,18 +45,20 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Compute an aggregate now and checkpoint it, so that later steps don't rescan its source."""
+    """Compute a frame now and checkpoint it, so that nothing built on it reads its source again."""
     shared_root(df.sparkSession)
     return df.checkpoint()
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute a frame now and store it as Parquet.
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Compute a frame once for the several actions of a ``with`` block.
 
-    Slower to start than :func:`cut_lineage`, but right for large frames and join sides: readers
-    prune columns, and Spark decides about broadcasting from the measured size of the files.
+    Partitions spill to the executors' disks, and lost ones are recomputed from the source.
     """
-    spark = df.sparkSession
-    path = scratch_folder(spark, "step")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    df.persist()
+    try:
+        df.write.format("noop").mode("append").save()
+        yield df
+    finally:
+        df.unpersist()

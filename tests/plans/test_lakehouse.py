@@ -2,6 +2,7 @@ import pytest
 
 from tablecraft.plans import lakehouse
 from tablecraft.plans.lakehouse import zone_path
+from tablecraft.plans.sensors import CONSENT
 from tests.records import registration
 from tests.support import assert_rows, write_lines
 
@@ -49,6 +50,21 @@ def test_a_run_after_a_stop_gives_the_same_zones(spark, lake, name):
     assert_rows(training, [("active", "s1", 0.5)] * 2)
 
 
+def test_landing_files_may_spell_their_fields_differently(spark, folder, name):
+    landed_as = {"user_email": "user", "serial_number": "serialNumber", CONSENT: "optIn"}
+    records = {
+        "customer_landing": {"email": "a", "serialNumber": "s", "optIn": 1},
+        "accelerometer_landing": {"user": "a", "time_stamp": 7},
+        "step_trainer_landing": {"serialNumber": "s", "sensor_reading_time": 7},
+    }
+    for zone, record in records.items():
+        write_lines(f"{zone_path(folder(), zone)}/a.json", record)
+    lakehouse.run_lakehouse(spark, folder(), name, landed_as)
+    training = spark.table(f"{name}.training_curated")
+    assert_rows(training.select("user_email", "serial_number"), [("a", "s")])
+    assert spark.table(f"{name}.accelerometer_landing").first().user == "a"
+
+
 @pytest.mark.parametrize("output", ["landing", "landing/customer/", "landing/customer/trusted"])
 def test_an_output_that_overlaps_the_input_is_refused(spark, lake, output):
     with pytest.raises(ValueError, match="overlaps"):

@@ -1,25 +1,24 @@
 """Every report that has a ``*_SQL`` constant returns what that SQL returns in DuckDB."""
 
-import importlib
-import pkgutil
+import inspect
 
 import pytest
 
-from tablecraft import reports
+from tablecraft.reports import all_reports
 from tests.support import assert_matches_sql, plan_of
 
-MODULES = [
-    importlib.import_module(f"{reports.__name__}.{found.name}")
-    for found in pkgutil.iter_modules(reports.__path__)
-]
 REPORTS = {
-    getattr(module, constant.removesuffix("_SQL").lower()): sql
-    for module in MODULES
-    for constant, sql in vars(module).items()
-    if constant.endswith("_SQL")
+    report: sql
+    for name, report in all_reports().items()
+    if (sql := getattr(inspect.getmodule(report), f"{name.upper()}_SQL", None))
 }
 
 
+def test_no_sql_is_left_without_its_report():
+    modules = {inspect.getmodule(report) for report in all_reports().values()}
+    assert sum(name.endswith("_SQL") for module in modules for name in vars(module)) == len(REPORTS)
+
+
 @pytest.mark.parametrize("report", REPORTS, ids=lambda report: report.__name__)
 def test_report(spark, data_dir, report):
     result = report(spark, data_dir)

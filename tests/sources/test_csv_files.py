@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from tablecraft.sources.csv_files import read_csv, write_csv
+from tablecraft.sources.csv_files import read_csv, read_csv_by_name, write_csv
 from tests.support import SPARK_FAILURES, assert_rows, write_lines
 
 AWKWARD_TEXTS = [
@@ -53,3 +53,21 @@ def test_a_wrong_header_or_row_is_an_error(spark, folder, lines):
     write_lines(folder("in.csv"), *lines)
     with pytest.raises(SPARK_FAILURES):
         read_csv(spark, folder("in.csv"), "a int, b int").collect()
+
+
+def test_columns_are_found_by_name_in_any_order_and_style(spark, folder):
+    write_lines(folder("in.csv"), "Zip.Code,Long-term Debt,HouseID", "01234,0.5,7")
+    schema = "house_id int, long_term_debt double"
+    found = read_csv_by_name(spark, folder("in.csv"), schema)
+    assert found.columns == ["house_id", "long_term_debt", "Zip.Code"]
+    assert_rows(found, [(7, 0.5, "01234")])
+
+    with pytest.raises(ValueError, match="lacks the columns .'rooms'"):
+        read_csv_by_name(spark, folder("in.csv"), "rooms int")
+    lenient = read_csv_by_name(spark, folder("in.csv"), "rooms int", allow_missing=True)
+    assert_rows(lenient.select("rooms"), [(None,)])
+
+
+def test_an_unnamed_index_column_is_no_obstacle(spark, folder):
+    write_lines(folder("in.csv"), ",price", "0,9.5")
+    assert_rows(read_csv_by_name(spark, folder("in.csv"), "price double"), [(9.5, "0")])

@@ -3,6 +3,7 @@ from unittest.mock import Mock
 import pytest
 
 from tablecraft.sources import scratch
+from tablecraft.sources.tables import write_parquet
 from tests.support import assert_rows
 
 
@@ -26,9 +27,15 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
         scratch.shared_root(session_stub(master))
 
 
-def test_intermediate_results_lie_in_the_shared_folder(spark, table):
-    df = table("id int", [1], [None])
-    stored = scratch.materialize(df)
-    assert all(scratch.shared_root(spark).removeprefix("file:") in f for f in stored.inputFiles())
-    assert_rows(stored, df)
-    assert_rows(scratch.cut_lineage(df), df)
+def test_a_checkpoint_outlives_its_source(spark, table, folder):
+    kept = scratch.cut_lineage(write_parquet(table("id int", [1], [None]), folder("t")))
+    write_parquet(table("id int", [2]), folder("t"))
+    assert_rows(kept, [(1,), (None,)])
+    assert scratch.scratch_folder(spark, "step").startswith(scratch.shared_root(spark))
+
+
+def test_a_cache_is_released_even_after_a_failure(table):
+    with pytest.raises(KeyError), scratch.cached(table("id int", [1])) as df:
+        assert df.storageLevel.useDisk
+        raise KeyError
+    assert not df.storageLevel.useDisk

@@ -3,8 +3,9 @@ from datetime import date
 import pytest
 
 from tablecraft import cli
+from tablecraft.plans.clickstream import LOG_SCHEMA
 from tests.records import play
-from tests.support import write_lines
+from tests.support import assert_rows, write_lines
 
 
 def parse(*words):
@@ -32,3 +33,11 @@ def test_a_job_runs_and_shows_its_result(spark, folder, capsys, monkeypatch):
     write_lines(folder("log", "a.json"), play(plan_level="paid"))
     cli.main(["listener-upsert", folder("log"), folder("listeners"), "--show", "5"])
     assert "paid" in capsys.readouterr().out
+
+
+def test_a_report_takes_options_and_saves_its_result(spark, table, folder, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    table(LOG_SCHEMA, play()).write.parquet(folder("listen_log.parquet"))
+    options = ["--time-zone", "Europe/Berlin", "--save", folder("out")]
+    cli.main(["report", "plays-by-hour", folder(), *options])
+    assert_rows(spark.read.parquet(folder("out")), [(1, 1)])

@@ -1,9 +1,9 @@
 """Cutting each key's events into periods between marker events.
 
-An event's period is the number of its key's markers at or after it. A window over the key would
-put all events of the busiest key into one task. Instead, events are counted per instant, instants
-are grouped into blocks of an hour, and each block starts from the total of the later blocks. A task
-then sorts at most one hour's distinct instants, or one row per hour.
+An event's period is the number of its key's markers at or after it. For ordinary keys that is one
+window and one shuffle. A window would put all events of a crowded key into one task, so those are
+counted per instant, the instants are grouped into blocks of a minute, and each block starts from
+the total of the later ones. A task then sorts one minute's instants, or one row per minute.
 """
 
 from collections.abc import Sequence
@@ -11,62 +11,32 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablecraft.functions.columns import column
+from tablecraft.functions.columns import column, indicator
+from tablecraft.operators.skew import split_crowded
 
-BLOCK_MS = 3_600_000
+BLOCK_MS = 60_000
 
 
-def _periods_by_instant(
-    df: DataFrame, key: str, order: Sequence[str], marker: Column, event: Column
+def event_phase(
+    df: DataFrame, key: str, time: str, marker: Column, name: str = "phase"
 ) -> DataFrame:
-    """``key``, the ``order`` columns, ``events`` and ``period`` for each distinct instant."""
-    rows = df.withColumn("_block", F.floor(column(order[0]) / BLOCK_MS))
-    instants = rows.groupBy(column(key), "_block", *map(column, order)).agg(
-        F.count_if(marker).alias("_markers"), F.count_if(event).alias("events")
-    )
-
-    later_blocks = (
-        Window.partitionBy(column(key))
-        .orderBy(F.desc_nulls_last("_block"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carried = (
-        rows.groupBy(column(key), "_block")
-        .agg(F.count_if(marker).alias("_markers"))
-        .withColumn("_markers", F.sum("_markers").over(later_blocks))
-        .where(F.col("_markers") > 0)
-    )
-
-    # What a block carries over enters its running sum as one more row, sorted to the front.
-    is_instant = F.col("events").isNotNull()
-    newest_first = (
-        Window.partitionBy(column(key), "_block")
-        .orderBy(is_instant, *(column(name).desc_nulls_last() for name in order))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        instants.unionByName(carried, allowMissingColumns=True)
-        .withColumn("period", F.sum("_markers").over(newest_first))
-        .where(is_instant)
-        .drop("_block", "_markers")
-    )
-
-
-def event_phase(df: DataFrame, key: str, time: str, marker: Column, name: str = "phase") -> DataFrame:
     """Add to every row the number of its key's marker rows at or after its time.
 
     ``time`` holds epoch milliseconds. A null time is one instant before all others, and a null key
     is a key like any other.
     """
+    ordinary, crowded = split_crowded(df, key)
     phases = (
-        _periods_by_instant(df, key, [time], marker, F.lit(True))
+        _periods_by_instant(crowded, key, [time], marker, F.lit(True))
         .where(F.col("period") > 0)
-        .select(column(key).alias("_key"), column(time).alias("_time"), F.col("period").alias("_n"))
+        .select(column(key), column(time), "period")
+        .toDF("_key", "_time", "_phase")
     )
     same_instant = column(key).eqNullSafe(F.col("_key")) & column(time).eqNullSafe(F.col("_time"))
-    return df.join(phases, same_instant, "left").select(
-        *map(column, df.columns), F.coalesce("_n", F.lit(0)).alias(name)
+    crowded = crowded.join(phases, same_instant, "left").select(
+        *map(column, df.columns), F.coalesce("_phase", F.lit(0)).alias(name)
     )
+    return ordinary.withColumn(name, _markers_from_here(key, [time], marker)).unionByName(crowded)
 
 
 def events_per_period(
@@ -76,9 +46,15 @@ def events_per_period(
 
     ``tiebreak`` columns order rows of equal time. An event still level with a marker precedes it.
     """
-    instants = _periods_by_instant(df.where(marker | event), key, [time, *tiebreak], marker, event)
+    order = [time, *tiebreak]
+    ordinary, crowded = split_crowded(df.where(marker | event), key)
+    by_row = ordinary.withColumn("events", indicator(event)).select(
+        column(key), _markers_from_here(key, order, marker).alias("period"), "events"
+    )
+    by_instant = _periods_by_instant(crowded, key, order, marker, event).drop(*order)
     return (
-        instants.where(F.col("events") > 0)
+        by_row.unionByName(by_instant)
+        .where(F.col("events") > 0)
         .groupBy(column(key), "period")
         .agg(F.sum("events").alias("events"))
     )
@@ -93,3 +69,49 @@ def mean_events_between(
         F.coalesce(F.sum("events"), F.lit(0)).alias("events"),
         F.avg("events").alias("mean_events"),
     )
+
+
+def _newest_first(order: Sequence[str]) -> list[Column]:
+    return [column(name).desc_nulls_last() for name in order]
+
+
+def _markers_from_here(key: str, order: Sequence[str], marker: Column) -> Column:
+    """A row's period by a window over its whole key. Rows that are level share a period."""
+    window = Window.partitionBy(column(key)).orderBy(*_newest_first(order))
+    return F.count_if(marker).over(window)
+
+
+def _periods_by_instant(
+    df: DataFrame, key: str, order: Sequence[str], marker: Column, event: Column
+) -> DataFrame:
+    """``key``, the ``order`` columns, ``events`` and ``period`` for each distinct instant."""
+    rows = df.withColumn("_block", F.floor(column(order[0]) / BLOCK_MS))
+    instants = rows.groupBy(column(key), "_block", *map(column, order)).agg(
+        F.count_if(marker).alias("_markers"), F.count_if(event).alias("events")
+    )
+
+    later_blocks = (
+        Window.partitionBy(column(key))
+        .orderBy(F.desc_nulls_last("_block"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    carried = (
+        rows.groupBy(column(key), "_block")
+        .agg(F.count_if(marker).alias("_markers"))
+        .withColumn("_markers", F.sum("_markers").over(later_blocks))
+        .where(F.col("_markers") > 0)
+    )
+
+    # What a block carries over enters its running sum as one more row, sorted to the front.
+    is_instant = F.col("events").isNotNull()
+    within_block = (
+        Window.partitionBy(column(key), "_block")
+        .orderBy(is_instant, *_newest_first(order))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return (
+        instants.unionByName(carried, allowMissingColumns=True)
+        .withColumn("period", F.sum("_markers").over(within_block))
+        .where(is_instant)
+        .drop("_block", "_markers")
+    )

@@ -68,20 +68,31 @@ def run_checks(spark: SparkSession, checks: Sequence[Check]) -> list[Outcome]:
     return run_together(spark, [partial(_evaluate, spark, check) for check in checks])
 
 
-def require_checks(spark: SparkSession, checks: Sequence[Check], *, fail_fast: bool = False) -> None:
-    """Raise :class:`QualityError` unless all pass: after running all, or at the first failure."""
+def require_checks(
+    spark: SparkSession, checks: Sequence[Check], *, fail_fast: bool = False
+) -> list[Outcome]:
+    """The outcomes if all pass, else :class:`QualityError`: after all, or at the first failure."""
     _validate(checks)
-    for batch in [[check] for check in checks] if fail_fast else [checks]:
-        if failures := [outcome for outcome in run_checks(spark, batch) if not outcome.passed]:
+    batches = [[check] for check in checks] if fail_fast else [checks]
+    outcomes = []
+    for batch in batches:
+        outcomes += run_checks(spark, batch)
+        if failures := [outcome for outcome in outcomes if not outcome.passed]:
             raise QualityError(failures)
+    return outcomes
 
 
 def outcome_table(
     spark: SparkSession, outcomes: Sequence[Outcome], value_type: str = "bigint"
 ) -> DataFrame:
-    """Outcomes as rows; ``value_type`` is the type of their expected and actual values."""
-    return small_table(
+    """Outcomes as rows, with their expected and actual values cast to ``value_type``."""
+
+    def text(value: object) -> str | None:
+        return None if value is None else str(value)
+
+    rows = small_table(
         spark,
-        [(o.check.name, o.check.expected, o.actual, o.passed, o.error) for o in outcomes],
-        f"check_name string, expected {value_type}, actual {value_type}, passed boolean, error string",
+        [(o.check.name, text(o.check.expected), text(o.actual), o.passed, o.error) for o in outcomes],
+        "check_name string, expected string, actual string, passed boolean, error string",
     )
+    return rows.withColumns({name: rows[name].cast(value_type) for name in ("expected", "actual")})

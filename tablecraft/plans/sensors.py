@@ -13,6 +13,7 @@ from tablecraft.functions.custom import apply_rows
 from tablecraft.operators.joins import join_exists, join_on, union_all
 from tablecraft.operators.ordering import first_per_key
 from tablecraft.operators.profile import value_counts
+from tablecraft.operators.skew import salted_join
 from tablecraft.sources.scratch import cut_lineage
 
 # All times are epoch milliseconds.
@@ -78,9 +79,10 @@ def training_pairs(device_rows: DataFrame, readings: DataFrame) -> DataFrame:
     """Device rows and phone readings of the same instant.
 
     Time alone decides, so different people can pair and the result grows with the square of the
-    people active at once. :func:`same_person_pairs` does not.
+    people active at once; the pairs of a crowded instant are spread over all tasks.
+    :func:`same_person_pairs` grows only with the rows.
     """
-    return join_on(device_rows, readings, {"sensor_reading_time": "time_stamp"})
+    return salted_join(device_rows, readings, {"sensor_reading_time": "time_stamp"})
 
 
 def _with_own_device(customers: DataFrame, readings: DataFrame, device_rows: DataFrame) -> DataFrame:
@@ -111,39 +113,44 @@ def connected_readings(
     return customers.join(measured.withColumnRenamed("user_email", "email"), "email")
 
 
-def count_connected(registrations: DataFrame, readings: DataFrame, device_rows: DataFrame) -> DataFrame:
-    """One row: ``connected_rows`` of the three-way join of consenting registrations, their phone
-    readings and their device's rows of the same instant, and all ``distinct_emails``.
+def count_connected(
+    registrations: DataFrame, readings: DataFrame, device_rows: DataFrame
+) -> DataFrame:
+    """One row: the ``connected_rows`` of a three-way join, and all ``distinct_emails``.
+
+    The join is of consenting registrations, their phone readings, and their device's rows of the
+    same instant. Every copy of a row counts, but the triples are never built.
 
-    Every copy of a row counts, but the triples are never built: each side is counted per key and
-    the counts are multiplied. An email and device are normally joined to the device's rows first,
-    the smaller table. A widely shared device would repeat those for each owner, so such pairs start
-    from the email's readings instead.
+    An email and its device are normally joined to the device's rows, the smaller table. A widely
+    shared device would repeat those for each owner, so its owners are joined to their readings.
     """
     owner, device = "email", "serial_number"
-
-    def counted(df: DataFrame, name: str) -> DataFrame:
-        return value_counts(df.dropna(), df.columns, name)
-
-    pairs = counted(filter_consent(registrations).select(owner, device), "registrations")
-    by_owner = counted(readings.select("user_email", "time_stamp").toDF(owner, "time"), "copies")
-    by_device = counted(device_rows.select(device, "sensor_reading_time").toDF(device, "time"), "copies")
-
-    def triples(routed: DataFrame, near: DataFrame, near_key: str, far: DataFrame, far_key: str):
-        halves = routed.join(near, near_key).groupBy(far_key, "time")
-        halves = halves.agg(F.sum(F.col("registrations") * F.col("copies")).alias("ways"))
-        whole = halves.join(far, [far_key, "time"])
-        return whole.select((F.col("ways") * F.col("copies")).alias("connected_rows"))
+    consenting = filter_consent(registrations).select(owner, device).dropna()
+    links = value_counts(consenting, [owner, device], "registrations")
+    phone_times = readings.select("user_email", "time_stamp").toDF(owner, "time").dropna()
+    device_times = device_rows.select(device, "sensor_reading_time").toDF(device, "time").dropna()
 
     parts = [registrations.agg(F.count_distinct(owner).alias("distinct_emails"))]
-    owners = value_counts(pairs, [device], "owners")
+    owners = value_counts(links, [device], "owners")
     if not owners.where(F.col("owners") > _FEW_OWNERS).isEmpty():
-        devices = value_counts(pairs, [owner], "devices")
-        pairs = cut_lineage(pairs.join(owners, device).join(devices, owner))
+        devices = value_counts(links, [owner], "devices")
+        links = cut_lineage(links.join(owners, device).join(devices, owner))
         widely_shared = F.col("owners") > F.greatest("devices", F.lit(_FEW_OWNERS))
-        parts.append(triples(pairs.where(widely_shared), by_owner, owner, by_device, device))
-        pairs = pairs.where(~widely_shared)
-    parts.append(triples(pairs, by_device, device, by_owner, owner))
+        parts.append(_count_matches(links.where(widely_shared).join(phone_times, owner), device_times))
+        links = links.where(~widely_shared)
+    parts.append(_count_matches(links.join(device_times, device), phone_times))
 
     totals = ("connected_rows", "distinct_emails")
     return union_all(parts).agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in totals))
+
+
+def _count_matches(linked: DataFrame, times: DataFrame) -> DataFrame:
+    """For each distinct row of ``times``: its copies times the ``registrations`` that match it.
+
+    One aggregate over both sides replaces the join, so nothing is sorted and copies merge early.
+    """
+    both = union_all(
+        [linked.select(*times.columns, "registrations"), times.withColumn("copies", F.lit(1))]
+    )
+    matches = (F.sum("registrations") * F.sum("copies")).alias("connected_rows")
+    return both.groupBy(*times.columns).agg(matches).select("connected_rows")

@@ -1,7 +1,7 @@
 """Loading the music warehouse: in full, by run date, or listener by listener."""
 
 import hashlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -13,7 +13,7 @@ from tablecraft.functions.keys import numeric_id
 from tablecraft.operators.cleaning import drop_missing, is_incomplete
 from tablecraft.operators.ordering import first_per_key
 from tablecraft.operators.profile import row_counts
-from tablecraft.operators.quality import Check, require_checks
+from tablecraft.operators.quality import Check, outcome_table, require_checks
 from tablecraft.plans import star_schema
 from tablecraft.plans.clickstream import LOG_SCHEMA
 from tablecraft.plans.star_schema import REQUIRED_COLUMNS, TABLE_SCHEMAS
@@ -59,11 +59,11 @@ class Warehouse:
         """Create those tables where they are missing, over any rows their folders already hold."""
         self._declare(catalog.external_table, names)
 
-    def reset(self) -> None:
-        """Drop all tables and create them empty."""
-        self._declare(catalog.reset_table, list(TABLE_SCHEMAS))
+    def recreate(self) -> None:
+        """Drop all tables and declare them anew, ahead of a load that replaces all their rows."""
+        self._declare(catalog.recreate_table, list(TABLE_SCHEMAS))
 
-    def _declare(self, declare, names: Sequence[str]) -> None:
+    def _declare(self, declare: Callable[..., None], names: Sequence[str]) -> None:
         def declare_one(name: str) -> None:
             path = subfolder(self.location, name)
             partitions = [RUN_DATE] if name == FACT else []
@@ -101,9 +101,13 @@ class Warehouse:
         """Add the rows that a dimension lacks. Nothing is rewritten, and a retry adds no repeat."""
         catalog.load_dimension(rows.subtract(self.read(name)), self.table(name), "append")
 
-    def require_keys(self) -> None:
-        """Fail if a stored row lacks its key."""
-        require_checks(self.spark, key_checks({name: self.table(name) for name in REQUIRED_COLUMNS}))
+    def require_keys(self, run_dates: Sequence[date] | None = None) -> None:
+        """Fail if a stored row lacks its key. Of the fact, only ``run_dates`` are read if given."""
+        tables = {name: self.table(name) for name in REQUIRED_COLUMNS}
+        if run_dates:
+            listed = ", ".join(f"DATE '{day}'" for day in run_dates)
+            tables[FACT] = f"(SELECT * FROM {tables[FACT]} WHERE {RUN_DATE} IN ({listed}))"
+        require_checks(self.spark, key_checks(tables))
 
 
 def key_checks(tables: Mapping[str, str]) -> list[Check]:
@@ -144,7 +148,7 @@ def run_star_load(
     ``rejected_rows``, counted only if the result is used.
     """
     warehouse = Warehouse(spark, location, database)
-    warehouse.reset()
+    warehouse.recreate()
     candidates = _stage(warehouse, log_template, songs, json_paths=json_paths)
     rows = _loadable(candidates)
     catalog.load_fact(rows.pop(FACT), warehouse.table(FACT))
@@ -178,19 +182,43 @@ def run_star_backfill(
     Each drop owns one partition of the fact, and dimensions only gain the rows they lack, so dates
     can be loaded again and in any order. Returns :func:`daily_fact_summary` of the stored fact.
     """
-    run_dates = dropped_dates(spark, log_template, first_date, last_date or first_date)
+    last_date = last_date or first_date
+    run_dates = dropped_dates(spark, log_template, first_date, last_date)
     if not run_dates:
-        raise FileNotFoundError(f"{log_template} has no drop from {first_date} to {last_date or first_date}")
+        raise FileNotFoundError(f"{log_template} has no drop from {first_date} to {last_date}")
     warehouse = Warehouse(spark, location, database)
     warehouse.create(*TABLE_SCHEMAS)
-    rows = _loadable(_stage(warehouse, log_template, songs, run_dates=run_dates, json_paths=json_paths))
+    candidates = _stage(warehouse, log_template, songs, run_dates=run_dates, json_paths=json_paths)
+    rows = _loadable(candidates)
     catalog.replace_dates(rows.pop(FACT), warehouse.table(FACT), RUN_DATE, run_dates)
-    rows["time"] = star_schema.time_dimension(warehouse.read(FACT).where(F.col(RUN_DATE).isin(run_dates)))
+    loaded = warehouse.read(FACT).where(F.col(RUN_DATE).isin(run_dates))
+    rows["time"] = star_schema.time_dimension(loaded)
     run_together(spark, [partial(warehouse.extend_dimension, *table) for table in rows.items()])
-    warehouse.require_keys()
+    warehouse.require_keys(run_dates)
     return daily_fact_summary(warehouse.read(FACT))
 
 
+def run_star_checks(
+    spark: SparkSession,
+    location: str,
+    database: str = "music",
+    checks: Sequence[Mapping[str, object]] | None = None,
+    fail_fast: bool = False,
+) -> DataFrame:
+    """Check a loaded warehouse, and fail unless every check passes.
+
+    Each check has a ``name``, an ``sql`` text over the tables of ``database``, and the ``expected``
+    first cell, 0 unless given. By default the keys are checked. Returns the outcomes.
+    """
+    warehouse = Warehouse(spark, location, database)
+    warehouse.create(*TABLE_SCHEMAS)
+    if checks is None:
+        declared = key_checks({name: warehouse.table(name) for name in REQUIRED_COLUMNS})
+    else:
+        declared = [Check(**check) for check in checks]
+    return outcome_table(spark, require_checks(spark, declared, fail_fast=fail_fast), "string")
+
+
 def daily_fact_summary(fact: DataFrame) -> DataFrame:
     """Per UTC ``play_date``: the fact's rows, those matched to a song, and distinct listeners."""
     return fact.groupBy(F.col("start_time").cast("date").alias("play_date")).agg(

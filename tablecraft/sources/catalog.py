@@ -1,5 +1,6 @@
 """Folders named as catalog tables, and the ways of loading them."""
 
+import logging
 from collections.abc import Collection, Sequence
 from datetime import date
 
@@ -10,7 +11,9 @@ from pyspark.sql.types import StructField
 from tablecraft.functions.columns import column, quoted
 from tablecraft.sources.folders import glob, qualified, subfolder
 from tablecraft.sources.json_files import LINES_OPTIONS
-from tablecraft.sources.tables import Schema, as_struct, small_table
+from tablecraft.sources.tables import Schema, as_struct
+
+logger = logging.getLogger(__name__)
 
 # Dimension load modes that empty the table first. Every other mode appends.
 CLEARING_MODES = ("delete-load", "truncate")
@@ -75,25 +78,30 @@ def _recover_partitions(spark: SparkSession, name: str, location: str) -> None:
         spark.catalog.recoverPartitions(name)
 
 
-def reset_table(
+def recreate_table(
     spark: SparkSession, name: str, schema: Schema, path: str, partition_by: Sequence[str] = ()
 ) -> None:
-    """Drop a Parquet table and create it anew, typed and empty."""
+    """Drop a Parquet table and declare it anew, ahead of a load that replaces its rows.
+
+    The files stay until that load, so a run that fails on its sources destroys nothing.
+    """
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    small_table(spark, [], schema).write.mode("overwrite").option(
-        "partitionOverwriteMode", "static"
-    ).partitionBy(*partition_by).parquet(path)
     external_table(spark, name, schema, path, partition_by=partition_by)
 
 
+def _insert(df: DataFrame, table: str, overwrite: bool) -> None:
+    df.write.insertInto(table, overwrite)
+    logger.info("%s %s", "replaced" if overwrite else "added to", table)
+
+
 def load_fact(df: DataFrame, table: str, append: bool = False) -> None:
     """Insert by column position, replacing the table's rows unless told to append."""
-    df.write.insertInto(table, overwrite=not append)
+    _insert(df, table, overwrite=not append)
 
 
 def load_dimension(df: DataFrame, table: str, mode: str = "append") -> None:
     """Insert by column position. ``delete-load`` and ``truncate``, in any case, clear it first."""
-    df.write.insertInto(table, overwrite=mode.lower() in CLEARING_MODES)
+    _insert(df, table, overwrite=mode.lower() in CLEARING_MODES)
 
 
 def replace_dates(df: DataFrame, table: str, partition: str, dates: Collection[date]) -> None:
@@ -137,7 +145,7 @@ def publish_table(df: DataFrame, name: str, path: str, partition_by: Sequence[st
         column(wanted) if wanted.lower() in delivered else F.lit(None).alias(wanted)
         for wanted in spark.table(name).columns
     ]
-    df.select(*by_position).write.insertInto(name)
+    _insert(df.select(*by_position), name, overwrite=False)
     return spark.table(name)
 
 

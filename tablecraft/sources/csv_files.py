@@ -4,6 +4,8 @@ Spark's defaults trim values, escape quotes with a backslash and read empty text
 are doubled, padding stays, an empty field is null and ``""`` is the empty text.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,6 +13,8 @@ from pyspark.sql.types import StructType
 from tablecraft.functions.columns import quoted
 from tablecraft.sources.tables import Schema, as_struct
 
+logger = logging.getLogger(__name__)
+
 DIALECT = {
     "encoding": "UTF-8",
     "escape": '"',
@@ -20,12 +24,24 @@ DIALECT = {
 
 # A file whose values may hold line breaks is read by one task, so written files are kept short.
 ROWS_PER_FILE = 500_000
+# Beyond this size it pays to find out whether a file can be split among tasks.
+LARGE_FILE_BYTES = 256 * 1024 * 1024
 
 # The reader always takes an empty field for null. It keeps "" apart only if the null marker is
 # some other text; this one consists of Unicode noncharacters, which data does not contain.
 _UNUSED_MARKER = "\ufdd0\ufdd1"
 
 
+def _must_read_whole_files(spark: SparkSession, path: str) -> bool:
+    """False only if some file is large and a scan of the lines shows that each is a whole row."""
+    lines = spark.read.text(path)
+    if lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty():
+        return True
+    # Quotes come in pairs, so a line with an odd number of them starts or ends inside a value.
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not lines.where(quotes % 2 == 1).isEmpty()
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -34,16 +50,20 @@ def read_csv(
     header: bool = True,
     null_value: str | None = None,
     infer_types: bool = False,
-    line_breaks: bool = True,
+    line_breaks: bool | None = None,
     line_ending: str | None = None,
 ) -> DataFrame:
     """Read CSV files. A byte-order mark is skipped; a wrong header or malformed row is an error.
 
     Without a schema every column is text, unless ``infer_types`` spends a pass on finding types.
-    ``null_value`` is a text that also means null. Pass ``line_breaks=False`` if no value holds
-    one: Spark can then split a large file among tasks. ``line_ending`` is taken from a file's first
-    line break unless given, which misleads if that one lies inside a value.
+    ``null_value`` is a text that also means null. ``line_ending`` is taken from a file's first line
+    break unless given, which misleads if that one lies inside a value.
+
+    Spark can split a file among tasks only if no value holds a line break. ``line_breaks`` says
+    whether any does; left open, it is found out by a quick scan if there is a large file.
     """
+    if line_breaks is None:
+        line_breaks = _must_read_whole_files(spark, path)
     reader = spark.read.options(
         **DIALECT,
         header=header,
@@ -71,7 +91,7 @@ def read_csv_by_name(
     """
     declared = {_letters(field.name): field for field in as_struct(schema)}
     as_written, names = StructType(), []
-    for position, heading in enumerate(read_csv(spark, path).schema):
+    for position, heading in enumerate(read_csv(spark, path, line_breaks=True).schema):
         field = declared.get(_letters(heading.name), heading)
         # Spark names a blank heading by its position, but checks it as a null.
         is_blank = heading.name == f"_c{position}"
@@ -94,6 +114,13 @@ def write_csv(df: DataFrame, path: str, *, header: bool = True) -> DataFrame:
     null_value = "NULL" if len(df.columns) == 1 else None
     writer = df.write.options(**DIALECT, header=header, maxRecordsPerFile=ROWS_PER_FILE)
     writer.csv(path, mode="overwrite", nullValue=null_value, lineSep="\n")
+    logger.info("replaced %s", path)
     return read_csv(
-        df.sparkSession, path, df.schema, header=header, null_value=null_value, line_ending="\n"
+        df.sparkSession,
+        path,
+        df.schema,
+        header=header,
+        null_value=null_value,
+        line_breaks=True,
+        line_ending="\n",
     )

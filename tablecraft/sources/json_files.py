@@ -1,5 +1,6 @@
 """JSON Lines folders, files that hold one JSON array, and JSON text that may be damaged."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
@@ -10,6 +11,8 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 from tablecraft.functions.columns import column
 from tablecraft.sources.tables import Schema, as_struct, small_table
 
+logger = logging.getLogger(__name__)
+
 # For each column that the files spell differently, the name of its JSON field.
 FieldNames = Mapping[str, str] | None
 
@@ -54,6 +57,7 @@ def write_json_lines(
 ) -> DataFrame:
     """Replace a JSON Lines folder, or add files to it, and return all its stored rows."""
     df.write.mode("append" if append else "overwrite").partitionBy(*partition_by).json(path)
+    logger.info("%s %s", "added to" if append else "replaced", path)
     stored = read_json_lines(df.sparkSession, path, df.schema, nested=False, strict=True)
     return stored.select(*map(column, df.columns)) if partition_by else stored
 

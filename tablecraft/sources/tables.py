@@ -1,5 +1,6 @@
 """Parquet tables, schemas, and small tables of local values."""
 
+import logging
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -10,6 +11,8 @@ from pyspark.sql.types import StructType
 from tablecraft.functions.columns import quoted
 from tablecraft.sources.folders import subfolder
 
+logger = logging.getLogger(__name__)
+
 Schema = StructType | str
 
 
@@ -34,6 +37,7 @@ def read_table(
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
     """Replace a Parquet folder and return its stored rows."""
     df.write.mode("overwrite").parquet(path)
+    logger.info("replaced %s", path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

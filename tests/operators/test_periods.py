@@ -24,11 +24,15 @@ def nulls_first(*values):
 
 @pytest.fixture(scope="module")
 def events():
-    """Many ties, on and around the edges of several blocks, with nulls in every column."""
+    """Many ties, on and around the edges of several blocks, with nulls in every column.
+
+    Three keys are crowded and five are not, so both routes are taken.
+    """
     generator = random.Random(3)
     times = [None, *(block * BLOCK_MS + step for block in (-1, 0, 1, 5) for step in (-1, 0, 1))]
-    choices = (["a", "", None], times, [None, 0, 1], ["home", "play", "play", "other", None])
-    return [tuple(map(generator.choice, choices)) for _ in range(300)]
+    choices = (times, [None, 0, 1], ["home", "play", "play", "other", None])
+    keys = ["a", "", None] * 100 + list("vwxyz") * 20
+    return [(who, *map(generator.choice, choices)) for who in keys]
 
 
 def test_a_marker_belongs_to_the_phase_that_it_ends(table):

@@ -9,7 +9,7 @@ from tablecraft.plans.clickstream import LOG_SCHEMA
 from tablecraft.plans.star_schema import TABLE_SCHEMAS
 from tablecraft.plans.warehouse import Warehouse
 from tests.records import DAY_MS, MONDAY_MS, SONG, play
-from tests.support import assert_rows, write_lines
+from tests.support import SPARK_FAILURES, assert_rows, write_lines
 
 MONDAY, TUESDAY = date(2024, 12, 30), date(2024, 12, 31)
 
@@ -33,6 +33,19 @@ def test_a_full_load_can_be_repeated(spark, paths, name):
         assert_rows(warehouse.run_star_load(spark, *paths, name), expected)
 
 
+def test_a_load_that_fails_on_its_sources_leaves_the_star(spark, paths, folder, name):
+    warehouse.run_star_load(spark, *paths, name)
+    with pytest.raises(SPARK_FAILURES):
+        warehouse.run_star_load(spark, folder("mistyped", "{date}"), *paths[1:], name)
+
+    checks = [
+        {"name": "plays", "sql": f"SELECT count(*) FROM {name}.songplays", "expected": 3},
+        {"name": "title", "sql": f"SELECT title FROM {name}.songs", "expected": "Blue"},
+    ]
+    outcomes = warehouse.run_star_checks(spark, paths[-1], name, checks)
+    assert_rows(outcomes.select("check_name", "actual"), [("plays", "3"), ("title", "Blue")])
+
+
 def test_each_drop_replaces_only_its_own_fact_rows(spark, paths, folder, name):
     backfill = partial(warehouse.run_star_backfill, spark, *paths, database=name)
     assert_rows(backfill(TUESDAY), [(MONDAY, 1, 1, 1), (TUESDAY, 1, 0, 1)])
@@ -56,6 +69,8 @@ def test_a_stored_null_key_fails_the_load(spark, table, paths, name):
     music.replace_dimension("users", table(TABLE_SCHEMAS["users"], {}))
     with pytest.raises(QualityError, match="users: expected 0, found 1"):
         warehouse.run_star_backfill(spark, *paths, MONDAY, database=name)
+    with pytest.raises(QualityError, match="users: expected 0, found 1"):
+        warehouse.run_star_checks(spark, paths[-1], name)
 
 
 @pytest.mark.parametrize("order", [(0, 1, 0), (1, 0)])

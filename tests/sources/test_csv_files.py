@@ -4,6 +4,8 @@ from pathlib import Path
 
 import pytest
 
+from tablecraft.session import session_settings
+from tablecraft.sources import csv_files
 from tablecraft.sources.csv_files import read_csv, read_csv_by_name, write_csv
 from tests.support import SPARK_FAILURES, assert_rows, write_lines
 
@@ -71,3 +73,18 @@ def test_columns_are_found_by_name_in_any_order_and_style(spark, folder):
 def test_an_unnamed_index_column_is_no_obstacle(spark, folder):
     write_lines(folder("in.csv"), ",price", "0,9.5")
     assert_rows(read_csv_by_name(spark, folder("in.csv"), "price double"), [(9.5, "0")])
+
+
+@pytest.mark.parametrize(("last_text", "is_split"), [('say "hi", then', True), ("a\nb", False)])
+def test_a_large_file_is_split_unless_a_value_holds_a_line_break(
+    spark, table, folder, monkeypatch, last_text, is_split
+):
+    schema = "id int, text string"
+    rows = list(enumerate([None, "", " padded "] * 200 + [last_text]))
+    write_csv(table(schema, *rows), folder("in"))
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1000)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        found = read_csv_by_name(spark, folder("in"), schema)
+        assert_rows(found, rows)
+        tasks = found.selectExpr("spark_partition_id()").distinct().count()
+    assert (tasks > 1) == is_split

@@ -7,6 +7,7 @@ yyyy-MM-dd, and lists and mappings as JSON.
 import argparse
 import inspect
 import json
+import logging
 import types
 import typing
 from collections.abc import Callable, Sequence
@@ -21,6 +22,7 @@ from tablecraft.plans import (
     housing,
     lakehouse,
     market_basket,
+    products,
     purchases,
     restaurant_sales,
     warehouse,
@@ -37,12 +39,17 @@ JOBS = {
     "step-trainer-trusted": lakehouse.run_step_trainer_trusted,
     "training-curated": lakehouse.run_training_curated,
     "consent-append": lakehouse.run_consent_append,
+    "publish-readings": lakehouse.run_publish_readings,
+    "lake-sql": lakehouse.run_lake_sql,
+    "quarantine": lakehouse.run_quarantine,
     "star-load": warehouse.run_star_load,
     "star-backfill": warehouse.run_star_backfill,
+    "star-checks": warehouse.run_star_checks,
     "listener-upsert": warehouse.run_listener_upsert,
     "log-to-csv": clickstream.run_log_to_csv,
     "normalize-transactions": purchases.run_normalize_transactions,
     "clean-contacts": purchases.run_clean_contacts,
+    "import-products": products.run_import_products,
     "clean-employees": employees.run_clean_employees,
     "financial-report": finance.run_financial_report,
     "market-basket": market_basket.run_market_basket,
@@ -52,6 +59,7 @@ JOBS = {
     "price-model": housing.run_price_model,
     "luxury-model": housing.run_luxury_model,
     "component-regression": housing.run_component_regression,
+    "price-estimates": housing.run_price_estimates,
     "churn-dashboard": churn.run_churn_dashboard,
     "exploration": exploration.run_exploration,
     "ingest-consenting": sensors.ingest_consenting,
@@ -64,6 +72,13 @@ JOBS = {
 _CONVERTERS = {str: str, int: int, float: float, date: date.fromisoformat}
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not KEY=VALUE")
+    return key, value
+
+
 def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind = parameter.annotation
     if typing.get_origin(kind) in (types.UnionType, typing.Union):
@@ -95,6 +110,14 @@ def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentPa
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all jobs and reports."""
     parser = argparse.ArgumentParser(prog="tablecraft", description=__doc__)
+    parser.add_argument(
+        "--conf",
+        type=_setting,
+        action="append",
+        default=[],
+        metavar="KEY=VALUE",
+        help="a Spark setting, which overrides the library's own; may be repeated",
+    )
     jobs = parser.add_subparsers(metavar="job", required=True)
     for name, job in JOBS.items():
         _add_command(jobs, name, job)
@@ -103,7 +126,9 @@ def build_parser() -> argparse.ArgumentParser:
     reports = report.add_subparsers(metavar="name", required=True)
     for name, query in all_reports().items():
         command = _add_command(reports, name.replace("_", "-"), query)
-        command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
+        command.add_argument(
+            "--save", metavar="PATH", help="write the result to a new Parquet folder"
+        )
         command.set_defaults(show=20)
     return parser
 
@@ -112,7 +137,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command in the session that ``spark-submit`` configured, or else in a local one."""
     arguments = vars(build_parser().parse_args(argv))
     function, rows, path = (arguments.pop(name, None) for name in ("function", "show", "save"))
-    spark = build_session(f"tablecraft {function.__name__}")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tablecraft").setLevel(logging.INFO)
+    spark = build_session(f"tablecraft {function.__name__}", settings=dict(arguments.pop("conf")))
     result = function(spark, **arguments)
     if path:
         result.write.parquet(path)

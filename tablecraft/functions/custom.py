@@ -12,7 +12,10 @@ from tablecraft.functions.columns import ColumnOrName, column
 
 
 def _skipping_nulls(function: Callable, result_type: str):
-    return F.udf(lambda value: None if value is None else function(value), result_type, useArrow=True)
+    def apply(value):
+        return None if value is None else function(value)
+
+    return F.udf(apply, result_type, useArrow=True)
 
 
 def apply_scalar(function: Callable, value: ColumnOrName, result_type: str = "string") -> Column:
@@ -23,7 +26,7 @@ def apply_scalar(function: Callable, value: ColumnOrName, result_type: str = "st
 def apply_rows(
     function: Callable[[Row], object], columns: Sequence[str], result_type: str = "string"
 ) -> Column:
-    """``function(row)`` for each row of ``columns``. With a boolean result it serves as a filter."""
+    """``function(row)`` for each row of ``columns``. A boolean result can serve as a filter."""
     return F.udf(function, result_type, useArrow=True)(F.struct(*map(column, columns)))
 
 

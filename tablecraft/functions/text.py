@@ -31,7 +31,9 @@ def title_text(text: ColumnOrName) -> Column:
     Spark's ``initcap`` starts a word only after a space. Combining accents belong to their letter.
     """
     runs = F.regexp_extract_all(column(text), F.lit(r"\p{L}[\p{L}\p{M}]*|\P{L}+"), 0)
-    cased = F.transform(runs, lambda run: F.when(run.rlike(r"^\p{L}"), F.initcap(run)).otherwise(run))
+    cased = F.transform(
+        runs, lambda run: F.when(run.rlike(r"^\p{L}"), F.initcap(run)).otherwise(run)
+    )
     return F.array_join(cased, "")
 
 

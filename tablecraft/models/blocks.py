@@ -1,7 +1,7 @@
 """Sums of NumPy expressions over all rows of a frame of doubles.
 
-A kernel maps a block of rows, as a matrix, to an array of fixed shape. Each task adds up its blocks'
-arrays and a grouped sum adds up the tasks', so one array comes back however many tasks there are.
+A kernel maps a block of rows, as a matrix, to an array of fixed shape. The arrays are added up in
+each task and then by a grouped sum, so one array comes back however many tasks there are.
 Kernels should be nested functions that use only NumPy: they then travel with the job, and
 executors need no copy of this package.
 """

@@ -52,7 +52,9 @@ def residual_diagnostics(scored: DataFrame, order: str) -> DataFrame:
     spark = scored.sparkSession
     error = F.col("residual")
     scored = scored.where(error.isNotNull())
-    shape = scored.agg(F.count(error), F.sum(error * error), F.skewness(error), F.kurtosis(error) + 3)
+    shape = scored.agg(
+        F.count(error), F.sum(error * error), F.skewness(error), F.kurtosis(error) + 3
+    )
     (n, sse, skewness, kurtosis), steps = run_together(
         spark, [shape.first, sum_squared_steps(scored, order, "residual").first]
     )

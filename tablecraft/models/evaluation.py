@@ -41,11 +41,12 @@ def regression_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def mean_squared_error(df: DataFrame, model: LinearModel, target: str) -> tuple[int, float | None]:
     """The number of rows that the model can score, and its mean squared error on them."""
-    return tuple(regression_metrics(predict_residuals(df, model, target)).select("n_rows", "mse").first())
+    metrics = regression_metrics(predict_residuals(df, model, target))
+    return tuple(metrics.select("n_rows", "mse").first())
 
 
 def predict_classes(df: DataFrame, log_odds: LinearModel, label: str) -> DataFrame:
-    """Add ``actual``, the class probabilities ``p0`` and ``p1``, and the likelier class ``predicted``."""
+    """Add ``actual``, the probabilities ``p0`` and ``p1``, and the likelier class ``predicted``."""
     p1 = 1 / (1 + F.exp(-log_odds.predict()))
     return df.withColumns(
         {"actual": column(label), "p0": 1 - p1, "p1": p1, "predicted": (p1 > 0.5).cast("int")}

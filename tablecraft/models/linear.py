@@ -93,8 +93,8 @@ class LinearFit:
             inference = [None] * 5
             if testable:
                 error = math.sqrt(unit_variance * self.sse / freedom)
-                p_value = t_two_sided(value / error, freedom)
-                inference = [error, value / error, p_value, value - reach * error, value + reach * error]
+                t_test = (value / error, t_two_sided(value / error, freedom))
+                inference = [error, *t_test, value - reach * error, value + reach * error]
             rows.append((term, value, *inference, False))
         rows += [(term, *[None] * 6, True) for term in self.collinear]
         return small_table(spark, rows, COEFFICIENT_SCHEMA)
@@ -109,8 +109,9 @@ class LinearFit:
             f_statistic = (self.sst - self.sse) / slopes / (self.sse / freedom)
             f_p_value = f_tail(f_statistic, slopes, freedom)
         deviance = -2 * self.log_likelihood
-        criteria = (deviance + 2 * (slopes + 1), deviance + math.log(n) * (slopes + 1), self.selection_aic)
-        row = (n, self.r_squared, adjusted, f_statistic, f_p_value, self.log_likelihood, *criteria)
+        aic, bic = (deviance + penalty * (slopes + 1) for penalty in (2, math.log(n)))
+        criteria = (self.log_likelihood, aic, bic, self.selection_aic)
+        row = (n, self.r_squared, adjusted, f_statistic, f_p_value, *criteria)
         return small_table(spark, [row], SUMMARY_SCHEMA)
 
 

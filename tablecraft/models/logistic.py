@@ -158,7 +158,9 @@ class _Fitter:
     def _evaluate(self, trials: dict[Features, np.ndarray]) -> dict[Features, _Point]:
         """One pass over the rows for all trial coefficients."""
         width = 1 + len(self._stats.columns)
-        places = [[0, *(1 + self._stats.columns.index(name) for name in subset)] for subset in trials]
+        places = [
+            [0, *(1 + self._stats.columns.index(name) for name in subset)] for subset in trials
+        ]
         padded = np.zeros((len(trials), width))
         for row, place, coefficients in zip(padded, places, trials.values()):
             row[place] = coefficients
@@ -168,7 +170,9 @@ class _Fitter:
             sign = 2 * block[:, -1] - 1
             losses = np.logaddexp(0, -sign * (padded @ design))
             missed = -np.expm1(-losses)
-            information = [((design * weight) @ design.T).ravel() for weight in missed * (1 - missed)]
+            information = [
+                ((design * weight) @ design.T).ravel() for weight in missed * (1 - missed)
+            ]
             return np.column_stack([-losses.sum(axis=1), (missed * sign) @ design.T, information])
 
         points = {}

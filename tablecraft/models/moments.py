@@ -19,7 +19,7 @@ _WIDEST_SQL_AGGREGATE = 12
 
 @dataclass(frozen=True)
 class Moments:
-    """Row count, column means, and ``scatter``: the sums of products of deviations from the mean."""
+    """Row count, column means, and ``scatter``: the summed products of deviations from them."""
 
     columns: tuple[str, ...]
     count: int
@@ -29,7 +29,9 @@ class Moments:
     def select(self, columns: Sequence[str]) -> "Moments":
         """The moments of some of the columns, over the same rows."""
         kept = [self.columns.index(name) for name in columns]
-        return Moments(tuple(columns), self.count, self.mean[kept], self.scatter[np.ix_(kept, kept)])
+        return Moments(
+            tuple(columns), self.count, self.mean[kept], self.scatter[np.ix_(kept, kept)]
+        )
 
     @property
     def deviation(self) -> np.ndarray:

@@ -55,10 +55,11 @@ class RunRegistry:
         """Every recorded run."""
         return self.spark.read.schema(RUN_SCHEMA).parquet(self.path)
 
-    def load(self, run_id: str) -> Run:
-        """A recorded run, with its model ready to score without refitting."""
-        row = self.runs().where(F.col("run_id") == run_id).first()
+    def load(self, run_id: str | None = None) -> Run:
+        """A recorded run, by default the latest, with its model ready to score."""
+        runs = self.runs().where(F.col("run_id") == run_id) if run_id else self.runs()
+        row = runs.orderBy(F.desc("recorded_at")).first()
         if row is None:
-            raise KeyError(f"no run {run_id} is recorded in {self.path}")
+            raise KeyError(f"no run {run_id or 'at all'} is recorded in {self.path}")
         model = LinearModel(row.intercept, dict(zip(row.features, row.weights)))
-        return Run(run_id, row.run_name, row.parameters, row.metrics, model)
+        return Run(row.run_id, row.run_name, row.parameters, row.metrics, model)

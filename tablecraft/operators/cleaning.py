@@ -83,7 +83,9 @@ def canonicalize_labels(df: DataFrame, name: str, labels: Mapping[str, str]) ->
     The entries apply in order, each to the result of the one before. Other values stay.
     """
     for fragment, label in labels.items():
-        df = df.withColumn(name, F.when(contains_text(name, fragment), label).otherwise(column(name)))
+        df = df.withColumn(
+            name, F.when(contains_text(name, fragment), label).otherwise(column(name))
+        )
     return df
 
 

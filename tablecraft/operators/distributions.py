@@ -1,9 +1,13 @@
-"""The numbers behind histograms, density curves and scatter plots. Non-finite values are skipped."""
+"""The numbers behind histograms, density curves and scatter plots.
+
+Each operator takes several columns and serves them all from the same scans, with a row's column
+named in ``column_name``. Values that aren't finite are skipped.
+"""
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import column
@@ -18,7 +22,9 @@ from tablecraft.sources.tables import small_table
 HISTOGRAM_SCHEMA = (
     "column_name string, bin_index int, lower_edge double, upper_edge double, n_values bigint"
 )
-DENSITY_SCHEMA = "point_index int, value double, density double"
+_CURVE_SCHEMA = """
+    position int, column_name string, n bigint, low double, step double, bandwidth double
+"""
 
 # Beyond this many bandwidths the Gaussian kernel is exactly 0 in double precision.
 _KERNEL_REACH = 39
@@ -36,7 +42,7 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int | None = None) ->
     """Equal-width bins of each column, empty ones included, with the last bin closed.
 
     Without ``bins`` each column's count follows from its size and exact quartiles. A constant
-    column has one bin, and a column without values none. All columns share the same scans.
+    column has one bin, and a column without values none.
     """
     spark = df.sparkSession
     quartiles = {} if bins else {"q1": 0.25, "q3": 0.75}
@@ -61,60 +67,85 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int | None = None) ->
     return union_tagged(layouts, "column_name").join(counts, cell, "left").fillna(0, ["n_values"])
 
 
-def kernel_density(df: DataFrame, value: str, points: int = 200) -> DataFrame:
-    """A Gaussian kernel density at equally spaced points from the minimum to the maximum.
+def kernel_density(df: DataFrame, columns: Sequence[str], points: int = 200) -> DataFrame:
+    """Gaussian kernel densities at equally spaced points from each column's minimum to its maximum.
 
-    The bandwidth is Scott's: the sample deviation times ``n ** -0.2``. Equal values are evaluated
-    once, and only at the points they can reach. Fewer than two distinct values give no rows.
+    The columns are ``column_name``, ``point_index``, ``value`` and ``density``. The bandwidth is
+    Scott's: the sample deviation times ``n ** -0.2``. Equal values are evaluated once, and only at
+    the points they can reach. A column with fewer than two distinct values gives no rows.
     """
     if points < 2:
         raise ValueError("a density needs at least two points")
-    spark = df.sparkSession
-    x = F.col("x")
-    values = finite_rows(df, [value]).select(column(value).cast("double").alias("x"))
-    n, deviation, low, high = values.agg(F.count(x), F.stddev(x), F.min(x), F.max(x)).first()
-    if low == high:
-        return small_table(spark, [], DENSITY_SCHEMA)
-
-    bandwidth = deviation * n**-0.2
-    step = (high - low) / (points - 1)
+    values = [finite(column(name).cast("double")) for name in columns]
+    shapes = df.agg(*(F.struct(F.count(v), F.stddev(v), F.min(v), F.max(v)) for v in values))
+    curves = small_table(
+        df.sparkSession,
+        [
+            (position, columns[position], n, low, (high - low) / (points - 1), deviation * n**-0.2)
+            for position, (n, deviation, low, high) in enumerate(shapes.first())
+            if low != high
+        ],
+        _CURVE_SCHEMA,
+    )
+
+    x, low, step, bandwidth = map(F.col, ("x", "low", "step", "bandwidth"))
     reach = _KERNEL_REACH * bandwidth
     reached = F.sequence(
-        F.greatest(F.floor((x - reach - low) / step), F.lit(0)),
-        F.least(F.ceil((x + reach - low) / step), F.lit(points - 1)),
+        F.greatest(F.floor((x - reach - low) / step), F.lit(0)).cast("int"),
+        F.least(F.ceil((x + reach - low) / step), F.lit(points - 1)).cast("int"),
     )
-    point = low + F.col("id") * step
+    point = low + F.col("point_index") * step
     distance = (point - x) / bandwidth
+    cells = df.select(F.posexplode(F.array(*values)).alias("position", "x")).dropna()
     masses = (
-        value_counts(values, ["x"], "copies")
-        .withColumn("id", F.explode(reached))
-        .groupBy("id")
+        value_counts(cells, cells.columns, "copies")
+        .join(F.broadcast(curves), "position")
+        .withColumn("point_index", F.explode(reached))
+        .groupBy("position", "point_index")
         .agg(F.sum(F.col("copies") * F.exp(-0.5 * distance * distance)).alias("mass"))
     )
-    density = F.coalesce("mass", F.lit(0.0)) / (n * bandwidth * math.sqrt(2 * math.pi))
+    density = F.coalesce("mass", F.lit(0.0)) / (F.col("n") * bandwidth * math.sqrt(2 * math.pi))
     return (
-        spark.range(0, points, 1, 1)
-        .join(masses, "id", "left")
-        .select(F.col("id").cast("int"), point, density)
-        .toDF("point_index", "value", "density")
+        curves.withColumn("point_index", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+        .join(masses, ["position", "point_index"], "left")
+        .select("column_name", "point_index", point.alias("value"), density.alias("density"))
     )
 
 
-def bivariate_grid(df: DataFrame, x: str, y: str, by: Sequence[str] = (), bins: int = 20) -> DataFrame:
-    """A scatter plot reduced to the occupied cells of a grid that all groups share.
+def bivariate_grid(
+    df: DataFrame, columns: Sequence[str], y: str, by: Sequence[str] = (), bins: int = 20
+) -> DataFrame:
+    """Scatter plots of ``y`` against each column, reduced to the occupied cells of a grid.
 
-    The columns are ``by``, ``x_bin``, ``y_bin``, ``row_count``, ``mean_x`` and ``mean_y``.
+    All groups of ``by`` share a plot's grid. The columns are ``column_name``, ``by``, ``x_bin``,
+    ``y_bin``, ``row_count``, ``mean_x`` and ``mean_y``.
     """
-    points = finite_rows(df, [x, y])
-    x_value, y_value = column(x).cast("double"), column(y).cast("double")
-    extremes = points.agg(F.min(x_value), F.max(x_value), F.min(y_value), F.max(y_value)).first()
-    x_low, x_high, y_low, y_high = (bound or 0.0 for bound in extremes)
-    return points.groupBy(
-        *map(column, by),
-        equal_width_bin(x_value, x_low, x_high, bins).alias("x_bin"),
-        equal_width_bin(y_value, y_low, y_high, bins).alias("y_bin"),
-    ).agg(
-        F.count("*").alias("row_count"),
-        F.avg(x_value).alias("mean_x"),
-        F.avg(y_value).alias("mean_y"),
+    rows = finite_rows(df, [y])
+    y_value = column(y).cast("double")
+    x_values = {name: finite(column(name).cast("double")) for name in columns}
+
+    def extents(x_value: Column) -> Column:
+        plotted_y = F.when(x_value.isNotNull(), y_value)
+        return F.array(F.min(x_value), F.max(x_value), F.min(plotted_y), F.max(plotted_y))
+
+    placements = []
+    for name, bounds in zip(x_values, rows.agg(*map(extents, x_values.values())).first()):
+        x_low, x_high, y_low, y_high = (bound or 0.0 for bound in bounds)
+        placements.append(
+            F.struct(
+                F.lit(name).alias("column_name"),
+                equal_width_bin(x_values[name], x_low, x_high, bins).alias("x_bin"),
+                equal_width_bin(y_value, y_low, y_high, bins).alias("y_bin"),
+                x_values[name].alias("_x"),
+            )
+        )
+    return (
+        rows.select(*map(column, by), y_value.alias("_y"), F.inline(F.array(*placements)))
+        .dropna(subset="_x")
+        .groupBy("column_name", *map(column, by), "x_bin", "y_bin")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.avg("_x").alias("mean_x"),
+            F.avg("_y").alias("mean_y"),
+        )
     )

@@ -55,7 +55,7 @@ def sum_squared_steps(df: DataFrame, key: str, value: str) -> DataFrame:
     """One row: ``squared_steps``, the sum of squared differences between successive values.
 
     ``key`` is a unique integer that gives the order. Runs of neighbouring keys are reduced to their
-    first value, last value and inner sum, and those runs are joined in the same way, level by level.
+    first value, last value and inner sum, and those runs are joined likewise, level by level.
     """
     runs = df.select(
         # With the sign bit flipped, unsigned shifts keep negative keys before positive ones.

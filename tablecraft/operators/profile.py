@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import column, quoted
@@ -66,15 +66,17 @@ def value_domains(df: DataFrame) -> DataFrame:
     Floating-point values stand in ``number_value`` and all others in ``text_value``.
     """
     floating = floating_columns(df)
-    cells = [
-        F.struct(
+
+    def cell(name: str) -> Column:
+        nothing = F.lit(None)
+        text, number = (nothing, column(name)) if name in floating else (column(name), nothing)
+        return F.struct(
             F.lit(name).alias("column_name"),
-            (F.lit(None) if name in floating else column(name)).cast("string").alias("text_value"),
-            (column(name) if name in floating else F.lit(None)).cast("double").alias("number_value"),
+            text.cast("string").alias("text_value"),
+            number.cast("double").alias("number_value"),
         )
-        for name in df.columns
-    ]
-    stacked = nan_to_null(df).select(F.inline(F.array(*cells)))
+
+    stacked = nan_to_null(df).select(F.inline(F.array(*map(cell, df.columns))))
     return value_counts(stacked, stacked.columns)
 
 
@@ -85,7 +87,7 @@ def _cells(df: DataFrame, columns: Sequence[str], data_type: str) -> DataFrame:
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of each column's finite values."""
+    """Per column: count, mean, sample deviation, extremes and exact quartiles of finite values."""
     summary = summarize(_cells(df, columns, "double"), ["column_name"], "value")
     return summary.select(
         "column_name", "n_values", "mean_value", "std_value", "min_value", *QUARTILES, "max_value"
@@ -93,7 +95,7 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def describe_categorical(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each column's non-null count, distinct count and most frequent value; ties go to the lower."""
+    """Per column: non-null count, distinct count and most frequent value; ties go to the lower."""
     cells = _cells(df, columns, "string")
     counts = cells.groupBy("column_name", "value").agg(F.count("value").alias("n"))
     return counts.groupBy("column_name").agg(

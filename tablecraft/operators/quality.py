@@ -7,6 +7,7 @@ from functools import partial
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablecraft.session import run_together
 from tablecraft.sources.tables import small_table
@@ -90,9 +91,10 @@ def outcome_table(
     def text(value: object) -> str | None:
         return None if value is None else str(value)
 
-    rows = small_table(
-        spark,
-        [(o.check.name, text(o.check.expected), text(o.actual), o.passed, o.error) for o in outcomes],
-        "check_name string, expected string, actual string, passed boolean, error string",
-    )
-    return rows.withColumns({name: rows[name].cast(value_type) for name in ("expected", "actual")})
+    rows = [
+        (each.check.name, text(each.check.expected), text(each.actual), each.passed, each.error)
+        for each in outcomes
+    ]
+    schema = "check_name string, expected string, actual string, passed boolean, error string"
+    typed = {name: F.col(name).cast(value_type) for name in ("expected", "actual")}
+    return small_table(spark, rows, schema).withColumns(typed)

@@ -94,8 +94,9 @@ def _wanted_ranks(bands: DataFrame, keys: Sequence[str], probabilities: set[floa
     """The band of each ``place`` next to a quantile's position; a group without values stays."""
     position = "p * (n_values - 1)"
     neighbours = f"array_distinct(array(floor({position}), ceil({position})))"
+    listed = ", ".join(map(double_literal, probabilities))
     return (
-        bands.selectExpr("*", f"explode(array({', '.join(map(double_literal, probabilities))})) AS p")
+        bands.selectExpr("*", f"explode(array({listed})) AS p")
         .selectExpr("*", f"explode({neighbours}) AS place")
         .selectExpr("* EXCEPT (before)", "place - before AS rank")
         .where(f"{_RANK_IS_INSIDE} OR n_values = 0")

@@ -19,7 +19,7 @@ WIDTH_SETTING = "spark.sql.pivotMaxValues"
 def stack_columns(
     df: DataFrame, columns: Sequence[str], data_type: str, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per row and column: ``keep``, ``column_name``, and ``value`` cast to ``data_type``."""
+    """One row per row and column: ``keep``, ``column_name``, and ``value`` as ``data_type``."""
     cast = df.select(*map(column, keep), *(column(c).cast(data_type).alias(c) for c in columns))
     return cast.unpivot([*map(column, keep)], [*map(column, columns)], "column_name", "value")
 
@@ -40,10 +40,15 @@ def levels(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
 
 
 def distinct_names(wanted: Sequence[str], taken: Sequence[str] = ()) -> list[str]:
-    """Usable column names. Spark ignores case, so ``Mug`` after ``MUG`` becomes ``Mug_2``."""
+    """Usable column names for values from the data.
+
+    Spark ignores case, so ``Mug`` after ``MUG`` becomes ``Mug_2``. It also replaces ``${...}`` in
+    SQL text by a variable, even between backticks, so that becomes ``$_{...}``.
+    """
     used = {"", *(name.lower() for name in taken)}
     names = []
-    for base in wanted:
+    for value in wanted:
+        base = value.replace("${", "$_{")
         name, copy = base, 1
         while name.lower() in used:
             copy += 1
@@ -78,9 +83,11 @@ def _cell_sums(df: DataFrame, row: str, across: str, value: str) -> DataFrame:
 
 def _sparse_rows(cells: DataFrame, across_levels: Sequence[str]) -> DataFrame:
     """``row`` and a map ``cells`` from level position to amount, at most one entry per level."""
-    positions = small_table(cells.sparkSession, enumerate(across_levels), "position int, level string")
-    entries = F.collect_list(F.struct("position", "amount"))
-    return cells.join(positions, "level").groupBy("row").agg(F.map_from_entries(entries).alias("cells"))
+    positions = small_table(
+        cells.sparkSession, enumerate(across_levels), "position int, level string"
+    )
+    by_position = F.map_from_entries(F.collect_list(F.struct("position", "amount")))
+    return cells.join(positions, "level").groupBy("row").agg(by_position.alias("cells"))
 
 
 def pivot_sum(df: DataFrame, row: str, across: str, value: str) -> DataFrame:

@@ -30,7 +30,9 @@ def welch_t_test(df: DataFrame, value: str, group: str, first: object, second: o
     The test's three columns are null if a group has under two values or neither varies.
     """
     rows = finite_rows(df, [value]).where(column(group).isin(first, second))
-    samples = [F.when(column(group) == label, column(value)).cast("double") for label in (first, second)]
+    samples = [
+        F.when(column(group) == label, column(value)).cast("double") for label in (first, second)
+    ]
     sizes, means, variances = rows.agg(
         *(F.array(*map(statistic, samples)) for statistic in (F.count, F.avg, F.var_samp))
     ).first()

@@ -31,9 +31,8 @@ def split_crowded(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     they are collected and become a filter. Null is a key like any other.
     """
     shares = 2 * _shuffle_partitions(df)
-    sizes = df.select(column(key).alias("key")).rollup("key").agg(
-        F.count("*").alias("size"), F.grouping("key").alias("is_total")
-    )
+    keys = df.select(column(key).alias("key"))
+    sizes = keys.rollup("key").agg(F.count("*").alias("size"), F.grouping("key").alias("is_total"))
     largest = sizes.orderBy(F.desc("is_total"), F.desc("size")).limit(1 + shares).collect()
     crowded = [row.key for row in largest[1:] if row.size * shares > largest[0].size]
 

@@ -18,7 +18,8 @@ def train_test_split(df: DataFrame, keys: Sequence[str], test_share: float, seed
     """
     if not 0 <= test_share <= 1:
         raise ValueError(f"test_share must lie between 0 and 1, not {test_share}")
-    return df.withColumn(SPLIT, F.when(hash_fraction(seed, keys) < test_share, TEST).otherwise(TRAIN))
+    held_out = hash_fraction(seed, keys) < test_share
+    return df.withColumn(SPLIT, F.when(held_out, TEST).otherwise(TRAIN))
 
 
 def split_rows(df: DataFrame, side: str) -> DataFrame:

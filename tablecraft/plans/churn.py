@@ -56,7 +56,14 @@ SELECTABLE = ["churn", "state_name", "marital", "contract"]
 SAVED_SELECTION = {"churn": ["Yes"]}
 
 # The services that make up a bundle, and the monthly charges that the bundle sheet is set to show.
-SERVICES = ["internet_service", "multiple_lines", "streaming_tv", "streaming_movies", "tablet", "phone"]
+SERVICES = [
+    "internet_service",
+    "multiple_lines",
+    "streaming_tv",
+    "streaming_movies",
+    "tablet",
+    "phone",
+]
 CHARGE_RANGE = (79.97886, 290.160419)
 
 # For each kind of measure, what the extract keeps of a column and how a sheet rolls that up.
@@ -95,7 +102,10 @@ def sheet_table(extract: DataFrame, name: str, selections: Selections | None = N
             raise ValueError(f"selections can be made on {SELECTABLE}, not on {selected!r}")
         if selected not in sheet.groups:
             extract = extract.where(F.col(selected).isin(list(values)))
-    measures = (F.expr(_ROLL_UPS[kind].format(of)).alias(f"{of}_{kind}") for of, kind in sheet.measures.items())
+    measures = (
+        F.expr(_ROLL_UPS[kind].format(of)).alias(f"{of}_{kind}")
+        for of, kind in sheet.measures.items()
+    )
     return extract.groupBy(*sheet.groups).agg(*measures)
 
 

@@ -48,8 +48,8 @@ def plays_by_hour(log: DataFrame, time_zone: str = "UTC") -> DataFrame:
 
 def plays_by_calendar_hour(log: DataFrame) -> DataFrame:
     """Plays per UTC hour of each date. Works on streams too."""
-    hours = plays(log).select(epoch_ms_to_timestamp("ts", HOUR_SECONDS).alias("hour_start")).dropna()
-    return value_counts(hours, ["hour_start"], "plays")
+    hour_start = epoch_ms_to_timestamp("ts", HOUR_SECONDS).alias("hour_start")
+    return value_counts(plays(log).select(hour_start).dropna(), ["hour_start"], "plays")
 
 
 def downgrade_phases(log: DataFrame) -> DataFrame:
@@ -106,7 +106,9 @@ def approx_daily_listeners(log: DataFrame) -> DataFrame:
     )
 
 
-def run_log_to_csv(spark: SparkSession, log: str, output: str, schema: str | None = None) -> DataFrame:
+def run_log_to_csv(
+    spark: SparkSession, log: str, output: str, schema: str | None = None
+) -> DataFrame:
     """Convert a JSON Lines log to CSV with a header, inferring the schema if none is given."""
     require_apart(spark, output, log)
     return write_csv(read_json_lines(spark, log, schema, strict=True), output)

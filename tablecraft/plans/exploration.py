@@ -30,9 +30,8 @@ def _analyses(subscribers: DataFrame, kept: DataFrame) -> dict[str, Output]:
         "charge_by_churn_test": partial(welch_t_test, kept, "monthly_charge", "churn", "Yes", "No"),
         "profile_before": partial(table_profile, subscribers),
         "profile_after": partial(table_profile, kept),
-        "charge_density": partial(kernel_density, kept, "monthly_charge"),
-        "age_density": partial(kernel_density, kept, "age"),
-        "age_charge_grid": partial(bivariate_grid, kept, "age", "monthly_charge", ["gender"]),
+        "densities": partial(kernel_density, kept, ["age", "monthly_charge"]),
+        "age_charge_grid": partial(bivariate_grid, kept, ["age"], "monthly_charge", ["gender"]),
         "gender_counts": value_counts(kept, ["gender"]),
         "area_counts": value_counts(kept, ["area"]),
         "gender_area_counts": value_counts(kept, ["gender", "area"]),

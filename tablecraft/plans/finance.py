@@ -59,7 +59,8 @@ def state_leverage(businesses: DataFrame) -> DataFrame:
             F.avg("debt_to_income").alias("mean_debt_to_income"),
         )
     )
-    for rank, mean in (("equity_rank", "mean_debt_to_equity"), ("income_rank", "mean_debt_to_income")):
+    ranked_by = {"equity_rank": "mean_debt_to_equity", "income_rank": "mean_debt_to_income"}
+    for rank, mean in ranked_by.items():
         states = number_rows(states, [F.desc_nulls_last(mean), F.asc(STATE)], rank)
         states = states.withColumn(rank, F.col(rank).cast("int"))
     return states
@@ -71,7 +72,9 @@ def run_financial_report(spark: SparkSession, source: str, output: str) -> DataF
     Replaces three Parquet folders of those names below ``output``, and returns the businesses.
     """
     filings = spark.read.schema(FINANCE_SCHEMA).parquet(source)
-    businesses = write_parquet(with_ratios(distinct_businesses(filings)), subfolder(output, "businesses"))
+    businesses = write_parquet(
+        with_ratios(distinct_businesses(filings)), subfolder(output, "businesses")
+    )
     side_outputs = {
         "state_statistics": partial(state_statistics, businesses),
         "negative_equity": businesses.where("negative_equity"),

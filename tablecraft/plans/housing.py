@@ -7,19 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablecraft.functions.columns import lookup
+from tablecraft.functions.numbers import finite
 from tablecraft.models import evaluation
 from tablecraft.models.components import principal_components
 from tablecraft.models.diagnostics import variance_inflation
-from tablecraft.models.kmeans import assign_clusters, kmeans
+from tablecraft.models.kmeans import Clustering, assign_clusters, kmeans
 from tablecraft.models.linear import LinearModel, linear_fit, select_linear
 from tablecraft.models.logistic import select_logistic
 from tablecraft.models.moments import moments, standardize
-from tablecraft.models.registry import RunRegistry
+from tablecraft.models.registry import Run, RunRegistry
 from tablecraft.models.selection import Step, trace_table
 from tablecraft.operators.cleaning import finite_rows
 from tablecraft.operators.splits import SPLIT, TEST, TRAIN, both_sides, split_rows, train_test_split
-from tablecraft.sources.csv_files import read_csv_by_name
-from tablecraft.sources.folders import subfolder
+from tablecraft.sources.csv_files import read_csv_by_name, write_csv
+from tablecraft.sources.folders import require_apart, subfolder
 from tablecraft.sources.outputs import write_outputs
 from tablecraft.sources.scratch import cached
 from tablecraft.sources.tables import as_struct, from_values, small_table
@@ -58,9 +59,15 @@ HOUSING_SCHEMA = "house_id bigint, price double, is_luxury int, garage string, "
 )
 
 
+def _encoded(houses: DataFrame) -> DataFrame:
+    if "garage" not in houses.columns:
+        return houses
+    return houses.withColumn("garage", lookup("garage", GARAGE_CODES))
+
+
 def _model_rows(houses: DataFrame, target: str, test_share: float, seed: int) -> DataFrame:
-    encoded = houses.withColumn("garage", lookup("garage", GARAGE_CODES))
-    complete = finite_rows(encoded, [target, *MODEL_FEATURES]).select(KEY, target, *MODEL_FEATURES)
+    columns = [target, *MODEL_FEATURES]
+    complete = finite_rows(_encoded(houses), columns).select(KEY, *columns)
     return train_test_split(complete, [KEY], test_share, seed)
 
 
@@ -89,16 +96,38 @@ def elbow_curve(houses: DataFrame, ks: Iterable[int] = range(1, 12), seed: int =
     return small_table(houses.sparkSession, rows, "k int, n_rows bigint, wcss double")
 
 
-def segments(houses: DataFrame, k: int = 2, seed: int = 42) -> DataFrame:
-    """Each house's ``cluster``, numbered by rising mean area, and its distance to that mean."""
-    points = standardized_features(houses)
+def _segmentation(points: DataFrame, k: int, seed: int) -> Clustering:
     fits = kmeans(points, NUMERIC_FEATURES, [k], seed, tolerance=1e-6)
     if k not in fits:
         raise ValueError(f"there are fewer than {k} different houses with all features")
-    assigned = assign_clusters(points, NUMERIC_FEATURES, fits[k].means)
+    return fits[k]
+
+
+def segments(houses: DataFrame, k: int = 2, seed: int = 42) -> DataFrame:
+    """Each house's ``cluster``, numbered by rising mean area, and its distance to that mean."""
+    points = standardized_features(houses)
+    assigned = assign_clusters(points, NUMERIC_FEATURES, _segmentation(points, k, seed).means)
     return assigned.select(KEY, "cluster", "squared_distance")
 
 
+def segment_profiles(houses: DataFrame, k: int = 2, seed: int = 42) -> DataFrame:
+    """Each of the :func:`segments`: its size, mean price, share of luxury and mean features."""
+    originals = {f"mean_{name}": F.col(name) for name in NUMERIC_FEATURES}
+    points = standardize(houses.withColumns(originals), NUMERIC_FEATURES)
+    assigned = assign_clusters(points, NUMERIC_FEATURES, _segmentation(points, k, seed).means)
+    return assigned.groupBy("cluster").agg(
+        F.count("*").alias("houses"),
+        F.avg(finite(PRICE)).alias("mean_price"),
+        F.avg(F.when(F.col(LUXURY).isin(0, 1), F.col(LUXURY))).alias("luxury_share"),
+        *(F.avg(name).alias(name) for name in originals),
+    )
+
+
+def estimate_prices(houses: DataFrame, run: Run) -> DataFrame:
+    """Add the ``estimate`` of a recorded price model; null where one of its features is missing."""
+    return _encoded(houses).withColumn("estimate", finite(run.model.predict()))
+
+
 def record_holdout_run(
     houses: DataFrame, registry: RunRegistry, run_name: str, test_share: float, seed: int = 42
 ) -> str:
@@ -219,3 +248,17 @@ def run_component_regression(
     figures = {"intercept": fit.model.intercept, **slopes, **metrics}
     schema = "n_train bigint, n_test bigint, " + ", ".join(f"{name} double" for name in figures)
     return small_table(spark, [(fit.n_rows, n_test, *figures.values())], schema)
+
+
+def run_price_estimates(
+    spark: SparkSession, source: str, runs: str, output: str, run_id: str | None = None
+) -> DataFrame:
+    """Estimate the prices of a CSV of listings with a recorded model, without refitting it.
+
+    ``runs`` is the registry of the price model or of the component regression; its latest run is
+    used unless one is named. The CSV needs only the key and that model's features.
+    """
+    require_apart(spark, output, source, runs)
+    run = RunRegistry(spark, runs).load(run_id)
+    estimates = estimate_prices(_read_houses(spark, source, list(run.model.weights)), run)
+    return write_csv(estimates.select(KEY, "estimate", F.lit(run.run_id).alias("run_id")), output)

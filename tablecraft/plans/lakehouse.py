@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablecraft.functions.dates import epoch_ms_to_timestamp
 from tablecraft.operators.profile import row_counts
@@ -19,7 +20,13 @@ from tablecraft.plans import sensors
 from tablecraft.plans.sensors import CUSTOMER_SCHEMA, DEVICE_SCHEMA, READING_SCHEMA, ConsentRule
 from tablecraft.sources.catalog import create_database, external_table, publish_table
 from tablecraft.sources.folders import require_apart, subfolder
-from tablecraft.sources.json_files import FieldNames, as_written, read_json_lines, write_json_lines
+from tablecraft.sources.json_files import (
+    FieldNames,
+    as_written,
+    read_json_lines,
+    read_json_tolerant,
+    write_json_lines,
+)
 
 
 class Zone(NamedTuple):
@@ -141,3 +148,41 @@ def publish_readings(delivery: DataFrame, table: str, path: str) -> DataFrame:
     month = F.substring(epoch_ms_to_timestamp("time_stamp").cast("date").cast("string"), 1, 7)
     by_month = delivery.withColumn("reading_month", month)
     return publish_table(by_month, table, path, ["reading_month"])
+
+
+def run_publish_readings(
+    spark: SparkSession, delivery: str, table: str, path: str, file_format: str = "json"
+) -> DataFrame:
+    """Add a folder of phone readings to a catalog table, with whatever columns it brings."""
+    require_apart(spark, path, delivery)
+    rows = spark.read.load(delivery, file_format, recursiveFileLookup=True, mode="FAILFAST")
+    return publish_readings(rows, table, path)
+
+
+def run_lake_sql(
+    spark: SparkSession,
+    customers: str,
+    readings: str,
+    sql: str | None = None,
+    customer_table: str = "customer_trusted",
+    reading_table: str = "accelerometer_landing",
+) -> DataFrame:
+    """Answer SQL over trusted customers in Parquet and landed readings in JSON Lines.
+
+    Both folders are named as tables first. Without ``sql``, each customer is set beside each of
+    their readings.
+    """
+    external_table(spark, customer_table, CUSTOMER_SCHEMA, customers)
+    external_table(spark, reading_table, READING_SCHEMA, readings, "json")
+    side_by_side = f"SELECT * FROM {customer_table} JOIN {reading_table} ON email = user_email"
+    return spark.sql(sql or side_by_side)
+
+
+def run_quarantine(spark: SparkSession, landing: str, output: str) -> DataFrame:
+    """Copy the lines of a landing folder that aren't complete JSON objects, with their ``file``.
+
+    The zone jobs skip such lines. This shows what was skipped, and which files to ask for again.
+    """
+    require_apart(spark, output, landing)
+    lines = read_json_tolerant(spark, landing, StructType(), with_file=True)
+    return write_json_lines(lines.where("malformed").select("file", "corrupt_body"), output)

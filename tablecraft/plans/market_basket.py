@@ -63,7 +63,9 @@ def order_baskets(lines: DataFrame) -> DataFrame:
 
 def basket_table(baskets: DataFrame) -> DataFrame:
     """Baskets in a form that CSV can hold."""
-    return baskets.select("order_id", F.size("items").alias("item_count"), listed("items").alias("basket"))
+    return baskets.select(
+        "order_id", F.size("items").alias("item_count"), listed("items").alias("basket")
+    )
 
 
 def quantity_matrix(lines: DataFrame) -> DataFrame:
@@ -93,7 +95,9 @@ def product_rules(
 ) -> DataFrame:
     """The association rules of the baskets with their sides as text, highest lift first."""
     rules = association_rules(frequent_itemsets(baskets, min_support), min_lift)
-    return _strongest_first(rules.withColumns({side: listed(side) for side in ("antecedent", "consequent")}))
+    return _strongest_first(
+        rules.withColumns({side: listed(side) for side in ("antecedent", "consequent")})
+    )
 
 
 def run_market_basket(

@@ -22,6 +22,9 @@ from tablecraft.sources.scratch import cached, cut_lineage
 TEXT_SCHEMA = "doc_no bigint, body string"
 
 # Every leaf is read as text and converted later, so an unreadable value costs only its own column.
+_CUSTOMER = """struct<
+    customer_id: string, name: string, email: string, phone: string, address: string
+>"""
 # The shop spells the vendor key in two ways, one with a colon and a space.
 _CART_ENTRY = """struct<
     product_id: string, `vendor: `: string, vendor: string, product_category: string,
@@ -29,7 +32,7 @@ _CART_ENTRY = """struct<
 >"""
 DOCUMENT_FIELDS = {
     "transaction_id": "string",
-    "customer": "struct<customer_id: string, name: string, email: string, phone: string, address: string>",
+    "customer": _CUSTOMER,
     "transaction_date": "string",
     "shipping_method": "string",
     "total_amount": "string",
@@ -56,7 +59,9 @@ def parse_documents(texts: DataFrame, *fields: str, keep_malformed: bool = False
         return documents
     # One entry that isn't an object makes Spark give up the cart, so such carts are read by entry.
     entries = F.from_json("body", "shopping_cart array<string>")["shopping_cart"]
-    salvaged = F.when(~F.col("malformed"), F.transform(entries, lambda e: F.from_json(e, _CART_ENTRY)))
+    salvaged = F.when(
+        ~F.col("malformed"), F.transform(entries, lambda e: F.from_json(e, _CART_ENTRY))
+    )
     return documents.withColumn("shopping_cart", F.coalesce("shopping_cart", salvaged))
 
 

@@ -85,7 +85,9 @@ def training_pairs(device_rows: DataFrame, readings: DataFrame) -> DataFrame:
     return salted_join(device_rows, readings, {"sensor_reading_time": "time_stamp"})
 
 
-def _with_own_device(customers: DataFrame, readings: DataFrame, device_rows: DataFrame) -> DataFrame:
+def _with_own_device(
+    customers: DataFrame, readings: DataFrame, device_rows: DataFrame
+) -> DataFrame:
     """Each customer's readings beside the rows that their own device took at the same instant."""
     return join_on(customers, readings, {"email": "user_email"}).join(
         device_rows.withColumn("time_stamp", F.col("sensor_reading_time")),
@@ -136,7 +138,9 @@ def count_connected(
         devices = value_counts(links, [owner], "devices")
         links = cut_lineage(links.join(owners, device).join(devices, owner))
         widely_shared = F.col("owners") > F.greatest("devices", F.lit(_FEW_OWNERS))
-        parts.append(_count_matches(links.where(widely_shared).join(phone_times, owner), device_times))
+        parts.append(
+            _count_matches(links.where(widely_shared).join(phone_times, owner), device_times)
+        )
         links = links.where(~widely_shared)
     parts.append(_count_matches(links.join(device_times, device), phone_times))
 

@@ -23,13 +23,17 @@ TABLE_SCHEMAS = {
         play_id string, start_time timestamp_ntz, user_id bigint, plan_level string, song_id string,
         artist_id string, session_id bigint, user_location string, user_agent string, run_date date
     """,
-    "users": "user_id bigint, first_name string, last_name string, gender string, plan_level string",
+    "users": """
+        user_id bigint, first_name string, last_name string, gender string, plan_level string
+    """,
     "songs": "song_id string, title string, artist_id string, release_year int, duration double",
     "artists": """
         artist_id string, artist_name string, artist_location string,
         artist_latitude double, artist_longitude double
     """,
-    "time": "start_time timestamp_ntz, hour int, day int, week int, month int, year int, weekday int",
+    "time": """
+        start_time timestamp_ntz, hour int, day int, week int, month int, year int, weekday int
+    """,
 }
 
 # The columns that a stored row must have. The first is the table's key.

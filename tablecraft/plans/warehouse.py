@@ -67,7 +67,9 @@ class Warehouse:
         def declare_one(name: str) -> None:
             path = subfolder(self.location, name)
             partitions = [RUN_DATE] if name == FACT else []
-            declare(self.spark, self.table(name), TABLE_SCHEMAS[name], path, partition_by=partitions)
+            declare(
+                self.spark, self.table(name), TABLE_SCHEMAS[name], path, partition_by=partitions
+            )
 
         catalog.create_database(self.spark, self.database, self.location)
         run_together(self.spark, [partial(declare_one, name) for name in names])
@@ -118,7 +120,9 @@ def key_checks(tables: Mapping[str, str]) -> list[Check]:
     ]
 
 
-def _stage(warehouse: Warehouse, log_template: str, songs: str, **event_options) -> dict[str, DataFrame]:
+def _stage(
+    warehouse: Warehouse, log_template: str, songs: str, **event_options
+) -> dict[str, DataFrame]:
     """Stage both sources and return the candidate rows that they give."""
     events, song_catalog = run_together(
         warehouse.spark,

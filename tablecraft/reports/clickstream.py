@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tablecraft.functions.custom import register_sql_function
-from tablecraft.operators.profile import top_k_by_count
+from tablecraft.operators.profile import top_k_by_count, value_counts
 from tablecraft.plans import clickstream
 from tablecraft.sources.catalog import sql_over_views
 from tablecraft.sources.tables import read_table
@@ -13,6 +13,14 @@ def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "listen_log", clickstream.LOG_SCHEMA)
 
 
+def events_by_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log's pages in alphabetical order, each with its number of events."""
+    return value_counts(read_log(spark, data_dir), ["page"], "events").orderBy("page")
+
+
+EVENTS_BY_PAGE_SQL = "SELECT page, count(*) AS events FROM listen_log GROUP BY ALL"
+
+
 def plays_by_hour(spark: SparkSession, data_dir: str, time_zone: str = "UTC") -> DataFrame:
     """Song plays per hour of the day."""
     return clickstream.plays_by_hour(read_log(spark, data_dir), time_zone)

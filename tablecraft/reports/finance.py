@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablecraft.operators.distributions import bivariate_grid
 from tablecraft.plans import finance
 from tablecraft.sources.scratch import cut_lineage, scratch_folder
 from tablecraft.sources.tables import read_table, table_path
@@ -28,7 +29,7 @@ WITH filings AS (
 
 
 def financial_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Distinct businesses with their debt ratios. Negative equity and state statistics are stored."""
+    """Distinct businesses with debt ratios. Negative equity and state statistics are stored."""
     output = output or scratch_folder(spark, "finance")
     return finance.run_financial_report(spark, table_path(data_dir, "business_finance"), output)
 
@@ -79,3 +80,12 @@ FROM states
 def approx_state_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched median and quartiles of each financial figure per state."""
     return finance.approx_state_quartiles(_businesses(spark, data_dir))
+
+
+def debt_revenue_grid(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
+    """The scatter of revenue against long-term debt, to show whether debt goes with earnings."""
+    businesses = cut_lineage(_businesses(spark, data_dir))
+    grid = bivariate_grid(businesses, ["total_long_term_debt"], "total_revenue", bins=bins)
+    return grid.drop("column_name").toDF(
+        "debt_bin", "revenue_bin", "businesses", "mean_debt", "mean_revenue"
+    )

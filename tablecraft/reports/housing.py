@@ -12,7 +12,7 @@ from tablecraft.models.logistic import logistic_fit, select_logistic
 from tablecraft.models.moments import Moments, moments
 from tablecraft.models.registry import RunRegistry
 from tablecraft.models.selection import Step, trace_table
-from tablecraft.operators.distributions import histogram
+from tablecraft.operators.distributions import bivariate_grid, histogram, kernel_density
 from tablecraft.operators.joins import rows_by_key
 from tablecraft.operators.profile import describe_numeric, value_counts
 from tablecraft.operators.significance import shorten_p_values
@@ -26,6 +26,8 @@ from tablecraft.sources.tables import read_table, small_table
 # The houses that are looked at beside a model's output unless others are asked for.
 INSPECTED_HOUSES = (2764, 932, 2721, 702, 500, 200, 4000, 900, 700)
 
+PLOTTED_FEATURES = [name for name in MODEL_FEATURES if name in NUMERIC_FEATURES]
+
 HOLDOUT_RUNS = {"holdout_20": 0.2, "holdout_40": 0.4}
 
 
@@ -57,8 +59,7 @@ HOUSING_DESCRIBE_SQL = f"{DESCRIPTION_CTE} SELECT * FROM description"
 
 def housing_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of the price and the numeric model features, with automatic bin counts."""
-    numeric = [name for name in MODEL_FEATURES if name in NUMERIC_FEATURES]
-    return histogram(read_houses(spark, data_dir), [PRICE, *numeric])
+    return histogram(read_houses(spark, data_dir), [PRICE, *PLOTTED_FEATURES])
 
 
 HOUSING_HISTOGRAMS_SQL = f"""{DESCRIPTION_CTE}, layout AS (
@@ -72,7 +73,8 @@ HOUSING_HISTOGRAMS_SQL = f"""{DESCRIPTION_CTE}, layout AS (
         'renovation_quality', 'local_amenities', 'distance_to_city_center'
     )
 ), counts AS (
-    SELECT column_name, if(span = 0, 0, least(floor((v - low) * b / span), b - 1))::INT AS bin_index,
+    SELECT column_name,
+           if(span = 0, 0, least(floor((v - low) * b / span), b - 1))::INT AS bin_index,
            count(*) AS n
     FROM cells JOIN layout USING (column_name)
     WHERE v IS NOT NULL
@@ -85,6 +87,17 @@ LEFT JOIN counts USING (column_name, bin_index)
 """
 
 
+def housing_densities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smooth distributions of the price and the numeric model features."""
+    return kernel_density(read_houses(spark, data_dir), [PRICE, *PLOTTED_FEATURES])
+
+
+def price_feature_grids(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
+    """The scatter of price against each numeric model feature, as grids of counts and means."""
+    grids = bivariate_grid(read_houses(spark, data_dir), PLOTTED_FEATURES, PRICE, bins=bins)
+    return grids.toDF("feature", "feature_bin", "price_bin", "houses", "mean_feature", "mean_price")
+
+
 def luxury_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Houses per luxury label, which shows what accuracy a constant guess would reach."""
     return value_counts(read_houses(spark, data_dir), [LUXURY], "houses")
@@ -124,7 +137,8 @@ def housing_split(
 
 HOUSING_SPLIT_SQL = """
 SELECT house_id,
-       if(('0x' || left(md5('42:' || house_id), 8))::BIGINT / 2 ** 32 < 0.2, 'test', 'train') AS split
+       if(('0x' || left(md5('42:' || house_id), 8))::BIGINT / 2 ** 32 < 0.2, 'test', 'train')
+           AS split
 FROM housing
 """
 
@@ -181,10 +195,12 @@ def price_fit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Normality and autocorrelation of the price model's residuals, and its inputs' conditioning."""
+    """Normality and autocorrelation of the price residuals, and the inputs' conditioning."""
     rows, stats, fit = _price_model(spark, data_dir)
     scored = evaluation.predict_residuals(split_rows(rows, TRAIN), fit.model, PRICE)
-    tests = shorten_p_values(diagnostics.residual_diagnostics(scored, KEY), "jarque_bera_p", "omnibus_p")
+    tests = shorten_p_values(
+        diagnostics.residual_diagnostics(scored, KEY), "jarque_bera_p", "omnibus_p"
+    )
     conditioning = diagnostics.condition_number(stats.select(MODEL_FEATURES))
     return tests.withColumn("condition_number", F.lit(conditioning))
 
@@ -231,6 +247,14 @@ def model_run_registry(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
+def price_estimates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Record a price model, then estimate every house with it, also those that have no price."""
+    houses = read_houses(spark, data_dir)
+    registry = RunRegistry(spark, output or scratch_folder(spark, "runs"))
+    run_id = housing.record_holdout_run(houses, registry, "estimates", test_share=0.2)
+    return housing.estimate_prices(houses, registry.load(run_id)).select(KEY, PRICE, "estimate")
+
+
 def _luxury_split(spark: SparkSession, data_dir: str, side: str) -> DataFrame:
     return split_rows(housing.luxury_rows(read_houses(spark, data_dir)), side)
 
@@ -280,3 +304,8 @@ def housing_kmeans_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
 def housing_kmeans_segments(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
     """Houses segmented into ``k`` clusters."""
     return housing.segments(read_houses(spark, data_dir), k)
+
+
+def housing_segment_profiles(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
+    """What sets the ``k`` segments apart: their size, price, share of luxury and mean features."""
+    return housing.segment_profiles(read_houses(spark, data_dir), k)

@@ -56,7 +56,7 @@ WITH RECURSIVE lines AS (
 
 
 def encode_order_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the lines as CSV with ordinal codes and indicator columns, and return them compactly."""
+    """Write the lines as CSV with ordinal codes and indicator columns; return them compactly."""
     encoded, indicators = market_basket.encode_order_lines(read_order_lines(spark, data_dir))
     return write_csv(encoded, output or scratch_folder(spark, "encoded_lines")).select(
         "order_id",
@@ -100,7 +100,9 @@ GROUP BY ALL
 """
 
 
-def order_product_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def order_product_matrix(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store each order's net quantity of every product in wide form, and list it compactly."""
     output = output or scratch_folder(spark, "matrix")
     matrix = market_basket.write_matrices(read_order_lines(spark, data_dir), output)

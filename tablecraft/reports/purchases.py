@@ -20,7 +20,8 @@ PADDING_PATTERN = f"^{SPACE_PATTERN}|{SPACE_PATTERN}$"
 DOCUMENTS_CTE = """
 WITH parsed AS MATERIALIZED (
     SELECT doc_no, body,
-           CASE WHEN json_valid(body) AND regexp_matches(body, '^\\s*[{]') THEN body::JSON END AS doc
+           CASE WHEN json_valid(body) AND regexp_matches(body, '^\\s*[{]') THEN body::JSON END
+               AS doc
     FROM purchase_docs
 ), docs AS (
     SELECT doc_no, doc FROM parsed WHERE doc IS NOT NULL
@@ -53,7 +54,9 @@ FROM docs
 
 def purchase_cart_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shopping carts unnested into one row per purchased item."""
-    return purchases.transaction_items(_documents(spark, data_dir, "transaction_id", "shopping_cart"))
+    return purchases.transaction_items(
+        _documents(spark, data_dir, "transaction_id", "shopping_cart")
+    )
 
 
 PURCHASE_CART_LINES_SQL = f"""{DOCUMENTS_CTE}
@@ -81,7 +84,9 @@ QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY doc_no, line_no) = 1
 """
 
 
-def json_tolerant_scan(spark: SparkSession, data_dir: str, drop_malformed: bool = False) -> DataFrame:
+def json_tolerant_scan(
+    spark: SparkSession, data_dir: str, drop_malformed: bool = False
+) -> DataFrame:
     """Every record, with malformed ones flagged and their text kept, or dropped if asked."""
     fields = ("transaction_id", "shopping_cart")
     cart = F.col("shopping_cart")
@@ -104,7 +109,9 @@ FROM parsed
 """
 
 
-def normalize_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def normalize_transactions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write the four flat CSV tables and the malformed documents, and count each as stored."""
     output = output or scratch_folder(spark, "purchases")
     source = table_path(data_dir, "purchase_docs")

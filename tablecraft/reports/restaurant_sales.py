@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablecraft.operators.distributions import bivariate_grid
 from tablecraft.plans import restaurant_sales
 from tablecraft.sources.scratch import scratch_folder
 from tablecraft.sources.tables import read_table
@@ -33,7 +34,8 @@ WITH dated AS (
     SELECT * EXCLUDE weekend,
            round_even(100 * (
                estimated_population / 1000 * if(weekend = 'Yes', 2, 1)
-               * CASE season WHEN 'Winter' THEN 2 WHEN 'Spring' THEN 3 WHEN 'Summer' THEN 5 ELSE 4 END
+               * CASE season WHEN 'Winter' THEN 2 WHEN 'Spring' THEN 3
+                             WHEN 'Summer' THEN 5 ELSE 4 END
                + tavg + prcp
            ), 0) / 100 AS daily_sales
     FROM usable LEFT JOIN populations USING (city)
@@ -54,6 +56,15 @@ FROM sales s JOIN usable w USING (station_id, obs_date)
 """
 
 
+def sales_feature_grids(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
+    """The scatter of daily sales against each model input, as grids of counts and means."""
+    sales = restaurant_sales.daily_sales(read_weather(spark, data_dir))
+    rows, features = restaurant_sales.model_inputs(sales, by_city=False)
+    return bivariate_grid(rows, features, restaurant_sales.TARGET, bins=bins).toDF(
+        "feature", "feature_bin", "sales_bin", "days", "mean_feature", "mean_sales"
+    )
+
+
 def sales_pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the variance in the sales model's inputs each principal component explains."""
     sales = restaurant_sales.daily_sales(read_weather(spark, data_dir))

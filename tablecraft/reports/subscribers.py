@@ -126,10 +126,13 @@ GROUP BY ALL
 """
 
 
-def subscriber_age_bins(spark: SparkSession, data_dir: str, width: float = AGE_BIN_WIDTH) -> DataFrame:
+def subscriber_age_bins(
+    spark: SparkSession, data_dir: str, width: float = AGE_BIN_WIDTH
+) -> DataFrame:
     """Subscribers per fixed-width age bin; unknown ages form a bin of their own."""
     index = fixed_width_bin("age", width).cast("int")
-    bins = read_subscribers(spark, data_dir).select(index, index * width).toDF("bin_index", "bin_start")
+    bin_columns = (index.alias("bin_index"), (index * width).alias("bin_start"))
+    bins = read_subscribers(spark, data_dir).select(*bin_columns)
     return value_counts(bins, bins.columns, "subscribers")
 
 
@@ -140,7 +143,9 @@ GROUP BY ALL
 """
 
 
-def state_gender_crosstab(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def state_gender_crosstab(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Subscribers by state and gender with zero cells and margins; the wide form goes to a CSV."""
     cells = crosstab(read_subscribers(spark, data_dir), "state_name", "gender").drop("grand_total")
     cells = cells.toDF("state_name", "gender", "subscribers", "state_total", "gender_total")
@@ -189,8 +194,8 @@ GROUP BY ALL
 
 def charge_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smooth distribution of monthly charges, as a Gaussian kernel density."""
-    density = kernel_density(read_subscribers(spark, data_dir), "monthly_charge")
-    return density.withColumnRenamed("value", "charge")
+    density = kernel_density(read_subscribers(spark, data_dir), ["monthly_charge"])
+    return density.drop("column_name").withColumnRenamed("value", "charge")
 
 
 CHARGE_DENSITY_SQL = """
@@ -211,8 +216,10 @@ GROUP BY ALL
 
 def age_charge_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scatter of monthly charge against age, by gender, as a grid of counts and means."""
-    grid = bivariate_grid(read_subscribers(spark, data_dir), "age", "monthly_charge", ["gender"])
-    return grid.toDF("gender", "age_bin", "charge_bin", "subscribers", "mean_age", "mean_charge")
+    grid = bivariate_grid(read_subscribers(spark, data_dir), ["age"], "monthly_charge", ["gender"])
+    return grid.drop("column_name").toDF(
+        "gender", "age_bin", "charge_bin", "subscribers", "mean_age", "mean_charge"
+    )
 
 
 AGE_CHARGE_GRID_SQL = """
@@ -236,7 +243,12 @@ GROUP BY ALL
 def charge_welch_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether subscribers who left and those who stayed differ in mean monthly charge."""
     test = welch_t_test(read_subscribers(spark, data_dir), "monthly_charge", "churn", "Yes", "No")
-    names = {"n_first": "n_yes", "n_second": "n_no", "mean_first": "mean_yes", "mean_second": "mean_no"}
+    names = {
+        "n_first": "n_yes",
+        "n_second": "n_no",
+        "mean_first": "mean_yes",
+        "mean_second": "mean_no",
+    }
     return shorten_p_values(test, "p_value").withColumnsRenamed(names)
 
 

@@ -27,14 +27,16 @@ def _warehouse_with(spark: SparkSession, output: str | None, table: str) -> Ware
 PLAY_FACT_CTE = """
 WITH plays AS (
     SELECT * REPLACE (
-               CASE WHEN regexp_full_match(user_id, '[0-9]{1,18}') THEN user_id::BIGINT END AS user_id
+               CASE WHEN regexp_full_match(user_id, '[0-9]{1,18}') THEN user_id::BIGINT END
+                   AS user_id
            ),
            date_trunc('second', epoch_ms(ts)) AS start_time
     FROM listen_log
     WHERE page = 'NextSong'
 ), fact AS (
     SELECT md5(session_id::VARCHAR || strftime(start_time, '%Y-%m-%d %H:%M:%S')) AS play_id,
-           start_time, user_id, plan_level, song_id, artist_id, session_id, user_location, user_agent
+           start_time, user_id, plan_level, song_id, artist_id, session_id,
+           user_location, user_agent
     FROM plays
     LEFT JOIN (SELECT * FROM song_catalog WHERE isfinite(duration))
       ON song = title AND artist = artist_name AND round(song_length) = round(duration)

@@ -17,7 +17,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, so Spark had better generate several short ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression dominates planning on wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

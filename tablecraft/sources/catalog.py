@@ -60,7 +60,9 @@ def external_table(
         return
 
     options = dict(LINES_OPTIONS) if file_format == "json" else {}
-    clauses = [f"CREATE TABLE {name} ({_column_list(as_struct(schema).fields)}) USING {file_format}"]
+    clauses = [
+        f"CREATE TABLE {name} ({_column_list(as_struct(schema).fields)}) USING {file_format}"
+    ]
     if partition_by:
         # Replacing the table must clear every partition, whatever the session's default.
         options.update(recursiveFileLookup="false", partitionOverwriteMode="static")
@@ -122,7 +124,9 @@ def replace_dates(df: DataFrame, table: str, partition: str, dates: Collection[d
     _recover_partitions(spark, table, location)
 
 
-def publish_table(df: DataFrame, name: str, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def publish_table(
+    df: DataFrame, name: str, path: str, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Append a delivery to a table that grows with it, and return the table.
 
     The first delivery creates the table. Later ones match columns by name and may add columns and

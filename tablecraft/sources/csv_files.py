@@ -1,7 +1,7 @@
 """CSV as RFC 4180 describes it, written and read back without loss.
 
-Spark's defaults trim values, escape quotes with a backslash and read empty text as null. Here quotes
-are doubled, padding stays, an empty field is null and ``""`` is the empty text.
+Spark's defaults trim values, escape quotes with a backslash and read empty text as null. Here
+quotes are doubled, padding stays, an empty field is null and ``""`` is the empty text.
 """
 
 import logging
@@ -98,7 +98,9 @@ def read_csv_by_name(
         as_written.add(_UNUSED_MARKER if is_blank else heading.name, field.dataType)
         names.append(field.name)
 
-    absent = {f.name: F.lit(None).cast(f.dataType) for f in declared.values() if f.name not in names}
+    absent = {
+        f.name: F.lit(None).cast(f.dataType) for f in declared.values() if f.name not in names
+    }
     if absent and not allow_missing:
         raise ValueError(f"{path} lacks the columns {list(absent)}")
     order = dict.fromkeys([*(field.name for field in declared.values()), *names])

@@ -22,7 +22,7 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def require_apart(spark: SparkSession, output: str, *sources: str) -> None:
-    """Refuse an output folder that overlaps a source: replacing it would destroy or feed the input."""
+    """Refuse an output that overlaps a source: writing it would destroy or feed the input."""
     written = subfolder(qualified(spark, output), "")
     for source in sources:
         read = subfolder(qualified(spark, source), "")

@@ -72,12 +72,16 @@ def read_json_texts(spark: SparkSession, path: str, *, arrays: bool = False) ->
     files = spark.read.text(path, wholetext=arrays, recursiveFileLookup=True)
     body = F.col("value")
     if arrays:
-        body = F.explode(F.coalesce(F.from_json(body, "array<string>", _STRICT_JSON), F.array(body)))
+        body = F.explode(
+            F.coalesce(F.from_json(body, "array<string>", _STRICT_JSON), F.array(body))
+        )
     split = ["file_path", "file_block_start"]
     records = files.select(*(f"_metadata.{part}" for part in split), body.alias("body"))
     records = records.withColumn("serial", F.monotonically_increasing_id())
 
-    counted = records.groupBy(*split).agg(F.min("serial").alias("first"), F.count("*").alias("size"))
+    counted = records.groupBy(*split).agg(
+        F.min("serial").alias("first"), F.count("*").alias("size")
+    )
     splits = sorted(counted.collect())
     starts = accumulate((part.size for part in splits), initial=1)
     shifts = small_table(
@@ -102,7 +106,7 @@ def parse_json_objects(
     # envelope, the closing field is reached only if nothing does.
     envelope = F.from_json(
         F.concat(F.lit('{"_values":['), column(text), F.lit('],"_closed":true}')),
-        StructType().add("_values", ArrayType(fields)).add("_closed", "boolean").add("_odd", "string"),
+        as_struct("_closed boolean, _odd string").add("_values", ArrayType(fields)),
         {**_STRICT_JSON, "columnNameOfCorruptRecord": "_odd"},
     )
     # Behind a generator the text is parsed once; in a projection each filter would parse it again.
@@ -122,9 +126,19 @@ def parse_json_objects(
 
 
 def read_json_tolerant(
-    spark: SparkSession, path: str, schema: Schema, *, drop_malformed: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: Schema,
+    *,
+    drop_malformed: bool = False,
+    with_file: bool = False,
 ) -> DataFrame:
-    """Read nested JSON Lines folders, keeping each malformed line's text in ``corrupt_body``."""
-    lines = spark.read.text(path, recursiveFileLookup=True).toDF("corrupt_body")
+    """Read nested JSON Lines folders, keeping each malformed line's text in ``corrupt_body``.
+
+    ``with_file`` adds the path of each line's ``file``.
+    """
+    origin = [F.col("_metadata.file_path").alias("file")] if with_file else []
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    lines = lines.select(*origin, F.col("value").alias("corrupt_body"))
     parsed = parse_json_objects(lines, "corrupt_body", schema, drop_malformed=drop_malformed)
     return parsed.withColumn("corrupt_body", F.when(F.col("malformed"), F.col("corrupt_body")))

@@ -33,7 +33,8 @@ class SnapshotTable:
     def replace(self, df: DataFrame) -> DataFrame:
         """Make ``df``, which may derive from :meth:`read`, the current rows, and return them."""
         version = self._version() + 1
-        df.select(*as_struct(self.schema).names).write.mode("overwrite").parquet(self._slot(version))
+        rows = df.select(*as_struct(self.schema).names)
+        rows.write.mode("overwrite").parquet(self._slot(version))
         create_marker(self.spark, subfolder(self.path, "versions", str(version)))
         return self.read()
 

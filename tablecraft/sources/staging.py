@@ -82,7 +82,9 @@ def stage_json(
 
     drop_date = F.regexp_extract("_file", _date_pattern(spark, template), 1)
     texts = texts.withColumn(RUN_DATE, drop_date if DATE_SLOT in template else F.lit(None))
-    texts = texts.withColumns({name: parse(column(name)) for name, parse in (parsers or {}).items()})
+    texts = texts.withColumns(
+        {name: parse(column(name)) for name, parse in (parsers or {}).items()}
+    )
     typed = texts.select(*(column(field.name).try_cast(field.dataType) for field in schema))
     typed.write.insertInto(table, overwrite=True)
     return spark.table(table)

@@ -4,27 +4,36 @@ The ``checkpoint`` folder remembers which files are done. It must lie on shared
 with its target for as long as that lives. Schedule a job as often as its results should refresh.
 """
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tablecraft.sources.json_files import LINES_OPTIONS
-from tablecraft.sources.tables import Schema
+from tablecraft.sources.json_files import LINES_OPTIONS, FieldNames, as_written
+from tablecraft.sources.tables import Schema, as_struct
+
+logger = logging.getLogger(__name__)
 
 
 def new_files(
-    spark: SparkSession, path: str, schema: Schema, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: Schema,
+    files_per_batch: int | None = None,
+    field_names: FieldNames = None,
 ) -> DataFrame:
     """The records of nested JSON Lines folders as a stream. Malformed lines are skipped.
 
     ``files_per_batch`` cuts a backlog into several batches, so that a stop loses less work.
+    ``field_names`` says where the files' names differ from the schema's.
     """
+    reader = spark.readStream.schema(as_written(schema, field_names)).options(**LINES_OPTIONS)
     # By default Spark ignores a file whose modification time is a week behind the newest one's.
-    reader = spark.readStream.schema(schema).options(**LINES_OPTIONS, maxFileAge="36500d")
+    reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.json(path)
+    return reader.json(path).toDF(*as_struct(schema).names)
 
 
 def _drain(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -33,6 +42,7 @@ def _drain(writer: DataStreamWriter, checkpoint: str) -> None:
         query.awaitTermination()
     finally:
         query.stop()
+    logger.info("the stream at %s has caught up", checkpoint)
 
 
 def append_once(stream: DataFrame, target: str, checkpoint: str, file_format: str) -> DataFrame:
@@ -48,4 +58,5 @@ def for_each_batch(
     stream: DataFrame, apply: Callable[[DataFrame], object], checkpoint: str, mode: str = "append"
 ) -> None:
     """Hand each batch to ``apply``, which must bear getting the last one again after a stop."""
-    _drain(stream.writeStream.outputMode(mode).foreachBatch(lambda batch, _: apply(batch)), checkpoint)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(lambda batch, _: apply(batch))
+    _drain(writer, checkpoint)

@@ -1,11 +1,14 @@
-"""Keeping the sensor lake's trusted zones current as landing files arrive."""
+"""Keeping the sensor lake's trusted zones current as landing files arrive.
+
+As in the batch jobs, ``landed_as`` maps a column to the field that the landing files have for it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablecraft.plans import sensors
 from tablecraft.plans.sensors import CUSTOMER_SCHEMA, READING_SCHEMA
 from tablecraft.sources.folders import glob, subfolder
-from tablecraft.sources.json_files import read_json_lines, write_json_lines
+from tablecraft.sources.json_files import FieldNames, read_json_lines, write_json_lines
 from tablecraft.sources.snapshots import SnapshotTable
 from tablecraft.streaming.ingest import append_once, for_each_batch, new_files
 
@@ -16,9 +19,10 @@ def ingest_consenting(
     output: str,
     checkpoint: str,
     files_per_batch: int | None = None,
+    landed_as: FieldNames = None,
 ) -> DataFrame:
     """Append the newly landed registrations that give research consent to a JSON Lines folder."""
-    arrived = new_files(spark, registrations, CUSTOMER_SCHEMA, files_per_batch)
+    arrived = new_files(spark, registrations, CUSTOMER_SCHEMA, files_per_batch, landed_as)
     return append_once(sensors.filter_consent(arrived), output, checkpoint, "json")
 
 
@@ -29,12 +33,13 @@ def ingest_trusted_readings(
     output: str,
     checkpoint: str,
     files_per_batch: int | None = None,
+    landed_as: FieldNames = None,
 ) -> DataFrame:
     """Append the newly landed phone readings of trusted customers to the trusted zone.
 
     A reading is judged once, against the customers who are trusted when its file is processed.
     """
-    arrived = new_files(spark, readings, READING_SCHEMA, files_per_batch)
+    arrived = new_files(spark, readings, READING_SCHEMA, files_per_batch, landed_as)
     trusted = read_json_lines(spark, customers, CUSTOMER_SCHEMA)
     return append_once(sensors.trusted_readings(arrived, trusted), output, checkpoint, "json")
 
@@ -45,6 +50,7 @@ def merge_trusted_customers(
     output: str,
     checkpoint: str,
     files_per_batch: int | None = None,
+    landed_as: FieldNames = None,
 ) -> DataFrame:
     """Insert, replace and remove trusted customers as registration files arrive.
 
@@ -58,7 +64,7 @@ def merge_trusted_customers(
         merged = earliest.replace(sensors.first_registrations(earliest.read().unionByName(batch)))
         write_json_lines(sensors.filter_consent(merged), output)
 
-    arrived = new_files(spark, registrations, CUSTOMER_SCHEMA, files_per_batch)
+    arrived = new_files(spark, registrations, CUSTOMER_SCHEMA, files_per_batch, landed_as)
     for_each_batch(arrived, merge, subfolder(checkpoint, "progress"))
     if not glob(spark, output):
         return earliest.read().limit(0)

@@ -8,7 +8,9 @@ import pandas as pd
 
 
 def held_out(keys: pd.Series, share: float, seed: int) -> pd.Series:
-    return keys.map(lambda key: int(md5(f"{seed}:{key}".encode()).hexdigest()[:8], 16) / 2**32 < share)
+    return keys.map(
+        lambda key: int(md5(f"{seed}:{key}".encode()).hexdigest()[:8], 16) / 2**32 < share
+    )
 
 
 def design(rows: pd.DataFrame, features) -> np.ndarray:
@@ -85,6 +87,25 @@ def best_wcss(points: np.ndarray, k: int, runs: int = 10) -> float:
     return float(min(costs))
 
 
+def density(values: np.ndarray, points: int = 200) -> list[tuple]:
+    """The rows ``(point_index, value, density)`` from every value's kernel at every point."""
+    grid = np.linspace(values.min(), values.max(), points)
+    bandwidth = values.std(ddof=1) * len(values) ** -0.2
+    kernels = np.exp(-(((grid[:, None] - values) / bandwidth) ** 2) / 2)
+    heights = kernels.mean(axis=1) / (bandwidth * math.sqrt(2 * math.pi))
+    return list(zip(range(points), grid.tolist(), heights.tolist()))
+
+
+def scatter_grid(rows: pd.DataFrame, x: str, y: str, bins: int = 20) -> list[tuple]:
+    """The rows ``(x_bin, y_bin, count, mean_x, mean_y)`` of the occupied cells."""
+    points = rows[[x, y]].astype(float)
+    points = points[np.isfinite(points).all(axis=1)]
+    places = (points - points.min()) * bins / (points.max() - points.min())
+    cells = np.floor(places.fillna(0)).clip(upper=bins - 1).astype(int)
+    groups = points.groupby([cells[x].to_numpy(), cells[y].to_numpy()])
+    return [(*map(int, cell), len(group), *group.mean().tolist()) for cell, group in groups]
+
+
 def _integral(density, end: float) -> float:
     nodes, weights = np.polynomial.legendre.leggauss(400)
     return float(weights @ density((nodes + 1) * end / 2)) * end / 2

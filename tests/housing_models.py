@@ -17,7 +17,9 @@ def complete_rows(data_dir: str, columns: list[str]) -> pd.DataFrame:
     return houses[np.isfinite(houses[columns]).all(axis=1)]
 
 
-def split(data_dir, target, share, seed, features=MODEL_FEATURES) -> tuple[pd.DataFrame, pd.DataFrame]:
+def split(
+    data_dir, target, share, seed, features=MODEL_FEATURES
+) -> tuple[pd.DataFrame, pd.DataFrame]:
     rows = complete_rows(data_dir, [target, *features])
     is_test = brute_force.held_out(rows.house_id, share, seed)
     return rows[~is_test], rows[is_test]
@@ -45,8 +47,11 @@ def price_run(data_dir: str) -> list[tuple]:
         e = price_errors(train, rows, chosen.split(","))
         percent, mse = 100 * e / rows[PRICE], (e**2).mean()
         bias = e.mean() if side == "test" else 0
-        figures = (bias, mse, mse**0.5, e.abs().mean(), percent.mean(), percent.abs().mean())
-        result.append((side, chosen, len(rows), *map(float, figures)))
+        absolute = map(float, (bias, mse, mse**0.5, e.abs().mean()))
+        relative = (None, None)
+        if rows[PRICE].all():
+            relative = (float(percent.mean()), float(percent.abs().mean()))
+        result.append((side, chosen, len(rows), *absolute, *relative))
     return result
 
 
@@ -67,11 +72,14 @@ def component_run(data_dir: str) -> list[tuple]:
     basis, names = train[NUMERIC_FEATURES], ["pc1", "pc2"]
     directions = brute_force.components(basis)[0][:2]
     train, test = (
-        rows.assign(**dict(zip(names, directions @ brute_force.z_scores(rows[NUMERIC_FEATURES], basis).T)))
+        rows.assign(
+            **dict(zip(names, directions @ brute_force.z_scores(rows[NUMERIC_FEATURES], basis).T))
+        )
         for rows in (train, test)
     )
     kept = price_search(train, backward=True, features=names)[-1][3].split(",")
     intercept, *slopes = brute_force.least_squares(train, PRICE, kept)[0].tolist()
     errors = [float((price_errors(train, rows, kept) ** 2).mean()) for rows in (train, test)]
     r_squared = float(1 - errors[0] / train[PRICE].var(ddof=0))
-    return [(len(train), len(test), intercept, *map(dict(zip(kept, slopes)).get, names), r_squared, *errors)]
+    by_score = map(dict(zip(kept, slopes)).get, names)
+    return [(len(train), len(test), intercept, *by_score, r_squared, *errors)]

@@ -12,7 +12,10 @@ def test_percentage_errors_are_null_where_an_actual_is_zero(table):
     metrics = evaluation.regression_metrics(evaluation.predict_residuals(df, IDENTITY, "y"), ["g"])
     assert_rows(
         metrics,
-        [("a", 2, -1.0, 5.0, math.sqrt(5), 2.0, -25.0, 35.0), ("b", 2, 0.0, 1.0, 1.0, 1.0, None, None)],
+        [
+            ("a", 2, -1.0, 5.0, math.sqrt(5), 2.0, -25.0, 35.0),
+            ("b", 2, 0.0, 1.0, 1.0, 1.0, None, None),
+        ],
     )
     assert evaluation.mean_squared_error(df, IDENTITY, "y") == (4, 3.0)
 
@@ -21,6 +24,10 @@ def test_even_odds_predict_zero_and_extreme_ones_do_not_overflow(table):
     df = table("x double, label int", (0, 1), (1e4, 1), (-1e4, 0), (1e4, 0), (-1e4, 0))
     scored = evaluation.predict_classes(df, IDENTITY, "label")
     assert_rows(
-        scored.select("p0", "p1", "predicted").distinct(), [(0.5, 0.5, 0), (0.0, 1.0, 1), (1.0, 0.0, 0)]
+        scored.select("p0", "p1", "predicted").distinct(), [
+            (0.5, 0.5, 0),
+            (0.0, 1.0, 1),
+            (1.0, 0.0, 0),
+        ]
     )
     assert_rows(evaluation.classification_metrics(scored), [(2, 1, 1, 1, 0.6)])

@@ -45,13 +45,17 @@ def test_collinear_and_constant_features_are_reported_and_left_out(spark, df):
 def test_selection_matches_refitting_every_candidate(spark, df, sample, direction):
     fit, steps = select_linear(moments(df, [*FEATURES, "y"]), "y", FEATURES, direction)
     aic = partial(brute_force.linear_aic, sample, "y")
-    assert_rows(trace_table(spark, steps), brute_force.search(FEATURES, aic, direction == "backward"))
+    assert_rows(
+        trace_table(spark, steps), brute_force.search(FEATURES, aic, direction == "backward")
+    )
     assert list(fit.model.weights) == ["area", "year", "rate"]
 
 
 def test_a_fit_without_residual_freedom_has_no_tests(spark, table):
     fit = linear_fit(table("x int, y int", (0, 1), (2, 5)), "y", ["x"])
-    assert_rows(fit.coefficient_table(spark).select("coefficient", "p_value"), [(1.0, None), (2.0, None)])
+    assert_rows(
+        fit.coefficient_table(spark).select("coefficient", "p_value"), [(1.0, None), (2.0, None)]
+    )
     assert_rows(fit.summary_table(spark).select("r_squared", "f_statistic"), [(1.0, None)])
 
 

@@ -15,7 +15,9 @@ def test_runs_come_back_exactly_and_earlier_files_stay(spark, folder):
 
     assert len(files) == 1
     assert all(path.read_bytes() == content for path, content in files.items())
-    assert registry.load(first) == Run(first, "same name", {"seed": "42"}, {"mse": 1.5, "mape": None}, model)
+    assert registry.load(first) == Run(
+        first, "same name", {"seed": "42"}, {"mse": 1.5, "mape": None}, model
+    )
     assert registry.load(second).model == LinearModel(1.0, {})
     with pytest.raises(KeyError):
         registry.load("unknown")

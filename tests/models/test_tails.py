@@ -17,7 +17,9 @@ def test_published_critical_values_of_t(freedom, critical):
 @pytest.mark.parametrize("freedom", [1, 2.5, 30, 5000])
 @pytest.mark.parametrize("t", [0, 1e-9, -0.3, 1.7, 6])
 def test_t_tail_matches_the_integrated_density(t, freedom):
-    assert tails.t_two_sided(t, freedom) == pytest.approx(brute_force.t_p_value(t, freedom), abs=1e-10)
+    assert tails.t_two_sided(t, freedom) == pytest.approx(
+        brute_force.t_p_value(t, freedom), abs=1e-10
+    )
 
 
 @pytest.mark.parametrize("freedom", [1, 4, 7, 300])

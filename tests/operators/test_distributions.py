@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tablecraft.operators.distributions import bivariate_grid, histogram, kernel_density
+from tests import brute_force
 from tests.support import assert_rows
 
 NOT_VALUES = [None, math.nan, math.inf]
@@ -17,7 +18,9 @@ def values():
 
 @pytest.fixture
 def df(table, values):
-    return table("v double, constant int, nothing double", *((v, 3, None) for v in [*values, *NOT_VALUES]))
+    return table(
+        "v double, constant int, nothing double", *((v, 3, None) for v in [*values, *NOT_VALUES])
+    )
 
 
 @pytest.mark.parametrize("bins", [None, 5])
@@ -36,21 +39,27 @@ def test_histogram_without_spread_between_the_quartiles(table):
 
 
 def test_density_matches_summing_every_kernel(df, values):
-    points = np.linspace(values.min(), values.max(), 50)
-    bandwidth = values.std(ddof=1) * len(values) ** -0.2
-    kernels = np.exp(-(((points[:, None] - values) / bandwidth) ** 2) / 2)
-    density = kernels.mean(axis=1) / (bandwidth * math.sqrt(2 * math.pi))
-    assert_rows(kernel_density(df, "v", 50), list(zip(range(50), points.tolist(), density.tolist())))
+    expected = [("v", *point) for point in brute_force.density(values, 50)]
+    assert_rows(kernel_density(df, ["constant", "v"], 50), expected)
 
 
 @pytest.mark.parametrize("column", ["constant", "nothing"])
 def test_no_density_without_two_distinct_values(df, column):
-    assert_rows(kernel_density(df, column), [])
+    assert_rows(kernel_density(df, [column]), [])
 
 
 def test_groups_share_one_grid(table):
     rows = [("a", 0, 5.0), ("a", 4, 5.0), (None, 10, 5.0), ("a", 99, math.nan), ("b", None, 1.0)]
     df = table("g string, x int, y double", *rows)
-    grid = bivariate_grid(df, "x", "y", ["g"], bins=2)
-    assert_rows(grid, [("a", 0, 0, 2, 2.0, 5.0), (None, 1, 0, 1, 10.0, 5.0)])
-    assert_rows(bivariate_grid(df.limit(0), "x", "y"), [])
+    grid = bivariate_grid(df, ["x"], "y", ["g"], bins=2)
+    assert_rows(grid, [("x", "a", 0, 0, 2, 2.0, 5.0), ("x", None, 1, 0, 1, 10.0, 5.0)])
+    assert_rows(bivariate_grid(df.limit(0), ["x"], "y"), [])
+
+
+def test_each_plot_spans_only_its_own_points(table):
+    df = table("a int, b double, y int", (0, 0, 0), (1, 8, 4), (2, math.inf, 10))
+    grids = bivariate_grid(df, ["a", "b"], "y", bins=2)
+    assert_rows(
+        grids.select("column_name", "x_bin", "y_bin", "row_count"),
+        [("a", 0, 0, 1), ("a", 1, 0, 1), ("a", 1, 1, 1), ("b", 0, 0, 1), ("b", 1, 1, 1)],
+    )

@@ -45,7 +45,10 @@ def test_rows_by_key_follow_the_list(table):
 
 
 def test_union_tagged_matches_by_name(table):
-    frames = {"x": table("a int, b int", (1, 2), (1, 2)), "y": table("b int, tag string", (3, "old"))}
+    frames = {
+        "x": table("a int, b int", (1, 2), (1, 2)),
+        "y": table("b int, tag string", (3, "old")),
+    }
     assert_rows(joins.union_tagged(frames, "tag"), [("x", 1, 2), ("x", 1, 2), ("y", None, 3)])
     with pytest.raises(ValueError, match="nothing"):
         joins.union_tagged({}, "tag")

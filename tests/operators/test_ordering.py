@@ -26,7 +26,9 @@ def test_rows_are_numbered_across_ranges(spark, table):
 
 def test_squared_steps_cross_every_level_of_the_key(table):
     generator = random.Random(2)
-    keys = {generator.randrange(-(2**bits), 2**bits) for bits in (4, 17, 33, 49, 63) for _ in range(40)}
+    keys = {
+        generator.randrange(-(2**bits), 2**bits) for bits in (4, 17, 33, 49, 63) for _ in range(40)
+    }
     rows = [(key, generator.gauss(0, 1)) for key in keys | {-(2**63), 2**63 - 1}]
     expected = (np.diff([value for _, value in sorted(rows)]) ** 2).sum()
     result = sum_squared_steps(table("id bigint, v double", *rows), "id", "v")

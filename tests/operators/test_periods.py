@@ -4,7 +4,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tablecraft.operators.periods import BLOCK_MS, event_phase, events_per_period, mean_events_between
+from tablecraft.operators.periods import (
+    BLOCK_MS,
+    event_phase,
+    events_per_period,
+    mean_events_between,
+)
 from tests.support import assert_rows
 
 SCHEMA = "who string, t bigint, item int, page string"
@@ -51,7 +56,9 @@ def test_phases_match_counting_by_hand(table, events):
 
 def test_periods_match_walking_each_key_backwards(table, events):
     visits, expected = Counter(), Counter()
-    newest_first = sorted(events, key=lambda e: (nulls_first(*e[1:3]), e[3] == "home"), reverse=True)
+    newest_first = sorted(
+        events, key=lambda e: (nulls_first(*e[1:3]), e[3] == "home"), reverse=True
+    )
     for who, _, _, page in newest_first:
         visits[who] += page == "home"
         if page == "play":

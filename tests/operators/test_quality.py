@@ -1,6 +1,12 @@
 import pytest
 
-from tablecraft.operators.quality import Check, QualityError, outcome_table, require_checks, run_checks
+from tablecraft.operators.quality import (
+    Check,
+    QualityError,
+    outcome_table,
+    require_checks,
+    run_checks,
+)
 from tests.support import rows_of
 
 CHECKS = [

@@ -25,7 +25,12 @@ def test_crosstab_has_empty_cells_and_margins(table):
     df = table("r string, c string", ("a", "x"), ("a", "x"), ("b", "y"), ("b", None), (None, "z"))
     assert_rows(
         reshape.crosstab(df, "r", "c"),
-        [("a", "x", 2, 2, 2, 3), ("a", "y", 0, 2, 1, 3), ("b", "x", 0, 1, 2, 3), ("b", "y", 1, 1, 1, 3)],
+        [
+            ("a", "x", 2, 2, 2, 3),
+            ("a", "y", 0, 2, 1, 3),
+            ("b", "x", 0, 1, 2, 3),
+            ("b", "y", 1, 1, 1, 3),
+        ],
     )
     assert_rows(reshape.crosstab(df.limit(0), "r", "c"), [])
 

@@ -35,7 +35,11 @@ def test_welch_degrees_of_freedom_follow_the_group_that_varies(table):
 
 @pytest.mark.parametrize(
     ("first", "second", "described"),
-    [([1], [2, 4], (1, 2, 1.0, 3.0)), ([], [2, 4], (0, 2, None, 3.0)), ([1, 1], [2, 2], (2, 2, 1.0, 2.0))],
+    [
+        ([1], [2, 4], (1, 2, 1.0, 3.0)),
+        ([], [2, 4], (0, 2, None, 3.0)),
+        ([1, 1], [2, 2], (2, 2, 1.0, 2.0)),
+    ],
 )
 def test_an_undefined_welch_test_is_null(table, first, second, described):
     assert_rows(samples(table, first, second), [(*described, None, None, None)])

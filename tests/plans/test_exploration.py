@@ -10,9 +10,17 @@ from tests.support import assert_rows
 def test_undefined_tests_are_null_and_the_tables_are_still_written(spark, table, folder):
     fields = as_struct(SUBSCRIBER_SCHEMA)
     filled = {field.name: "x" if field.dataType.typeName() == "string" else 1 for field in fields}
-    rows = [filled, filled, filled | {"age": 6}, filled | {"tenure": math.inf}, filled | {"item8": None}]
+    rows = [
+        filled,
+        filled,
+        filled | {"age": 6},
+        filled | {"tenure": math.inf},
+        filled | {"item8": None},
+    ]
     table(SUBSCRIBER_SCHEMA, *rows).write.parquet(folder("in"))
-    assert_rows(run_exploration(spark, folder("in"), folder("out")), [(5, 3, None, None, None, None)])
+    assert_rows(
+        run_exploration(spark, folder("in"), folder("out")), [(5, 3, None, None, None, None)]
+    )
 
     def stored(name):
         return read_csv(spark, folder("out", name), infer_types=True)
@@ -20,6 +28,11 @@ def test_undefined_tests_are_null_and_the_tables_are_still_written(spark, table,
     for stage, missing in (("profile_before", 1), ("profile_after", 0)):
         profile = stored(stage).where("column_name = 'item8'")
         assert_rows(profile.select("missing_count", "duplicate_rows"), [(missing, 1)])
-    sizes = {"age_histogram": AGE_BINS, "charge_histogram": 1, "age_density": 200, "age_charge_grid": 2}
+    sizes = {
+        "age_histogram": AGE_BINS,
+        "charge_histogram": 1,
+        "densities": 200,
+        "age_charge_grid": 2,
+    }
     assert {name: stored(name).count() for name in sizes} == sizes
     assert_rows(stored("gender_area_counts"), [("x", "x", 3)])

@@ -22,7 +22,9 @@ def test_the_report_and_its_side_outputs(spark, filings, folder):
         businesses.select("business_id", "debt_to_income", "negative_equity"),
         [(1, 2.0, True), (1, 6.0, False), (None, 0.0, False), (3, None, False), (4, 1.0, True)],
     )
-    assert_rows(spark.read.parquet(folder("out", "negative_equity")).select("business_id"), [(1,), (4,)])
+    assert_rows(
+        spark.read.parquet(folder("out", "negative_equity")).select("business_id"), [(1,), (4,)]
+    )
     statistics = spark.read.parquet(folder("out", "state_statistics"))
     medians = statistics.select(finance.STATE, "total_long_term_debt_median")
     assert_rows(medians, [("A", 20.0), ("B", None), ("C", None)])

@@ -1,12 +1,15 @@
+import math
+
 import pytest
 
 from tablecraft.models.evaluation import mean_squared_error
+from tablecraft.models.linear import LinearModel
 from tablecraft.models.registry import RunRegistry
 from tablecraft.plans import housing
 from tablecraft.reports.housing import read_houses
 from tablecraft.sources.csv_files import read_csv, write_csv
 from tests import housing_models
-from tests.support import assert_rows
+from tests.support import assert_rows, write_lines
 
 
 @pytest.fixture
@@ -40,7 +43,10 @@ def test_luxury_model(spark, data_dir, source, folder, stored):
     expected = housing_models.luxury_run(data_dir)
     assert_rows(housing.run_luxury_model(spark, source, folder("out")), expected)
     assert [stored(row[0]).count() for row in expected] == [sum(row[2:6]) for row in expected]
-    assert {row.term for row in stored("coefficients").collect()} == {"intercept", *expected[0][1].split(",")}
+    assert {row.term for row in stored("coefficients").collect()} == {
+        "intercept",
+        *expected[0][1].split(","),
+    }
     assert stored("variance_inflation").where("vif >= 1").count() == 9
 
 
@@ -52,3 +58,40 @@ def test_component_regression(spark, data_dir, source, folder, stored):
     raw_test_rows = stored("features").where("split = 'test'")
     _, rescored = mean_squared_error(raw_test_rows, only_run(spark, folder).model, "price")
     assert rescored == pytest.approx(result.first().mse_test)
+
+
+def test_new_listings_are_estimated_by_the_latest_or_a_named_run(spark, folder):
+    registry = RunRegistry(spark, folder("runs"))
+    older = registry.record("flat", LinearModel(5.0, {}), {}, {})
+    newer = registry.record(
+        "sized", LinearModel(1.0, {"square_footage": 2.0, "garage": 10.0}), {}, {}
+    )
+    listings = ("1,Yes,100", "2,yes,100", "3,No,", "4,No,NaN")
+    write_lines(folder("new.csv"), "HouseID,Garage,SquareFootage", *listings)
+
+    paths = (folder("new.csv"), folder("runs"), folder("out"))
+    assert_rows(
+        housing.run_price_estimates(spark, *paths),
+        [(1, 211.0, newer), (2, None, newer), (3, None, newer), (4, None, newer)],
+    )
+    by_older = housing.run_price_estimates(spark, *paths, older)
+    assert_rows(by_older, [(key, 5.0, older) for key in range(1, 5)])
+
+
+def test_segments_are_described_in_the_features_own_units(table):
+    def house(key, size, **labels):
+        return {"house_id": key, **dict.fromkeys(housing.NUMERIC_FEATURES, size), **labels}
+
+    houses = table(
+        housing.HOUSING_SCHEMA,
+        house(1, 100, price=9, is_luxury=1),
+        house(2, 102, price=math.nan, is_luxury=7),
+        house(3, 1, price=2, is_luxury=0),
+        house(4, 3, price=4, is_luxury=1),
+        house(5, None, price=1000),
+    )
+    profiles = housing.segment_profiles(houses)
+    assert_rows(
+        profiles.select("cluster", "houses", "mean_price", "luxury_share", "mean_crime_rate"),
+        [(0, 2, 3.0, 0.5, 2.0), (1, 2, 9.0, 1.0, 101.0)],
+    )

@@ -2,7 +2,7 @@ import pytest
 
 from tablecraft.plans import lakehouse
 from tablecraft.plans.lakehouse import zone_path
-from tablecraft.plans.sensors import CONSENT
+from tablecraft.plans.sensors import CONSENT, CUSTOMER_SCHEMA
 from tests.records import registration
 from tests.support import assert_rows, write_lines
 
@@ -74,7 +74,9 @@ def test_an_output_that_overlaps_the_input_is_refused(spark, lake, output):
 def test_appending_keeps_what_the_folder_holds(spark, lake, folder):
     def append():
         source = zone_path(lake, "customer_landing")
-        return lakehouse.run_consent_append(spark, source, folder("out"), partition_by=["serial_number"])
+        return lakehouse.run_consent_append(
+            spark, source, folder("out"), partition_by=["serial_number"]
+        )
 
     assert append().count() == 4
     assert_rows(append().groupBy("serial_number").count(), [("s1", 4), ("s2", 2), ("s3", 2)])
@@ -85,3 +87,27 @@ def test_published_readings_are_partitioned_by_utc_month(table, folder, name):
     delivery = table("time_stamp bigint", [first_of_april - 1], [first_of_april], [None])
     published = lakehouse.publish_readings(delivery, name, folder("t"))
     assert_rows(published.select("reading_month"), [("2024-03",), ("2024-04",), (None,)])
+
+
+def test_a_later_delivery_may_bring_another_column(spark, folder, name):
+    write_lines(folder("first", "a.json"), {"time_stamp": 0, "x": 0.5})
+    write_lines(folder("second", "a.json"), {"time_stamp": 1, "z": 1.5})
+    for delivery in ("first", "second"):
+        published = lakehouse.run_publish_readings(spark, folder(delivery), name, folder("t"))
+    assert_rows(published.select("x", "z"), [(0.5, None), (None, 1.5)])
+
+
+def test_folders_answer_sql_by_name(spark, table, lake, folder, name):
+    table(CUSTOMER_SCHEMA, registration("active", 1, 1)).write.parquet(folder("customers"))
+    folders = (folder("customers"), zone_path(lake, "accelerometer_landing"))
+    tables = (f"{name}_customers", f"{name}_readings")
+    assert lakehouse.run_lake_sql(spark, *folders, None, *tables).count() == 3
+    own_sql = f"SELECT count(DISTINCT user_email) FROM {name}_readings"
+    assert_rows(lakehouse.run_lake_sql(spark, *folders, own_sql, *tables), [(3,)])
+
+
+def test_skipped_lines_are_found_with_their_file(spark, lake, folder):
+    landing = zone_path(lake, "customer_landing")
+    (skipped,) = lakehouse.run_quarantine(spark, landing, folder("quarantine")).collect()
+    assert skipped.corrupt_body == '{"email": "cut sho'
+    assert skipped.file.endswith("/2024/01/a.json")

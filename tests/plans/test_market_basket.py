@@ -7,7 +7,13 @@ from tests.support import assert_rows, rows_of
 
 @pytest.fixture
 def lines(table):
-    bought = [(1, " TEA\t", 1), (1, "MUG, big", 1), (2, "TEA", 2), (2, "MUG, big", 1), (3, "TEA", 1)]
+    bought = [
+        (1, " TEA\t", 1),
+        (1, "MUG, big", 1),
+        (2, "TEA", 2),
+        (2, "MUG, big", 1),
+        (3, "TEA", 1),
+    ]
     return table(
         market_basket.ORDER_LINE_SCHEMA,
         *((*line, "High", "Satisfied", "North", "Home") for line in bought),
@@ -18,7 +24,10 @@ def lines(table):
 def test_the_job_writes_encoded_lines_baskets_and_rules(spark, lines, folder):
     write_csv(lines, folder("in"))
     rules = market_basket.run_market_basket(spark, folder("in"), folder("out"), min_support=0.5)
-    assert rows_of(rules) == [("MUG, big", "TEA", 0.5, 1, 4 / 3), ("TEA", "MUG, big", 0.5, 2 / 3, 4 / 3)]
+    assert rows_of(rules) == [
+        ("MUG, big", "TEA", 0.5, 1, 4 / 3),
+        ("TEA", "MUG, big", 0.5, 2 / 3, 4 / 3),
+    ]
 
     baskets = read_csv(spark, folder("out", "baskets")).select("basket")
     assert_rows(baskets, [("MUG, big|TEA",), ("MUG, big|TEA",), ("TEA",), ("",)])
@@ -33,3 +42,11 @@ def test_a_returned_product_is_not_present(lines):
     presence = market_basket.presence_matrix(market_basket.quantity_matrix(lines))
     assert presence.columns == ["order_id", "MUG, big", "TEA", "tea_2"]
     assert_rows(presence.where("order_id > 2"), [(3, False, True, False), (4, False, False, False)])
+
+
+def test_a_product_named_like_an_sql_variable_keeps_its_own_column(table):
+    lines = table(
+        "order_id bigint, product_name string, quantity int", (1, "a${x}", 2), (2, "a", 1)
+    )
+    presence = market_basket.presence_matrix(market_basket.quantity_matrix(lines))
+    assert_rows(presence, [(1, False, True), (2, True, False)])

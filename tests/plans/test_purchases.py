@@ -25,7 +25,11 @@ DOCUMENTS = [
         "customer": {"customer_id": "c", "name": "Later"},
         "transaction_date": "2023-02-29",
         "total_amount": "unknown",
-        "shopping_cart": [7, {"product_id": "q", "vendor: ": None, "vendor": "Oak"}, {"product_id": "r"}],
+        "shopping_cart": [
+            7,
+            {"product_id": "q", "vendor: ": None, "vendor": "Oak"},
+            {"product_id": "r"},
+        ],
     },
     {"transaction_id": "t3", "customer": "nobody", "shopping_cart": []},
 ]
@@ -41,14 +45,24 @@ def documents(table):
 def test_an_unreadable_field_costs_only_its_own_column(documents):
     assert_rows(
         purchases.transactions(documents).drop("shipping_method"),
-        [(1, "t1", "c", date(2024, 2, 29), 12.5), (2, "t1", "c", None, None), (3, "t3", None, None, None)],
+        [
+            (1, "t1", "c", date(2024, 2, 29), 12.5),
+            (2, "t1", "c", None, None),
+            (3, "t3", None, None, None),
+        ],
     )
 
 
 def test_every_cart_entry_gives_a_row(documents):
     assert_rows(
         purchases.transaction_items(documents).drop("transaction_id", "price"),
-        [(1, 0, "p", 2), (1, 1, "p", None), (2, 0, None, None), (2, 1, "q", None), (2, 2, "r", None)],
+        [
+            (1, 0, "p", 2),
+            (1, 1, "p", None),
+            (2, 0, None, None),
+            (2, 1, "q", None),
+            (2, 2, "r", None),
+        ],
     )
 
 
@@ -65,9 +79,17 @@ def test_both_file_layouts_give_the_same_tables(spark, folder, layout, lines):
     write_lines(folder("in", "a.json"), *lines)
     write_lines(folder("in", "later", "b.json"), CUT_SHORT)
     counts = purchases.run_normalize_transactions(spark, folder("in"), folder("out"), layout)
-    expected = {"customers": 1, "transactions": 3, "transaction_items": 5, "products": 3, "malformed": 1}
+    expected = {
+        "customers": 1,
+        "transactions": 3,
+        "transaction_items": 5,
+        "products": 3,
+        "malformed": 1,
+    }
     assert dict(counts.collect()) == expected
-    assert_rows(read_csv(spark, folder("out", "customers")), [("1", "c", None, None, None, ADDRESS)])
+    assert_rows(
+        read_csv(spark, folder("out", "customers")), [("1", "c", None, None, None, ADDRESS)]
+    )
     assert spark.read.json(folder("out", "malformed")).first().body.strip() == CUT_SHORT
 
 

@@ -27,8 +27,12 @@ def test_city_files_are_stacked_by_column_name_and_feed_the_sales_job(spark, fol
     )
 
     weights = {"Yes": 3, "No": 1}
-    sales = restaurant_sales.run_daily_sales(spark, folder("stacked"), folder("sales"), {"Ash": 2000}, weights)
-    assert_rows(sales.select("city", "prcp", "daily_sales"), [("Ash", 0.0, 50.5), ("Oak", 3.0, None)])
+    sales = restaurant_sales.run_daily_sales(
+        spark, folder("stacked"), folder("sales"), {"Ash": 2000}, weights
+    )
+    assert_rows(
+        sales.select("city", "prcp", "daily_sales"), [("Ash", 0.0, 50.5), ("Oak", 3.0, None)]
+    )
     assert not {"snow", "weekend"} & set(sales.columns)
 
 
@@ -49,7 +53,9 @@ def expected_sales_model(data_dir: str, by_city: bool) -> list[tuple]:
         flags = pd.get_dummies(rows.season, prefix="season", drop_first=True)
         features = [*MEASURES, "estimated_population", "month", "year", "day_of_year", *flags]
     rows = rows.join(flags)
-    is_test = brute_force.held_out(rows.station_id.astype(str) + ":" + rows.obs_date.astype(str), 0.2, 42)
+    is_test = brute_force.held_out(
+        rows.station_id.astype(str) + ":" + rows.obs_date.astype(str), 0.2, 42
+    )
 
     aic = partial(brute_force.linear_aic, rows[~is_test], "daily_sales")
     kept = brute_force.search(features, aic, backward=True)[-1][3].split(",")

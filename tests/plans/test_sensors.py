@@ -37,7 +37,9 @@ def test_only_the_earliest_registration_decides(table):
 
 def test_time_alone_pairs_strangers_but_the_same_person_join_does_not(table):
     trusted = table(CUSTOMER_SCHEMA, registration("a", 1, 1, "s1"), registration("b", 1, 1, "s2"))
-    readings = table(READING_SCHEMA, *({"user_email": e, "time_stamp": t} for e in "ab" for t in (7, None)))
+    readings = table(
+        READING_SCHEMA, *({"user_email": e, "time_stamp": t} for e in "ab" for t in (7, None))
+    )
     devices = table(DEVICE_SCHEMA, (7, "s1", 0), (7, "s2", 0), (8, "s1", 0), (None, "s1", 0))
     assert sensors.training_pairs(devices, readings).count() == 4
     own = sensors.same_person_pairs(devices, readings, trusted)
@@ -58,7 +60,9 @@ def test_the_connected_count_matches_building_every_triple(table):
         for at, source, _ in device
     )
     counts = sensors.count_connected(
-        table(CUSTOMER_SCHEMA, *(registration(e, 1, 1, s) for e, s in owned), registration("no", 1)),
+        table(
+            CUSTOMER_SCHEMA, *(registration(e, 1, 1, s) for e, s in owned), registration("no", 1)
+        ),
         table(READING_SCHEMA, *({"user_email": e, "time_stamp": t} for e, t in phone)),
         table(DEVICE_SCHEMA, *device),
     )

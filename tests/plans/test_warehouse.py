@@ -55,7 +55,8 @@ def test_each_drop_replaces_only_its_own_fact_rows(spark, paths, folder, name):
     write_lines(folder("log", str(MONDAY), "a.json"), play(page="Home"))
     assert_rows(backfill(MONDAY, date.max), [(MONDAY, 1, 1, 1), (TUESDAY, 1, 0, 1)])
     music = Warehouse(spark, paths[-1], name)
-    assert [music.read(table).count() for table in ("users", "songs", "artists", "time")] == [2, 1, 1, 2]
+    sizes = [music.read(table).count() for table in ("users", "songs", "artists", "time")]
+    assert sizes == [2, 1, 1, 2]
 
 
 def test_a_date_without_a_drop_is_an_error(spark, paths, name):
@@ -81,4 +82,6 @@ def test_the_latest_play_wins_in_any_order_of_batches(table, folder, order):
     ]
     for index in order:
         listeners = warehouse.upsert_listeners(table(LOG_SCHEMA, *batches[index]), folder("t"))
-    assert_rows(listeners.select("user_id", "plan_level", "last_ts"), [(7, "free", 5), (8, None, None)])
+    assert_rows(
+        listeners.select("user_id", "plan_level", "last_ts"), [(7, "free", 5), (8, None, None)]
+    )

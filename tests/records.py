@@ -7,7 +7,13 @@ MONDAY_MS = 1_735_516_800_000
 HOUR_MS = 3_600_000
 DAY_MS = 24 * HOUR_MS
 
-SONG = {"song_id": "S1", "title": "Blue", "artist_id": "A1", "artist_name": "Ash", "duration": 233.2}
+SONG = {
+    "song_id": "S1",
+    "title": "Blue",
+    "artist_id": "A1",
+    "artist_name": "Ash",
+    "duration": 233.2,
+}
 
 
 def registration(email, time, consent=None, serial=None) -> dict:
@@ -17,4 +23,11 @@ def registration(email, time, consent=None, serial=None) -> dict:
 def play(**changes) -> dict:
     """A play of ``SONG``."""
     heard = {"song": "Blue", "artist": "Ash", "song_length": 232.5}
-    return {"page": "NextSong", "user_id": "7", "session_id": 1, "ts": MONDAY_MS, **heard, **changes}
+    return {
+        "page": "NextSong",
+        "user_id": "7",
+        "session_id": 1,
+        "ts": MONDAY_MS,
+        **heard,
+        **changes,
+    }

@@ -13,7 +13,9 @@ def test_daily_listeners_are_near_the_exact_count(spark, data_dir):
         """,
     ).fetchall()
     estimated = sorted(clickstream.approx_daily_listeners(spark, data_dir).collect())
-    assert estimated == [(day, events, pytest.approx(n, rel=0.05, abs=2)) for day, events, n in exact]
+    assert estimated == [
+        (day, events, pytest.approx(n, rel=0.05, abs=2)) for day, events, n in exact
+    ]
 
 
 def test_state_quartiles_hold_nearly_the_right_position(spark, data_dir):

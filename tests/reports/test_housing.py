@@ -31,6 +31,34 @@ def without_action(trace):
     return [(step, *rest) for step, _, *rest in trace]
 
 
+def test_housing_densities(spark, data_dir):
+    expected = [
+        (name, *point)
+        for name in [PRICE, *housing.PLOTTED_FEATURES]
+        for point in brute_force.density(complete_rows(data_dir, [name])[name].to_numpy())
+    ]
+    assert_rows(housing.housing_densities(spark, data_dir), expected)
+
+
+def test_price_feature_grids(spark, data_dir):
+    houses = complete_rows(data_dir, [PRICE])
+    expected = [
+        (name, *cell)
+        for name in housing.PLOTTED_FEATURES
+        for cell in brute_force.scatter_grid(houses, name, PRICE)
+    ]
+    assert_rows(housing.price_feature_grids(spark, data_dir), expected)
+
+
+def test_price_estimates(spark, data_dir, price_split):
+    houses = complete_rows(data_dir, MODEL_FEATURES)
+    coefficients, _ = brute_force.least_squares(price_split[0], PRICE, MODEL_FEATURES)
+    values = brute_force.design(houses, MODEL_FEATURES) @ coefficients
+    estimates = dict(zip(houses.house_id, values.tolist()))
+    expected = [(key, estimates.get(key)) for key in complete_rows(data_dir, ["house_id"]).house_id]
+    assert_rows(housing.price_estimates(spark, data_dir).drop(PRICE), expected)
+
+
 def test_price_coefficients(spark, data_dir, price_split):
     train, freedom = price_split[0], len(price_split[0]) - 9
     coefficients, residuals = brute_force.least_squares(train, PRICE, MODEL_FEATURES)
@@ -113,7 +141,9 @@ def test_luxury_coefficients_and_scores(spark, data_dir, luxury_split):
     assert_rows(housing.luxury_coefficients(spark, data_dir), expected, 1e-7)
 
     p1 = (1 / (1 + np.exp(-brute_force.design(test, MODEL_FEATURES) @ coefficients))).tolist()
-    scores = [(k, int(y), 1 - p, p, int(p > 0.5)) for k, y, p in zip(test.house_id, test[LUXURY], p1)]
+    scores = [
+        (k, int(y), 1 - p, p, int(p > 0.5)) for k, y, p in zip(test.house_id, test[LUXURY], p1)
+    ]
     assert_rows(housing.luxury_class_scores(spark, data_dir), scores)
 
 
@@ -126,7 +156,9 @@ def test_variance_inflation(spark, data_dir, luxury_split):
     design = brute_force.design(luxury_split[0], MODEL_FEATURES)
     squares = len(design) * np.r_[1, design.var(axis=0)[1:]]
     factors = squares * np.linalg.norm(np.linalg.pinv(design), axis=1) ** 2
-    assert_rows(housing.housing_variance_inflation(spark, data_dir), list(zip(TERMS, factors.tolist())))
+    assert_rows(
+        housing.housing_variance_inflation(spark, data_dir), list(zip(TERMS, factors.tolist()))
+    )
 
 
 def test_components(spark, data_dir, features):
@@ -148,12 +180,14 @@ def test_kmeans_elbow(spark, data_dir, features):
 
 
 def test_kmeans_segments(spark, data_dir, features):
-    segments = housing.housing_kmeans_segments(spark, data_dir).orderBy("house_id").toArrow().to_pandas()
+    segments = housing.housing_kmeans_segments(spark, data_dir).orderBy("house_id").toPandas()
     assert list(segments.house_id) == list(features.index)
     points, cluster = brute_force.z_scores(features), segments.cluster.to_numpy()
     means = np.array([points[cluster == number].mean(axis=0) for number in (0, 1)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
     assert means[0, 0] < means[1, 0]
-    assert list(segments.squared_distance) == pytest.approx(np.choose(cluster, distances.T), rel=1e-9)
+    assert list(segments.squared_distance) == pytest.approx(
+        np.choose(cluster, distances.T), rel=1e-9
+    )
     assert (distances.argmin(axis=1) == cluster).mean() > 0.995
     assert segments.squared_distance.sum() < 1.001 * brute_force.best_wcss(points, 2)

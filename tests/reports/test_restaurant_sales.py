@@ -1,16 +1,35 @@
+import pytest
+
 from tablecraft.reports import restaurant_sales
 from tests import brute_force
 from tests.support import assert_rows, query
 
 INPUTS_SQL = f"""{restaurant_sales.SALES_CTE}
 SELECT station_id, obs_date, tavg, tmin, tmax, prcp, wspd, pres, estimated_population, month,
-       year(obs_date), dayofyear(obs_date), season = 'Spring', season = 'Summer', season = 'Winter'
+       year(obs_date) AS year, dayofyear(obs_date) AS day_of_year,
+       season = 'Spring' AS season_Spring, season = 'Summer' AS season_Summer,
+       season = 'Winter' AS season_Winter, daily_sales
 FROM sales
 """
 
 
-def test_components_of_the_sales_inputs(spark, data_dir):
-    inputs = query(data_dir, INPUTS_SQL).df().set_index(["station_id", "obs_date"]).dropna().astype(float)
+@pytest.fixture(scope="module")
+def days(data_dir):
+    rows = query(data_dir, INPUTS_SQL).df().set_index(["station_id", "obs_date"])
+    return rows.dropna().astype(float)
+
+
+def test_sales_against_each_input(spark, data_dir, days):
+    expected = [
+        (name, *cell)
+        for name in days.columns.drop("daily_sales")
+        for cell in brute_force.scatter_grid(days, name, "daily_sales")
+    ]
+    assert_rows(restaurant_sales.sales_feature_grids(spark, data_dir), expected)
+
+
+def test_components_of_the_sales_inputs(spark, data_dir, days):
+    inputs = days.drop(columns="daily_sales")
     directions, shares = brute_force.components(inputs)
     variances = [(number, share, len(inputs)) for number, share in enumerate(shares.tolist(), 1)]
     assert_rows(restaurant_sales.sales_pca_variance(spark, data_dir), variances)

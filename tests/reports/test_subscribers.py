@@ -10,7 +10,9 @@ from tests.support import assert_rows
 
 @pytest.fixture(scope="module")
 def rows(data_dir):
-    return pd.read_parquet(table_path(data_dir, "telecom_subscribers")).replace([np.inf, -np.inf], np.nan)
+    return pd.read_parquet(table_path(data_dir, "telecom_subscribers")).replace(
+        [np.inf, -np.inf], np.nan
+    )
 
 
 def welch(rows):

@@ -27,7 +27,10 @@ def test_nested_folders_are_read_and_malformed_lines_skipped(spark, folder):
     write_lines(folder("in", "b.json"), {})
     assert_rows(json_files.read_json_lines(spark, folder("in"), "id int"), [(1,), (3,), (None,)])
     assert json_files.read_json_lines(spark, folder("in"), "id int").count() == 3
-    assert json_files.read_json_lines(spark, folder("in")).dtypes == [("id", "bigint"), ("new", "string")]
+    assert json_files.read_json_lines(spark, folder("in")).dtypes == [
+        ("id", "bigint"),
+        ("new", "string"),
+    ]
 
 
 def test_writing_replaces_or_appends(table, folder):
@@ -64,7 +67,9 @@ def test_lines_are_numbered_across_files_and_splits(spark, folder):
     write_lines(folder("in", "b", "late.json"), *lines[200:])
     write_lines(folder("in", "a.json"), *lines[:200])
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
-        assert_rows(json_files.read_json_texts(spark, folder("in")), list(enumerate(lines, start=1)))
+        assert_rows(
+            json_files.read_json_texts(spark, folder("in")), list(enumerate(lines, start=1))
+        )
 
 
 def test_array_files_give_one_text_per_element(spark, folder):

@@ -44,7 +44,9 @@ def rows_of(df: DataFrame) -> list[tuple]:
     return [tuple(row) for row in df.collect()]
 
 
-def assert_rows(actual: DataFrame | list, expected: DataFrame | list, tolerance: float = 1e-9) -> None:
+def assert_rows(
+    actual: DataFrame | list, expected: DataFrame | list, tolerance: float = 1e-9
+) -> None:
     """The same rows, the same number of times, in any order."""
     found, wanted = (
         sorted(rows_of(side) if isinstance(side, DataFrame) else map(tuple, side), key=_sort_key)
@@ -69,7 +71,8 @@ def assert_matches_sql(df: DataFrame, data_dir: str, sql: str) -> None:
     """The same column names, types and rows as DuckDB finds."""
     expected = query(data_dir, sql)
     types = [SPARK_TYPES.get(str(each), str(each)) for each in expected.types]
-    assert df.dtypes == list(zip(expected.columns, types)), f"{df.dtypes} {expected.columns} {types}"
+    schema = list(zip(expected.columns, types))
+    assert df.dtypes == schema, f"{df.dtypes} differs from {schema}"
     assert_rows(df, expected.fetchall())
 
 

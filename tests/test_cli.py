@@ -13,7 +13,9 @@ def parse(*words):
 
 
 def test_arguments_take_the_types_of_the_jobs_parameters():
-    backfill = parse("star-backfill", "log/{date}", "songs", "out", "2024-12-30", "--json-paths", '["$.a"]')
+    backfill = parse(
+        "star-backfill", "log/{date}", "songs", "out", "2024-12-30", "--json-paths", '["$.a"]'
+    )
     assert (backfill.first_date, backfill.last_date) == (date(2024, 12, 30), None)
     assert backfill.json_paths == ["$.a"]
     model = parse("sales-model", "in", "out", "--no-by-city", "--test-share", "0.5")
@@ -21,6 +23,13 @@ def test_arguments_take_the_types_of_the_jobs_parameters():
     assert parse("consent-append", "in", "out", "--rule", "not_null").rule == "not_null"
 
 
+def test_spark_settings_come_before_the_job():
+    arguments = parse("--conf", "a=1", "--conf", "b=x=y", "quarantine", "in", "out")
+    assert dict(arguments.conf) == {"a": "1", "b": "x=y"}
+    with pytest.raises(SystemExit, match="2"):
+        parse("--conf", "a", "quarantine", "in", "out")
+
+
 @pytest.mark.parametrize("job", cli.JOBS)
 def test_every_job_explains_itself(job, capsys):
     with pytest.raises(SystemExit, match="0"):
@@ -29,14 +38,14 @@ def test_every_job_explains_itself(job, capsys):
 
 
 def test_a_job_runs_and_shows_its_result(spark, folder, capsys, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    monkeypatch.setattr(cli, "build_session", lambda name, settings: spark)
     write_lines(folder("log", "a.json"), play(plan_level="paid"))
     cli.main(["listener-upsert", folder("log"), folder("listeners"), "--show", "5"])
     assert "paid" in capsys.readouterr().out
 
 
 def test_a_report_takes_options_and_saves_its_result(spark, table, folder, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    monkeypatch.setattr(cli, "build_session", lambda name, settings: spark)
     table(LOG_SCHEMA, play()).write.parquet(folder("listen_log.parquet"))
     options = ["--time-zone", "Europe/Berlin", "--save", folder("out")]
     cli.main(["report", "plays-by-hour", folder(), *options])

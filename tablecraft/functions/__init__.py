@@ -1 +1,5 @@
-"""Column expressions. All but the caller's own functions in ``custom`` run inside the JVM."""
+"""Functions of single values.
+
+They are column expressions that run inside the JVM, except for the caller's own functions in
+``custom`` and the p-values in ``tails``.
+"""

@@ -3,6 +3,7 @@
 One scan serves every subset of the features, so a whole selection search reads no further rows.
 """
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -11,11 +12,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tablecraft.functions.numbers import linear_combination
+from tablecraft.functions.tails import f_tail, t_critical, t_two_sided
 from tablecraft.models.moments import Moments, moments
 from tablecraft.models.selection import Direction, Step, select_features
-from tablecraft.models.tails import f_tail, t_critical, t_two_sided
 from tablecraft.sources.tables import small_table
 
+logger = logging.getLogger(__name__)
+
 INTERCEPT = "intercept"
 
 COEFFICIENT_SCHEMA = """
@@ -151,7 +154,10 @@ def solve_linear(stats: Moments, target: str, features: Sequence[str]) -> Linear
 
 def linear_fit(df: DataFrame, target: str, features: Sequence[str]) -> LinearFit:
     """Fit ``target`` on ``features`` over the rows in which all are finite."""
-    return solve_linear(moments(df, [*features, target]), target, features)
+    fit = solve_linear(moments(df, [*features, target]), target, features)
+    if fit.collinear:
+        logger.warning("left out of the model of %s as collinear: %s", target, fit.collinear)
+    return fit
 
 
 def formula_fit(df: DataFrame, formula: str) -> LinearFit:

@@ -15,11 +15,11 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from tablecraft.functions.columns import column
+from tablecraft.functions.tails import normal_two_sided
 from tablecraft.models.blocks import SumOverRows, cached_rows
 from tablecraft.models.linear import LinearModel, independent_columns
 from tablecraft.models.moments import Moments, moments
 from tablecraft.models.selection import Direction, Features, Step, select_features
-from tablecraft.models.tails import normal_two_sided
 from tablecraft.operators.cleaning import as_doubles
 from tablecraft.sources.tables import small_table
 
@@ -96,6 +96,7 @@ class _Fitter:
         self._best: dict[Features, _Point] = {}
 
     def aic_of(self, subsets: Sequence[Features]) -> list[float]:
+        """The AIC of each subset's best fit."""
         points = self._maximize([self._usable(subset) for subset in subsets], _SCORING_GAIN)
         return [
             2 * (len(subset) + 1) - 2 * (point.log_likelihood + point.gain)
@@ -103,6 +104,7 @@ class _Fitter:
         ]
 
     def fit(self, features: Sequence[str]) -> LogisticFit:
+        """One subset's fit to full precision, in the features' own units."""
         used = self._stats.select(self._usable(features))
         (point,) = self._maximize([used.columns], _FINAL_GAIN)
         to_own_units = np.diag(np.r_[1, used.inverse_deviation])
@@ -138,6 +140,8 @@ class _Fitter:
         return np.r_[math.log(odds), np.zeros(len(subset))]
 
     def _maximize(self, subsets: Sequence[Features], tolerance: float) -> list[_Point]:
+        """Take Newton steps for all subsets together until none promises ``tolerance`` more."""
+
         def unfinished(subset: Features) -> bool:
             return subset not in self._best or self._best[subset].gain > tolerance
 
@@ -148,6 +152,7 @@ class _Fitter:
             for subset, point in self._evaluate(trials).items():
                 best = self._best.get(subset)
                 if best and point.log_likelihood < best.log_likelihood * (1 + 1e-10):
+                    # The step overshot, so half of it is tried.
                     trials[subset] = (point.coefficients + best.coefficients) / 2
                 else:
                     self._best[subset] = point
@@ -156,7 +161,7 @@ class _Fitter:
         raise ArithmeticError(f"the fit of {list(trials)} did not converge in {MAX_PASSES} passes")
 
     def _evaluate(self, trials: dict[Features, np.ndarray]) -> dict[Features, _Point]:
-        """One pass over the rows for all trial coefficients."""
+        """One pass over the rows for all trials, padded with 0 for the features they lack."""
         width = 1 + len(self._stats.columns)
         places = [
             [0, *(1 + self._stats.columns.index(name) for name in subset)] for subset in trials
@@ -168,11 +173,12 @@ class _Fitter:
         def kernel(block):
             design = np.vstack([np.ones(len(block)), block[:, :-1].T])
             sign = 2 * block[:, -1] - 1
+            # Per trial and row: minus the log of the true label's probability, and the probability
+            # of the other label. These forms keep their digits where a row is far from 0.5.
             losses = np.logaddexp(0, -sign * (padded @ design))
             missed = -np.expm1(-losses)
-            information = [
-                ((design * weight) @ design.T).ravel() for weight in missed * (1 - missed)
-            ]
+            variances = missed * (1 - missed)
+            information = [((design * variance) @ design.T).ravel() for variance in variances]
             return np.column_stack([-losses.sum(axis=1), (missed * sign) @ design.T, information])
 
         points = {}

@@ -25,6 +25,12 @@ class Step(NamedTuple):
     aic: float
 
 
+def _toggled(features: Sequence[str], current: Features, name: str) -> Features:
+    """``current`` with ``name`` added or removed, in the order of ``features``."""
+    chosen = set(current) ^ {name}
+    return tuple(feature for feature in features if feature in chosen)
+
+
 def select_features(
     features: Sequence[str],
     aic_of: Callable[[list[Features]], Sequence[float]],
@@ -42,8 +48,8 @@ def select_features(
     steps = []
     while True:
         moves = [("remove" if name in current else "add", name) for name in features]
-        moves = [move for move in moves if move[0] in _ALLOWED_ACTIONS[direction]]
-        options = [tuple(f for f in features if (f in current) != (f == name)) for _, name in moves]
+        moves = [(kind, name) for kind, name in moves if kind in _ALLOWED_ACTIONS[direction]]
+        options = [_toggled(features, current, name) for _, name in moves]
         aic, *scores = aic_of([current, *options])
         steps.append(Step(action, changed, current, aic))
 

@@ -53,6 +53,8 @@ def association_rules(itemsets: DataFrame, min_lift: float = 1.0) -> DataFrame:
     other columns are ``support``, ``confidence`` and ``lift``; the threshold is compared exactly.
     """
     itemsets = cut_lineage(itemsets)
+    # A mask's bits say which items go to the antecedent; all or none would leave a side empty.
+    masks = F.expr("sequence(1L, shiftleft(1L, size(items)) - 2)")
 
     def side(bit: int) -> Column:
         return F.filter("items", lambda _, position: F.getbit("mask", position) == bit)
@@ -65,7 +67,7 @@ def association_rules(itemsets: DataFrame, min_lift: float = 1.0) -> DataFrame:
 
     splits = (
         itemsets.where(F.size("items") > 1)
-        .withColumn("mask", F.explode(F.expr("sequence(1L, shiftleft(1L, size(items)) - 2)")))
+        .withColumn("mask", F.explode(masks))
         .withColumns({"antecedent": side(1), "consequent": side(0)})
         .join(counts("antecedent"), "antecedent")
         .join(counts("consequent"), "consequent")

@@ -50,10 +50,15 @@ def drop_missing(
     return df.where(keep)
 
 
+def all_finite(columns: Sequence[str]) -> Column:
+    """Whether all these numeric columns hold a finite value."""
+    tests = [f"abs(double({quoted(name)})) < double('inf')" for name in columns]
+    return F.expr(" AND ".join(tests) or "true")
+
+
 def finite_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep the rows in which all these numeric columns hold a finite value."""
-    tests = [f"abs(double({quoted(name)})) < double('inf')" for name in columns]
-    return df.where(" AND ".join(tests)) if tests else df
+    return df.where(all_finite(columns))
 
 
 def as_doubles(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -42,15 +42,26 @@ def table_profile(df: DataFrame) -> DataFrame:
 
     NaN counts as null. ``duplicate_rows`` are the rows beyond the first copy of each.
     """
+    return subset_profiles(df, {"all": F.lit(True)}).drop("subset")
+
+
+def subset_profiles(df: DataFrame, subsets: Mapping[str, Column]) -> DataFrame:
+    """:func:`table_profile` of each named ``subset`` of the rows, all from one shuffle of them."""
+    member_of = F.array_compact(F.array(*(F.when(test, name) for name, test in subsets.items())))
     distinct_rows = value_counts(nan_to_null(df), df.columns, "_copies")
+    members = distinct_rows.withColumn("_subset", F.explode(member_of))
+    even_if_empty = from_values(df.sparkSession, subsets, "_subset")
+
     missing = (f"nvl(sum(if({quoted(name)} IS NULL, _copies, 0)), 0)" for name in df.columns)
-    totals = distinct_rows.selectExpr(
+    measures = [
         f"array({', '.join(missing)}) AS missing",
         "nvl(sum(_copies), 0) AS row_count",
         "nvl(sum(_copies - 1), 0) AS duplicate_rows",
-    )
+    ]
+    totals = union_all([members, even_if_empty]).groupBy("_subset").agg(*map(F.expr, measures))
     names, types = (F.lit(list(each)) for each in zip(*df.dtypes))
     return totals.select(
+        F.col("_subset").alias("subset"),
         F.inline(F.arrays_zip(names, types, "missing")).alias(
             "column_name", "data_type", "missing_count"
         ),

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from tablecraft.functions.columns import column
 from tablecraft.functions.numbers import double_literal, finite
 from tablecraft.sources.scratch import cut_lineage
+from tablecraft.sources.tables import broadcast_if_small
 
 QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
 
 VALUES_PER_TASK = 2_000_000
-BROADCAST_BYTES = 32 * 1024 * 1024
 
 _MOMENTS = ["n_values", "mean_value", "std_value", "min_value", "max_value"]
 _EXTENT = ["count(value) AS size", "min(value) AS low", "max(value) AS high"]
@@ -113,8 +113,7 @@ def _resolve(values: DataFrame, ranks: DataFrame, keys: Sequence[str], limit: in
         ).first()
         if fullest is None:
             return ranks
-        if size_in_bytes <= BROADCAST_BYTES:
-            unsettled = F.broadcast(unsettled)
+        unsettled = broadcast_if_small(unsettled, size_in_bytes)
         is_last_scan = fullest <= limit
         narrowed = _narrow(values, unsettled, keys, "value" if is_last_scan else _FINER_CELL)
         ranks = ranks.where("low <=> high").unionByName(narrowed)

@@ -87,7 +87,8 @@ def _sparse_rows(cells: DataFrame, across_levels: Sequence[str]) -> DataFrame:
         cells.sparkSession, enumerate(across_levels), "position int, level string"
     )
     by_position = F.map_from_entries(F.collect_list(F.struct("position", "amount")))
-    return cells.join(positions, "level").groupBy("row").agg(by_position.alias("cells"))
+    placed = cells.join(F.broadcast(positions), "level")
+    return placed.groupBy("row").agg(by_position.alias("cells"))
 
 
 def pivot_sum(df: DataFrame, row: str, across: str, value: str) -> DataFrame:

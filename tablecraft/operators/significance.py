@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import column
-from tablecraft.models.tails import chi_square_tail, t_two_sided
+from tablecraft.functions.tails import chi_square_tail, t_two_sided
 from tablecraft.operators.cleaning import finite_rows
 from tablecraft.operators.reshape import crosstab
 from tablecraft.sources.tables import small_table

@@ -30,11 +30,9 @@ def split_crowded(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     However large the table, there are fewer crowded keys than twice the number of partitions, so
     they are collected and become a filter. Null is a key like any other.
     """
-    shares = 2 * _shuffle_partitions(df)
-    keys = df.select(column(key).alias("key"))
-    sizes = keys.rollup("key").agg(F.count("*").alias("size"), F.grouping("key").alias("is_total"))
-    largest = sizes.orderBy(F.desc("is_total"), F.desc("size")).limit(1 + shares).collect()
-    crowded = [row.key for row in largest[1:] if row.size * shares > largest[0].size]
+    sizes = value_counts(df, [key], "_size")
+    half_a_partition = sizes.agg(F.sum("_size")).scalar() / (2 * _shuffle_partitions(df))
+    crowded = [row[0] for row in sizes.where(F.col("_size") > half_a_partition).collect()]
 
     is_crowded = column(key).isin(crowded) if crowded else F.lit(False)
     if None in crowded:

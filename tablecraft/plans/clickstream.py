@@ -1,16 +1,21 @@
 """Listening behaviour from a music service's page events."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import indicator
+from tablecraft.functions.custom import register_sql_function
 from tablecraft.functions.dates import HOUR_SECONDS, epoch_ms_to_timestamp, hour_of_day
 from tablecraft.operators.cleaning import drop_missing
 from tablecraft.operators.periods import event_phase, events_per_period, mean_events_between
 from tablecraft.operators.profile import value_counts
+from tablecraft.sources.catalog import sql_over_views
 from tablecraft.sources.csv_files import write_csv
 from tablecraft.sources.folders import require_apart
 from tablecraft.sources.json_files import read_json_lines
+from tablecraft.sources.tables import from_values
 
 # ``ts`` and ``registration`` are epoch milliseconds. Anonymous visitors have an empty ``user_id``.
 LOG_SCHEMA = """
@@ -106,6 +111,31 @@ def approx_daily_listeners(log: DataFrame) -> DataFrame:
     )
 
 
+def group_titles(
+    spark: SparkSession,
+    titles: DataFrame | Sequence[str],
+    function: Callable[[str], object],
+    result_type: str = "string",
+) -> DataFrame:
+    """Group a log's song titles, or a local list of them, by the caller's own function.
+
+    The columns are the function's ``result``, its ``row_count``, and the number of ``spellings``
+    that give it. Titles are counted first, so Python sees each spelling once.
+    """
+    if not isinstance(titles, DataFrame):
+        titles = from_values(spark, titles, "song")
+    register_sql_function(spark, "title_function", function, result_type)
+    return sql_over_views(
+        spark,
+        """
+        SELECT title_function(song) AS result, sum(events) AS row_count, count(*) AS spellings
+        FROM counted_titles
+        GROUP BY result
+        """,
+        counted_titles=value_counts(titles.dropna(subset="song"), ["song"], "events"),
+    )
+
+
 def run_log_to_csv(
     spark: SparkSession, log: str, output: str, schema: str | None = None
 ) -> DataFrame:

@@ -3,18 +3,20 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tablecraft.operators.cleaning import drop_missing, finite_rows, floating_columns
+from tablecraft.operators.cleaning import all_finite, floating_columns, is_incomplete
 from tablecraft.operators.distributions import bivariate_grid, histogram, kernel_density
-from tablecraft.operators.profile import table_profile, value_counts
+from tablecraft.operators.profile import subset_profiles, value_counts
 from tablecraft.operators.significance import chi_square_test, welch_t_test
 from tablecraft.plans.churn import SUBSCRIBER_SCHEMA
-from tablecraft.session import run_together
+from tablecraft.sources.folders import require_apart
 from tablecraft.sources.outputs import Output, write_outputs
 from tablecraft.sources.scratch import cached
 from tablecraft.sources.tables import small_table
 
 AGE_BINS = 5
+ANALYSED_COLUMNS = ["age", "monthly_charge", "gender", "area", "contract", "churn"]
 
 FINDINGS_SCHEMA = """
     rows_read bigint, rows_kept bigint, welch_t double, welch_p double,
@@ -22,14 +24,12 @@ FINDINGS_SCHEMA = """
 """
 
 
-def _analyses(subscribers: DataFrame, kept: DataFrame) -> dict[str, Output]:
+def _analyses(kept: DataFrame) -> dict[str, Output]:
     return {
         "charge_histogram": partial(histogram, kept, ["monthly_charge"]),
         "age_histogram": partial(histogram, kept, ["age"], AGE_BINS),
         "term_by_area_test": partial(chi_square_test, kept, "contract", "area"),
         "charge_by_churn_test": partial(welch_t_test, kept, "monthly_charge", "churn", "Yes", "No"),
-        "profile_before": partial(table_profile, subscribers),
-        "profile_after": partial(table_profile, kept),
         "densities": partial(kernel_density, kept, ["age", "monthly_charge"]),
         "age_charge_grid": partial(bivariate_grid, kept, ["age"], "monthly_charge", ["gender"]),
         "gender_counts": value_counts(kept, ["gender"]),
@@ -45,12 +45,15 @@ def run_exploration(spark: SparkSession, source: str, output: str) -> DataFrame:
     area. Every table behind the findings goes to a CSV folder below ``output``. Returns one row of
     findings, with nulls for a test that the rows leave undefined.
     """
+    require_apart(spark, output, source)
     subscribers = spark.read.schema(SUBSCRIBER_SCHEMA).parquet(source)
-    with cached(finite_rows(drop_missing(subscribers), floating_columns(subscribers))) as kept:
-        stored = write_outputs(spark, output, _analyses(subscribers, kept))
+    complete = ~is_incomplete(subscribers) & all_finite(floating_columns(subscribers))
+    profiles = subset_profiles(subscribers, {"before": F.lit(True), "after": complete})
+    with cached(subscribers.where(complete).select(*ANALYSED_COLUMNS)) as kept:
+        stored = write_outputs(spark, output, {"profiles": profiles, **_analyses(kept)})
 
-    headlines = ("profile_before", "profile_after", "charge_by_churn_test", "term_by_area_test")
-    before, after, welch, chi = run_together(spark, [stored[name].first for name in headlines])
+    sizes = dict(stored["profiles"].select("subset", "row_count").collect())
+    welch, chi = stored["charge_by_churn_test"].first(), stored["term_by_area_test"].first()
     independence = (chi.statistic, chi.p_value) if chi and chi.degrees_of_freedom else (None, None)
-    row = (before.row_count, after.row_count, welch.t_value, welch.p_value, *independence)
+    row = (sizes["before"], sizes["after"], welch.t_value, welch.p_value, *independence)
     return small_table(spark, [row], FINDINGS_SCHEMA)

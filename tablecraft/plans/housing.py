@@ -52,6 +52,7 @@ MODEL_FEATURES = [
     "distance_to_city_center",
     "garage",
 ]
+# How the garage answer enters the models; any other spelling counts as missing.
 GARAGE_CODES = {"Yes": 1, "No": 0}
 
 HOUSING_SCHEMA = "house_id bigint, price double, is_luxury int, garage string, " + ", ".join(
@@ -169,6 +170,7 @@ def run_price_model(
     Writes the CSV folders ``train``, ``test``, ``trace``, ``coefficients``, ``summary`` and
     ``metrics``, adds the run to the registry ``runs``, and returns the metrics of both splits.
     """
+    require_apart(spark, output, source)
     columns = [*MODEL_FEATURES, PRICE]
     with cached(price_rows(_read_houses(spark, source, columns), test_share, seed)) as rows:
         sides = both_sides(rows)
@@ -198,6 +200,7 @@ def run_luxury_model(
     Writes the CSV folders ``train``, ``test``, ``trace``, ``coefficients``, ``variance_inflation``
     and ``metrics``, and returns the confusion matrix and accuracy of both splits.
     """
+    require_apart(spark, output, source)
     houses = _read_houses(spark, source, [*MODEL_FEATURES, LUXURY])
     with cached(luxury_rows(houses, test_share, seed)) as rows:
         sides = both_sides(rows)
@@ -226,6 +229,7 @@ def run_component_regression(
     ``train``, ``test`` and ``explained_variance``, adds the run to the registry ``runs`` with the
     model restated on the raw features, and returns one row of sizes, coefficients and errors.
     """
+    require_apart(spark, output, source)
     columns = [PRICE, *NUMERIC_FEATURES]
     complete = finite_rows(_read_houses(spark, source, columns), columns)
     with cached(train_test_split(complete, [KEY], test_share, seed)) as rows:

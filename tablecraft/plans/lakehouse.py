@@ -12,9 +12,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tablecraft.functions.dates import epoch_ms_to_timestamp
+from tablecraft.operators.joins import union_tagged
 from tablecraft.operators.profile import row_counts
 from tablecraft.plans import sensors
 from tablecraft.plans.sensors import CUSTOMER_SCHEMA, DEVICE_SCHEMA, READING_SCHEMA, ConsentRule
@@ -24,7 +24,7 @@ from tablecraft.sources.json_files import (
     FieldNames,
     as_written,
     read_json_lines,
-    read_json_tolerant,
+    skipped_lines,
     write_json_lines,
 )
 
@@ -46,6 +46,7 @@ ZONES = {
     "step_trainer_trusted": Zone("trusted/step_trainer", DEVICE_SCHEMA),
     "training_curated": Zone("curated/training", f"{DEVICE_SCHEMA}, {READING_SCHEMA}"),
 }
+LANDING_ZONES = [name for name in ZONES if name.endswith("_landing")]
 
 
 def zone_path(root: str, zone: str) -> str:
@@ -120,7 +121,7 @@ def run_lakehouse(
 
     create_database(spark, database, root)
     for name, zone in ZONES.items():
-        schema = as_written(zone.schema, landed_as if name.endswith("_landing") else None)
+        schema = as_written(zone.schema, landed_as if name in LANDING_ZONES else None)
         external_table(spark, f"{database}.{name}", schema, at[name], "json")
     return row_counts({name: spark.table(f"{database}.{name}") for name in ZONES}, "zone")
 
@@ -178,11 +179,13 @@ def run_lake_sql(
     return spark.sql(sql or side_by_side)
 
 
-def run_quarantine(spark: SparkSession, landing: str, output: str) -> DataFrame:
-    """Copy the lines of a landing folder that aren't complete JSON objects, with their ``file``.
+def run_quarantine(spark: SparkSession, root: str, landed_as: FieldNames = None) -> DataFrame:
+    """Copy the landed lines that the zone jobs skip to the folder ``quarantine`` of a lake.
 
-    The zone jobs skip such lines. This shows what was skipped, and which files to ask for again.
+    Each ``line`` comes with its ``zone`` and ``file``, which shows what to ask for again.
     """
-    require_apart(spark, output, landing)
-    lines = read_json_tolerant(spark, landing, StructType(), with_file=True)
-    return write_json_lines(lines.where("malformed").select("file", "corrupt_body"), output)
+    skipped = {
+        name: skipped_lines(spark, zone_path(root, name), ZONES[name].schema, landed_as)
+        for name in LANDING_ZONES
+    }
+    return write_json_lines(union_tagged(skipped, "zone"), subfolder(root, "quarantine"))

@@ -1,5 +1,7 @@
 """A store's order lines: encoded for analysis, gathered into baskets and mined for rules."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,10 +9,11 @@ from tablecraft.functions.columns import lookup, quoted
 from tablecraft.functions.text import strip_text
 from tablecraft.operators.baskets import association_rules, build_baskets, frequent_itemsets
 from tablecraft.operators.reshape import one_hot, pivot_sum
+from tablecraft.session import run_together
 from tablecraft.sources.csv_files import read_csv_by_name, write_csv
-from tablecraft.sources.folders import subfolder
+from tablecraft.sources.folders import require_apart, subfolder
 from tablecraft.sources.outputs import write_outputs
-from tablecraft.sources.scratch import cached, cut_lineage
+from tablecraft.sources.scratch import cut_lineage
 from tablecraft.sources.tables import write_parquet
 
 ORDER_LINE_SCHEMA = """
@@ -28,6 +31,7 @@ SATISFACTION_CODES = {
     "Very Satisfied": 4,
 }
 
+# The share of orders that a set of products needs, and the lift that a rule needs.
 MIN_SUPPORT = 0.09
 MIN_LIFT = 1.0
 
@@ -112,11 +116,20 @@ def run_market_basket(
     Replaces the CSV folders ``encoded_lines``, ``baskets`` and ``rules`` below ``output``, and
     returns the rules, highest lift first.
     """
-    with cached(read_csv_by_name(spark, source, ORDER_LINE_SCHEMA)) as lines:
+    require_apart(spark, output, source)
+    lines = read_csv_by_name(spark, source, ORDER_LINE_SCHEMA)
+
+    def encode() -> DataFrame:
+        encoded, _ = encode_order_lines(lines)
+        return write_csv(encoded, subfolder(output, "encoded_lines"))
+
+    def mine() -> DataFrame:
         baskets = cut_lineage(order_baskets(lines))
         outputs = {
-            "rules": lambda: product_rules(baskets, min_support, min_lift),
-            "encoded_lines": lambda: encode_order_lines(lines)[0],
+            "rules": partial(product_rules, baskets, min_support, min_lift),
             "baskets": basket_table(baskets),
         }
-        return _strongest_first(write_outputs(spark, output, outputs)["rules"])
+        return write_outputs(spark, output, outputs)["rules"]
+
+    rules, _ = run_together(spark, [mine, encode])
+    return _strongest_first(rules)

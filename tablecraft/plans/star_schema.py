@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tablecraft.functions.dates import epoch_ms_to_timestamp, time_parts
 from tablecraft.functions.keys import numeric_id, surrogate_key
 from tablecraft.functions.numbers import finite
+from tablecraft.operators.profile import value_counts
 from tablecraft.plans.clickstream import LOG_SCHEMA, log_date, plays
 from tablecraft.sources.staging import RUN_DATE
 
@@ -62,15 +63,21 @@ def play_fact(events: DataFrame, catalog: DataFrame) -> DataFrame:
     Lengths are compared in whole seconds. Events that weren't staged take their own UTC date as
     ``run_date``. ``events`` may be a stream.
     """
-    songs = catalog.select("song_id", "artist_id", "title", "artist_name", "duration")
+    # Spark cannot split the right side of a left join, so copies of a song enter it as one row.
+    songs = value_counts(
+        catalog.withColumn("seconds", _whole_seconds("duration")),
+        ["song_id", "artist_id", "title", "artist_name", "seconds"],
+        "copies",
+    )
     same_song = [
         F.col("song") == F.col("title"),
         F.col("artist") == F.col("artist_name"),
-        _whole_seconds("song_length") == _whole_seconds("duration"),
+        _whole_seconds("song_length") == F.col("seconds"),
     ]
     return (
         typed_plays(events)
         .join(songs, same_song, "left")
+        .withColumn("copy", F.explode_outer(F.sequence(F.lit(1), "copies")))
         .withColumn("start_time", epoch_ms_to_timestamp("ts"))
         .select(
             surrogate_key("session_id", "start_time").alias("play_id"),

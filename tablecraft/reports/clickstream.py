@@ -2,10 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablecraft.functions.custom import register_sql_function
 from tablecraft.operators.profile import top_k_by_count, value_counts
 from tablecraft.plans import clickstream
-from tablecraft.sources.catalog import sql_over_views
 from tablecraft.sources.tables import read_table
 
 
@@ -130,23 +128,9 @@ def approx_daily_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def custom_function_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Song titles grouped by a Python function called from SQL, here one that lower-cases them.
-
-    Titles are counted first, so Python sees each spelling once.
-    """
-    register_sql_function(spark, "lower_title", str.lower)
-    return sql_over_views(
-        spark,
-        """
-        WITH titles AS (
-            SELECT song, count(*) AS events FROM title_events WHERE song IS NOT NULL GROUP BY song
-        )
-        SELECT lower_title(song) AS title_lower, sum(events) AS row_count, count(*) AS spellings
-        FROM titles
-        GROUP BY title_lower
-        """,
-        title_events=read_log(spark, data_dir),
-    )
+    """Song titles grouped by a Python function called from SQL, here one that lower-cases them."""
+    groups = clickstream.group_titles(spark, read_log(spark, data_dir), str.lower)
+    return groups.withColumnRenamed("result", "title_lower")
 
 
 CUSTOM_FUNCTION_TITLES_SQL = """

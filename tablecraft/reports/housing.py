@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.models import diagnostics, evaluation
 from tablecraft.models.components import principal_components
-from tablecraft.models.linear import LinearFit, formula_fit, select_linear, solve_linear
+from tablecraft.models.linear import LinearFit, formula_fit, linear_fit, select_linear, solve_linear
 from tablecraft.models.logistic import logistic_fit, select_logistic
 from tablecraft.models.moments import Moments, moments
 from tablecraft.models.registry import RunRegistry
@@ -28,6 +28,7 @@ INSPECTED_HOUSES = (2764, 932, 2721, 702, 500, 200, 4000, 900, 700)
 
 PLOTTED_FEATURES = [name for name in MODEL_FEATURES if name in NUMERIC_FEATURES]
 
+# The recorded runs by name, each with the share of houses that it holds out.
 HOLDOUT_RUNS = {"holdout_20": 0.2, "holdout_40": 0.4}
 
 
@@ -172,9 +173,19 @@ def _removals(spark: SparkSession, steps: Sequence[Step]) -> DataFrame:
     return trace_table(spark, steps).drop("action").withColumnRenamed("feature", "removed_feature")
 
 
-def price_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price model's coefficients, tests and 95% intervals; null for a collinear feature."""
-    *_, fit = _price_model(spark, data_dir)
+def price_coefficients(
+    spark: SparkSession,
+    data_dir: str,
+    features: Sequence[str] = tuple(MODEL_FEATURES),
+    formula: str | None = None,
+) -> DataFrame:
+    """The price model's coefficients, tests and 95% intervals.
+
+    A ``formula`` such as ``price ~ a + b`` takes the place of ``features``. A collinear feature is
+    logged, and its row is null.
+    """
+    train = split_rows(housing.price_rows(read_houses(spark, data_dir)), TRAIN)
+    fit = formula_fit(train, formula) if formula else linear_fit(train, PRICE, features)
     return shorten_p_values(fit.coefficient_table(spark), "p_value").drop("collinear")
 
 

@@ -18,8 +18,10 @@ from tablecraft.sources.csv_files import write_csv
 from tablecraft.sources.scratch import cut_lineage, scratch_folder
 from tablecraft.sources.tables import read_table, table_path
 
+# The width, in years, of the dashboard's age bins.
 AGE_BIN_WIDTH = 4.91
 
+# What the cross-filtered dashboard shows unless other selections are made.
 DEFAULT_SELECTIONS = {
     "state_name": ["Velamark", "Orramark"],
     "marital": ["Married", "Divorced"],

@@ -3,15 +3,18 @@
 import logging
 from collections.abc import Collection, Sequence
 from datetime import date
+from functools import partial
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from tablecraft.functions.columns import column, quoted
+from tablecraft.session import run_together
 from tablecraft.sources.folders import glob, qualified, subfolder
 from tablecraft.sources.json_files import LINES_OPTIONS
-from tablecraft.sources.tables import Schema, as_struct
+from tablecraft.sources.tables import Schema, as_struct, small_table
 
 logger = logging.getLogger(__name__)
 
@@ -19,6 +22,15 @@ logger = logging.getLogger(__name__)
 CLEARING_MODES = ("delete-load", "truncate")
 
 
+class Load(NamedTuple):
+    """Rows bound for a table. A fact's mode is ``append`` or ``replace``."""
+
+    rows: DataFrame
+    table: str
+    loader: Literal["fact", "dimension"]
+    mode: str
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -106,6 +118,24 @@ def load_dimension(df: DataFrame, table: str, mode: str = "append") -> None:
     _insert(df, table, overwrite=mode.lower() in CLEARING_MODES)
 
 
+def audited_loads(spark: SparkSession, loads: Sequence[Load]) -> DataFrame:
+    """Load different tables side by side, and report each one's rows before and after."""
+
+    def audit(load: Load) -> tuple:
+        before = spark.table(load.table).count()
+        if load.loader == "fact":
+            load_fact(load.rows, load.table, append=load.mode.lower() == "append")
+        else:
+            load_dimension(load.rows, load.table, load.mode)
+        return load.table, load.loader, load.mode, before, spark.table(load.table).count()
+
+    return small_table(
+        spark,
+        run_together(spark, [partial(audit, load) for load in loads]),
+        "table_name string, loader string, load_mode string, rows_before bigint, rows_after bigint",
+    )
+
+
 def replace_dates(df: DataFrame, table: str, partition: str, dates: Collection[date]) -> None:
     """Make ``df`` the whole content of those dates' partitions, and leave the others alone."""
     spark = df.sparkSession

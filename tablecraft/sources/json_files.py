@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from tablecraft.functions.columns import column
-from tablecraft.sources.tables import Schema, as_struct, small_table
+from tablecraft.sources.scratch import cut_lineage
+from tablecraft.sources.tables import Schema, as_struct, broadcast_if_small, small_table
 
 logger = logging.getLogger(__name__)
 
@@ -52,6 +53,17 @@ def read_json_lines(
     return reader.json(path, as_written(schema, field_names)).toDF(*as_struct(schema).names)
 
 
+def skipped_lines(
+    spark: SparkSession, path: str, schema: Schema, field_names: FieldNames = None
+) -> DataFrame:
+    """The ``file`` and ``line`` of what :func:`read_json_lines` skips: damaged or mistyped text."""
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    fields = as_written(schema, field_names).add("_skipped", "string")
+    record = F.from_json("value", fields, {"columnNameOfCorruptRecord": "_skipped"})
+    skipped = lines.where(record["_skipped"].isNotNull())
+    return skipped.select("_metadata.file_path", "value").toDF("file", "line")
+
+
 def write_json_lines(
     df: DataFrame, path: str, *, append: bool = False, partition_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -66,8 +78,8 @@ def read_json_texts(spark: SparkSession, path: str, *, arrays: bool = False) ->
     """The unparsed records below a folder: ``body``, and ``doc_no`` from 1 in file and line order.
 
     With ``arrays`` each file holds one JSON array and is read by one task; a file that isn't an
-    array counts as one record. Records are numbered where they lie: a first pass counts each file
-    split, and only those counts, one per split that Spark has already listed, are added up.
+    array counts as one record. Records are numbered without a sort: each file split is counted,
+    and only those counts, one per split that Spark has already listed, are added up.
     """
     files = spark.read.text(path, wholetext=arrays, recursiveFileLookup=True)
     body = F.col("value")
@@ -77,7 +89,8 @@ def read_json_texts(spark: SparkSession, path: str, *, arrays: bool = False) ->
         )
     split = ["file_path", "file_block_start"]
     records = files.select(*(f"_metadata.{part}" for part in split), body.alias("body"))
-    records = records.withColumn("serial", F.monotonically_increasing_id())
+    # How files are split depends on the number of executors, so a second scan could differ.
+    records = cut_lineage(records.withColumn("serial", F.monotonically_increasing_id()))
 
     counted = records.groupBy(*split).agg(
         F.min("serial").alias("first"), F.count("*").alias("size")
@@ -89,6 +102,7 @@ def read_json_texts(spark: SparkSession, path: str, *, arrays: bool = False) ->
         [(*part[:2], start - part.first) for part, start in zip(splits, starts)],
         "file_path string, file_block_start bigint, shift bigint",
     )
+    shifts = broadcast_if_small(shifts, sum(len(part.file_path) + 16 for part in splits))
     doc_no = F.col("serial") + F.col("shift")
     return records.join(shifts, split).select(doc_no.alias("doc_no"), "body")
 
@@ -126,19 +140,9 @@ def parse_json_objects(
 
 
 def read_json_tolerant(
-    spark: SparkSession,
-    path: str,
-    schema: Schema,
-    *,
-    drop_malformed: bool = False,
-    with_file: bool = False,
+    spark: SparkSession, path: str, schema: Schema, *, drop_malformed: bool = False
 ) -> DataFrame:
-    """Read nested JSON Lines folders, keeping each malformed line's text in ``corrupt_body``.
-
-    ``with_file`` adds the path of each line's ``file``.
-    """
-    origin = [F.col("_metadata.file_path").alias("file")] if with_file else []
-    lines = spark.read.text(path, recursiveFileLookup=True)
-    lines = lines.select(*origin, F.col("value").alias("corrupt_body"))
+    """Read nested JSON Lines folders, keeping each malformed line's text in ``corrupt_body``."""
+    lines = spark.read.text(path, recursiveFileLookup=True).toDF("corrupt_body")
     parsed = parse_json_objects(lines, "corrupt_body", schema, drop_malformed=drop_malformed)
     return parsed.withColumn("corrupt_body", F.when(F.col("malformed"), F.col("corrupt_body")))

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -15,6 +16,8 @@ logger = logging.getLogger(__name__)
 
 Schema = StructType | str
 
+BROADCAST_BYTES = 128 * 1024 * 1024
+
 
 def as_struct(schema: Schema) -> StructType:
     """A schema given as DDL text or as a struct type, as the latter."""
@@ -57,3 +60,8 @@ def from_values(
 ) -> DataFrame:
     """A local list as a one-column DataFrame."""
     return small_table(spark, ([value] for value in values), f"{quoted(name)} {data_type}")
+
+
+def broadcast_if_small(df: DataFrame, measured_bytes: int) -> DataFrame:
+    """Mark a join side for broadcast if its measured size allows; else the join will shuffle."""
+    return F.broadcast(df) if measured_bytes <= BROADCAST_BYTES else df

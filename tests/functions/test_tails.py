@@ -2,7 +2,7 @@ import math
 
 import pytest
 
-from tablecraft.models import tails
+from tablecraft.functions import tails
 from tests import brute_force
 
 

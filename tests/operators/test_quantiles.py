@@ -3,8 +3,8 @@ import math
 import numpy as np
 import pytest
 
-from tablecraft.operators import quantiles
 from tablecraft.operators.quantiles import summarize
+from tablecraft.sources import tables
 from tests.support import assert_rows
 
 PROBABILITIES = {"p0": 0, "p25": 0.25, "p50": 0.5, "p99": 0.99, "p100": 1}
@@ -42,7 +42,7 @@ def test_matches_numpy_however_often_bands_are_cut(table, samples, values_per_ta
 
 
 def test_matches_numpy_without_a_broadcast(table, samples, monkeypatch):
-    monkeypatch.setattr(quantiles, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(tables, "BROADCAST_BYTES", 0)
     assert_rows(summarize(frame(table, samples), ["g"], "v", PROBABILITIES), expected_rows(samples))
 
 

@@ -25,8 +25,8 @@ def test_undefined_tests_are_null_and_the_tables_are_still_written(spark, table,
     def stored(name):
         return read_csv(spark, folder("out", name), infer_types=True)
 
-    for stage, missing in (("profile_before", 1), ("profile_after", 0)):
-        profile = stored(stage).where("column_name = 'item8'")
+    for stage, missing in (("before", 1), ("after", 0)):
+        profile = stored("profiles").where(f"subset = '{stage}' AND column_name = 'item8'")
         assert_rows(profile.select("missing_count", "duplicate_rows"), [(missing, 1)])
     sizes = {
         "age_histogram": AGE_BINS,

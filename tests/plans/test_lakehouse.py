@@ -106,8 +106,14 @@ def test_folders_answer_sql_by_name(spark, table, lake, folder, name):
     assert_rows(lakehouse.run_lake_sql(spark, *folders, own_sql, *tables), [(3,)])
 
 
-def test_skipped_lines_are_found_with_their_file(spark, lake, folder):
-    landing = zone_path(lake, "customer_landing")
-    (skipped,) = lakehouse.run_quarantine(spark, landing, folder("quarantine")).collect()
-    assert skipped.corrupt_body == '{"email": "cut sho'
-    assert skipped.file.endswith("/2024/01/a.json")
+def test_skipped_lines_are_found_with_their_file(spark, lake):
+    # Made up for the test: a number that is mistyped on purpose, and a blank line.
+    write_lines(f"{zone_path(lake, 'accelerometer_landing')}/b.json", {"x": "fast"}, "")
+    skipped = lakehouse.run_quarantine(spark, lake)
+    assert_rows(
+        skipped.selectExpr("zone", "substring_index(file, '/', -1)", "line"),
+        [
+            ("customer_landing", "a.json", '{"email": "cut sho'),
+            ("accelerometer_landing", "b.json", '{"x": "fast"}'),
+        ],
+    )

@@ -77,3 +77,11 @@ def test_array_files_give_one_text_per_element(spark, folder):
     write_lines(folder("in", "b.json"), '[{"id": 3')
     texts = json_files.read_json_texts(spark, folder("in"), arrays=True)
     assert_rows(texts, [(1, '{"id":1}'), (2, '{"id":[2]}'), (3, '[{"id": 3\n')])
+
+
+def test_numbers_hold_when_the_files_would_later_be_split_differently(spark, folder):
+    write_lines(folder("in", "a.json"), *({"n": n} for n in range(50)))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        texts = json_files.read_json_texts(spark, folder("in"))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "70"}):
+        assert_rows(texts, [(n + 1, json.dumps({"n": n})) for n in range(50)])

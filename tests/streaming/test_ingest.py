@@ -21,3 +21,11 @@ def test_a_failed_batch_is_redone_without_lost_or_doubled_rows(spark, folder):
         run({"stop": F.col("id") == 3})
     assert list(Path(folder("out")).glob("*.json"))
     assert_rows(run({}), [(number,) for number in range(4)])
+
+
+def test_arriving_files_may_spell_their_fields_differently(spark, folder):
+    write_lines(folder("in", "a.json"), {"timeStamp": 7, "x": 1})
+    schema, spelling = "time_stamp bigint, x int", {"time_stamp": "timeStamp"}
+    stream = new_files(spark, folder("in"), schema, field_names=spelling)
+    stored = append_once(stream, folder("out"), folder("progress"), "json")
+    assert_rows(stored.select("time_stamp", "x"), [(7, 1)])

@@ -24,10 +24,10 @@ def test_arguments_take_the_types_of_the_jobs_parameters():
 
 
 def test_spark_settings_come_before_the_job():
-    arguments = parse("--conf", "a=1", "--conf", "b=x=y", "quarantine", "in", "out")
+    arguments = parse("--conf", "a=1", "--conf", "b=x=y", "quarantine", "lake")
     assert dict(arguments.conf) == {"a": "1", "b": "x=y"}
     with pytest.raises(SystemExit, match="2"):
-        parse("--conf", "a", "quarantine", "in", "out")
+        parse("--conf", "a", "quarantine", "lake")
 
 
 @pytest.mark.parametrize("job", cli.JOBS)

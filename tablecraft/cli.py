@@ -104,6 +104,7 @@ def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentPa
         if parameter.name != "spark":
             _add_parameter(parser, parameter)
     parser.add_argument("--show", type=int, metavar="ROWS", help="print this many result rows")
+    parser.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
     return parser
 
 
@@ -125,11 +126,7 @@ def build_parser() -> argparse.ArgumentParser:
     report = jobs.add_parser("report", help="Run a query over a folder of raw Parquet tables.")
     reports = report.add_subparsers(metavar="name", required=True)
     for name, query in all_reports().items():
-        command = _add_command(reports, name.replace("_", "-"), query)
-        command.add_argument(
-            "--save", metavar="PATH", help="write the result to a new Parquet folder"
-        )
-        command.set_defaults(show=20)
+        _add_command(reports, name.replace("_", "-"), query).set_defaults(show=20)
     return parser
 
 

@@ -52,10 +52,12 @@ def fixed_width_bin(value: ColumnOrName, width: float, origin: float = 0.0) -> C
     return F.floor((column(value).cast("double") - origin) / width)
 
 
-def equal_width_bin(value: ColumnOrName, low: float, high: float, bins: int) -> Column:
+def equal_width_bin(
+    value: ColumnOrName, low: Column | float, high: Column | float, bins: Column | int
+) -> Column:
     """The index, from 0, among ``bins`` equal bins over ``[low, high]``; the last is closed."""
-    offset = column(value).cast("double") - low
-    index = F.least(F.floor(offset * bins / (high - low)), F.lit(bins - 1)) if high > low else 0
+    offset, span = column(value).cast("double") - low, F.lit(high) - low
+    index = F.when(span > 0, F.least(F.floor(offset * bins / span), F.lit(bins) - 1)).otherwise(0)
     return F.when(offset.isNotNull(), index).cast("int")
 
 

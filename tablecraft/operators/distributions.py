@@ -1,43 +1,32 @@
 """The numbers behind histograms, density curves and scatter plots.
 
 Each operator takes several columns and serves them all from the same scans, with a row's column
-named in ``column_name``. Values that aren't finite are skipped.
+named in ``column_name``. It first measures the columns, then broadcasts that one row per column to
+place the values. Values that aren't finite are skipped.
 """
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import column
-from tablecraft.functions.numbers import equal_width_bin, finite
+from tablecraft.functions.numbers import equal_width_bin, is_finite
 from tablecraft.operators.cleaning import finite_rows
-from tablecraft.operators.joins import union_tagged
+from tablecraft.operators.joins import union_all
 from tablecraft.operators.profile import value_counts
 from tablecraft.operators.quantiles import summarize
-from tablecraft.operators.reshape import stack_columns
 from tablecraft.sources.tables import small_table
 
 HISTOGRAM_SCHEMA = (
     "column_name string, bin_index int, lower_edge double, upper_edge double, n_values bigint"
 )
-_CURVE_SCHEMA = """
-    position int, column_name string, n bigint, low double, step double, bandwidth double
-"""
 
 # Beyond this many bandwidths the Gaussian kernel is exactly 0 in double precision.
 _KERNEL_REACH = 39
 
 
-def _automatic_bins(summary: Row) -> int:
-    """The larger of the Sturges and Freedman-Diaconis bin counts."""
-    n, spread = summary.n_values, summary.q3 - summary.q1
-    span = summary.max_value - summary.min_value
-    by_spread = span * n ** (1 / 3) / (2 * spread) if spread > 0 else 0
-    return math.ceil(max(math.log2(n) + 1, by_spread))
-
-
 def histogram(df: DataFrame, columns: Sequence[str], bins: int | None = None) -> DataFrame:
     """Equal-width bins of each column, empty ones included, with the last bin closed.
 
@@ -45,26 +34,22 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int | None = None) ->
     column has one bin, and a column without values none.
     """
     spark = df.sparkSession
+    values = _finite_values(df, columns)
     quartiles = {} if bins else {"q1": 0.25, "q3": 0.75}
-    summaries = summarize(stack_columns(df, columns, "double"), ["column_name"], "value", quartiles)
-
-    layouts, placements = {}, []
-    for summary in summaries.where(F.col("n_values") > 0).collect():
-        name, low, high = summary.column_name, summary.min_value, summary.max_value
-        count = 1 if low == high else bins or _automatic_bins(summary)
-        layouts[name] = spark.range(0, count, 1, 1 + count // 1_000_000).select(
-            F.col("id").cast("int").alias("bin_index"),
-            (low + F.col("id") * (high - low) / count).alias("lower_edge"),
-            (low + (F.col("id") + 1) * (high - low) / count).alias("upper_edge"),
-        )
-        index = equal_width_bin(finite(name), low, high, count)
-        placements.append(F.struct(F.lit(name).alias("column_name"), index.alias("bin_index")))
+    layouts = [
+        (row.position, row.min_value, row.max_value, _bin_count(row, bins))
+        for row in summarize(values, ["position"], "x", quartiles).collect()
+    ]
     if not layouts:
         return small_table(spark, [], HISTOGRAM_SCHEMA)
 
-    cell = ["column_name", "bin_index"]
-    counts = value_counts(df.select(F.inline(F.array(*placements))), cell, "n_values")
-    return union_tagged(layouts, "column_name").join(counts, cell, "left").fillna(0, ["n_values"])
+    ranges = small_table(spark, layouts, "position int, low double, high double, bins int")
+    index = equal_width_bin("x", ranges.low, ranges.high, ranges.bins)
+    placed = values.join(F.broadcast(ranges), "position").withColumn("bin_index", index)
+    cell = ["position", "bin_index"]
+    all_bins = union_all([_bin_edges(spark, *layout) for layout in layouts])
+    counted = all_bins.join(value_counts(placed, cell, "n_values"), cell, "left")
+    return _named(counted.fillna(0, ["n_values"]), columns)
 
 
 def kernel_density(df: DataFrame, columns: Sequence[str], points: int = 200) -> DataFrame:
@@ -76,19 +61,16 @@ def kernel_density(df: DataFrame, columns: Sequence[str], points: int = 200) ->
     """
     if points < 2:
         raise ValueError("a density needs at least two points")
-    values = [finite(column(name).cast("double")) for name in columns]
-    shapes = df.agg(*(F.struct(F.count(v), F.stddev(v), F.min(v), F.max(v)) for v in values))
-    curves = small_table(
-        df.sparkSession,
-        [
-            (position, columns[position], n, low, (high - low) / (points - 1), deviation * n**-0.2)
-            for position, (n, deviation, low, high) in enumerate(shapes.first())
-            if low != high
-        ],
-        _CURVE_SCHEMA,
+    x, low, step, bandwidth = map(F.col, ("x", "low", "step", "bandwidth"))
+    values = _finite_values(df, columns)
+    shapes = values.groupBy("position").agg(
+        F.count(x).alias("n"),
+        F.min(x).alias("low"),
+        ((F.max(x) - F.min(x)) / (points - 1)).alias("step"),
+        (F.stddev(x) * F.count(x) ** -0.2).alias("bandwidth"),
     )
+    curves = _measured(shapes.where(step > 0))
 
-    x, low, step, bandwidth = map(F.col, ("x", "low", "step", "bandwidth"))
     reach = _KERNEL_REACH * bandwidth
     reached = F.sequence(
         F.greatest(F.floor((x - reach - low) / step), F.lit(0)).cast("int"),
@@ -96,20 +78,20 @@ def kernel_density(df: DataFrame, columns: Sequence[str], points: int = 200) ->
     )
     point = low + F.col("point_index") * step
     distance = (point - x) / bandwidth
-    cells = df.select(F.posexplode(F.array(*values)).alias("position", "x")).dropna()
     masses = (
-        value_counts(cells, cells.columns, "copies")
+        value_counts(values, values.columns, "copies")
         .join(F.broadcast(curves), "position")
         .withColumn("point_index", F.explode(reached))
         .groupBy("position", "point_index")
         .agg(F.sum(F.col("copies") * F.exp(-0.5 * distance * distance)).alias("mass"))
     )
     density = F.coalesce("mass", F.lit(0.0)) / (F.col("n") * bandwidth * math.sqrt(2 * math.pi))
-    return (
+    heights = (
         curves.withColumn("point_index", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
         .join(masses, ["position", "point_index"], "left")
-        .select("column_name", "point_index", point.alias("value"), density.alias("density"))
+        .select("position", "point_index", point.alias("value"), density.alias("density"))
     )
+    return _named(heights, columns)
 
 
 def bivariate_grid(
@@ -120,32 +102,61 @@ def bivariate_grid(
     All groups of ``by`` share a plot's grid. The columns are ``column_name``, ``by``, ``x_bin``,
     ``y_bin``, ``row_count``, ``mean_x`` and ``mean_y``.
     """
-    rows = finite_rows(df, [y])
-    y_value = column(y).cast("double")
-    x_values = {name: finite(column(name).cast("double")) for name in columns}
-
-    def extents(x_value: Column) -> Column:
-        plotted_y = F.when(x_value.isNotNull(), y_value)
-        return F.array(F.min(x_value), F.max(x_value), F.min(plotted_y), F.max(plotted_y))
-
-    placements = []
-    for name, bounds in zip(x_values, rows.agg(*map(extents, x_values.values())).first()):
-        x_low, x_high, y_low, y_high = (bound or 0.0 for bound in bounds)
-        placements.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                equal_width_bin(x_values[name], x_low, x_high, bins).alias("x_bin"),
-                equal_width_bin(y_value, y_low, y_high, bins).alias("y_bin"),
-                x_values[name].alias("_x"),
-            )
+    groups = {f"group{number}": name for number, name in enumerate(by)}
+    beside = [column(name).alias(alias) for alias, name in groups.items()]
+    points = _finite_values(
+        finite_rows(df, [y]), columns, column(y).cast("double").alias("y"), *beside
+    )
+    extremes = ("min(x) AS x_low", "max(x) AS x_high", "min(y) AS y_low", "max(y) AS y_high")
+    ranges = _measured(points.groupBy("position").agg(*map(F.expr, extremes)))
+    cells = (
+        points.join(F.broadcast(ranges), "position")
+        .groupBy(
+            "position",
+            *groups,
+            equal_width_bin("x", ranges.x_low, ranges.x_high, bins).alias("x_bin"),
+            equal_width_bin("y", ranges.y_low, ranges.y_high, bins).alias("y_bin"),
         )
-    return (
-        rows.select(*map(column, by), y_value.alias("_y"), F.inline(F.array(*placements)))
-        .dropna(subset="_x")
-        .groupBy("column_name", *map(column, by), "x_bin", "y_bin")
         .agg(
-            F.count("*").alias("row_count"),
-            F.avg("_x").alias("mean_x"),
-            F.avg("_y").alias("mean_y"),
+            F.count("*").alias("row_count"), F.avg("x").alias("mean_x"), F.avg("y").alias("mean_y")
         )
     )
+    return _named(cells, columns).withColumnsRenamed(groups)
+
+
+def _finite_values(df: DataFrame, columns: Sequence[str], *beside: Column) -> DataFrame:
+    """Each finite value as ``x``, with the ``position`` of its column."""
+    values = F.array(*(column(name).cast("double") for name in columns))
+    return df.select(*beside, F.posexplode(values).alias("position", "x")).where(is_finite("x"))
+
+
+def _measured(per_column: DataFrame) -> DataFrame:
+    """Compute a frame of one row per column now, so that using it needs no further scan."""
+    return small_table(per_column.sparkSession, per_column.collect(), per_column.schema)
+
+
+def _named(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    name = F.lit(list(columns))[F.col("position")].alias("column_name")
+    return df.select(name, "*").drop("position")
+
+
+def _bin_count(summary: Row, wanted: int | None) -> int:
+    """Unless a count is wanted, the larger of the Sturges and Freedman-Diaconis counts."""
+    span = summary.max_value - summary.min_value
+    if span == 0:
+        return 1
+    if wanted:
+        return wanted
+    n, spread = summary.n_values, summary.q3 - summary.q1
+    by_spread = span * n ** (1 / 3) / (2 * spread) if spread > 0 else 0
+    return math.ceil(max(math.log2(n) + 1, by_spread))
+
+
+def _bin_edges(spark: SparkSession, position: int, low: float, high: float, bins: int) -> DataFrame:
+    """Far outliers can call for millions of bins, so they come from a range, not an array."""
+    return spark.range(0, bins, 1, 1 + bins // 1_000_000).select(
+        F.lit(position).alias("position"),
+        F.col("id").cast("int").alias("bin_index"),
+        (low + F.col("id") * (high - low) / bins).alias("lower_edge"),
+        (low + (F.col("id") + 1) * (high - low) / bins).alias("upper_edge"),
+    )

@@ -52,6 +52,15 @@ def table_location(spark: SparkSession, name: str) -> str:
     return qualified(spark, [row.data_type for row in details if row.col_name == "Location"][-1])
 
 
+def _already_names(spark: SparkSession, name: str, path: str) -> bool:
+    """Whether the table exists. It is an error if it names any other folder."""
+    if not spark.catalog.tableExists(name):
+        return False
+    if (taken := table_location(spark, name)) != qualified(spark, path):
+        raise ValueError(f"table {name} already names {taken}, not {path}")
+    return True
+
+
 def external_table(
     spark: SparkSession,
     name: str,
@@ -64,13 +73,11 @@ def external_table(
 
     Naming it again changes nothing. It is an error if the name belongs to another folder.
     """
-    location = qualified(spark, path)
-    if spark.catalog.tableExists(name):
-        if (taken := table_location(spark, name)) != location:
-            raise ValueError(f"table {name} already names {taken}, not {location}")
+    if _already_names(spark, name, path):
         spark.catalog.refreshTable(name)
         return
 
+    location = qualified(spark, path)
     options = dict(LINES_OPTIONS) if file_format == "json" else {}
     clauses = [
         f"CREATE TABLE {name} ({_column_list(as_struct(schema).fields)}) USING {file_format}"
@@ -97,9 +104,11 @@ def recreate_table(
 ) -> None:
     """Drop a Parquet table and declare it anew, ahead of a load that replaces its rows.
 
-    The files stay until that load, so a run that fails on its sources destroys nothing.
+    The files stay until that load, so a run that fails on its sources destroys nothing. A table of
+    the same name over another folder is never dropped.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if _already_names(spark, name, path):
+        spark.sql(f"DROP TABLE {name}")
     external_table(spark, name, schema, path, partition_by=partition_by)
 
 

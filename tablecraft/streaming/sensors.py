@@ -37,7 +37,7 @@ def ingest_trusted_readings(
 ) -> DataFrame:
     """Append the newly landed phone readings of trusted customers to the trusted zone.
 
-    A reading is judged once, against the customers who are trusted when its file is processed.
+    A reading is checked once, against the customers who are trusted when its file is processed.
     """
     arrived = new_files(spark, readings, READING_SCHEMA, files_per_batch, landed_as)
     trusted = read_json_lines(spark, customers, CUSTOMER_SCHEMA)

@@ -1,6 +1,7 @@
 """Order-dependent operators that never sort a whole key's rows in one task."""
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,7 +9,10 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import column, quoted
 from tablecraft.sources.scratch import cut_lineage
-from tablecraft.sources.tables import small_table
+from tablecraft.sources.tables import BROADCAST_BYTES, measure_bytes, small_table
+
+# Up to this many stored rows, shuffling them all costs less than finding those a batch touches.
+FEW_STORED_ROWS = 5_000_000
 
 # Each level of sum_squared_steps joins up to 2^16 neighbours, so four levels cover a 64-bit key.
 _LEVEL_BITS = 16
@@ -30,6 +34,37 @@ def first_per_key(
     return winners.selectExpr(*(f"_row.{quoted(name)}" for name in df.columns))
 
 
+def merge_first_per_key(
+    stored: DataFrame,
+    batch: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    *,
+    latest: bool = False,
+) -> DataFrame:
+    """:func:`first_per_key` of a batch together with a table that already has one row per key.
+
+    If the batch's keys are few enough to broadcast, the stored rows of all other keys pass through
+    without being sorted or shuffled.
+    """
+    winners = partial(first_per_key, keys=keys, order=order, latest=latest)
+    if stored.count() <= FEW_STORED_ROWS:
+        return winners(stored.unionByName(batch))
+
+    arrived = cut_lineage(winners(batch.select(*map(column, stored.columns))))
+    # Packed into a struct, null keys match each other.
+    packed = F.struct(*map(column, keys))
+    touched = arrived.select(packed.alias("_keys"))
+    if measure_bytes(touched) > BROADCAST_BYTES:
+        return winners(stored.unionByName(arrived))
+
+    untouched, contested = (
+        stored.join(F.broadcast(touched), packed == F.col("_keys"), how)
+        for how in ("left_anti", "left_semi")
+    )
+    return untouched.unionByName(winners(contested.unionByName(arrived)))
+
+
 def number_rows(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Add each row's position, from 1, in a total order.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions.custom import apply_rows
 from tablecraft.operators.joins import join_exists, join_on, union_all
-from tablecraft.operators.ordering import first_per_key
+from tablecraft.operators.ordering import first_per_key, merge_first_per_key
 from tablecraft.operators.profile import value_counts
 from tablecraft.operators.skew import salted_join
 from tablecraft.sources.scratch import cut_lineage
@@ -55,6 +55,11 @@ def first_registrations(registrations: DataFrame) -> DataFrame:
     return first_per_key(registrations, ["email"], ["registration_date"])
 
 
+def merge_registrations(earliest: DataFrame, batch: DataFrame) -> DataFrame:
+    """Stored :func:`first_registrations` brought up to date with a batch, late rows included."""
+    return merge_first_per_key(earliest, batch, ["email"], ["registration_date"])
+
+
 def trusted_customers(registrations: DataFrame) -> DataFrame:
     """Customers whose earliest registration gives consent; later ones change nothing."""
     return filter_consent(first_registrations(registrations))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions.keys import numeric_id
 from tablecraft.operators.cleaning import drop_missing, is_incomplete
-from tablecraft.operators.ordering import first_per_key
+from tablecraft.operators.ordering import merge_first_per_key
 from tablecraft.operators.profile import row_counts
 from tablecraft.operators.quality import Check, outcome_table, require_checks
 from tablecraft.plans import star_schema
@@ -245,7 +245,7 @@ def upsert_listeners(events: DataFrame, path: str) -> DataFrame:
         .select(*stored.columns)
     )
     recency = ["last_ts", "last_item", "plan_level", "first_name", "last_name", "gender"]
-    current = first_per_key(stored.unionByName(arrived), ["user_id"], recency, latest=True)
+    current = merge_first_per_key(stored, arrived, ["user_id"], recency, latest=True)
     return table.replace(current).drop("last_item")
 
 

@@ -65,3 +65,8 @@ def from_values(
 def broadcast_if_small(df: DataFrame, measured_bytes: int) -> DataFrame:
     """Mark a join side for broadcast if its measured size allows; else the join will shuffle."""
     return F.broadcast(df) if measured_bytes <= BROADCAST_BYTES else df
+
+
+def measure_bytes(df: DataFrame) -> int:
+    """The size of a frame's rows as JSON, which is of the order of their size in memory."""
+    return df.selectExpr("nvl(sum(octet_length(to_json(struct(*)))), 0)").first()[0]

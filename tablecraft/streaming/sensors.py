@@ -61,7 +61,7 @@ def merge_trusted_customers(
     earliest = SnapshotTable(spark, subfolder(checkpoint, "first_registrations"), CUSTOMER_SCHEMA)
 
     def merge(batch: DataFrame) -> None:
-        merged = earliest.replace(sensors.first_registrations(earliest.read().unionByName(batch)))
+        merged = earliest.replace(sensors.merge_registrations(earliest.read(), batch))
         write_json_lines(sensors.filter_consent(merged), output)
 
     arrived = new_files(spark, registrations, CUSTOMER_SCHEMA, files_per_batch, landed_as)

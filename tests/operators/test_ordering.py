@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tablecraft.operators import ordering
 from tablecraft.operators.ordering import first_per_key, number_rows, sum_squared_steps
 from tablecraft.session import session_settings
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 
 def test_first_and_latest_row_per_key(table):
@@ -33,3 +34,19 @@ def test_squared_steps_cross_every_level_of_the_key(table):
     expected = (np.diff([value for _, value in sorted(rows)]) ** 2).sum()
     result = sum_squared_steps(table("id bigint, v double", *rows), "id", "v")
     assert [row.squared_steps for row in result.collect()] == [pytest.approx(expected)]
+
+
+@pytest.mark.parametrize(
+    ("few_rows", "broadcast_bytes", "passes_through"),
+    [(100, 1000, False), (0, 0, False), (0, 1000, True)],
+)
+def test_a_merge_gives_the_same_rows_by_every_route(
+    table, monkeypatch, few_rows, broadcast_bytes, passes_through
+):
+    monkeypatch.setattr(ordering, "FEW_STORED_ROWS", few_rows)
+    monkeypatch.setattr(ordering, "BROADCAST_BYTES", broadcast_bytes)
+    stored = table("k string, t int", ("idle", 5), ("kept", 5), ("beaten", 5), (None, 5))
+    batch = table("t int, k string", (6, "kept"), (4, "beaten"), (None, None), *[(1, "new")] * 2)
+    merged = ordering.merge_first_per_key(stored, batch, ["k"], ["t"])
+    assert ("LeftAnti" in plan_of(merged)) == passes_through
+    assert_rows(merged, [("idle", 5), ("kept", 5), ("beaten", 4), (None, None), ("new", 1)])

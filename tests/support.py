@@ -27,7 +27,7 @@ SPARK_TYPES = {
 
 def _sort_key(row: tuple) -> tuple:
     """Exact cells decide first, so that noise in the last digits cannot reorder rows."""
-    exact = [repr(cell) for cell in row if not isinstance(cell, float)]
+    exact = ["" if isinstance(cell, float) else repr(cell) for cell in row]
     inexact = [f"{cell + 0.0:.6e}" for cell in row if isinstance(cell, float)]
     return exact, inexact
 

@@ -1,6 +1,7 @@
 """Paths on whichever file system the session is configured for: local, HDFS or an object store."""
 
 import posixpath
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +37,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or [])
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes in a file that is named as ``DataFrame.inputFiles`` names it."""
+    file_system, location = _resolve(spark, unquote(uri))
+    return file_system.getFileStatus(location).getLen()
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file; fails if it exists."""
     file_system, location = _resolve(spark, path)

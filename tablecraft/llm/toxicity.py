@@ -28,6 +28,9 @@ SMOOTHING_WORDS = 30
 # Factors on a hit's weight: for each edit, and for what its context shows.
 PER_EDIT, QUOTED, REPORTED, AIMED = 0.7, 0.25, 0.3, 1.5
 
+# A term may be a stem of one of these lengths and a star, which stands for any ending.
+STEM_LENGTHS = range(4, 9)
+
 # Words that report speech or talk about a word, in English, German, French and Spanish.
 REPORTING_WORDS = frozenset(
     """said says wrote writes called calls shouted quoted quotes quote word words term slur insult
@@ -52,7 +55,8 @@ _FINDINGS = (
 
 # A word's share of toxic examples is shrunk as if it had also been seen in this many typical ones.
 _PRIOR_EXAMPLES = 2
-# A toxic example vouches for this many words at most, and for none far rarer than its best.
+_MIN_SIGHTINGS = 3
+# A toxic example vouches for this many terms at most, and for none far rarer than its best.
 _TERMS_PER_EXAMPLE = 4
 
 
@@ -75,12 +79,17 @@ class ToxicityModel:
 class _Scanner:
     def __init__(self, terms: dict[str, float], ordinary: frozenset[str]):
         self.terms, self.ordinary = terms, ordinary
-        self.lexicon = FuzzyLexicon(terms)
+        self.lexicon = FuzzyLexicon(term for term in terms if not term.endswith("*"))
         self.matches = Memo(self._match, _REMEMBERED_WORDS)
 
     def _match(self, word: str) -> tuple[int, str] | None:
         word = word.lower()
-        return None if word in self.ordinary else self.lexicon.closest(word)
+        if word in self.ordinary:
+            return None
+        for length in STEM_LENGTHS:
+            if (stem := f"{word[:length]}*") in self.terms:
+                return 0, stem
+        return self.lexicon.closest(word)
 
     def scan(self, text: str) -> tuple[float, list[tuple]]:
         """A text's hits, and its severity: the root of the weight per word in its worst passage."""
@@ -137,32 +146,47 @@ def _distinct_words() -> Column:
     return F.explode(F.array_distinct(words)).alias("word")
 
 
+def _telling_words(counts: DataFrame, usual: float) -> DataFrame:
+    """Each ``word`` that is found almost only in toxic examples, or whose stem is, as ``term``.
+
+    Stems pool the evidence of inflected forms that are each too rare to tell anything.
+    """
+    word, toxic, seen = F.col("word"), F.col("toxic"), F.col("seen")
+    lengths = F.filter(F.lit(list(STEM_LENGTHS)), lambda length: length <= F.length(word))
+    stems = F.transform(lengths, lambda length: F.concat(F.left(word, length), F.lit("*")))
+    forms = counts.withColumn("term", F.explode(F.array_append(stems, word)))
+    pooled = forms.groupBy("term").agg(F.sum(toxic).alias("toxic"), F.sum(seen).alias("seen"))
+
+    weight = (toxic + _PRIOR_EXAMPLES * usual) / (seen + _PRIOR_EXAMPLES)
+    telling = pooled.where((toxic >= _MIN_SIGHTINGS) & (toxic > (3 + usual) / 4 * seen))
+    # A word that tells by itself stays whole, so that its misspellings are caught as well.
+    is_whole = (F.col("term") == word).alias("is_whole")
+    best = F.max(F.struct(is_whole, weight.alias("weight"), "term", "seen")).alias("best")
+    found = forms.where(toxic > 0).select("word", "term").join(telling, "term")
+    return found.groupBy("word").agg(best).select("word", "best.*")
+
+
 def _learn_terms(examples: DataFrame, counts: DataFrame, max_terms: int) -> dict[str, float]:
-    """Words found almost only in toxic examples, and among the best reasons for at least one.
+    """The telling terms that are among the best reasons for at least one toxic example.
 
-    The second test drops the many words that merely happen to stand in a toxic text and its near
-    copies.
+    That drops the many words that merely happen to stand in a toxic text and its near copies.
     """
     usual = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
-    weight = (F.col("toxic") + _PRIOR_EXAMPLES * usual) / (F.col("seen") + _PRIOR_EXAMPLES)
-    telling = (F.col("toxic") >= 2) & (F.col("toxic") > (3 + usual) / 4 * F.col("seen"))
-    candidates = counts.where(telling).select("word", "seen", weight.alias("weight"))
-
-    uses = examples.where("toxic").select(F.xxhash64("text").alias("example"), _distinct_words())
-    best_first = Window.partitionBy("example").orderBy(F.desc("weight"), "word")
-    vouched = (F.row_number().over(best_first) <= _TERMS_PER_EXAMPLE) & (
+    uses = examples.where("toxic").select(F.xxhash64("text").alias("example"), "text")
+    uses = uses.select("example", _distinct_words()).join(_telling_words(counts, usual), "word")
+    best_first = Window.partitionBy("example").orderBy(F.desc("weight"), "term")
+    vouched = (F.dense_rank().over(best_first) <= _TERMS_PER_EXAMPLE) & (
         _TERMS_PER_EXAMPLE * F.col("seen") >= F.first("seen").over(best_first)
     )
-    terms = uses.join(candidates, "word").withColumn("vouched", vouched).where("vouched")
-    best = terms.select("word", "weight").distinct().orderBy(F.desc("weight"), "word")
-    return dict(best.limit(max_terms).collect())
+    terms = uses.withColumn("vouched", vouched).where("vouched").select("term", "weight")
+    return dict(terms.distinct().orderBy(F.desc("weight"), "term").limit(max_terms).collect())
 
 
 def _learn_ordinary(counts: DataFrame, model: ToxicityModel, limit: int) -> frozenset[str]:
-    """The words that the lexicon takes for misspellings, but that mostly clean examples use."""
+    """The words that the lexicon takes for forms of a term, but that mostly clean texts use."""
     clean = counts.where(2 * F.col("toxic") < F.col("seen")).withColumnRenamed("word", "text")
     scanned = clean.withColumn("found", _findings(counts.sparkSession, model))
-    close = scanned.where(F.array_min("found.hits.edits") > 0).orderBy(F.desc("seen"), "text")
+    close = scanned.where("get(found.hits, 0).term != text").orderBy(F.desc("seen"), "text")
     return frozenset(row.text for row in close.select("text").limit(limit).collect())
 
 

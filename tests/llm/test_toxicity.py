@@ -45,7 +45,7 @@ def test_quotation_scores_below_abuse(corpus):
 
 
 def test_one_abusive_passage_is_not_diluted_by_a_long_text(corpus):
-    calm = "calm words " * 20_000
+    calm = "calm talk " * 20_000
     kept = drop_toxic(corpus(calm + "dimwit oaf nincompoop", f"oaf {calm} oaf"), MODEL, 0.3)
     assert_rows(kept.select("doc_id"), [[1]])
 
@@ -66,6 +66,14 @@ def test_terms_are_learned_without_their_bystanders(corpus, table):
     assert_rows(drop_toxic(unseen, model, 0.3).select("doc_id"), [[1]])
 
 
+def test_rare_inflections_pool_their_evidence_in_a_stem(corpus, table):
+    texts = [f"ein dummkopf{ending} hier" for ending in ("", "es", "e", "s")]
+    texts += [f"ein dummy {number} hier" for number in range(30)]
+    model = fit_toxicity(corpus(*texts), table(LABELS, *((i, int(i < 4)) for i in range(34))))
+    assert set(model.terms) == {"dummkopf*"}
+    assert_rows(drop_toxic(corpus("Dummkopferei", "dummy"), model, 0.3).select("doc_id"), [[1]])
+
+
 def test_odd_rows_are_learned_from_scored_and_filtered(odd_corpus, table):
     labels = table(LABELS, (1, 1), (2, 0), (5, 1), (6, 0), (8, 0))
     model = fit_toxicity(odd_corpus, labels, known_terms={"twice": 1.0})

@@ -12,29 +12,34 @@ MONTH_NAMES = (
 # Meteorological seasons of the northern hemisphere, three months each, from December.
 SEASONS = ["Winter", "Spring", "Summer", "Autumn"]
 
-# Epoch milliseconds of the start of the year 1 and the end of the year 9999.
-FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
-
 HOUR_SECONDS = 3600
+_HOUR_MS = 1000 * HOUR_SECONDS
+_DAY_MS = 24 * _HOUR_MS
+# The calendar repeats every 400 years, and with it the rules of a time zone.
+_CYCLE_MS = 146_097 * _DAY_MS
+# A timestamp is 64 bits of microseconds, which reach about 292,000 years to either side of 1970.
+_REACH_MS = 2**63 // 1000
 
 
 def epoch_ms_to_timestamp(epoch_ms: ColumnOrName, step_seconds: int = 1) -> Column:
     """The UTC clock time as ``timestamp_ntz``, cut down to a multiple of ``step_seconds``.
 
-    Values outside the years 1 to 9999 give null.
+    Only a time that no timestamp can hold gives null.
     """
     value = column(epoch_ms)
-    steps = F.floor(F.when(value.between(FIRST_MS, LAST_MS), value) / (1000 * step_seconds))
-    step = F.expr(f"INTERVAL {step_seconds:d} SECONDS")
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + step * steps
+    cut = F.try_subtract(value, F.pmod(value, 1000 * step_seconds))
+    held = F.when(cut.between(-_REACH_MS, _REACH_MS), cut)
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.expr("INTERVAL 1 MILLISECOND") * held
 
 
 def hour_of_day(epoch_ms: ColumnOrName, time_zone: str = "UTC") -> Column:
-    """The hour, 0 to 23, that clocks in ``time_zone`` showed."""
-    utc = epoch_ms_to_timestamp(epoch_ms)
+    """The hour, 0 to 23, that clocks in ``time_zone`` show at any time, however far off."""
+    value = column(epoch_ms)
     if time_zone == "UTC":
-        return F.hour(utc)
-    return F.hour(F.convert_timezone(F.lit("UTC"), F.lit(time_zone), utc))
+        return (F.pmod(value, _DAY_MS) / _HOUR_MS).cast("int")
+    alike = value % _CYCLE_MS + F.signum(value).cast("bigint") * _CYCLE_MS
+    near = F.when(value.between(-_CYCLE_MS, _CYCLE_MS), value).otherwise(alike)
+    return F.hour(F.convert_timezone(F.lit("UTC"), F.lit(time_zone), epoch_ms_to_timestamp(near)))
 
 
 def parse_date(text: ColumnOrName) -> Column:

@@ -1,17 +1,16 @@
 """Tail probabilities that turn a finished test statistic into a p-value.
 
 These take plain numbers, once per test or model term. The continued fractions are those of the
-NIST Digital Library of Mathematical Functions, sections 8.9 and 8.17.
+NIST Digital Library of Mathematical Functions, section 8.9, and of DiDonato and Morris (1992).
 """
 
 import math
 from collections.abc import Iterable
 from itertools import count
 
-# With more degrees of freedom than this, the F distribution is within 1e-7 of its chi-square limit,
-# which is also about as much as the log-gamma differences of the exact form would lose.
-_LIMIT_FREEDOM = 1e8
 _PRECISION = 1e-15
+# From here on, three terms of Stirling's series leave an error below the precision.
+_STIRLING_FROM = 50
 
 
 def _continued_fraction(terms: Iterable[tuple[float, float]]) -> float:
@@ -27,22 +26,37 @@ def _continued_fraction(terms: Iterable[tuple[float, float]]) -> float:
     return value
 
 
+def _log_beta(a: float, b: float) -> float:
+    """``log B(a, b)``, without the difference of two huge log-gammas that would lose its digits."""
+
+    def stirling_rest(z: float) -> float:
+        return (1 / 12 - (1 / 360 - 1 / (1260 * z * z)) / (z * z)) / z
+
+    small, large = sorted((a, b))
+    z = large + _STIRLING_FROM
+    rise = (z - 0.5) * math.log1p(small / z) + small * (math.log(z + small) - 1)
+    rise += stirling_rest(z + small) - stirling_rest(z)
+    rise -= sum(math.log1p(small / (large + step)) for step in range(_STIRLING_FROM))
+    return math.lgamma(small) - rise
+
+
 def _regularized_beta(x: float, complement: float, a: float, b: float) -> float:
     """``I_x(a, b)``. ``complement`` is ``1 - x``, given separately to keep its digits."""
     if x <= 0:
         return 0.0
     if x * (b + 1) > complement * (a + 1):
         return 1 - _regularized_beta(complement, x, b, a)
+    excess = a * complement - b * x + 1
 
     def terms():
-        yield 1.0, 1.0
-        for m in count():
-            yield -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1)), 1.0
-            yield (m + 1) * (b - m - 1) * x / ((a + 2 * m + 1) * (a + 2 * m + 2)), 1.0
+        yield 1.0, a * excess / (a + 1)
+        for m in count(1):
+            part = m * (b - m) * x / (a + 2 * m - 1)
+            upper = (a + m - 1) * (a + b + m - 1) * part * x / (a + 2 * m - 1)
+            yield upper, m + part + (a + m) * (excess + m * (1 + complement)) / (a + 2 * m + 1)
 
-    log_beta = math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
-    front = math.exp(a * math.log(x) + b * math.log(complement) - log_beta) / a
-    return front * _continued_fraction(terms())
+    powers = -a * math.log1p(complement / x) - b * math.log1p(x / complement)
+    return math.exp(powers - _log_beta(a, b)) * _continued_fraction(terms())
 
 
 def chi_square_tail(statistic: float, freedom: float) -> float:
@@ -66,8 +80,6 @@ def chi_square_tail(statistic: float, freedom: float) -> float:
 def f_tail(statistic: float, upper_freedom: float, lower_freedom: float) -> float:
     """The probability that an F variable exceeds ``statistic``."""
     scaled = max(statistic, 0.0) * upper_freedom
-    if lower_freedom > _LIMIT_FREEDOM:
-        return chi_square_tail(scaled, upper_freedom)
     whole = lower_freedom + scaled
     return _regularized_beta(
         lower_freedom / whole, scaled / whole, lower_freedom / 2, upper_freedom / 2

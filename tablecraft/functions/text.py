@@ -28,9 +28,9 @@ def collapse_whitespace(text: ColumnOrName) -> Column:
 def title_text(text: ColumnOrName) -> Column:
     """Capitalize each run of letters, so that ``o'neil-SMITH`` gives ``O'Neil-Smith``.
 
-    Spark's ``initcap`` starts a word only after a space. Combining accents belong to their letter.
+    Spark's ``initcap`` starts a word only after a space. A combining accent ends a run.
     """
-    runs = F.regexp_extract_all(column(text), F.lit(r"\p{L}[\p{L}\p{M}]*|\P{L}+"), 0)
+    runs = F.regexp_extract_all(column(text), F.lit(r"\p{L}+|\P{L}+"), 0)
     cased = F.transform(
         runs, lambda run: F.when(run.rlike(r"^\p{L}"), F.initcap(run)).otherwise(run)
     )

@@ -1,19 +1,19 @@
 """Between long and wide: stacking, pivots, cross-tabulation and indicator columns.
 
-A wide result needs its columns before it can be planned, so the values that become columns are
-collected. Rows are never limited, and a category too varied to become columns is refused.
+A category may have any number of levels. Cross-tabulations and sparse matrices keep them in Spark.
+Only a DataFrame with a column per level needs them collected, because they are its schema.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import column, indicator, quoted
+from tablecraft.operators.ordering import number_rows
+from tablecraft.sources.csv_files import csv_field, write_csv_lines
 from tablecraft.sources.scratch import cut_lineage
-from tablecraft.sources.tables import small_table
-
-WIDTH_SETTING = "spark.sql.pivotMaxValues"
 
 
 def stack_columns(
@@ -24,18 +24,9 @@ def stack_columns(
     return cast.unpivot([*map(column, keep)], [*map(column, columns)], "column_name", "value")
 
 
-def _collect_as_columns(df: DataFrame) -> list[Row]:
-    """The sorted rows of a frame that has one row per column-to-be."""
-    widest = int(df.sparkSession.conf.get(WIDTH_SETTING))
-    rows = df.orderBy(*map(column, df.columns)).limit(widest + 1).collect()
-    if len(rows) > widest:
-        raise ValueError(f"more than {widest} values would become columns; see {WIDTH_SETTING}")
-    return rows
-
-
 def levels(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
     """Each column's distinct non-null values as text, in code point order, from one scan."""
-    found = _collect_as_columns(stack_columns(df, columns, "string").dropna().distinct())
+    found = sorted(stack_columns(df, columns, "string").dropna().distinct().collect())
     return {name: [row.value for row in found if row.column_name == name] for name in columns}
 
 
@@ -81,27 +72,60 @@ def _cell_sums(df: DataFrame, row: str, across: str, value: str) -> DataFrame:
     return cells.groupBy("row", "level").agg(F.sum("amount").alias("amount"))
 
 
-def _sparse_rows(cells: DataFrame, across_levels: Sequence[str]) -> DataFrame:
-    """``row`` and a map ``cells`` from level position to amount, at most one entry per level."""
-    positions = small_table(
-        cells.sparkSession, enumerate(across_levels), "position int, level string"
-    )
-    by_position = F.map_from_entries(F.collect_list(F.struct("position", "amount")))
-    placed = cells.join(F.broadcast(positions), "level")
-    return placed.groupBy("row").agg(by_position.alias("cells"))
+@dataclass(frozen=True)
+class SparseMatrix:
+    """A matrix of any ``width`` that holds only its occupied cells.
 
+    ``columns`` gives each ``level`` its ``position``, from 1 in code point order. ``rows`` has each
+    ``row`` with its ``cells``, an ordered array of positions and amounts.
+    """
 
-def pivot_sum(df: DataFrame, row: str, across: str, value: str) -> DataFrame:
-    """Sum ``value`` into one row per ``row`` and one column per level of ``across``, zero filled.
+    columns: DataFrame
+    rows: DataFrame
+    width: int
+
+    def listed(self, show: Callable[[Column], Column] = lambda amount: amount) -> Column:
+        """All cells of one of ``rows``, zeros included, as text with commas between them."""
+
+        def shown(amount: Column) -> Column:
+            return F.concat(F.lit(","), show(amount).cast("string"))
+
+        def with_zeros_before(cell: Column, index: Column) -> Column:
+            gap = cell["position"] - F.zeroifnull(F.get("cells", index - 1)["position"]) - 1
+            return F.concat(F.repeat(shown(F.lit(0)), gap), shown(cell["amount"]))
+
+        rest = F.repeat(shown(F.lit(0)), self.width - F.element_at("cells", -1)["position"])
+        text = F.concat(F.array_join(F.transform("cells", with_zeros_before), ""), rest)
+        return F.substr(text, F.lit(2))
+
+    def write_csv(self, path: str, row_name: str, cells: Column) -> None:
+        """Replace a CSV folder that has a column per level, whose ``cells`` are :meth:`listed`."""
+        headings = F.sort_array(F.collect_list(F.struct("position", csv_field("level"))))["col2"]
+        header = F.concat_ws(",", csv_field(F.lit(row_name)), headings)
+        lines = self.rows.select(F.concat_ws(",", csv_field("row"), cells))
+        write_csv_lines(lines, self.columns.agg(header).scalar(), path)
+
+
+def sparse_sums(df: DataFrame, row: str, across: str, value: str) -> SparseMatrix:
+    """Sum ``value`` into one row per ``row`` and one column per level of ``across``.
 
     Rows with a null in either are ignored. Only occupied cells are shuffled, where Spark's own
     ``pivot`` would shuffle full-width rows.
     """
-    across_levels = levels(df.where(column(row).isNotNull()), [across])[across]
-    names = distinct_names(across_levels, [row])
-    filled = (f"coalesce(cells[{i}], 0) AS {quoted(name)}" for i, name in enumerate(names))
-    sparse = _sparse_rows(_cell_sums(df, row, across, value), across_levels)
-    return sparse.selectExpr(f"`row` AS {quoted(row)}", *filled)
+    cells = cut_lineage(_cell_sums(df, row, across, value))
+    columns = number_rows(cells.select("level").distinct(), [F.col("level")], "position")
+    cell = F.struct("position", F.zeroifnull("amount").alias("amount"))
+    rows = cells.join(columns, "level").groupBy("row").agg(F.sort_array(F.collect_list(cell)))
+    return SparseMatrix(columns, cut_lineage(rows.toDF("row", "cells")), columns.count())
+
+
+def pivot_sum(df: DataFrame, row: str, across: str, value: str) -> DataFrame:
+    """:func:`sparse_sums` as a DataFrame with a column per level, zero filled."""
+    matrix = sparse_sums(df, row, across, value)
+    names = distinct_names(levels(matrix.columns, ["level"])["level"], [row])
+    filled = (f"coalesce(cells[{i}], 0) AS {quoted(name)}" for i, name in enumerate(names, 1))
+    by_position = matrix.rows.withColumn("cells", F.map_from_entries("cells"))
+    return by_position.selectExpr(f"`row` AS {quoted(row)}", *filled)
 
 
 def crosstab(df: DataFrame, row: str, across: str) -> DataFrame:
@@ -109,22 +133,23 @@ def crosstab(df: DataFrame, row: str, across: str) -> DataFrame:
 
     The columns are ``row_value``, ``column_value`` (as text), ``observed``, ``row_total``,
     ``column_total`` and ``grand_total``. Rows with a null in either category are ignored.
-    :func:`pivot_sum` of the result gives the wide form.
+    :func:`sparse_sums` of the result gives the wide form.
     """
     cells = cut_lineage(_cell_sums(df.withColumn("_one", F.lit(1)), row, across, "_one"))
-    margins = _collect_as_columns(cells.groupBy("level").agg(F.sum("amount").alias("total")))
-    across_levels = [margin.level for margin in margins]
-    totals = [margin.total for margin in margins]
+    rows = cells.groupBy("row").agg(F.sum("amount").alias("row_total"))
+    columns = cells.groupBy("level").agg(F.sum("amount").alias("column_total"))
+    columns = number_rows(columns, [F.col("level")], "position")
+    width, total = columns.agg(F.count("*"), F.sum("column_total")).first()
     return (
-        _sparse_rows(cells, across_levels)
-        .withColumn("row_total", F.expr("aggregate(map_values(cells), 0L, (sum, n) -> sum + n)"))
-        .select("*", F.posexplode(F.lit(across_levels).cast("array<string>")).alias("at", "level"))
+        rows.withColumn("position", F.explode(F.sequence(F.lit(1), F.lit(width))))
+        .join(columns, "position")
+        .join(cells, ["row", "level"], "left")
         .select(
             F.col("row").alias("row_value"),
             F.col("level").alias("column_value"),
-            F.coalesce(F.col("cells")[F.col("at")], F.lit(0)).alias("observed"),
+            F.zeroifnull("amount").alias("observed"),
             "row_total",
-            F.lit(totals).cast("array<bigint>")[F.col("at")].alias("column_total"),
-            F.lit(sum(totals)).cast("bigint").alias("grand_total"),
+            "column_total",
+            F.lit(total).cast("bigint").alias("grand_total"),
         )
     )

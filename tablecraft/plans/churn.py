@@ -146,7 +146,11 @@ def population_by_state(subscribers: DataFrame) -> DataFrame:
 
 
 def run_churn_dashboard(
-    spark: SparkSession, source: str, output: str, selections: Selections = SAVED_SELECTION
+    spark: SparkSession,
+    source: str,
+    output: str,
+    selections: Selections = SAVED_SELECTION,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Refresh the dashboard from a subscriber CSV, by default for the subscribers who left.
 
@@ -154,7 +158,7 @@ def run_churn_dashboard(
     returns the sheets in :func:`long_form`.
     """
     require_apart(spark, output, source)
-    subscribers = read_csv_by_name(spark, source, SUBSCRIBER_SCHEMA)
+    subscribers = read_csv_by_name(spark, source, SUBSCRIBER_SCHEMA, line_breaks)
     extract = write_parquet(build_extract(subscribers), subfolder(output, "extract"))
     tables = {name: sheet_table(extract, name, selections) for name in SHEETS}
     return long_form(write_outputs(spark, output, tables))

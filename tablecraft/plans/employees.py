@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecraft.functions.numbers import equal_width_bin
 from tablecraft.functions.text import contains_text
 from tablecraft.operators import cleaning
 from tablecraft.operators.joins import merge_on
@@ -68,8 +69,26 @@ def violation_counts(records: DataFrame) -> DataFrame:
     return merge_on(before, after, ["rule_name"], ("_before", "_after"))
 
 
-def run_clean_employees(spark: SparkSession, source: str, output: str) -> DataFrame:
+def hours_by_number(records: DataFrame, bins: int = 20) -> DataFrame:
+    """How often each value of ``hours_weekly`` occurs in equal bins of the employee number.
+
+    Hours are not binned, so that a single odd one shows. Records without a number have a null bin.
+    """
+    number = F.col("employee_number")
+    worked = records.dropna(subset="hours_weekly")
+    low, high = (float(end or 0) for end in worked.agg(F.min(number), F.max(number)).first())
+    number_bin = equal_width_bin(number, low, high, bins).alias("number_bin")
+    return worked.groupBy(number_bin, "hours_weekly").agg(
+        F.count("*").alias("records"),
+        F.min(number).alias("lowest_number"),
+        F.max(number).alias("highest_number"),
+    )
+
+
+def run_clean_employees(
+    spark: SparkSession, source: str, output: str, line_breaks: bool = True
+) -> DataFrame:
     """Clean an employee CSV into another; fails if a negative distance or salary remains."""
     require_apart(spark, output, source)
-    cleaned = clean_employees(read_csv_by_name(spark, source, EMPLOYEE_SCHEMA))
+    cleaned = clean_employees(read_csv_by_name(spark, source, EMPLOYEE_SCHEMA, line_breaks))
     return write_csv(cleaning.enforce(cleaned, _negative_values()), output)

@@ -43,7 +43,8 @@ def run_exploration(spark: SparkSession, source: str, output: str) -> DataFrame:
 
     The tests ask whether those who left paid differently, and whether contract term depends on
     area. Every table behind the findings goes to a CSV folder below ``output``. Returns one row of
-    findings, with nulls for a test that the rows leave undefined.
+    findings, with nulls for a test that the rows leave undefined. A single term or area is
+    independent of anything, with a statistic of 0.
     """
     require_apart(spark, output, source)
     subscribers = spark.read.schema(SUBSCRIBER_SCHEMA).parquet(source)
@@ -54,6 +55,6 @@ def run_exploration(spark: SparkSession, source: str, output: str) -> DataFrame:
 
     sizes = dict(stored["profiles"].select("subset", "row_count").collect())
     welch, chi = stored["charge_by_churn_test"].first(), stored["term_by_area_test"].first()
-    independence = (chi.statistic, chi.p_value) if chi and chi.degrees_of_freedom else (None, None)
+    independence = (chi.statistic, chi.p_value) if chi else (None, None)
     row = (sizes["before"], sizes["after"], welch.t_value, welch.p_value, *independence)
     return small_table(spark, [row], FINDINGS_SCHEMA)

@@ -18,6 +18,7 @@ from tablecraft.models.moments import moments, standardize
 from tablecraft.models.registry import Run, RunRegistry
 from tablecraft.models.selection import Step, trace_table
 from tablecraft.operators.cleaning import finite_rows
+from tablecraft.operators.distributions import bivariate_grid
 from tablecraft.operators.splits import SPLIT, TEST, TRAIN, both_sides, split_rows, train_test_split
 from tablecraft.sources.csv_files import read_csv_by_name, write_csv
 from tablecraft.sources.folders import require_apart, subfolder
@@ -82,6 +83,24 @@ def luxury_rows(houses: DataFrame, test_share: float = 0.4, seed: int = 1) -> Da
     return _model_rows(houses.where(F.col(LUXURY).isin(0, 1)), LUXURY, test_share, seed)
 
 
+def luxury_shares(houses: DataFrame, bins: int = 20) -> DataFrame:
+    """Per model ``feature`` and occupied bin: its houses, their share of luxury and their mean.
+
+    Each feature uses every labelled house that has it, whatever else the house lacks.
+    """
+    labelled = _encoded(houses).where(F.col(LUXURY).isin(0, 1))
+    cells = bivariate_grid(labelled, MODEL_FEATURES, LUXURY, bins=bins)
+    size = F.sum("row_count")
+    luxury = F.sum(F.col("row_count") * F.col("mean_y").cast("bigint"))
+    keys = (F.col("column_name").alias("feature"), F.col("x_bin").alias("bin_index"))
+    return cells.groupBy(*keys).agg(
+        size.alias("houses"),
+        luxury.alias("luxury_houses"),
+        (luxury / size).alias("luxury_share"),
+        (F.sum(F.col("row_count") * F.col("mean_x")) / size).alias("mean_value"),
+    )
+
+
 def standardized_features(houses: DataFrame) -> DataFrame:
     """The key and the z-scores of the houses that have all numeric features.
 
@@ -155,15 +174,22 @@ def _price_errors(rows: DataFrame, model: LinearModel) -> DataFrame:
     return evaluation.regression_metrics(scored, [SPLIT]).withColumn("mean_error", bias)
 
 
-def _read_houses(spark: SparkSession, source: str, columns: Sequence[str]) -> DataFrame:
+def _read_houses(
+    spark: SparkSession, source: str, columns: Sequence[str], line_breaks: bool
+) -> DataFrame:
     """The key and those columns of a housing CSV, which need not have the others."""
     fields = as_struct(HOUSING_SCHEMA)
     needed = StructType([fields[name] for name in [KEY, *columns]])
-    return read_csv_by_name(spark, source, needed).select(*needed.names)
+    return read_csv_by_name(spark, source, needed, line_breaks).select(*needed.names)
 
 
 def run_price_model(
-    spark: SparkSession, source: str, output: str, test_share: float = 0.2, seed: int = 42
+    spark: SparkSession,
+    source: str,
+    output: str,
+    test_share: float = 0.2,
+    seed: int = 42,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Train the price model on a housing CSV, choosing its features stepwise by AIC.
 
@@ -172,7 +198,8 @@ def run_price_model(
     """
     require_apart(spark, output, source)
     columns = [*MODEL_FEATURES, PRICE]
-    with cached(price_rows(_read_houses(spark, source, columns), test_share, seed)) as rows:
+    houses = _read_houses(spark, source, columns, line_breaks)
+    with cached(price_rows(houses, test_share, seed)) as rows:
         sides = both_sides(rows)
         fit, steps = select_linear(moments(sides[TRAIN], columns), PRICE, MODEL_FEATURES, "both")
         outputs = {
@@ -193,7 +220,12 @@ def run_price_model(
 
 
 def run_luxury_model(
-    spark: SparkSession, source: str, output: str, test_share: float = 0.4, seed: int = 1
+    spark: SparkSession,
+    source: str,
+    output: str,
+    test_share: float = 0.4,
+    seed: int = 1,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Train the luxury classifier on a housing CSV, eliminating features by AIC.
 
@@ -201,7 +233,7 @@ def run_luxury_model(
     and ``metrics``, and returns the confusion matrix and accuracy of both splits.
     """
     require_apart(spark, output, source)
-    houses = _read_houses(spark, source, [*MODEL_FEATURES, LUXURY])
+    houses = _read_houses(spark, source, [*MODEL_FEATURES, LUXURY], line_breaks)
     with cached(luxury_rows(houses, test_share, seed)) as rows:
         sides = both_sides(rows)
         fit, steps = select_logistic(sides[TRAIN], LUXURY, MODEL_FEATURES)
@@ -222,6 +254,7 @@ def run_component_regression(
     k: int = 2,
     test_share: float = 0.4,
     seed: int = 42,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Regress price on the first principal components of a housing CSV's numeric features.
 
@@ -231,7 +264,7 @@ def run_component_regression(
     """
     require_apart(spark, output, source)
     columns = [PRICE, *NUMERIC_FEATURES]
-    complete = finite_rows(_read_houses(spark, source, columns), columns)
+    complete = finite_rows(_read_houses(spark, source, columns, line_breaks), columns)
     with cached(train_test_split(complete, [KEY], test_share, seed)) as rows:
         components = principal_components(moments(split_rows(rows, TRAIN), NUMERIC_FEATURES))
         scores, names = both_sides(components.scores(rows, k)), components.names[:k]
@@ -255,7 +288,12 @@ def run_component_regression(
 
 
 def run_price_estimates(
-    spark: SparkSession, source: str, runs: str, output: str, run_id: str | None = None
+    spark: SparkSession,
+    source: str,
+    runs: str,
+    output: str,
+    run_id: str | None = None,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Estimate the prices of a CSV of listings with a recorded model, without refitting it.
 
@@ -264,5 +302,6 @@ def run_price_estimates(
     """
     require_apart(spark, output, source, runs)
     run = RunRegistry(spark, runs).load(run_id)
-    estimates = estimate_prices(_read_houses(spark, source, list(run.model.weights)), run)
+    houses = _read_houses(spark, source, list(run.model.weights), line_breaks)
+    estimates = estimate_prices(houses, run)
     return write_csv(estimates.select(KEY, "estimate", F.lit(run.run_id).alias("run_id")), output)

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from tablecraft.functions.columns import lookup, quoted
 from tablecraft.functions.text import strip_text
 from tablecraft.operators.baskets import association_rules, build_baskets, frequent_itemsets
-from tablecraft.operators.reshape import one_hot, pivot_sum
+from tablecraft.operators.ordering import number_rows
+from tablecraft.operators.reshape import one_hot, pivot_sum, sparse_sums
 from tablecraft.session import run_together
 from tablecraft.sources.csv_files import read_csv_by_name, write_csv
 from tablecraft.sources.folders import require_apart, subfolder
 from tablecraft.sources.outputs import write_outputs
-from tablecraft.sources.scratch import cut_lineage
-from tablecraft.sources.tables import write_parquet
+from tablecraft.sources.scratch import cached, cut_lineage
 
 ORDER_LINE_SCHEMA = """
     order_id bigint, product_name string, quantity int, order_priority string,
@@ -31,6 +31,13 @@ SATISFACTION_CODES = {
     "Very Satisfied": 4,
 }
 
+# Each lookup table with the column that it takes over, and the id that stands in for it.
+LOOKUPS = {
+    "products": ("product_name", "product_id"),
+    "regions": ("order_region", "region_id"),
+    "segments": ("order_segment", "segment_id"),
+}
+
 # The share of orders that a set of products needs, and the lift that a rule needs.
 MIN_SUPPORT = 0.09
 MIN_LIFT = 1.0
@@ -84,10 +91,18 @@ def presence_matrix(quantities: DataFrame) -> DataFrame:
 
 
 def write_matrices(lines: DataFrame, output: str) -> DataFrame:
-    """Store the Parquet matrix ``quantities`` and its CSV form ``presence``; return the former."""
-    quantities = write_parquet(quantity_matrix(lines), subfolder(output, "quantities"))
-    write_csv(presence_matrix(quantities), subfolder(output, "presence"))
-    return quantities
+    """Store both matrices as the CSV folders ``quantities`` and ``presence``, however wide.
+
+    Returns each ``order_id`` with all its ``quantities`` as one text.
+    """
+    matrix = sparse_sums(_with_clean_names(lines), "order_id", "product_name", "quantity")
+    forms = {"quantities": matrix.listed(), "presence": matrix.listed(lambda net: net > 0)}
+    writes = (
+        partial(matrix.write_csv, subfolder(output, name), "order_id", cells)
+        for name, cells in forms.items()
+    )
+    run_together(lines.sparkSession, writes)
+    return matrix.rows.select("row", forms["quantities"]).toDF("order_id", "quantities")
 
 
 def _strongest_first(rules: DataFrame) -> DataFrame:
@@ -110,6 +125,7 @@ def run_market_basket(
     output: str,
     min_support: float = MIN_SUPPORT,
     min_lift: float = MIN_LIFT,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Mine an order-line CSV for products that sell together.
 
@@ -117,13 +133,12 @@ def run_market_basket(
     returns the rules, highest lift first.
     """
     require_apart(spark, output, source)
-    lines = read_csv_by_name(spark, source, ORDER_LINE_SCHEMA)
 
-    def encode() -> DataFrame:
+    def encode(lines: DataFrame) -> DataFrame:
         encoded, _ = encode_order_lines(lines)
         return write_csv(encoded, subfolder(output, "encoded_lines"))
 
-    def mine() -> DataFrame:
+    def mine(lines: DataFrame) -> DataFrame:
         baskets = cut_lineage(order_baskets(lines))
         outputs = {
             "rules": partial(product_rules, baskets, min_support, min_lift),
@@ -131,5 +146,34 @@ def run_market_basket(
         }
         return write_outputs(spark, output, outputs)["rules"]
 
-    rules, _ = run_together(spark, [mine, encode])
+    with cached(read_csv_by_name(spark, source, ORDER_LINE_SCHEMA, line_breaks)) as parsed:
+        rules, _ = run_together(spark, [partial(mine, parsed), partial(encode, parsed)])
     return _strongest_first(rules)
+
+
+def run_normalize_order_lines(
+    spark: SparkSession, source: str, output: str, line_breaks: bool = True
+) -> DataFrame:
+    """Split an order-line CSV into numbered lookup tables, and lines that refer to them by id.
+
+    Replaces one CSV folder for each of ``LOOKUPS``, and ``order_lines``, below ``output``. Values
+    are compared exactly and numbered from 1 in code point order; a null has no id. Returns the
+    stored lines with the names that their ids stand for.
+    """
+    require_apart(spark, output, source)
+
+    def numbered(lines: DataFrame, value: str, key: str) -> DataFrame:
+        values = lines.select(value).dropna().distinct()
+        return number_rows(values, [F.col(value)], key).select(key, value)
+
+    with cached(read_csv_by_name(spark, source, ORDER_LINE_SCHEMA, line_breaks)) as lines:
+        tables = {name: partial(numbered, lines, *columns) for name, columns in LOOKUPS.items()}
+        lookups = write_outputs(spark, output, tables)
+        for name, (value, _) in LOOKUPS.items():
+            lines = lines.join(lookups[name], value, "left").drop(value)
+        stored = write_csv(lines, subfolder(output, "order_lines"))
+
+    for name, (_, key) in LOOKUPS.items():
+        stored = stored.join(lookups[name], key, "left")
+    looked_up = (name for table in lookups.values() for name in table.columns)
+    return stored.select("order_id", "quantity", *looked_up)

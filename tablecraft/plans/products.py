@@ -13,17 +13,27 @@ NULL_TEXT = "Null"
 
 
 def read_product_export(
-    spark: SparkSession, path: str, line_ending: str | None = None
+    spark: SparkSession, path: str, line_ending: str | None = None, line_breaks: bool = True
 ) -> DataFrame:
     """Products from files that have a byte-order mark, no header, and ``Null`` for no value."""
     return read_csv(
-        spark, path, PRODUCT_SCHEMA, header=False, null_value=NULL_TEXT, line_ending=line_ending
+        spark,
+        path,
+        PRODUCT_SCHEMA,
+        header=False,
+        null_value=NULL_TEXT,
+        line_ending=line_ending,
+        line_breaks=line_breaks,
     )
 
 
 def run_import_products(
-    spark: SparkSession, source: str, output: str, line_ending: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    line_ending: str | None = None,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Replace the Parquet product table by the rows of a CSV export."""
     require_apart(spark, output, source)
-    return write_parquet(read_product_export(spark, source, line_ending), output)
+    return write_parquet(read_product_export(spark, source, line_ending, line_breaks), output)

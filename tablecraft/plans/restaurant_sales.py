@@ -15,8 +15,8 @@ from tablecraft.models.linear import LinearFit, select_linear, solve_linear
 from tablecraft.models.moments import moments
 from tablecraft.models.selection import trace_table
 from tablecraft.operators.cleaning import conform, finite_rows, non_finite_to_null
-from tablecraft.operators.joins import merge_on, union_tagged
-from tablecraft.operators.reshape import one_hot
+from tablecraft.operators.joins import merge_on, union_all, union_tagged
+from tablecraft.operators.reshape import one_hot, stack_columns
 from tablecraft.operators.splits import TEST, TRAIN, both_sides, train_test_split
 from tablecraft.session import run_together
 from tablecraft.sources.csv_files import read_csv_by_name, write_csv
@@ -64,6 +64,9 @@ SEASON_WEIGHTS = {"Winter": 2, "Spring": 3, "Summer": 5, "Autumn": 4}
 SEASON_NUMBERS = {"Winter": 1, "Spring": 2, "Summer": 3, "Autumn": 4}
 INDICATED_SEASONS = ["Spring", "Summer", "Winter"]
 
+# A share of the variance below this is rounding error.
+_NOISE = 1e-9
+
 
 def _with_calendar(df: DataFrame, *names: str) -> DataFrame:
     features = calendar_features("obs_date")
@@ -135,10 +138,58 @@ def input_components(sales: DataFrame) -> Components:
     return principal_components(moments(*model_inputs(sales, by_city=False)))
 
 
-def run_weather_stack(spark: SparkSession, cities: Mapping[str, str], output: str) -> DataFrame:
+def city_components(sales: DataFrame) -> Components:
+    """The principal components of the model's inputs by city, with the population beside them."""
+    rows, features = model_inputs(sales)
+    return principal_components(moments(rows, [*features, "estimated_population"]))
+
+
+def sales_by_city(sales: DataFrame) -> DataFrame:
+    """Each city's number of ``days`` with known sales, and their least, mean and greatest."""
+    return finite_rows(sales, [TARGET]).groupBy("city").agg(
+        F.count("*").alias("days"),
+        F.min(TARGET).alias("min_sales"),
+        F.avg(TARGET).alias("mean_sales"),
+        F.max(TARGET).alias("max_sales"),
+    )
+
+
+def run_city_exploration(
+    spark: SparkSession, source: str, output: str, line_breaks: bool = True
+) -> DataFrame:
+    """Explore the sales data set by city, into the CSV folders ``cities`` and ``components``.
+
+    Returns both as one ``amount`` per ``measure`` and ``member``, a city or a component's number.
+    A component that the others determine has a share of exactly 0.
+    """
+    require_apart(spark, output, source)
+    with cached(read_csv_by_name(spark, source, SALES_SCHEMA, line_breaks)) as sales:
+        components = city_components(sales).variance_table(spark).selectExpr(
+            "component", f"if(explained_ratio >= {_NOISE}, explained_ratio, 0) AS explained_ratio"
+        )
+        tables = {"cities": sales_by_city(sales), "components": components}
+        stored = write_outputs(spark, output, tables)
+
+    def long_form(table: DataFrame) -> DataFrame:
+        member, *measures = table.columns
+        return stack_columns(table, measures, "double", keep=[member]).selectExpr(
+            "column_name AS measure", f"string({member}) AS member", "value AS amount"
+        )
+
+    return union_all([long_form(table) for table in stored.values()])
+
+
+def run_weather_stack(
+    spark: SparkSession, cities: Mapping[str, str], output: str, line_breaks: bool = True
+) -> DataFrame:
     """Stack one weather CSV per city into one CSV with month, season and weekend columns."""
     require_apart(spark, output, *cities.values())
-    read = partial(read_csv_by_name, spark, schema=WEATHER_SCHEMA, allow_missing=True)
+    if not cities:
+        return write_csv(with_calendar(small_table(spark, [], WEATHER_SCHEMA)), output)
+
+    def read(path: str) -> DataFrame:
+        return read_csv_by_name(spark, path, WEATHER_SCHEMA, line_breaks, allow_missing=True)
+
     tables = run_together(spark, [partial(read, path) for path in cities.values()])
     return write_csv(stack_cities(dict(zip(cities, tables))), output)
 
@@ -150,10 +201,11 @@ def run_daily_sales(
     populations: Mapping[str, int] = POPULATIONS,
     weekend_weights: Mapping[str, float] = WEEKEND_WEIGHTS,
     season_weights: Mapping[str, float] = SEASON_WEIGHTS,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Build the sales data set, as CSV, from a weather CSV; columns it doesn't need are dropped."""
     require_apart(spark, output, source)
-    weather = read_csv_by_name(spark, source, USABLE_WEATHER_SCHEMA)
+    weather = read_csv_by_name(spark, source, USABLE_WEATHER_SCHEMA, line_breaks)
     sales = daily_sales(weather, populations, weekend_weights, season_weights)
     return write_csv(conform(sales, SALES_SCHEMA), output)
 
@@ -174,6 +226,7 @@ def run_sales_model(
     by_city: bool = True,
     test_share: float = 0.2,
     seed: int = 42,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Model the sales data set by least squares, eliminating features by AIC.
 
@@ -181,7 +234,7 @@ def run_sales_model(
     full and the selected fit. Returns the selected terms with the train and test errors.
     """
     require_apart(spark, output, source)
-    with cached(read_csv_by_name(spark, source, SALES_SCHEMA)) as sales:
+    with cached(read_csv_by_name(spark, source, SALES_SCHEMA, line_breaks)) as sales:
         rows, features = model_inputs(sales, by_city)
         sides = both_sides(train_test_split(rows, KEY, test_share, seed))
         stats = moments(sides[TRAIN], [*features, TARGET])

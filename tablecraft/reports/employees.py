@@ -90,3 +90,23 @@ def employees_paid_by_mail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EMPLOYEES_PAID_BY_MAIL_SQL = "SELECT * FROM employee_records WHERE paycheck_method ILIKE '%mail%'"
+
+
+def employee_hours_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which weekly hours occur in which range of employee numbers, before any cleaning."""
+    return employees.hours_by_number(read_employees(spark, data_dir))
+
+
+EMPLOYEE_HOURS_OUTLIERS_SQL = """
+WITH worked AS (
+    SELECT employee_number AS n, hours_weekly,
+           (min(n) OVER ())::DOUBLE AS low, (max(n) OVER ())::DOUBLE AS high
+    FROM employee_records
+    WHERE hours_weekly IS NOT NULL
+)
+SELECT CASE WHEN n IS NULL THEN NULL WHEN low = high THEN 0
+            ELSE least(floor((n - low) * 20 / (high - low)), 19) END::INT AS number_bin,
+       hours_weekly, count(*) AS records, min(n) AS lowest_number, max(n) AS highest_number
+FROM worked
+GROUP BY ALL
+"""

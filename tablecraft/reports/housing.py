@@ -107,6 +107,34 @@ def luxury_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 LUXURY_CLASS_BALANCE_SQL = "SELECT is_luxury, count(*) AS houses FROM housing GROUP BY ALL"
 
 
+def luxury_share_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of luxury houses in each of twenty equal bins of each classifier feature."""
+    return housing.luxury_shares(read_houses(spark, data_dir))
+
+
+LUXURY_SHARE_BY_FEATURE_SQL = """
+WITH labelled AS (
+    SELECT * REPLACE (CASE garage WHEN 'Yes' THEN 1 WHEN 'No' THEN 0 END::DOUBLE AS garage)
+    FROM housing
+    WHERE is_luxury IN (0, 1)
+), points AS (
+    SELECT feature, v, is_luxury, min(v) OVER same AS low, max(v) OVER same AS high
+    FROM labelled UNPIVOT (v FOR feature IN (
+        square_footage, num_bathrooms, crime_rate, school_rating, renovation_quality,
+        local_amenities, distance_to_city_center, garage
+    ))
+    WHERE isfinite(v)
+    WINDOW same AS (PARTITION BY feature)
+)
+SELECT feature,
+       if(low = high, 0, least(floor((v - low) * 20 / (high - low)), 19))::INT AS bin_index,
+       count(*) AS houses, sum(is_luxury)::BIGINT AS luxury_houses,
+       avg(is_luxury) AS luxury_share, avg(v) AS mean_value
+FROM points
+GROUP BY ALL
+"""
+
+
 def listed_houses(
     spark: SparkSession, data_dir: str, house_ids: Sequence[int] = INSPECTED_HOUSES
 ) -> DataFrame:

@@ -105,8 +105,7 @@ def order_product_matrix(
 ) -> DataFrame:
     """Store each order's net quantity of every product in wide form, and list it compactly."""
     output = output or scratch_folder(spark, "matrix")
-    matrix = market_basket.write_matrices(read_order_lines(spark, data_dir), output)
-    return matrix.select("order_id", _joined(",", matrix.columns[1:]).alias("quantities"))
+    return market_basket.write_matrices(read_order_lines(spark, data_dir), output)
 
 
 ORDER_PRODUCT_MATRIX_SQL = f"""{BASKETS_CTE}, grid AS (

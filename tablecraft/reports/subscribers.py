@@ -9,12 +9,11 @@ from tablecraft.functions.numbers import fixed_width_bin
 from tablecraft.operators.distributions import bivariate_grid, kernel_density
 from tablecraft.operators.joins import union_tagged
 from tablecraft.operators.profile import describe_categorical, value_counts
-from tablecraft.operators.reshape import crosstab, pivot_sum
+from tablecraft.operators.reshape import crosstab, sparse_sums
 from tablecraft.operators.significance import chi_square_test, shorten_p_values, welch_t_test
 from tablecraft.plans import churn
 from tablecraft.plans.exploration import run_exploration
 from tablecraft.session import run_together
-from tablecraft.sources.csv_files import write_csv
 from tablecraft.sources.scratch import cut_lineage, scratch_folder
 from tablecraft.sources.tables import read_table, table_path
 
@@ -151,8 +150,8 @@ def state_gender_crosstab(
     """Subscribers by state and gender with zero cells and margins; the wide form goes to a CSV."""
     cells = crosstab(read_subscribers(spark, data_dir), "state_name", "gender").drop("grand_total")
     cells = cells.toDF("state_name", "gender", "subscribers", "state_total", "gender_total")
-    wide = pivot_sum(cells, "state_name", "gender", "subscribers")
-    write_csv(wide, output or scratch_folder(spark, "crosstab"))
+    wide = sparse_sums(cells, "state_name", "gender", "subscribers")
+    wide.write_csv(output or scratch_folder(spark, "crosstab"), "state_name", wide.listed())
     return cells
 
 

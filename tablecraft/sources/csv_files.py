@@ -6,11 +6,11 @@ quotes are doubled, padding stays, an empty field is null and ``""`` is the empt
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablecraft.functions.columns import quoted
+from tablecraft.functions.columns import ColumnOrName, column, quoted
 from tablecraft.sources.tables import Schema, as_struct
 
 logger = logging.getLogger(__name__)
@@ -24,24 +24,12 @@ DIALECT = {
 
 # A file whose values may hold line breaks is read by one task, so written files are kept short.
 ROWS_PER_FILE = 500_000
-# Beyond this size it pays to find out whether a file can be split among tasks.
-LARGE_FILE_BYTES = 256 * 1024 * 1024
 
 # The reader always takes an empty field for null. It keeps "" apart only if the null marker is
 # some other text; this one consists of Unicode noncharacters, which data does not contain.
 _UNUSED_MARKER = "\ufdd0\ufdd1"
 
 
-def _must_read_whole_files(spark: SparkSession, path: str) -> bool:
-    """False only if some file is large and a scan of the lines shows that each is a whole row."""
-    lines = spark.read.text(path)
-    if lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty():
-        return True
-    # Quotes come in pairs, so a line with an odd number of them starts or ends inside a value.
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return not lines.where(quotes % 2 == 1).isEmpty()
-
-
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -50,20 +38,19 @@ def read_csv(
     header: bool = True,
     null_value: str | None = None,
     infer_types: bool = False,
-    line_breaks: bool | None = None,
+    line_breaks: bool = True,
     line_ending: str | None = None,
 ) -> DataFrame:
     """Read CSV files. A byte-order mark is skipped; a wrong header or malformed row is an error.
 
     Without a schema every column is text, unless ``infer_types`` spends a pass on finding types.
     ``null_value`` is a text that also means null. ``line_ending`` is taken from a file's first line
-    break unless given, which misleads if that one lies inside a value.
+    break unless given, and any other break is part of a value.
 
-    Spark can split a file among tasks only if no value holds a line break. ``line_breaks`` says
-    whether any does; left open, it is found out by a quick scan if there is a large file.
+    Values may hold ``line_breaks``, so each file is read by one task. Turn that off for large files
+    whose values hold none. Spark then splits them among tasks, ends a row at every kind of break,
+    and skips rows of only white space.
     """
-    if line_breaks is None:
-        line_breaks = _must_read_whole_files(spark, path)
     reader = spark.read.options(
         **DIALECT,
         header=header,
@@ -81,17 +68,22 @@ def _letters(name: str) -> str:
 
 
 def read_csv_by_name(
-    spark: SparkSession, path: str, schema: Schema, *, allow_missing: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: Schema,
+    line_breaks: bool = True,
+    *,
+    allow_missing: bool = False,
 ) -> DataFrame:
     """Read CSV files whose header names the columns of ``schema``, in any order and style.
 
     Only letters and digits are compared, so ``SquareFootage`` is ``square_footage``. The schema's
     columns come first and any others follow as text. An absent column is an error, or null if
-    ``allow_missing``.
+    ``allow_missing``. ``line_breaks`` is as for :func:`read_csv`.
     """
     declared = {_letters(field.name): field for field in as_struct(schema)}
     as_written, names = StructType(), []
-    for position, heading in enumerate(read_csv(spark, path, line_breaks=True).schema):
+    for position, heading in enumerate(read_csv(spark, path).schema):
         field = declared.get(_letters(heading.name), heading)
         # Spark names a blank heading by its position, but checks it as a null.
         is_blank = heading.name == f"_c{position}"
@@ -104,7 +96,7 @@ def read_csv_by_name(
     if absent and not allow_missing:
         raise ValueError(f"{path} lacks the columns {list(absent)}")
     order = dict.fromkeys([*(field.name for field in declared.values()), *names])
-    rows = read_csv(spark, path, as_written).toDF(*names)
+    rows = read_csv(spark, path, as_written, line_breaks=line_breaks).toDF(*names)
     return rows.withColumns(absent).select(*map(quoted, order))
 
 
@@ -118,11 +110,21 @@ def write_csv(df: DataFrame, path: str, *, header: bool = True) -> DataFrame:
     writer.csv(path, mode="overwrite", nullValue=null_value, lineSep="\n")
     logger.info("replaced %s", path)
     return read_csv(
-        df.sparkSession,
-        path,
-        df.schema,
-        header=header,
-        null_value=null_value,
-        line_breaks=True,
-        line_ending="\n",
+        df.sparkSession, path, df.schema, header=header, null_value=null_value, line_ending="\n"
     )
+
+
+def csv_field(value: ColumnOrName) -> Column:
+    """A value as one field of a CSV line, in quotes if it needs them."""
+    text = column(value).cast("string")
+    in_quotes = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike('^$|[",\r\n]'), in_quotes).otherwise(text)
+
+
+def write_csv_lines(lines: DataFrame, header: Column, path: str) -> None:
+    """Replace a CSV folder by ready-made lines, for tables too wide to plan column by column."""
+    # The low 33 bits of this id count a partition's rows, and each partition becomes one file.
+    starts_file = F.monotonically_increasing_id() % (1 << 33) == 0
+    text = F.concat_ws("\n", F.when(starts_file, header), "line")
+    lines.toDF("line").select(text).write.mode("overwrite").text(path)
+    logger.info("replaced %s", path)

@@ -45,3 +45,15 @@ def test_parse_date_accepts_one_spelling(table):
     texts = ["2024-02-29", "2023-02-29", "2024-2-9", "2024-02-29 10:00", "2024-02-29\n", "", None]
     parsed = table("t string", *([text] for text in texts)).select(dates.parse_date("t"))
     assert [row[0] for row in rows_of(parsed)] == [date(2024, 2, 29)] + [None] * 6
+
+
+def test_far_off_times_keep_their_hour_and_if_possible_their_timestamp(table):
+    values = [1513720872284000, -(10**15), 2**63 - 1, -(2**63), -1]
+    found = table("ms bigint", *zip(values)).select(
+        dates.hour_of_day("ms"),
+        dates.hour_of_day("ms", "+02:00"),
+        dates.time_parts(dates.epoch_ms_to_timestamp("ms"))["year"],
+    )
+    years = [49937, -29719, None, None, 1969]
+    hours = [value // 3_600_000 for value in values]
+    assert rows_of(found) == [(h % 24, (h + 2) % 24, year) for h, year in zip(hours, years)]

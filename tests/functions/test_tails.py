@@ -44,3 +44,11 @@ def test_extreme_statistics_end():
     assert tails.t_two_sided(1e200, 5) == tails.chi_square_tail(1e300, 3) == 0
     assert math.isnan(tails.t_two_sided(math.nan, 5))
     assert math.isnan(tails.chi_square_tail(math.nan, 5))
+
+
+@pytest.mark.parametrize("freedom", [1e6, 9e7, 2e8, 1e10, 1e15])
+@pytest.mark.parametrize("t", [0.5, 1.75, 3])
+def test_the_small_gap_to_the_normal_is_kept_at_every_size(t, freedom):
+    gap = (t**3 + t) / (2 * freedom) * math.exp(-t * t / 2) / math.sqrt(2 * math.pi)
+    expected = tails.normal_two_sided(t) + gap
+    assert tails.t_two_sided(t, freedom) == pytest.approx(expected, abs=1e-12)

@@ -1,7 +1,8 @@
-import pytest
+import csv
+from pathlib import Path
 
 from tablecraft.operators import reshape
-from tablecraft.session import session_settings
+from tablecraft.operators.significance import chi_square_test
 from tests.support import assert_rows
 
 
@@ -35,8 +36,22 @@ def test_crosstab_has_empty_cells_and_margins(table):
     assert_rows(reshape.crosstab(df.limit(0), "r", "c"), [])
 
 
-def test_too_many_levels_are_refused_rather_than_cut(spark):
-    with session_settings(spark, {reshape.WIDTH_SETTING: "5"}):
-        assert len(reshape.levels(spark.range(5), ["id"])["id"]) == 5
-        with pytest.raises(ValueError, match="more than 5"):
-            reshape.levels(spark.range(6), ["id"])
+def test_no_number_of_levels_is_too_many(spark):
+    df = spark.range(10_001).selectExpr("id % 2 AS side", "id")
+    assert len(reshape.levels(df, ["id"])["id"]) == 10_001
+    cells = chi_square_test(df, "side", "id")
+    totals = ["count(*)", "sum(observed)", "max(statistic)", "max(degrees_of_freedom)"]
+    assert_rows(cells.selectExpr(*totals), [(20_002, 10_001, 10_001.0, 10_000)])
+
+
+def test_a_sparse_matrix_is_written_as_csv_with_a_column_per_level(table, folder):
+    rows = [("r,1", 'a "b"', 2), ("r,1", "z\nz", -1), ("", "m", None), ("q", "", 4)]
+    matrix = reshape.sparse_sums(table("r string, c string, n int", *rows), "r", "c", "n")
+    spread = reshape.SparseMatrix(matrix.columns, matrix.rows.repartition(2), matrix.width)
+    spread.write_csv(folder("out"), "r", matrix.listed())
+    files = [list(csv.reader(path.open(newline=""))) for path in Path(folder("out")).glob("part*")]
+    assert [lines[0] for lines in files] == [["r", "", 'a "b"', "m", "z\nz"]] * 2
+    assert_rows(
+        [line for lines in files for line in lines[1:]],
+        [("r,1", "0", "2", "0", "-1"), ("", *"0000"), ("q", *"4000")],
+    )

@@ -37,3 +37,10 @@ def test_violations_before_and_after_cleaning(records):
             *(("not_full_time", 1, 0), ("odd_pay_method", 2, 0)),
         ],
     )
+
+
+def test_odd_hours_show_in_their_bin_of_employee_numbers(table):
+    rows = [(0, 40), (4, 40), (4, 40), (5, 400), (100, 40), (None, 0), (999, None)]
+    found = employees.hours_by_number(table("employee_number bigint, hours_weekly int", *rows))
+    numbered = [(0, 40, 3, 0, 4), (1, 400, 1, 5, 5), (19, 40, 1, 100, 100)]
+    assert_rows(found, [*numbered, (None, 0, 1, None, None)])

@@ -18,9 +18,7 @@ def test_undefined_tests_are_null_and_the_tables_are_still_written(spark, table,
         filled | {"item8": None},
     ]
     table(SUBSCRIBER_SCHEMA, *rows).write.parquet(folder("in"))
-    assert_rows(
-        run_exploration(spark, folder("in"), folder("out")), [(5, 3, None, None, None, None)]
-    )
+    assert_rows(run_exploration(spark, folder("in"), folder("out")), [(5, 3, None, None, 0.0, 1.0)])
 
     def stored(name):
         return read_csv(spark, folder("out", name), infer_types=True)

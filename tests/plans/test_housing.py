@@ -95,3 +95,16 @@ def test_segments_are_described_in_the_features_own_units(table):
         profiles.select("cluster", "houses", "mean_price", "luxury_share", "mean_crime_rate"),
         [(0, 2, 3.0, 0.5, 2.0), (1, 2, 9.0, 1.0, 101.0)],
     )
+
+
+def test_luxury_shares_use_every_house_that_has_the_feature(table):
+    houses = [(0.0, "Yes", 1), (0.4, "Yes", 0), (10.0, "yes", 1), (None, "Yes", 1), (99.0, "No", 2)]
+    rows = (dict(zip(["crime_rate", "garage", "is_luxury"], house)) for house in houses)
+    assert_rows(
+        housing.luxury_shares(table(housing.HOUSING_SCHEMA, *rows)),
+        [
+            ("crime_rate", 0, 2, 1, 0.5, 0.2),
+            ("crime_rate", 19, 1, 1, 1.0, 10.0),
+            ("garage", 0, 3, 2, 2 / 3, 1.0),
+        ],
+    )

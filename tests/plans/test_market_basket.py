@@ -50,3 +50,24 @@ def test_a_product_named_like_an_sql_variable_keeps_its_own_column(table):
     )
     presence = market_basket.presence_matrix(market_basket.quantity_matrix(lines))
     assert_rows(presence, [(1, False, True), (2, True, False)])
+
+
+def test_the_matrix_takes_any_number_of_products(spark, folder):
+    columns = ["id % 2 AS order_id", "format_string('%05d', id) AS product_name", "1 AS quantity"]
+    matrix = market_basket.write_matrices(spark.range(10_001).selectExpr(*columns), folder())
+    assert_rows(matrix, [(0, "1,0," * 5000 + "1"), (1, "0,1," * 5000 + "0")])
+    stored = {row.value for row in spark.read.text(folder("presence")).collect()}
+    assert "0," + "true,false," * 5000 + "true" in stored
+    assert {line.count(",") for line in stored} == {10_001}
+
+
+def test_names_move_to_numbered_lookups_unchanged(spark, table, folder):
+    names = ["b", " b", "B", "", None, "b"]
+    rows = ({"quantity": 1, "product_name": name, "order_region": "North"} for name in names)
+    write_csv(table(market_basket.ORDER_LINE_SCHEMA, *rows), folder("in"))
+    ids = {"": 1, " b": 2, "B": 3, "b": 4}
+    assert_rows(
+        market_basket.run_normalize_order_lines(spark, folder("in"), folder("out")),
+        [(None, 1, ids.get(name), name, 1, "North", None, None) for name in names],
+    )
+    assert "product_name" not in read_csv(spark, folder("out", "order_lines")).columns

@@ -75,3 +75,27 @@ def test_the_sales_model_matches_refitting_every_candidate(spark, data_dir, fold
     trace = read_csv(spark, folder("out", "trace"), infer_types=True).orderBy("step").collect()
     ends = [("full", trace[0].aic), ("selected", trace[-1].aic)]
     assert_rows(summaries.select("fit", "selection_aic"), ends)
+
+
+def expected_city_exploration(data_dir):
+    sales = query(data_dir, f"{SALES_CTE} SELECT * FROM sales WHERE daily_sales IS NOT NULL").df()
+    measures = {"days": "count", "min_sales": "min", "mean_sales": "mean", "max_sales": "max"}
+    cities = sales.groupby("city").daily_sales.agg(**measures).astype(float).unstack()
+
+    days = sales.dropna()
+    columns = [
+        *(days[name] for name in [*restaurant_sales.MEASURES, "month", "estimated_population"]),
+        *(days.month % 12 // 3, days.obs_date.dt.year, days.obs_date.dt.dayofyear),
+        *(days.city == city for city in sorted(set(days.city))[1:]),
+    ]
+    shares = np.linalg.eigvalsh(np.corrcoef(columns))[::-1] / len(columns)
+    return [
+        *((*key, amount) for key, amount in cities.items()),
+        *(("explained_ratio", str(n), s if s >= 1e-9 else 0.0) for n, s in enumerate(shares, 1)),
+    ]
+
+
+def test_sales_are_explored_by_city(spark, data_dir, folder):
+    write_csv(restaurant_sales.daily_sales(read_weather(spark, data_dir)), folder("sales"))
+    found = restaurant_sales.run_city_exploration(spark, folder("sales"), folder("out"))
+    assert_rows(found, expected_city_exploration(data_dir), 1e-7)

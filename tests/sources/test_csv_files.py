@@ -5,7 +5,6 @@ from pathlib import Path
 import pytest
 
 from tablecraft.session import session_settings
-from tablecraft.sources import csv_files
 from tablecraft.sources.csv_files import read_csv, read_csv_by_name, write_csv
 from tests.support import SPARK_FAILURES, assert_rows, write_lines
 
@@ -75,16 +74,23 @@ def test_an_unnamed_index_column_is_no_obstacle(spark, folder):
     assert_rows(read_csv_by_name(spark, folder("in.csv"), "price double"), [(9.5, "0")])
 
 
-@pytest.mark.parametrize(("last_text", "is_split"), [('say "hi", then', True), ("a\nb", False)])
-def test_a_large_file_is_split_unless_a_value_holds_a_line_break(
-    spark, table, folder, monkeypatch, last_text, is_split
+@pytest.mark.parametrize(("last_text", "line_breaks"), [('say "hi", then', False), ("a\nb", True)])
+def test_a_file_is_split_if_its_values_hold_no_line_breaks(
+    spark, table, folder, last_text, line_breaks
 ):
     schema = "id int, text string"
     rows = list(enumerate([None, "", " padded "] * 200 + [last_text]))
     write_csv(table(schema, *rows), folder("in"))
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1000)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        found = read_csv_by_name(spark, folder("in"), schema)
+        found = read_csv_by_name(spark, folder("in"), schema, line_breaks)
         assert_rows(found, rows)
         tasks = found.selectExpr("spark_partition_id()").distinct().count()
-    assert (tasks > 1) == is_split
+    assert (tasks == 1) == line_breaks
+
+
+@pytest.mark.parametrize("copies", [1, 500])
+def test_mixed_line_endings_and_rows_of_spaces_read_alike_at_any_size(spark, folder, copies):
+    Path(folder("in.csv")).write_bytes(b"churn\n" + b'Yes\nYes\r\n  \n"a\r\nb"\r\n"c"\n' * copies)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        found = read_csv(spark, folder("in.csv"))
+        assert_rows(found, [["Yes"], ["Yes\r"], ["  "], ["a\r\nb"], ["c"]] * copies)

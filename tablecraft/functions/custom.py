@@ -1,26 +1,46 @@
 """The caller's own Python functions as columns, for rules that no built-in function states.
 
-Values travel to Python and back in Arrow batches.
+Prefer the batch forms: they are called once for thousands of rows, with pandas objects that are
+backed by Arrow, so that integers stay exact beside nulls. The others are called once per row.
 """
 
 from collections.abc import Callable, Sequence
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from tablecraft.functions.columns import ColumnOrName, column
 
 
-def _skipping_nulls(function: Callable, result_type: str):
+def _of_one_value(function: Callable, result_type: str, skip_nulls: bool = True):
     def apply(value):
-        return None if value is None else function(value)
+        result = None if skip_nulls and value is None else function(value)
+        return str(result) if result_type == "string" and result is not None else result
 
     return F.udf(apply, result_type, useArrow=True)
 
 
-def apply_scalar(function: Callable, value: ColumnOrName, result_type: str = "string") -> Column:
-    """``function(value)`` for each non-null value; null gives null."""
-    return _skipping_nulls(function, result_type)(column(value))
+def _of_one_batch(function: Callable[[pa.Array], pd.Series], result_type: str):
+    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
+
+    def apply(values: pa.Array) -> pa.Array:
+        return pa.chunked_array([pa.array(function(values))]).combine_chunks().cast(arrow_type)
+
+    return F.arrow_udf(apply, result_type)
+
+
+def apply_scalar(
+    function: Callable, value: ColumnOrName, result_type: str = "string", *, skip_nulls: bool = True
+) -> Column:
+    """``function(value)`` for each value, as text unless another type is declared.
+
+    A null gives null without a call, or reaches the function as ``None`` if not ``skip_nulls``.
+    """
+    return _of_one_value(function, result_type, skip_nulls)(column(value))
 
 
 def apply_rows(
@@ -30,8 +50,30 @@ def apply_rows(
     return F.udf(function, result_type, useArrow=True)(F.struct(*map(column, columns)))
 
 
+def apply_batches(
+    function: Callable[[pd.Series], pd.Series], value: ColumnOrName, result_type: str
+) -> Column:
+    """``function(values)`` for each batch of a column, nulls included; one result per value."""
+
+    def of_values(values: pa.Array) -> pd.Series:
+        return function(values.to_pandas(types_mapper=pd.ArrowDtype))
+
+    return _of_one_batch(of_values, result_type)(column(value))
+
+
+def apply_row_batches(
+    function: Callable[[pd.DataFrame], pd.Series], columns: Sequence[str], result_type: str
+) -> Column:
+    """``function(rows)`` for each batch of ``columns``. A boolean result can serve as a filter."""
+
+    def of_rows(rows: pa.StructArray) -> pd.Series:
+        return function(pa.Table.from_struct_array(rows).to_pandas(types_mapper=pd.ArrowDtype))
+
+    return _of_one_batch(of_rows, result_type)(F.struct(*map(column, columns)))
+
+
 def register_sql_function(
     spark: SparkSession, name: str, function: Callable, result_type: str = "string"
 ) -> None:
     """Make a one-argument function callable in SQL: ``name(value)``, or ``name(struct(*))``."""
-    spark.udf.register(name, _skipping_nulls(function, result_type))
+    spark.udf.register(name, _of_one_value(function, result_type))

@@ -5,7 +5,6 @@ for a join whose modest input multiplies into a huge output. The keys that would
 found by counting and take a route of their own. No result depends on the route that a key takes.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -14,14 +13,13 @@ from pyspark.sql import functions as F
 from tablecraft.functions.columns import column
 from tablecraft.operators.joins import join_exists, join_missing, join_on
 from tablecraft.operators.profile import value_counts
+from tablecraft.session import shuffle_partitions
 from tablecraft.sources.scratch import cut_lineage
 
-# A join key with more rows than this on both sides is salted.
-MANY_ROWS = 256
-
-
-def _shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+# A join key that gives more pairs than this is cut into cells of about this many.
+PAIRS_PER_CELL = 100_000
+# So few left rows multiply a key's right rows so little that input size tells the whole story.
+_FEW_ROWS = 16
 
 
 def split_crowded(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
@@ -31,7 +29,8 @@ def split_crowded(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     they are collected and become a filter. Null is a key like any other.
     """
     sizes = value_counts(df, [key], "_size")
-    half_a_partition = sizes.agg(F.sum("_size")).scalar() / (2 * _shuffle_partitions(df))
+    tasks = shuffle_partitions(df.sparkSession)
+    half_a_partition = sizes.agg(F.sum("_size")).scalar() / (2 * tasks)
     crowded = [row[0] for row in sizes.where(F.col("_size") > half_a_partition).collect()]
 
     is_crowded = column(key).isin(crowded) if crowded else F.lit(False)
@@ -41,51 +40,68 @@ def split_crowded(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, on: Mapping[str, str], many_rows: int = MANY_ROWS
+    left: DataFrame, right: DataFrame, on: Mapping[str, str], pairs_per_cell: int = PAIRS_PER_CELL
 ) -> DataFrame:
-    """:func:`join_on` for keys that may repeat heavily on both sides. Pass the smaller as ``left``.
+    """:func:`join_on` for keys that may repeat on both sides. Pass the smaller side as ``left``.
 
-    Such a key's pairs are spread over all tasks. Finding out that there is none costs one count of
-    the left side's keys.
+    A key with many pairs is joined in a grid of its own, whose cells are spread over the tasks.
+    Finding out that there is none usually costs one count of the left side's keys.
     """
-    crowded = _keys_with_many_rows(left, list(on), many_rows)
-    if crowded.isEmpty():
+    repeated = _key_sizes(left, list(on), "_left_rows").where(F.col("_left_rows") > _FEW_ROWS)
+    if repeated.isEmpty():
         return join_on(left, right, on)
 
-    crowded_right = _keys_with_many_rows(right, list(on.values()), many_rows)
-    crowded = cut_lineage(join_exists(crowded, crowded_right, on))
-    from_left = {key: key for key in on}
     from_right = {right_key: key for key, right_key in on.items()}
-    ordinary_pairs = join_on(join_missing(left, crowded, from_left), right, on)
-    crowded_pairs = _grid_join(
-        join_exists(left, crowded, from_left), join_exists(right, crowded, from_right), on
-    )
-    return ordinary_pairs.union(crowded_pairs)
+    partners = _key_sizes(join_exists(right, repeated, from_right), list(from_right), "_right_rows")
+    sizes = repeated.join(partners.toDF(*on, "_right_rows"), list(on))
+    grids = cut_lineage(plan_grids(sizes, pairs_per_cell))
+    if grids.isEmpty():
+        return join_on(left, right, on)
+    ordinary = join_missing(left, grids, {key: key for key in on})
+    return join_on(ordinary, right, on).union(_grid_join(left, right, on, grids))
+
 
+def _key_sizes(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    return value_counts(df.select(*map(column, keys)).dropna(), keys, name)
 
-def _keys_with_many_rows(df: DataFrame, keys: Sequence[str], many_rows: int) -> DataFrame:
-    sizes = value_counts(df.select(*map(column, keys)).dropna(), keys, "_size")
-    return sizes.where(F.col("_size") > many_rows).drop("_size")
 
+def plan_grids(sizes: DataFrame, pairs_per_cell: int) -> DataFrame:
+    """For keys with too many pairs, the parts into which to cut their left and right rows.
 
-def _grid_join(left: DataFrame, right: DataFrame, on: Mapping[str, str]) -> DataFrame:
-    """Join each key's rows in a square grid that has several cells per task.
+    Each side is copied once per part of the other, which costs least if the cells are square. A
+    key gets as many cells as its pairs need, but no more than a few per task.
+    """
+    left, right = F.col("_left_rows").cast("double"), F.col("_right_rows")
+    most = 4 * shuffle_partitions(sizes.sparkSession)
+    cells = F.least(F.ceil(left * right / pairs_per_cell), F.lit(most))
+    left_parts = F.least(F.ceil(F.sqrt(cells * left / right)), cells)
+    parts = {"_left_parts": left_parts, "_right_parts": F.ceil(cells / left_parts)}
+    return sizes.where(cells > 1).withColumns(parts).drop("_left_rows", "_right_rows")
+
+
+def _grid_join(
+    left: DataFrame, right: DataFrame, on: Mapping[str, str], grids: DataFrame
+) -> DataFrame:
+    """Join the rows of the keys that have a grid.
 
-    A left row is copied to all cells of one line of the grid, and a right row to all cells of one
+    A left row is copied to all cells of one line of its grid, and a right row to all cells of one
     column, so every pair meets in exactly one cell.
     """
-    tasks = _shuffle_partitions(left)
-    side = math.ceil(math.sqrt(4 * tasks))
     cell = {"_left_line": "_right_line", "_left_column": "_right_column"}
     keys = {**on, **cell}
 
-    def salted(df: DataFrame, drawn: str, repeated: str) -> DataFrame:
+    def salted(df: DataFrame, names: list[str], drawn: tuple, repeated: tuple) -> DataFrame:
+        sized = df.join(grids.toDF(*names, "_left_parts", "_right_parts"), names)
         # The draw is stored, because a retried task would otherwise draw differently.
-        stored = cut_lineage(df.withColumn(drawn, (F.rand() * side).cast("int")))
-        return stored.withColumn(repeated, F.explode(F.sequence(F.lit(0), F.lit(side - 1))))
+        stored = cut_lineage(sized.withColumn(drawn[0], F.floor(F.rand() * F.col(drawn[1]))))
+        copies = F.explode(F.sequence(F.lit(0), F.col(repeated[1]) - 1)).alias(repeated[0])
+        return stored.select(*map(column, df.columns), drawn[0], copies)
 
+    lines, columns = "_left_parts", "_right_parts"
+    left = salted(left, list(on), ("_left_line", lines), ("_left_column", columns))
+    right = salted(right, list(on.values()), ("_right_column", columns), ("_right_line", lines))
     # With the number of tasks fixed, Spark won't merge partitions for their input being small.
-    left = salted(left, "_left_line", "_left_column").repartition(tasks, *map(column, keys))
-    right = salted(right, "_right_column", "_right_line")
+    tasks = shuffle_partitions(left.sparkSession)
+    left = left.repartition(tasks, *map(column, keys))
     right = right.repartition(tasks, *map(column, keys.values()))
     return join_on(left, right, keys).drop(*cell, *cell.values())

@@ -6,7 +6,7 @@ function says otherwise.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tablecraft.functions.custom import apply_rows
@@ -31,7 +31,9 @@ CONSENT_RULES = {
     "not_zero": f"{CONSENT} IS DISTINCT FROM 0",
 }
 
-ConsentRule = str | Callable[[Row], bool]
+ConsentRule = str | Column | Callable[[Row], bool]
+
+_OWN_DEVICE_AND_TIME = {"serial_number": "owned", "sensor_reading_time": "time_stamp"}
 
 # A device with up to this many owners multiplies its rows too little to need another route.
 _FEW_OWNERS = 16
@@ -41,8 +43,11 @@ def filter_consent(customers: DataFrame, rule: ConsentRule = "not_null") -> Data
     """Keep the rows that give research consent.
 
     ``not_null`` requires a consent time. ``not_zero`` is the older rule, which rejects only a time
-    of 0 and so lets missing consent pass. A function is asked about each whole row.
+    of 0 and so lets missing consent pass. A rule of your own is a boolean column, such as one from
+    :func:`apply_row_batches`, or else a function that is asked about one row at a time.
     """
+    if isinstance(rule, Column):
+        return customers.where(rule)
     if callable(rule):
         return customers.where(apply_rows(rule, customers.columns, "boolean"))
     if rule not in CONSENT_RULES:
@@ -85,25 +90,21 @@ def training_pairs(device_rows: DataFrame, readings: DataFrame) -> DataFrame:
 
     Time alone decides, so different people can pair and the result grows with the square of the
     people active at once; the pairs of a crowded instant are spread over all tasks.
-    :func:`same_person_pairs` grows only with the rows.
+    In :func:`same_person_pairs` only one person's rows of an instant multiply.
     """
     return salted_join(device_rows, readings, {"sensor_reading_time": "time_stamp"})
 
 
-def _with_own_device(
-    customers: DataFrame, readings: DataFrame, device_rows: DataFrame
-) -> DataFrame:
-    """Each customer's readings beside the rows that their own device took at the same instant."""
-    return join_on(customers, readings, {"email": "user_email"}).join(
-        device_rows.withColumn("time_stamp", F.col("sensor_reading_time")),
-        ["serial_number", "time_stamp"],
-    )
+def _with_serial_number(readings: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each customer's readings with the serial number of their device, as ``owned``."""
+    owners = customers.select("email", F.col("serial_number").alias("owned"))
+    return join_on(readings, owners, {"user_email": "email"}).drop("email")
 
 
 def same_person_pairs(device_rows: DataFrame, readings: DataFrame, trusted: DataFrame) -> DataFrame:
     """Like :func:`training_pairs`, but phone and device must belong to one trusted customer."""
-    pairs = _with_own_device(trusted, readings, device_rows)
-    return pairs.select(*device_rows.columns, *readings.columns)
+    owned = _with_serial_number(readings, trusted)
+    return salted_join(device_rows, owned, _OWN_DEVICE_AND_TIME).drop("owned")
 
 
 def connected_readings(
@@ -111,13 +112,17 @@ def connected_readings(
 ) -> DataFrame:
     """Each email's first registration with the distinct readings that connect to it.
 
-    Consent plays no role. The inputs are made distinct before they meet, so copies never multiply,
-    and the customer's details are attached last, so they don't travel with every reading.
+    Consent plays no role. Readings that meet no device row are dropped first. Only the others are
+    made distinct and given their customer's details, so copies never multiply.
     """
     customers = first_registrations(registrations)
-    pairs = _with_own_device(customers, readings.distinct(), device_rows.distinct())
-    measured = pairs.select(*readings.columns, "distance_from_object")
-    return customers.join(measured.withColumnRenamed("user_email", "email"), "email")
+    to_device = {phone: device for device, phone in _OWN_DEVICE_AND_TIME.items()}
+    connected = join_exists(_with_serial_number(readings, customers), device_rows, to_device)
+    details = customers.drop("serial_number")
+    detailed = join_on(connected.distinct(), details, {"user_email": "email"})
+    pairs = salted_join(device_rows.distinct(), detailed, _OWN_DEVICE_AND_TIME)
+    measured = readings.drop("user_email").columns
+    return pairs.select(*customers.columns, *measured, "distance_from_object")
 
 
 def count_connected(

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablecraft.functions.custom import apply_batches, apply_row_batches, apply_scalar
 from tablecraft.operators.profile import top_k_by_count, value_counts
 from tablecraft.plans import clickstream
 from tablecraft.sources.tables import read_table
@@ -139,3 +140,35 @@ FROM listen_log
 WHERE song IS NOT NULL
 GROUP BY ALL
 """
+
+
+def custom_function_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event with three columns from Python functions: of a value, of a batch, and of rows."""
+    downgrade_page = clickstream.DOWNGRADE_PAGE
+
+    def utc_hour(epoch_ms):
+        return None if epoch_ms is None else epoch_ms // 3_600_000 % 24
+
+    def is_downgrade(pages):
+        return pages.eq(downgrade_page).fillna(False)
+
+    def is_identified(rows):
+        return rows.user_id.fillna("").ne("") & rows.session_id.notna()
+
+    return read_log(spark, data_dir).select(
+        "user_id",
+        "session_id",
+        "ts",
+        "page",
+        apply_scalar(utc_hour, "ts", skip_nulls=False).alias("hour_text"),
+        apply_batches(is_downgrade, "page", "int").alias("downgraded"),
+        apply_row_batches(is_identified, ["user_id", "session_id"], "boolean").alias("identified"),
+    )
+
+
+CUSTOM_FUNCTION_COLUMNS_SQL = """
+SELECT user_id, session_id, ts, page, hour(epoch_ms(ts))::VARCHAR AS hour_text,
+       (page IS NOT DISTINCT FROM 'Submit Downgrade')::INT AS downgraded,
+       coalesce(user_id, '') <> '' AND session_id IS NOT NULL AS identified
+FROM listen_log
+"""

@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tablecraft.operators.skew import salted_join, split_crowded
+from tablecraft.operators.skew import PAIRS_PER_CELL, plan_grids, salted_join, split_crowded
 from tablecraft.session import session_settings
 from tests.support import assert_rows, plan_of, rows_of
 
@@ -51,3 +51,12 @@ def test_a_join_without_crowded_keys_stays_plain(table):
     pairs = salted_join(left, right, {"k": "key"})
     assert_rows(pairs, [(1, 1), (1, 1)])
     assert "Union" not in plan_of(pairs)
+
+
+@pytest.mark.parametrize("partitions", ["64", "8000"])
+def test_a_grid_follows_its_key_and_not_the_cluster(spark, table, partitions):
+    schema = "k int, _left_rows bigint, _right_rows bigint"
+    sizes = table(schema, (1, 257, 257), (2, 256, 20_000), (3, 1000, 900), (4, 10**6, 1))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        grids = plan_grids(sizes, PAIRS_PER_CELL)
+    assert_rows(grids, [(2, 1, 52), (3, 4, 3), (4, 10, 1)])

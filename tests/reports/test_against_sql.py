@@ -27,4 +27,4 @@ def test_report(spark, data_dir, report):
     plan = plan_of(result)
     assert "CartesianProduct" not in plan
     assert "NestedLoopJoin" not in plan
-    assert ("EvalPython" in plan) == (report.__name__ == "custom_function_titles")
+    assert ("EvalPython" in plan) == report.__name__.startswith("custom_function_")

@@ -16,6 +16,7 @@ from datetime import date
 from tablecraft.plans import (
     churn,
     clickstream,
+    discovery,
     employees,
     exploration,
     finance,
@@ -53,8 +54,11 @@ JOBS = {
     "clean-employees": employees.run_clean_employees,
     "financial-report": finance.run_financial_report,
     "market-basket": market_basket.run_market_basket,
+    "normalize-order-lines": market_basket.run_normalize_order_lines,
+    "inferred-load": discovery.run_inferred_load,
     "weather-stack": restaurant_sales.run_weather_stack,
     "daily-sales": restaurant_sales.run_daily_sales,
+    "sales-by-city": restaurant_sales.run_city_exploration,
     "sales-model": restaurant_sales.run_sales_model,
     "price-model": housing.run_price_model,
     "luxury-model": housing.run_luxury_model,
@@ -66,6 +70,7 @@ JOBS = {
     "ingest-trusted-readings": sensors.ingest_trusted_readings,
     "merge-trusted-customers": sensors.merge_trusted_customers,
     "ingest-play-fact": plays.ingest_play_fact,
+    "stream-star-load": plays.stream_star_load,
     "count-hourly-plays": plays.count_hourly_plays,
 }
 

@@ -61,6 +61,20 @@ def equal_width_bin(
     return F.when(offset.isNotNull(), index).cast("int")
 
 
+def parsed_sql(text: str, data_type: str) -> str:
+    """SQL that reads the SQL expression ``text`` as a value of a type, or gives null.
+
+    Unlike a cast, it takes ``2.0`` for a whole number, and Java's ``12f`` or ``0x1p3`` for none.
+    """
+    cast = f"try_cast({text} AS {data_type})"
+    if data_type in ("tinyint", "smallint", "int", "bigint"):
+        exact = f"try_cast({text} AS decimal(38, 18))"
+        return f"coalesce({cast}, if({exact} % 1 = 0, try_cast({exact} AS {data_type}), NULL))"
+    if data_type in ("float", "double"):
+        return f"if({text} RLIKE '[xX]|[0-9.][dDfF]', NULL, {cast})"
+    return cast
+
+
 def double_literal(value: float) -> str:
     """SQL text for exactly this double."""
     return f"double('{float(value)!r}')"

@@ -5,28 +5,30 @@ or a run that stopped halfway is simply started again.
 
 Where devices spell a field differently from its column, ``landed_as`` maps the column to the field,
 as in ``{"time_stamp": "timeStamp"}``. Trusted and curated zones always use the column names.
+
+A landed record with a mistyped field is kept, with a null in its place. Each job stores the broken
+lines of its landing folder in ``quarantine``, by default that folder's name plus ``_quarantine``.
 """
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecraft.functions.columns import column, quoted
 from tablecraft.functions.dates import epoch_ms_to_timestamp
-from tablecraft.operators.joins import union_tagged
+from tablecraft.operators.joins import union_all, union_tagged
 from tablecraft.operators.profile import row_counts
 from tablecraft.plans import sensors
 from tablecraft.plans.sensors import CUSTOMER_SCHEMA, DEVICE_SCHEMA, READING_SCHEMA, ConsentRule
-from tablecraft.sources.catalog import create_database, external_table, publish_table
+from tablecraft.session import run_together
+from tablecraft.sources.catalog import create_database, external_table, landed_table, publish_table
 from tablecraft.sources.folders import require_apart, subfolder
-from tablecraft.sources.json_files import (
-    FieldNames,
-    as_written,
-    read_json_lines,
-    skipped_lines,
-    write_json_lines,
-)
+from tablecraft.sources.json_files import FieldNames, as_written, read_json_lines, write_json_lines
+from tablecraft.sources.quarantine import QUARANTINE_SCHEMA, quarantine_of, screen
+from tablecraft.sources.tables import as_struct
 
 
 class Zone(NamedTuple):
@@ -55,22 +57,37 @@ def zone_path(root: str, zone: str) -> str:
 
 
 def run_customer_trusted(
-    spark: SparkSession, registrations: str, output: str, landed_as: FieldNames = None
+    spark: SparkSession,
+    registrations: str,
+    output: str,
+    landed_as: FieldNames = None,
+    quarantine: str | None = None,
 ) -> DataFrame:
     """Keep each email's earliest registration, if it gives research consent."""
     require_apart(spark, output, registrations)
-    landed = read_json_lines(spark, registrations, CUSTOMER_SCHEMA, field_names=landed_as)
-    return write_json_lines(sensors.trusted_customers(landed), output)
+
+    def store(landed: DataFrame) -> DataFrame:
+        return write_json_lines(sensors.trusted_customers(landed), output)
+
+    return screen(spark, registrations, CUSTOMER_SCHEMA, store, landed_as, quarantine)
 
 
 def run_accelerometer_trusted(
-    spark: SparkSession, readings: str, customers: str, output: str, landed_as: FieldNames = None
+    spark: SparkSession,
+    readings: str,
+    customers: str,
+    output: str,
+    landed_as: FieldNames = None,
+    quarantine: str | None = None,
 ) -> DataFrame:
     """Keep the landed phone readings of trusted customers."""
     require_apart(spark, output, readings, customers)
-    landed = read_json_lines(spark, readings, READING_SCHEMA, field_names=landed_as)
-    trusted = read_json_lines(spark, customers, CUSTOMER_SCHEMA)
-    return write_json_lines(sensors.trusted_readings(landed, trusted), output)
+    trusted = read_json_lines(spark, customers, CUSTOMER_SCHEMA, strict=True)
+
+    def store(landed: DataFrame) -> DataFrame:
+        return write_json_lines(sensors.trusted_readings(landed, trusted), output)
+
+    return screen(spark, readings, READING_SCHEMA, store, landed_as, quarantine)
 
 
 def run_customer_curated(
@@ -78,19 +95,27 @@ def run_customer_curated(
 ) -> DataFrame:
     """Keep the trusted customers who have a trusted phone reading."""
     require_apart(spark, output, customers, readings)
-    trusted = read_json_lines(spark, customers, CUSTOMER_SCHEMA)
-    their_readings = read_json_lines(spark, readings, READING_SCHEMA)
+    trusted = read_json_lines(spark, customers, CUSTOMER_SCHEMA, strict=True)
+    their_readings = read_json_lines(spark, readings, READING_SCHEMA, strict=True)
     return write_json_lines(sensors.curated_customers(trusted, their_readings), output)
 
 
 def run_step_trainer_trusted(
-    spark: SparkSession, device_rows: str, customers: str, output: str, landed_as: FieldNames = None
+    spark: SparkSession,
+    device_rows: str,
+    customers: str,
+    output: str,
+    landed_as: FieldNames = None,
+    quarantine: str | None = None,
 ) -> DataFrame:
     """Keep the landed step-trainer rows of curated customers' devices."""
     require_apart(spark, output, device_rows, customers)
-    landed = read_json_lines(spark, device_rows, DEVICE_SCHEMA, field_names=landed_as)
-    curated = read_json_lines(spark, customers, CUSTOMER_SCHEMA)
-    return write_json_lines(sensors.trusted_device_rows(landed, curated), output)
+    curated = read_json_lines(spark, customers, CUSTOMER_SCHEMA, strict=True)
+
+    def store(landed: DataFrame) -> DataFrame:
+        return write_json_lines(sensors.trusted_device_rows(landed, curated), output)
+
+    return screen(spark, device_rows, DEVICE_SCHEMA, store, landed_as, quarantine)
 
 
 def run_training_curated(
@@ -98,8 +123,8 @@ def run_training_curated(
 ) -> DataFrame:
     """Pair trusted step-trainer rows and trusted phone readings of the same instant."""
     require_apart(spark, output, device_rows, readings)
-    devices = read_json_lines(spark, device_rows, DEVICE_SCHEMA)
-    phones = read_json_lines(spark, readings, READING_SCHEMA)
+    devices = read_json_lines(spark, device_rows, DEVICE_SCHEMA, strict=True)
+    phones = read_json_lines(spark, readings, READING_SCHEMA, strict=True)
     return write_json_lines(sensors.training_pairs(devices, phones), output)
 
 
@@ -121,8 +146,10 @@ def run_lakehouse(
 
     create_database(spark, database, root)
     for name, zone in ZONES.items():
-        schema = as_written(zone.schema, landed_as if name in LANDING_ZONES else None)
-        external_table(spark, f"{database}.{name}", schema, at[name], "json")
+        if name in LANDING_ZONES:
+            landed_table(spark, f"{database}.{name}", as_written(zone.schema, landed_as), at[name])
+        else:
+            external_table(spark, f"{database}.{name}", zone.schema, at[name], "json")
     return row_counts({name: spark.table(f"{database}.{name}") for name in ZONES}, "zone")
 
 
@@ -133,30 +160,55 @@ def run_consent_append(
     rule: ConsentRule = "not_zero",
     partition_by: Sequence[str] = (),
     landed_as: FieldNames = None,
+    quarantine: str | None = None,
 ) -> DataFrame:
     """Add every landed registration that passes a consent rule to a folder.
 
     A second run adds the rows again; ``streaming.sensors.ingest_consenting`` takes each file once.
     """
     require_apart(spark, output, registrations)
-    landed = read_json_lines(spark, registrations, CUSTOMER_SCHEMA, field_names=landed_as)
-    passed = sensors.filter_consent(landed, rule)
-    return write_json_lines(passed, output, append=True, partition_by=partition_by)
+
+    def store(landed: DataFrame) -> DataFrame:
+        passed = sensors.filter_consent(landed, rule)
+        return write_json_lines(passed, output, append=True, partition_by=partition_by)
+
+    return screen(spark, registrations, CUSTOMER_SCHEMA, store, landed_as, quarantine)
 
 
 def publish_readings(delivery: DataFrame, table: str, path: str) -> DataFrame:
     """Add phone readings to a table by UTC month, whose columns follow the deliveries."""
-    month = F.substring(epoch_ms_to_timestamp("time_stamp").cast("date").cast("string"), 1, 7)
-    by_month = delivery.withColumn("reading_month", month)
+    day = epoch_ms_to_timestamp("time_stamp").cast("date").cast("string")
+    by_month = delivery.withColumn("reading_month", F.left(day, F.length(day) - len("-dd")))
     return publish_table(by_month, table, path, ["reading_month"])
 
 
+def _read_json_delivery(spark: SparkSession, path: str) -> DataFrame:
+    """The columns that a delivery brings: known ones in their declared types, others as inferred.
+
+    JSON doesn't tell 1 from 1.0, so unknown whole numbers become doubles if that is exact.
+    """
+    inferred = read_json_lines(spark, path, strict=True)
+    known = {field.name: field.dataType.simpleString() for field in as_struct(READING_SCHEMA)}
+    types = {name: known.get(name, own) for name, own in inferred.dtypes} | {"time_stamp": "bigint"}
+    if whole := [name for name, own in types.items() if own == "bigint" and name not in known]:
+        exact = inferred.agg(*(F.every(column(name).between(-(2**53), 2**53)) for name in whole))
+        types |= {name: "double" for name, fits in zip(whole, exact.first()) if fits}
+    schema = ", ".join(f"{quoted(name)} {types[name]}" for name in known | types if name in types)
+    return read_json_lines(spark, path, schema, strict=True)
+
+
 def run_publish_readings(
     spark: SparkSession, delivery: str, table: str, path: str, file_format: str = "json"
 ) -> DataFrame:
-    """Add a folder of phone readings to a catalog table, with whatever columns it brings."""
+    """Add a folder of phone readings to a catalog table, with whatever columns it brings.
+
+    No value is changed: a delivery that is damaged or doesn't fit the table's types adds nothing.
+    """
     require_apart(spark, path, delivery)
-    rows = spark.read.load(delivery, file_format, recursiveFileLookup=True, mode="FAILFAST")
+    if file_format == "json":
+        rows = _read_json_delivery(spark, delivery)
+    else:
+        rows = spark.read.load(delivery, file_format, recursiveFileLookup=True, mergeSchema=True)
     return publish_readings(rows, table, path)
 
 
@@ -174,18 +226,38 @@ def run_lake_sql(
     their readings.
     """
     external_table(spark, customer_table, CUSTOMER_SCHEMA, customers)
-    external_table(spark, reading_table, READING_SCHEMA, readings, "json")
+    landed_table(spark, reading_table, READING_SCHEMA, readings)
     side_by_side = f"SELECT * FROM {customer_table} JOIN {reading_table} ON email = user_email"
     return spark.sql(sql or side_by_side)
 
 
+def _account(stored: DataFrame, quarantined: DataFrame | None = None) -> DataFrame:
+    """One row: a zone's ``stored_rows``, their ``null_values`` and its ``quarantined_lines``."""
+    nulls = sum(column(name).isNull().cast("int") for name in stored.columns)
+    rows = [stored.select(nulls.alias("nulls"))] + ([] if quarantined is None else [quarantined])
+    return union_all(rows).agg(
+        F.count("nulls").alias("stored_rows"),
+        F.zeroifnull(F.sum("nulls")).alias("null_values"),
+        F.count_if(F.isnull("nulls")).alias("quarantined_lines"),
+    )
+
+
 def run_quarantine(spark: SparkSession, root: str, landed_as: FieldNames = None) -> DataFrame:
-    """Copy the landed lines that the zone jobs skip to the folder ``quarantine`` of a lake.
+    """Screen a lake's landing folders, build the trusted customers and account for every line.
 
-    Each ``line`` comes with its ``zone`` and ``file``, which shows what to ask for again.
+    Each folder's sound records replace ``screened/<zone>``, and its broken lines, with their files,
+    replace its quarantine. Returns each zone's stored rows, null values and quarantined lines.
     """
-    skipped = {
-        name: skipped_lines(spark, zone_path(root, name), ZONES[name].schema, landed_as)
-        for name in LANDING_ZONES
-    }
-    return write_json_lines(union_tagged(skipped, "zone"), subfolder(root, "quarantine"))
+
+    def screen_zone(name: str) -> tuple[DataFrame, DataFrame]:
+        landing = zone_path(root, name)
+        store = partial(write_json_lines, path=subfolder(root, "screened", name))
+        stored = screen(spark, landing, ZONES[name].schema, store, landed_as)
+        broken = read_json_lines(spark, quarantine_of(landing), QUARANTINE_SCHEMA, strict=True)
+        return stored, broken
+
+    screened = run_together(spark, [partial(screen_zone, name) for name in LANDING_ZONES])
+    zones = dict(zip(LANDING_ZONES, screened))
+    trusted = sensors.trusted_customers(zones["customer_landing"][0])
+    zones["customer_trusted"] = (write_json_lines(trusted, zone_path(root, "customer_trusted")),)
+    return union_tagged({name: _account(*tables) for name, tables in zones.items()}, "zone")

@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.functions.dates import parse_date
-from tablecraft.functions.numbers import finite
+from tablecraft.functions.numbers import finite, parsed_sql
 from tablecraft.functions.text import collapse_whitespace, digits_only, strip_text, title_text
 from tablecraft.operators.ordering import first_per_key
 from tablecraft.operators.profile import row_counts
 from tablecraft.session import run_together
 from tablecraft.sources.csv_files import read_csv, write_csv
-from tablecraft.sources.folders import qualified, require_apart, subfolder
-from tablecraft.sources.json_files import parse_json_objects, read_json_texts, write_json_lines
-from tablecraft.sources.scratch import cached, cut_lineage
+from tablecraft.sources.folders import qualified, require_apart, rewrite_in_place, subfolder
+from tablecraft.sources.json_files import parse_json_objects, write_json_lines
+from tablecraft.sources.json_texts import read_json_texts
+from tablecraft.sources.scratch import cached
 
 TEXT_SCHEMA = "doc_no bigint, body string"
 
@@ -73,7 +74,7 @@ def transactions(documents: DataFrame) -> DataFrame:
         "customer.customer_id",
         parse_date("transaction_date").alias("transaction_date"),
         "shipping_method",
-        finite(F.col("total_amount").try_cast("double")).alias("total_amount"),
+        finite(F.expr(parsed_sql("total_amount", "double"))).alias("total_amount"),
     )
 
 
@@ -90,8 +91,8 @@ def transaction_items(documents: DataFrame) -> DataFrame:
         "line_no",
         "transaction_id",
         "entry.product_id",
-        F.col("entry.quantity").try_cast("int").alias("quantity"),
-        finite(F.col("entry.price").try_cast("double")).alias("price"),
+        F.expr(parsed_sql("entry.quantity", "int")).alias("quantity"),
+        finite(F.expr(parsed_sql("entry.price", "double"))).alias("price"),
     )
 
 
@@ -118,7 +119,7 @@ def customers(documents: DataFrame) -> DataFrame:
 
 
 def clean_contacts(contacts: DataFrame) -> DataFrame:
-    """Standardize ids, names, emails, phones and addresses. Cleaning again changes nothing."""
+    """Standardize ids, names, emails, phones and addresses; other columns pass through."""
     return contacts.withColumns(
         {
             "customer_id": strip_text("customer_id"),
@@ -160,11 +161,19 @@ def run_normalize_transactions(
     return row_counts(dict(zip(writes, stored)), "output_name")
 
 
-def run_clean_contacts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Clean a customers CSV, in place unless another folder is given."""
-    cleaned = clean_contacts(read_csv(spark, source))
+def run_clean_contacts(
+    spark: SparkSession, source: str, output: str | None = None, line_breaks: bool = True
+) -> DataFrame:
+    """Clean a customers CSV, in place unless another folder is given.
+
+    In place, the original is kept beside the cleaned folder, and a stopped run can be repeated.
+    """
+
+    def clean_into(path: str) -> DataFrame:
+        return write_csv(clean_contacts(read_csv(spark, source, line_breaks=line_breaks)), path)
+
     if output is None or qualified(spark, output) == qualified(spark, source):
-        # The cleaned rows must be stored safely before the files they came from are replaced.
-        return write_csv(cut_lineage(cleaned), source)
+        rewrite_in_place(spark, source, clean_into)
+        return read_csv(spark, source)
     require_apart(spark, output, source)
-    return write_csv(cleaned, output)
+    return clean_into(output)

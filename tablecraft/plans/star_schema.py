@@ -37,6 +37,10 @@ TABLE_SCHEMAS = {
     """,
 }
 
+# The fields without which a source would load as nothing but rejects or unmatched plays.
+PLAY_FIELDS = ["user_id", "session_id", "ts", "page"]
+SONG_FIELDS = ["song_id", "title", "artist_id", "artist_name", "duration"]
+
 # The columns that a stored row must have. The first is the table's key.
 REQUIRED_COLUMNS = {
     "songplays": ["play_id", "user_id"],

@@ -1,4 +1,8 @@
-"""Loading the music warehouse: in full, by run date, or listener by listener."""
+"""Loading the music warehouse: in full, by run date, or listener by listener.
+
+Where a source spells its fields differently, ``log_fields`` and ``song_fields`` map columns to
+them, as in ``{"user_id": "userId"}``, or list a JSON path for each column.
+"""
 
 import hashlib
 from collections.abc import Callable, Mapping, Sequence
@@ -9,20 +13,22 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecraft.functions.columns import lookup
 from tablecraft.functions.keys import numeric_id
 from tablecraft.operators.cleaning import drop_missing, is_incomplete
-from tablecraft.operators.ordering import merge_first_per_key
+from tablecraft.operators.merging import MergedTable
 from tablecraft.operators.profile import row_counts
 from tablecraft.operators.quality import Check, outcome_table, require_checks
 from tablecraft.plans import star_schema
 from tablecraft.plans.clickstream import LOG_SCHEMA
-from tablecraft.plans.star_schema import REQUIRED_COLUMNS, TABLE_SCHEMAS
+from tablecraft.plans.star_schema import PLAY_FIELDS, REQUIRED_COLUMNS, SONG_FIELDS, TABLE_SCHEMAS
 from tablecraft.session import run_together
 from tablecraft.sources import catalog
 from tablecraft.sources.folders import qualified, subfolder
-from tablecraft.sources.json_files import read_json_lines
+from tablecraft.sources.json_files import Fields
 from tablecraft.sources.snapshots import SnapshotTable
-from tablecraft.sources.staging import RUN_DATE, dropped_dates, stage_json
+from tablecraft.sources.staging import RUN_DATE, dropped_dates, read_records, stage_json
+from tablecraft.sources.tables import measured_while
 
 FACT = "songplays"
 
@@ -75,10 +81,7 @@ class Warehouse:
         run_together(self.spark, [partial(declare_one, name) for name in names])
 
     def stage_events(
-        self,
-        log_template: str,
-        run_dates: Sequence[date] | None = None,
-        json_paths: Sequence[str] | None = None,
+        self, log_template: str, run_dates: Sequence[date] | None = None, fields: Fields = None
     ) -> DataFrame:
         """Replace the staged events by the log drops of those dates, or of all dates."""
         return stage_json(
@@ -86,13 +89,15 @@ class Warehouse:
             self.table("staging_events"),
             log_template,
             run_dates,
-            json_paths=json_paths,
+            fields=fields,
+            required=PLAY_FIELDS,
             parsers={"user_id": numeric_id},
         )
 
-    def stage_songs(self, songs: str) -> DataFrame:
+    def stage_songs(self, songs: str, fields: Fields = None) -> DataFrame:
         """Replace the staged catalog by the song records of a folder."""
-        return stage_json(self.spark, self.table("staging_songs"), songs)
+        table = self.table("staging_songs")
+        return stage_json(self.spark, table, songs, fields=fields, required=SONG_FIELDS)
 
     def replace_dimension(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` a dimension's whole content, and return it as stored."""
@@ -121,20 +126,26 @@ def key_checks(tables: Mapping[str, str]) -> list[Check]:
 
 
 def _stage(
-    warehouse: Warehouse, log_template: str, songs: str, **event_options
+    warehouse: Warehouse,
+    log_template: str,
+    songs: str,
+    log_fields: Fields,
+    song_fields: Fields,
+    run_dates: Sequence[date] | None = None,
 ) -> dict[str, DataFrame]:
     """Stage both sources and return the candidate rows that they give."""
     events, song_catalog = run_together(
         warehouse.spark,
         [
-            partial(warehouse.stage_events, log_template, **event_options),
-            partial(warehouse.stage_songs, songs),
+            partial(warehouse.stage_events, log_template, run_dates, log_fields),
+            partial(warehouse.stage_songs, songs, song_fields),
         ],
     )
     return star_schema.keyed_tables(events, song_catalog)
 
 
-def _loadable(candidates: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def loadable(candidates: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Each table's candidate rows without those that lack a required column."""
     return {name: drop_missing(rows, REQUIRED_COLUMNS[name]) for name, rows in candidates.items()}
 
 
@@ -144,31 +155,37 @@ def run_star_load(
     songs: str,
     location: str,
     database: str = "music",
-    json_paths: Sequence[str] | None = None,
+    log_fields: Fields = None,
+    song_fields: Fields = None,
 ) -> DataFrame:
     """Rebuild the whole warehouse from all log drops and the song folder, then check its keys.
 
-    Rows that lack a required column are kept out. Returns each table's ``loaded_rows`` and
-    ``rejected_rows``, counted only if the result is used.
+    Rows that lack a required column are counted as they are kept out. Returns each table's
+    ``loaded_rows`` and ``rejected_rows``.
     """
     warehouse = Warehouse(spark, location, database)
     warehouse.recreate()
-    candidates = _stage(warehouse, log_template, songs, json_paths=json_paths)
-    rows = _loadable(candidates)
-    catalog.load_fact(rows.pop(FACT), warehouse.table(FACT))
-    rows["time"] = star_schema.time_dimension(warehouse.read(FACT))
-    run_together(spark, [partial(warehouse.replace_dimension, *table) for table in rows.items()])
+    candidates = _stage(warehouse, log_template, songs, log_fields, song_fields)
+    candidates[FACT] = candidates[FACT].hint("rebalance", RUN_DATE)
+
+    def write(name: str, rows: DataFrame) -> None:
+        rows = drop_missing(rows, REQUIRED_COLUMNS[name])
+        if name == FACT:
+            catalog.load_fact(rows, warehouse.table(FACT))
+            name, rows = "time", star_schema.time_dimension(warehouse.read(FACT))
+        warehouse.replace_dimension(name, rows)
+
+    def load(name: str, rows: DataFrame) -> int:
+        rejects = F.count_if(is_incomplete(rows, REQUIRED_COLUMNS[name]))
+        return measured_while(rows, rejects, partial(write, name))[1]
+
+    rejected = run_together(spark, [partial(load, *table) for table in candidates.items()])
     warehouse.require_keys()
 
     stored = {name: warehouse.read(name) for name in TABLE_SCHEMAS}
-    rejected = {
-        name: df.where(is_incomplete(df, REQUIRED_COLUMNS[name])) for name, df in candidates.items()
-    }
-    return (
-        row_counts(stored, "table_name", "loaded_rows")
-        .join(row_counts(rejected, "table_name", "rejected_rows"), "table_name", "left")
-        .fillna(0)
-    )
+    rejected_rows = F.zeroifnull(lookup("table_name", dict(zip(candidates, rejected))))
+    counts = row_counts(stored, "table_name", "loaded_rows")
+    return counts.withColumn("rejected_rows", rejected_rows.cast("bigint"))
 
 
 def run_star_backfill(
@@ -179,7 +196,8 @@ def run_star_backfill(
     first_date: date,
     last_date: date | None = None,
     database: str = "music",
-    json_paths: Sequence[str] | None = None,
+    log_fields: Fields = None,
+    song_fields: Fields = None,
 ) -> DataFrame:
     """Load the log drops of one date or a range, replacing only those dates' fact rows.
 
@@ -192,8 +210,7 @@ def run_star_backfill(
         raise FileNotFoundError(f"{log_template} has no drop from {first_date} to {last_date}")
     warehouse = Warehouse(spark, location, database)
     warehouse.create(*TABLE_SCHEMAS)
-    candidates = _stage(warehouse, log_template, songs, run_dates=run_dates, json_paths=json_paths)
-    rows = _loadable(candidates)
+    rows = loadable(_stage(warehouse, log_template, songs, log_fields, song_fields, run_dates))
     catalog.replace_dates(rows.pop(FACT), warehouse.table(FACT), RUN_DATE, run_dates)
     loaded = warehouse.read(FACT).where(F.col(RUN_DATE).isin(run_dates))
     rows["time"] = star_schema.time_dimension(loaded)
@@ -232,23 +249,31 @@ def daily_fact_summary(fact: DataFrame) -> DataFrame:
     )
 
 
+def current_listeners(spark: SparkSession, path: str) -> MergedTable:
+    """The table that holds each listener as of their latest play."""
+    recency = ["last_ts", "last_item", "plan_level", "first_name", "last_name", "gender"]
+    base = SnapshotTable(spark, path, CURRENT_LISTENER_SCHEMA)
+    return MergedTable(base, ["user_id"], recency, latest=True)
+
+
+def listener_rows(events: DataFrame) -> DataFrame:
+    """What each play of a known listener says about them, as rows for :func:`current_listeners`."""
+    known = drop_missing(star_schema.typed_plays(events), ["user_id"])
+    return known.withColumnsRenamed({"ts": "last_ts", "item_in_session": "last_item"})
+
+
 def upsert_listeners(events: DataFrame, path: str) -> DataFrame:
-    """Merge a batch into the table that holds each listener as of their latest play.
+    """Merge a batch into :func:`current_listeners`, writing only the listeners that it changes.
 
     An older play never overwrites a newer one, so batches may come in any order and more than once.
     """
-    table = SnapshotTable(events.sparkSession, path, CURRENT_LISTENER_SCHEMA)
-    stored = table.read()
-    arrived = (
-        drop_missing(star_schema.typed_plays(events), ["user_id"])
-        .withColumnsRenamed({"ts": "last_ts", "item_in_session": "last_item"})
-        .select(*stored.columns)
-    )
-    recency = ["last_ts", "last_item", "plan_level", "first_name", "last_name", "gender"]
-    current = merge_first_per_key(stored, arrived, ["user_id"], recency, latest=True)
-    return table.replace(current).drop("last_item")
+    table = current_listeners(events.sparkSession, path)
+    table.add(table.contest(listener_rows(events)).winners)
+    return table.read().drop("last_item")
 
 
-def run_listener_upsert(spark: SparkSession, log: str, table: str) -> DataFrame:
+def run_listener_upsert(
+    spark: SparkSession, log: str, table: str, log_fields: Fields = None
+) -> DataFrame:
     """Merge the plays of a JSON Lines log folder into the table of current listeners."""
-    return upsert_listeners(read_json_lines(spark, log, LOG_SCHEMA, strict=True), table)
+    return upsert_listeners(read_records(spark, [log], LOG_SCHEMA, log_fields, PLAY_FIELDS), table)

@@ -8,13 +8,14 @@ from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
 from tablecraft.functions.columns import column, quoted
+from tablecraft.functions.numbers import parsed_sql
 from tablecraft.session import run_together
 from tablecraft.sources.folders import glob, qualified, subfolder
-from tablecraft.sources.json_files import LINES_OPTIONS
-from tablecraft.sources.tables import Schema, as_struct, small_table
+from tablecraft.sources.json_files import LINES_OPTIONS, as_text
+from tablecraft.sources.tables import Schema, as_struct, replace_partitions, small_table
 
 logger = logging.getLogger(__name__)
 
@@ -94,6 +95,20 @@ def external_table(
         _recover_partitions(spark, name, location)
 
 
+def landed_table(spark: SparkSession, name: str, schema: Schema, path: str) -> None:
+    """Name a folder of unchecked JSON Lines, so that a mistyped field is null and its record stays.
+
+    The name is that of a view, which types the columns of a table of texts called ``<name>_text``.
+    """
+    struct = as_struct(schema)
+    external_table(spark, f"{name}_text", as_text(struct.names), path, "json")
+    typed = (
+        f"{parsed_sql(quoted(field.name), field.dataType.simpleString())} AS {quoted(field.name)}"
+        for field in struct
+    )
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(typed)} FROM {name}_text")
+
+
 def _recover_partitions(spark: SparkSession, name: str, location: str) -> None:
     if glob(spark, location):
         spark.catalog.recoverPartitions(name)
@@ -149,20 +164,29 @@ def replace_dates(df: DataFrame, table: str, partition: str, dates: Collection[d
     """Make ``df`` the whole content of those dates' partitions, and leave the others alone."""
     spark = df.sparkSession
     location = table_location(spark, table)
-    stored = {row.partition for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
-    emptied = {day for day in dates if f"{partition}={day}" in stored}
-    if emptied:
-        emptied -= {row[0] for row in df.select(column(partition)).distinct().collect()}
-
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(partition).parquet(location)
-    # A dynamic overwrite touches only the partitions for which it has rows.
-    for day in emptied:
-        nothing = df.drop(partition).limit(0)
-        nothing.write.mode("overwrite").parquet(subfolder(location, f"{partition}={day}"))
+    replace_partitions(df, location, partition, dates)
     _recover_partitions(spark, table, location)
 
 
+def _in_stored_types(df: DataFrame, stored: StructType) -> DataFrame:
+    """A delivery cast to the types that a table has. It is an error if that changes any value."""
+    types = {field.name.lower(): field.dataType.simpleString() for field in stored}
+    casts = {
+        name: column(name).try_cast(types[name.lower()])
+        for name, own in df.dtypes
+        if types.get(name.lower(), own) != own
+    }
+    tests = {
+        name: F.bool_or(~casts[name].try_cast(own).eqNullSafe(column(name)))
+        for name, own in df.dtypes
+        if name in casts
+    }
+    changed = df.agg(*tests.values()).first() if tests else ()
+    if lossy := {name: types[name.lower()] for name, loses in zip(tests, changed) if loses}:
+        raise ValueError(f"the delivery has values that the stored types cannot hold: {lossy}")
+    return df.withColumns(casts)
+
+
 def publish_table(
     df: DataFrame, name: str, path: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -170,14 +194,16 @@ def publish_table(
 
     The first delivery creates the table. Later ones match columns by name and may add columns and
     partitions; a column that a delivery lacks is null in its rows. No stored file is rewritten.
+    A delivery with a value that its column's stored type cannot hold is refused as a whole.
     """
     spark = df.sparkSession
     schema = df.schema
     if not spark.catalog.tableExists(name) and glob(spark, subfolder(path, "[^_.]*")):
         # The catalog has forgotten the table, and earlier deliveries may have had more columns.
         stored = spark.read.parquet(path, mergeSchema=True).drop(*partition_by)
-        schema = stored.unionByName(df, allowMissingColumns=True).schema
+        schema = stored.unionByName(df.drop(*stored.columns), allowMissingColumns=True).schema
     external_table(spark, name, schema, path, partition_by=partition_by)
+    df = _in_stored_types(df, spark.table(name).schema)
 
     known = {existing.lower() for existing in spark.table(name).columns}
     if added := [field for field in df.schema if field.name.lower() not in known]:
@@ -188,7 +214,9 @@ def publish_table(
         column(wanted) if wanted.lower() in delivered else F.lit(None).alias(wanted)
         for wanted in spark.table(name).columns
     ]
-    _insert(df.select(*by_position), name, overwrite=False)
+    rows = df.select(*by_position)
+    # Otherwise every task would write a small file into every partition.
+    _insert(rows.hint("rebalance", *partition_by) if partition_by else rows, name, overwrite=False)
     return spark.table(name)
 
 

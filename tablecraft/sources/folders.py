@@ -1,6 +1,8 @@
 """Paths on whichever file system the session is configured for: local, HDFS or an object store."""
 
 import posixpath
+import uuid
+from collections.abc import Callable
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -47,3 +49,27 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file; fails if it exists."""
     file_system, location = _resolve(spark, path)
     file_system.create(location, False).close()
+
+
+def _rename(spark: SparkSession, old: str, new: str) -> None:
+    file_system, location = _resolve(spark, old)
+    if not file_system.rename(location, _resolve(spark, new)[1]):
+        raise OSError(f"could not rename {old} to {new}")
+
+
+def rewrite_in_place(spark: SparkSession, path: str, write: Callable[[str], object]) -> None:
+    """Put a folder that ``write`` makes from ``path`` in its place, without a moment of risk.
+
+    The folder is written beside the original, which is then kept as ``<path>.<id>.original``.
+    Nothing is deleted, and a swap that an earlier run left half done is completed first.
+    """
+    path = qualified(spark, path)
+    if not glob(spark, path):
+        for ready in glob(spark, f"{path}.*.new"):
+            if glob(spark, f"{ready.removesuffix('.new')}.original"):
+                _rename(spark, ready, path)
+
+    beside = f"{path}.{uuid.uuid4().hex[:16]}"
+    write(f"{beside}.new")
+    _rename(spark, path, f"{beside}.original")
+    _rename(spark, f"{beside}.new", path)

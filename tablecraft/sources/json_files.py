@@ -1,26 +1,40 @@
-"""JSON Lines folders, files that hold one JSON array, and JSON text that may be damaged."""
+"""JSON Lines folders, and JSON text that may be damaged.
+
+Only broken syntax makes a record malformed. A field that cannot be read as its type costs that one
+value, because the rest of the record may matter: a refusal of consent, for instance.
+"""
 
 import logging
+import secrets
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
-from tablecraft.functions.columns import column
-from tablecraft.sources.scratch import cut_lineage
-from tablecraft.sources.tables import Schema, as_struct, broadcast_if_small, small_table
+from tablecraft.functions.columns import column, quoted
+from tablecraft.functions.numbers import parsed_sql
+from tablecraft.sources.tables import Schema, as_struct
 
 logger = logging.getLogger(__name__)
 
 # For each column that the files spell differently, the name of its JSON field.
 FieldNames = Mapping[str, str] | None
+# Those names, or else one path such as ``$.user.id`` for each column.
+Fields = Mapping[str, str] | Sequence[str] | None
 
-# How lake folders are read, by jobs and by the tables that name them.
+# How the tables that name JSON Lines folders read them.
 LINES_OPTIONS = {"recursiveFileLookup": "true", "mode": "DROPMALFORMED"}
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# A field name that no text can know.
+_SEAL = f"_{secrets.token_hex(8)}"
+
+
+def as_text(names: Sequence[str]) -> StructType:
+    """A schema that reads each of these fields as text, which any JSON value can be."""
+    return StructType([StructField(name, StringType()) for name in names])
 
 
 def as_written(schema: Schema, field_names: FieldNames) -> StructType:
@@ -30,6 +44,15 @@ def as_written(schema: Schema, field_names: FieldNames) -> StructType:
     return StructType([StructField(spelled.get(f.name, f.name), f.dataType) for f in fields])
 
 
+def fields_at_paths(
+    record: Column, names: Sequence[str], paths: Sequence[str]
+) -> dict[str, Column]:
+    """By column name, the text that a variant holds at that column's JSON path."""
+    if len(paths) != len(names):
+        raise ValueError(f"{len(paths)} JSON paths were given for {len(names)} columns")
+    return {name: F.variant_get(record, path, "string") for name, path in zip(names, paths)}
+
+
 def read_json_lines(
     spark: SparkSession,
     path: str | list[str],
@@ -42,28 +65,19 @@ def read_json_lines(
     """Read one record per line, inferring the schema in an extra pass if none is given.
 
     Field names are case-sensitive; ``field_names`` says where they differ from the schema's.
-    ``nested`` reads every subfolder; turn it off to read ``column=value`` folders as partitions.
-    Malformed lines are skipped, or fail the read if ``strict``.
+    Malformed lines are skipped and mistyped fields are null. A ``strict`` read fails on either, and
+    is faster. Turn ``nested`` off in it to read ``column=value`` folders as partitions.
     """
-    reader = spark.read.options(**LINES_OPTIONS).option("recursiveFileLookup", nested)
-    if strict:
-        reader = reader.option("mode", "FAILFAST")
+    if schema is not None and not strict:
+        records = read_json_tolerant(spark, path, schema, field_names, drop_malformed=True)
+        return records.drop("corrupt_body", "malformed")
+    mode = "FAILFAST" if strict else "DROPMALFORMED"
+    reader = spark.read.options(recursiveFileLookup=nested, mode=mode)
     if not field_names:
         return reader.json(path, schema)
     return reader.json(path, as_written(schema, field_names)).toDF(*as_struct(schema).names)
 
 
-def skipped_lines(
-    spark: SparkSession, path: str, schema: Schema, field_names: FieldNames = None
-) -> DataFrame:
-    """The ``file`` and ``line`` of what :func:`read_json_lines` skips: damaged or mistyped text."""
-    lines = spark.read.text(path, recursiveFileLookup=True)
-    fields = as_written(schema, field_names).add("_skipped", "string")
-    record = F.from_json("value", fields, {"columnNameOfCorruptRecord": "_skipped"})
-    skipped = lines.where(record["_skipped"].isNotNull())
-    return skipped.select("_metadata.file_path", "value").toDF("file", "line")
-
-
 def write_json_lines(
     df: DataFrame, path: str, *, append: bool = False, partition_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -74,75 +88,95 @@ def write_json_lines(
     return stored.select(*map(column, df.columns)) if partition_by else stored
 
 
-def read_json_texts(spark: SparkSession, path: str, *, arrays: bool = False) -> DataFrame:
-    """The unparsed records below a folder: ``body``, and ``doc_no`` from 1 in file and line order.
-
-    With ``arrays`` each file holds one JSON array and is read by one task; a file that isn't an
-    array counts as one record. Records are numbered without a sort: each file split is counted,
-    and only those counts, one per split that Spark has already listed, are added up.
-    """
-    files = spark.read.text(path, wholetext=arrays, recursiveFileLookup=True)
-    body = F.col("value")
-    if arrays:
-        body = F.explode(
-            F.coalesce(F.from_json(body, "array<string>", _STRICT_JSON), F.array(body))
-        )
-    split = ["file_path", "file_block_start"]
-    records = files.select(*(f"_metadata.{part}" for part in split), body.alias("body"))
-    # How files are split depends on the number of executors, so a second scan could differ.
-    records = cut_lineage(records.withColumn("serial", F.monotonically_increasing_id()))
-
-    counted = records.groupBy(*split).agg(
-        F.min("serial").alias("first"), F.count("*").alias("size")
-    )
-    splits = sorted(counted.collect())
-    starts = accumulate((part.size for part in splits), initial=1)
-    shifts = small_table(
-        spark,
-        [(*part[:2], start - part.first) for part, start in zip(splits, starts)],
-        "file_path string, file_block_start bigint, shift bigint",
-    )
-    shifts = broadcast_if_small(shifts, sum(len(part.file_path) + 16 for part in splits))
-    doc_no = F.col("serial") + F.col("shift")
-    return records.join(shifts, split).select(doc_no.alias("doc_no"), "body")
+def _typed(text: str, data_type: DataType) -> Column:
+    """The value that the SQL expression ``text`` spells, or null."""
+    if isinstance(data_type, (ArrayType, MapType, StructType)):
+        opening = "[" if isinstance(data_type, ArrayType) else "{"
+        return F.from_json(F.when(F.expr(text).startswith(opening), F.expr(text)), data_type)
+    return F.expr(parsed_sql(text, data_type.simpleString()))
 
 
 def parse_json_objects(
-    df: DataFrame, text: str, schema: Schema, *, drop_malformed: bool = False
+    df: DataFrame,
+    text: str,
+    schema: Schema,
+    field_names: FieldNames = None,
+    *,
+    drop_malformed: bool = False,
 ) -> DataFrame:
-    """Add the fields of ``schema``, parsed from the column ``text``, and a flag ``malformed``.
+    """Add a flag ``malformed`` and the fields of ``schema``, parsed from the column ``text``.
 
-    A text is malformed unless it is exactly one complete JSON object, and then all its fields are
-    null. An absent or mistyped field is null without making the text malformed.
+    A text is malformed unless it is exactly one complete JSON object, whatever the schema, and then
+    all its fields are null. An absent or mistyped field is null. Of repeated keys the last counts.
     """
-    fields = as_struct(schema)
-    # from_json stops after the first value and would overlook whatever follows it. Inside an
-    # envelope, the closing field is reached only if nothing does.
+    written = as_written(schema, field_names).names
+    # from_json stops after the first value and would overlook whatever follows it. In this
+    # envelope the seal is the second element only if the text is exactly one value.
     envelope = F.from_json(
-        F.concat(F.lit('{"_values":['), column(text), F.lit('],"_closed":true}')),
-        as_struct("_closed boolean, _odd string").add("_values", ArrayType(fields)),
-        {**_STRICT_JSON, "columnNameOfCorruptRecord": "_odd"},
+        F.concat(F.lit(f'{{"{_SEAL}":['), column(text), F.lit(f',{{"{_SEAL}":""}}]}}')),
+        as_text(["_broken"]).add(_SEAL, ArrayType(as_text([*written, _SEAL]))),
+        {**STRICT_JSON, "columnNameOfCorruptRecord": "_broken"},
     )
     # Behind a generator the text is parsed once; in a projection each filter would parse it again.
     opened = df.select("*", F.inline(F.array(envelope)))
-
-    record = F.get("_values", 0)
-    # A mistyped field and a syntax error both leave a text odd. A second parser tells them apart.
-    well_formed = F.col("_odd").isNull() | F.try_parse_json(column(text)).isNotNull()
-    complete = F.col("_closed") & (F.size("_values") == 1) & record.isNotNull() & well_formed
-    flagged = opened.withColumn("malformed", ~complete.eqNullSafe(True))
-    parsed = flagged.select(
-        *map(column, df.columns),
-        "malformed",
-        *(F.when(~F.col("malformed"), record[name]).alias(name) for name in fields.names),
+    sealed = F.col("_broken").isNull() & F.get(_SEAL, 1)[_SEAL].isNotNull()
+    records = opened.withColumn("_record", F.when(sealed, F.get(_SEAL, 0)))
+    values = (
+        _typed(f"_record.{quoted(name)}", field.dataType).alias(field.name)
+        for name, field in zip(written, as_struct(schema))
     )
+    malformed = F.isnull("_record").alias("malformed")
+    parsed = records.select(*map(column, df.columns), malformed, *values)
     return parsed.where(~F.col("malformed")) if drop_malformed else parsed
 
 
+def parse_lines(lines: DataFrame, schema: Schema, fields: Fields = None) -> DataFrame:
+    """Text files, or a stream of them, as ``file``, ``line``, ``malformed`` and typed fields.
+
+    Blank lines are no records.
+    """
+    texts = lines.where(F.btrim("value", F.lit(" \t")) != "")
+    texts = texts.select("_metadata.file_path", "value").toDF("file", "line")
+    if not isinstance(fields, Sequence):
+        return parse_json_objects(texts, "line", schema, fields)
+
+    struct = as_struct(schema)
+    judged = parse_json_objects(texts, "line", StructType())
+    judged = judged.withColumn("_record", F.when(~F.col("malformed"), F.try_parse_json("line")))
+    found = judged.withColumns(fields_at_paths(F.col("_record"), struct.names, fields))
+    typed = {field.name: _typed(quoted(field.name), field.dataType) for field in struct}
+    return found.withColumns(typed).drop("_record")
+
+
 def read_json_tolerant(
-    spark: SparkSession, path: str, schema: Schema, *, drop_malformed: bool = False
+    spark: SparkSession,
+    path: str | list[str],
+    schema: Schema,
+    fields: Fields = None,
+    *,
+    drop_malformed: bool = False,
 ) -> DataFrame:
     """Read nested JSON Lines folders, keeping each malformed line's text in ``corrupt_body``."""
-    lines = spark.read.text(path, recursiveFileLookup=True).toDF("corrupt_body")
-    parsed = parse_json_objects(lines, "corrupt_body", schema, drop_malformed=drop_malformed)
-    return parsed.withColumn("corrupt_body", F.when(F.col("malformed"), F.col("corrupt_body")))
+    parsed = parse_lines(spark.read.text(path, recursiveFileLookup=True), schema, fields)
+    corrupt_body = F.when(F.col("malformed"), F.col("line")).alias("corrupt_body")
+    records = parsed.select(corrupt_body, "malformed", *map(column, as_struct(schema).names))
+    return records.where(~F.col("malformed")) if drop_malformed else records
+
+
+def require_fields(
+    spark: SparkSession,
+    path: str | list[str],
+    names: Sequence[str],
+    fields: Fields,
+    required: Sequence[str],
+) -> None:
+    """Fail if no record has some ``required`` one of ``names``, which is then probably misnamed.
+
+    The search ends at the first record that has them all. Files without records pass.
+    """
+    records = read_json_tolerant(spark, path, as_text(names), fields, drop_malformed=True)
+    if not required or not records.dropna(subset=list(required)).isEmpty():
+        return
+    total, *found = records.agg(F.count("*"), *(F.count(column(name)) for name in required)).first()
+    if total and (absent := [name for name, count in zip(required, found) if not count]):
+        raise ValueError(f"no record of {path} has a field for the columns {absent}")

@@ -38,6 +38,10 @@ class SnapshotTable:
         create_marker(self.spark, subfolder(self.path, "versions", str(version)))
         return self.read()
 
+    def current_folder(self) -> str:
+        """Where the current version lies."""
+        return self._slot(self._version())
+
     def _version(self) -> int:
         markers = glob(self.spark, subfolder(self.path, "versions", "[0-9]*"))
         return max((int(posixpath.basename(marker)) for marker in markers), default=0)

@@ -4,6 +4,7 @@ A path template such as ``logs/{date}`` or ``logs/*/{date}-events.json`` says wh
 ``yyyy-MM-dd`` lies.
 """
 
+import posixpath
 import re
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
@@ -12,8 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import column, quoted
-from tablecraft.sources.folders import glob, qualified
-from tablecraft.sources.json_files import read_json_lines
+from tablecraft.functions.numbers import parsed_sql
+from tablecraft.sources.folders import glob, qualified, subfolder
+from tablecraft.sources.json_files import (
+    Fields,
+    as_text,
+    fields_at_paths,
+    read_json_lines,
+    require_fields,
+)
+from tablecraft.sources.tables import Schema, as_struct
 
 DATE_SLOT = "{date}"
 RUN_DATE = "run_date"
@@ -38,21 +47,45 @@ def dropped_dates(spark: SparkSession, template: str, first: date, last: date) -
     return sorted(day for day in days if first <= day <= last)
 
 
-def _fields_by_name(spark: SparkSession, paths: list[str], names: Sequence[str]) -> DataFrame:
-    as_text = ", ".join(f"{quoted(name)} string" for name in names)
-    records = read_json_lines(spark, paths, as_text, strict=True)
-    return records.select("*", F.col("_metadata.file_path").alias("_file"))
+def _drop_paths(spark: SparkSession, template: str, run_dates: Sequence[date] | None) -> list[str]:
+    """What to read. A folder that waits for its first drop stands for itself, with no rows."""
+    root = posixpath.dirname(template.partition(DATE_SLOT)[0]) or "."
+    if run_dates is None and glob(spark, root) and not glob(spark, subfolder(root, "[^_.]*")):
+        return [root] if DATE_SLOT in template else [template]
+    slots = ["*"] if run_dates is None else [day.isoformat() for day in run_dates]
+    return sorted({template.replace(DATE_SLOT, slot) for slot in slots})
 
 
-def _fields_by_path(
-    spark: SparkSession, paths: list[str], names: Sequence[str], json_paths: Sequence[str]
+def read_records(
+    spark: SparkSession,
+    paths: list[str],
+    schema: Schema,
+    fields: Fields = None,
+    required: Sequence[str] = (),
+    parsers: Mapping[str, Callable[[Column], Column]] | None = None,
 ) -> DataFrame:
-    if len(json_paths) != len(names):
-        raise ValueError(f"{len(json_paths)} JSON paths were given for {len(names)} columns")
-    lines = spark.read.text(paths, recursiveFileLookup=True).where(F.col("value").rlike(r"\S"))
-    records = lines.select(F.parse_json("value").alias("record"), "_metadata.file_path")
-    fields = (F.variant_get("record", path, "string") for path in json_paths)
-    return records.select(*fields, "file_path").toDF(*names, "_file")
+    """JSON Lines records in the types of ``schema``, each with its ``_file``.
+
+    ``fields`` maps columns to other field names, or lists a path such as ``$.user.id`` for each.
+    Fields are read as text and then converted, so a quoted number is a number and an unreadable one
+    is null; ``parsers`` replace the conversion for single columns. It is an error if a line isn't
+    JSON, or if no record has a field for one of the ``required`` columns.
+    """
+    struct = as_struct(schema)
+    require_fields(spark, paths, struct.names, fields, required)
+    file = F.col("_metadata.file_path").alias("_file")
+    if isinstance(fields, Sequence):
+        lines = spark.read.text(paths, recursiveFileLookup=True).where(F.col("value").rlike(r"\S"))
+        records = lines.select(F.parse_json("value").alias("_record"), file)
+        texts = records.withColumns(fields_at_paths(F.col("_record"), struct.names, fields))
+    else:
+        named = as_text(struct.names)
+        records = read_json_lines(spark, paths, named, field_names=fields, strict=True)
+        texts = records.select("*", file)
+
+    typed = {f.name: F.expr(parsed_sql(quoted(f.name), f.dataType.simpleString())) for f in struct}
+    typed |= {name: parse(column(name)) for name, parse in (parsers or {}).items()}
+    return texts.select(*(value.alias(name) for name, value in typed.items()), "_file")
 
 
 def stage_json(
@@ -60,31 +93,18 @@ def stage_json(
     table: str,
     template: str,
     run_dates: Sequence[date] | None = None,
-    *,
-    json_paths: Sequence[str] | None = None,
-    parsers: Mapping[str, Callable[[Column], Column]] | None = None,
+    **reading,
 ) -> DataFrame:
     """Replace a table's rows by the drops of ``run_dates``, or by all drops, and return it.
 
-    Fields are matched to columns by name, or by ``json_paths`` such as ``$.user.id``, one per
-    column. They are read as text and then converted, so a quoted number is a number and an
-    unreadable one is null; ``parsers`` replace the conversion for single columns. A column
-    ``run_date`` takes no field but the date of each row's drop. A line that isn't JSON is an error.
+    ``reading`` are the options of :func:`read_records`. A column ``run_date`` takes no field but
+    the date of each row's drop.
     """
-    slots = ["*"] if run_dates is None else [day.isoformat() for day in run_dates]
-    paths = sorted({template.replace(DATE_SLOT, slot) for slot in slots})
-    schema = spark.table(table).schema
-    names = [name for name in schema.names if name != RUN_DATE]
-    if json_paths is None:
-        texts = _fields_by_name(spark, paths, names)
-    else:
-        texts = _fields_by_path(spark, paths, names, json_paths)
-
-    drop_date = F.regexp_extract("_file", _date_pattern(spark, template), 1)
-    texts = texts.withColumn(RUN_DATE, drop_date if DATE_SLOT in template else F.lit(None))
-    texts = texts.withColumns(
-        {name: parse(column(name)) for name, parse in (parsers or {}).items()}
-    )
-    typed = texts.select(*(column(field.name).try_cast(field.dataType) for field in schema))
-    typed.write.insertInto(table, overwrite=True)
+    target = spark.table(table)
+    paths = _drop_paths(spark, template, run_dates)
+    records = read_records(spark, paths, target.drop(RUN_DATE).schema, **reading)
+    in_path = F.regexp_extract("_file", _date_pattern(spark, template), 1)
+    drop_date = (in_path if DATE_SLOT in template else F.lit(None)).try_cast("date")
+    dated = records.withColumn(RUN_DATE, drop_date).select(*map(column, target.columns))
+    dated.write.insertInto(table, overwrite=True)
     return spark.table(table)

@@ -1,20 +1,23 @@
 """Parquet tables, schemas, and small tables of local values."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
+from typing import TypeVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tablecraft.functions.columns import quoted
-from tablecraft.sources.folders import subfolder
+from tablecraft.sources.folders import glob, subfolder
 
 logger = logging.getLogger(__name__)
 
 Schema = StructType | str
+T = TypeVar("T")
 
 BROADCAST_BYTES = 128 * 1024 * 1024
 
@@ -44,6 +47,38 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def measured_while(
+    df: DataFrame, aggregate: Column, write: Callable[[DataFrame], T]
+) -> tuple[T, object]:
+    """What ``write(df)`` returns, and an aggregate of the rows that is taken as they pass.
+
+    The first action of ``write`` on the frame must read all of it.
+    """
+    observation = Observation()
+    written = write(df.observe(observation, aggregate.alias("measure")))
+    try:
+        return written, observation.get["measure"]
+    except (KeyError, Py4JJavaError):
+        # Spark reports nothing about a step that it skipped because the result must be empty.
+        return written, df.agg(aggregate).first()[0]
+
+
+def replace_partitions(
+    df: DataFrame, path: str, partition: str, values: Collection, file_format: str = "parquet"
+) -> None:
+    """Make ``df`` the whole content of a folder's partitions for ``values``; leave the others."""
+
+    def write(rows: DataFrame) -> None:
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.save(path, file_format, "overwrite", partition)
+
+    _, written = measured_while(df.hint("rebalance", partition), F.collect_set(partition), write)
+    # A dynamic overwrite touches only the partitions for which it has rows.
+    for value in set(values) - set(written):
+        if glob(df.sparkSession, folder := subfolder(path, f"{partition}={value}")):
+            df.drop(partition).limit(0).write.save(folder, file_format, "overwrite")
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:
     """A few local rows as a DataFrame of one partition, so that it is written as one file.
 

@@ -5,44 +5,80 @@ with its target for as long as that lives. Schedule a job as often as its result
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from tablecraft.sources.json_files import LINES_OPTIONS, FieldNames, as_written
+from tablecraft.sources.folders import subfolder
+from tablecraft.sources.json_files import Fields, parse_lines, require_fields
+from tablecraft.sources.quarantine import broken_lines, sound_records
 from tablecraft.sources.tables import Schema, as_struct
 
 logger = logging.getLogger(__name__)
 
 
+def _new_lines(spark: SparkSession, path: str, files_per_batch: int | None) -> DataFrame:
+    # By default Spark ignores a file whose modification time is a week behind the newest one's.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.text(path, recursiveFileLookup=True)
+
+
 def new_files(
     spark: SparkSession,
     path: str,
     schema: Schema,
     files_per_batch: int | None = None,
-    field_names: FieldNames = None,
+    field_names: Fields = None,
 ) -> DataFrame:
-    """The records of nested JSON Lines folders as a stream. Malformed lines are skipped.
+    """The complete records of nested JSON Lines folders as a stream; a mistyped field is null.
 
     ``files_per_batch`` cuts a backlog into several batches, so that a stop loses less work.
-    ``field_names`` says where the files' names differ from the schema's.
+    ``field_names`` says where the files' names differ from the schema's, or lists JSON paths.
     """
-    reader = spark.readStream.schema(as_written(schema, field_names)).options(**LINES_OPTIONS)
-    # By default Spark ignores a file whose modification time is a week behind the newest one's.
-    reader = reader.option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.json(path).toDF(*as_struct(schema).names)
+    return sound_records(parse_lines(_new_lines(spark, path, files_per_batch), schema, field_names))
 
 
-def _drain(writer: DataStreamWriter, checkpoint: str) -> None:
+@contextmanager
+def arrivals(
+    spark: SparkSession,
+    path: str,
+    schema: Schema,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    fields: Fields = None,
+    required: Sequence[str] = (),
+) -> Iterator[DataFrame]:
+    """:func:`new_files` for a ``with`` block, beside which a second stream keeps the broken lines.
+
+    They are added to ``<checkpoint>/quarantine/lines``, each once and with its file. It is an error
+    if no record has a field for one of the ``required`` columns.
+    """
+    require_fields(spark, path, as_struct(schema).names, fields, required)
+    quarantine = subfolder(checkpoint, "quarantine")
+    broken = broken_lines(parse_lines(_new_lines(spark, path, files_per_batch), StructType()))
+    writer = broken.writeStream.format("json").option("path", subfolder(quarantine, "lines"))
+    with _catching_up(writer, subfolder(quarantine, "progress")):
+        yield new_files(spark, path, schema, files_per_batch, fields)
+
+
+@contextmanager
+def _catching_up(writer: DataStreamWriter, checkpoint: str) -> Iterator[None]:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
+        yield
         query.awaitTermination()
     finally:
         query.stop()
-    logger.info("the stream at %s has caught up", checkpoint)
+
+
+def _drain(writer: DataStreamWriter, checkpoint: str) -> None:
+    with _catching_up(writer, checkpoint):
+        logger.info("the stream at %s is catching up", checkpoint)
 
 
 def append_once(stream: DataFrame, target: str, checkpoint: str, file_format: str) -> DataFrame:
@@ -55,8 +91,10 @@ def append_once(stream: DataFrame, target: str, checkpoint: str, file_format: st
 
 
 def for_each_batch(
-    stream: DataFrame, apply: Callable[[DataFrame], object], checkpoint: str, mode: str = "append"
+    stream: DataFrame,
+    apply: Callable[[DataFrame, int], object],
+    checkpoint: str,
+    mode: str = "append",
 ) -> None:
-    """Hand each batch to ``apply``, which must bear getting the last one again after a stop."""
-    writer = stream.writeStream.outputMode(mode).foreachBatch(lambda batch, _: apply(batch))
-    _drain(writer, checkpoint)
+    """Hand each batch and its number to ``apply``, which gets the last one again after a stop."""
+    _drain(stream.writeStream.outputMode(mode).foreachBatch(apply), checkpoint)

@@ -1,13 +1,33 @@
-"""Keeping the song-play fact and the hourly play counts current as log files arrive."""
+"""Keeping the music warehouse and the hourly play counts current as log files arrive.
+
+As in the batch jobs, ``log_fields`` and ``song_fields`` map columns to the sources' own fields.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tablecraft.operators.quality import require_checks
+from tablecraft.plans import star_schema
 from tablecraft.plans.clickstream import LOG_SCHEMA, plays_by_calendar_hour
-from tablecraft.plans.star_schema import CATALOG_SCHEMA, play_fact
-from tablecraft.session import session_settings
+from tablecraft.plans.star_schema import (
+    CATALOG_SCHEMA,
+    PLAY_FIELDS,
+    REQUIRED_COLUMNS,
+    SONG_FIELDS,
+    TABLE_SCHEMAS,
+)
+from tablecraft.plans.warehouse import FACT, current_listeners, key_checks, listener_rows, loadable
+from tablecraft.session import run_together
+from tablecraft.sources.folders import glob, require_apart, subfolder
+from tablecraft.sources.json_files import Fields
+from tablecraft.sources.outputs import write_outputs
+from tablecraft.sources.scratch import cached, unique_name
 from tablecraft.sources.snapshots import SnapshotTable
-from tablecraft.sources.staging import RUN_DATE
-from tablecraft.streaming.ingest import append_once, for_each_batch, new_files
+from tablecraft.sources.staging import RUN_DATE, read_records
+from tablecraft.sources.tables import small_table, write_parquet
+from tablecraft.streaming.ingest import append_once, arrivals, for_each_batch
 
 # The state is one row per hour, and tasks send it counts, not plays. A cluster's usual number of
 # partitions would only multiply the state files written per batch.
@@ -21,22 +41,114 @@ def ingest_play_fact(
     output: str,
     checkpoint: str,
     files_per_batch: int | None = None,
+    log_fields: Fields = None,
 ) -> DataFrame:
     """Append new log files' plays to a Parquet fact, matched against a Parquet song catalog."""
-    arrived = new_files(spark, log, LOG_SCHEMA, files_per_batch)
-    fact = play_fact(arrived, spark.read.schema(CATALOG_SCHEMA).parquet(catalog)).drop(RUN_DATE)
-    return append_once(fact, output, checkpoint, "parquet")
+    songs = spark.read.schema(CATALOG_SCHEMA).parquet(catalog)
+    source = arrivals(spark, log, LOG_SCHEMA, checkpoint, files_per_batch, log_fields, PLAY_FIELDS)
+    with source as events:
+        fact = star_schema.play_fact(events, songs).drop(RUN_DATE)
+        return append_once(fact, output, checkpoint, "parquet")
 
 
 def count_hourly_plays(
-    spark: SparkSession, log: str, output: str, checkpoint: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    log: str,
+    output: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    log_fields: Fields = None,
 ) -> DataFrame:
     """Bring a snapshot table of plays per UTC hour up to date with new log files.
 
     There is no watermark: a play counts in its own hour, however late its file comes.
     """
-    counts = plays_by_calendar_hour(new_files(spark, log, LOG_SCHEMA, files_per_batch))
-    table = SnapshotTable(spark, output, counts.schema)
-    with session_settings(spark, {"spark.sql.shuffle.partitions": str(_STATE_PARTITIONS)}):
-        for_each_batch(counts, table.replace, checkpoint, "complete")
+    own = spark.newSession()
+    own.conf.set("spark.sql.shuffle.partitions", _STATE_PARTITIONS)
+    source = arrivals(own, log, LOG_SCHEMA, checkpoint, files_per_batch, log_fields, ["ts", "page"])
+    with source as events:
+        counts = plays_by_calendar_hour(events)
+        table = SnapshotTable(spark, output, counts.schema)
+        for_each_batch(counts, lambda batch, _: table.replace(batch), checkpoint, "complete")
     return table.read()
+
+
+def read_streamed_table(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """A table of the warehouse that :func:`stream_star_load` keeps; empty before its first rows."""
+    path = subfolder(location, name)
+    if name == "users":
+        return current_listeners(spark, path).read()
+    if not glob(spark, path):
+        return small_table(spark, [], TABLE_SCHEMAS[name])
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path, recursiveFileLookup=True)
+
+
+def _load_batch(location: str, events: DataFrame, number: int) -> None:
+    """Store a batch's plays, times and listeners. Doing so again changes nothing."""
+    spark = events.sparkSession
+    stored = partial(read_streamed_table, spark, location)
+
+    def load_plays(plays: DataFrame) -> None:
+        rows = loadable({FACT: star_schema.play_fact(plays, stored("staging_songs"))})[FACT]
+        fact = write_parquet(rows, subfolder(location, FACT, f"batch={number}"))
+        # Stored files of other times are skipped by their statistics.
+        span = (fact.agg(end("start_time")).scalar() for end in (F.min, F.max))
+        known = stored("time").where(F.col("start_time").between(*span))
+        times = star_schema.time_dimension(fact).join(known, "start_time", "left_anti")
+        times.write.mode("append").parquet(subfolder(location, "time"))
+
+    def load_listeners(plays: DataFrame) -> None:
+        listeners = current_listeners(spark, subfolder(location, "users"))
+        listeners.add(listeners.contest(listener_rows(plays)).winners)
+
+    with cached(star_schema.typed_plays(events)) as plays:
+        run_together(spark, [partial(load_plays, plays), partial(load_listeners, plays)])
+
+
+def _require_keys(spark: SparkSession, location: str) -> None:
+    own = spark.newSession()
+    views = {name: unique_name(name) for name in REQUIRED_COLUMNS}
+    for name, view in views.items():
+        read_streamed_table(own, location, name).createTempView(view)
+    require_checks(own, key_checks(views))
+
+
+def stream_star_load(
+    spark: SparkSession,
+    log: str,
+    songs: str,
+    location: str,
+    files_per_batch: int | None = None,
+    log_fields: Fields = None,
+    song_fields: Fields = None,
+) -> DataFrame:
+    """Bring the fact and all four dimensions up to date with new log files, then check their keys.
+
+    Songs and artists are reloaded from ``songs``, each log file's plays are added once, and
+    ``users`` holds each listener as of their latest play. Rows without their key are kept out.
+    Returns the stored plays with their song's ``release_year`` and listener's ``current_level``.
+    """
+    require_apart(spark, location, log, songs)
+    landed = read_records(spark, [songs], CATALOG_SCHEMA, song_fields, SONG_FIELDS).drop("_file")
+    catalog = write_parquet(landed, subfolder(location, "staging_songs"))
+    dimensions = {
+        "songs": star_schema.song_dimension(catalog),
+        "artists": star_schema.artist_dimension(catalog),
+    }
+    write_outputs(spark, location, loadable(dimensions), write_parquet)
+
+    checkpoint = subfolder(location, "progress")
+    source = arrivals(spark, log, LOG_SCHEMA, checkpoint, files_per_batch, log_fields, PLAY_FIELDS)
+    with source as events:
+        for_each_batch(events, partial(_load_batch, location), checkpoint)
+    _require_keys(spark, location)
+
+    stored = partial(read_streamed_table, spark, location)
+    years = stored("songs").groupBy("song_id").agg(F.max("release_year").alias("release_year"))
+    levels = stored("users").select("user_id", F.col("plan_level").alias("current_level"))
+    return (
+        stored(FACT)
+        .join(years, "song_id", "left")
+        .join(levels, "user_id", "left")
+        .select("user_id", "session_id", "song_id", "start_time", "release_year", "current_level")
+    )

@@ -4,13 +4,16 @@ As in the batch jobs, ``landed_as`` maps a column to the field that the landing
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tablecraft.operators.merging import MergedTable
 from tablecraft.plans import sensors
 from tablecraft.plans.sensors import CUSTOMER_SCHEMA, READING_SCHEMA
 from tablecraft.sources.folders import glob, subfolder
-from tablecraft.sources.json_files import FieldNames, read_json_lines, write_json_lines
+from tablecraft.sources.json_files import FieldNames, read_json_lines
 from tablecraft.sources.snapshots import SnapshotTable
-from tablecraft.streaming.ingest import append_once, for_each_batch, new_files
+from tablecraft.sources.tables import replace_partitions, small_table
+from tablecraft.streaming.ingest import append_once, arrivals, for_each_batch
 
 
 def ingest_consenting(
@@ -22,8 +25,9 @@ def ingest_consenting(
     landed_as: FieldNames = None,
 ) -> DataFrame:
     """Append the newly landed registrations that give research consent to a JSON Lines folder."""
-    arrived = new_files(spark, registrations, CUSTOMER_SCHEMA, files_per_batch, landed_as)
-    return append_once(sensors.filter_consent(arrived), output, checkpoint, "json")
+    source = arrivals(spark, registrations, CUSTOMER_SCHEMA, checkpoint, files_per_batch, landed_as)
+    with source as arrived:
+        return append_once(sensors.filter_consent(arrived), output, checkpoint, "json")
 
 
 def ingest_trusted_readings(
@@ -39,9 +43,10 @@ def ingest_trusted_readings(
 
     A reading is checked once, against the customers who are trusted when its file is processed.
     """
-    arrived = new_files(spark, readings, READING_SCHEMA, files_per_batch, landed_as)
-    trusted = read_json_lines(spark, customers, CUSTOMER_SCHEMA)
-    return append_once(sensors.trusted_readings(arrived, trusted), output, checkpoint, "json")
+    trusted = read_json_lines(spark, customers, CUSTOMER_SCHEMA, strict=True)
+    source = arrivals(spark, readings, READING_SCHEMA, checkpoint, files_per_batch, landed_as)
+    with source as arrived:
+        return append_once(sensors.trusted_readings(arrived, trusted), output, checkpoint, "json")
 
 
 def merge_trusted_customers(
@@ -55,17 +60,30 @@ def merge_trusted_customers(
     """Insert, replace and remove trusted customers as registration files arrive.
 
     A late file can hold an earlier registration, and a refusal must outlast later consent. So every
-    email's earliest registration is remembered, below ``checkpoint`` and outside the trusted zone,
-    and the zone is rewritten from those after each batch. Merging a batch twice changes nothing.
+    email's earliest registration is remembered, below ``checkpoint`` and outside the trusted zone.
+    The zone has a folder for each batch, with the customers whose registration came in it. A batch
+    writes its own and those of the customers it displaces. Merging it twice changes nothing.
     """
-    earliest = SnapshotTable(spark, subfolder(checkpoint, "first_registrations"), CUSTOMER_SCHEMA)
 
-    def merge(batch: DataFrame) -> None:
-        merged = earliest.replace(sensors.merge_registrations(earliest.read(), batch))
-        write_json_lines(sensors.filter_consent(merged), output)
+    def merge(batch: DataFrame, number: int) -> None:
+        path, schema = subfolder(checkpoint, "first_registrations"), f"{CUSTOMER_SCHEMA}, batch int"
+        earliest = MergedTable(
+            SnapshotTable(batch.sparkSession, path, schema), ["email"], ["registration_date"]
+        )
+        winners, losers = earliest.contest(batch.withColumn("batch", F.lit(number)))
+        if winners.isEmpty():
+            return
+        displaced = sensors.filter_consent(losers).select("batch").distinct().collect()
+        touched = [number, *(row.batch for row in displaced)]
+        trusted = sensors.filter_consent(sensors.merge_registrations(earliest.read(), winners))
+        rows = trusted.where(F.col("batch").isin(touched))
+        # The zone comes first: once the winners are stored, a repeated batch finds nothing to do.
+        replace_partitions(rows, output, "batch", touched, "json")
+        earliest.add(winners)
 
-    arrived = new_files(spark, registrations, CUSTOMER_SCHEMA, files_per_batch, landed_as)
-    for_each_batch(arrived, merge, subfolder(checkpoint, "progress"))
+    source = arrivals(spark, registrations, CUSTOMER_SCHEMA, checkpoint, files_per_batch, landed_as)
+    with source as arrived:
+        for_each_batch(arrived, merge, subfolder(checkpoint, "progress"))
     if not glob(spark, output):
-        return earliest.read().limit(0)
-    return read_json_lines(spark, output, CUSTOMER_SCHEMA)
+        return small_table(spark, [], CUSTOMER_SCHEMA)
+    return read_json_lines(spark, output, CUSTOMER_SCHEMA, strict=True)

@@ -3,7 +3,8 @@ import pytest
 from tablecraft.plans import lakehouse
 from tablecraft.plans.lakehouse import zone_path
 from tablecraft.plans.sensors import CONSENT, CUSTOMER_SCHEMA
-from tests.records import registration
+from tablecraft.sources.quarantine import quarantine_of
+from tests.records import MISTYPED_REFUSAL, registration
 from tests.support import assert_rows, write_lines
 
 ZONE_SIZES = {
@@ -106,14 +107,50 @@ def test_folders_answer_sql_by_name(spark, table, lake, folder, name):
     assert_rows(lakehouse.run_lake_sql(spark, *folders, own_sql, *tables), [(3,)])
 
 
-def test_skipped_lines_are_found_with_their_file(spark, lake):
-    # Made up for the test: a number that is mistyped on purpose, and a blank line.
-    write_lines(f"{zone_path(lake, 'accelerometer_landing')}/b.json", {"x": "fast"}, "")
-    skipped = lakehouse.run_quarantine(spark, lake)
-    assert_rows(
-        skipped.selectExpr("zone", "substring_index(file, '/', -1)", "line"),
-        [
-            ("customer_landing", "a.json", '{"email": "cut sho'),
-            ("accelerometer_landing", "b.json", '{"x": "fast"}'),
-        ],
-    )
+def quarantined(spark, landing):
+    lines = spark.read.json(quarantine_of(landing), "file string, line string")
+    return lines.selectExpr("substring_index(file, '/', -1)", "line")
+
+
+def test_screening_accounts_for_every_line_and_can_be_repeated(spark, lake):
+    # Made up for the test: a number that is mistyped on purpose, a blank line and two joined ones.
+    phones = zone_path(lake, "accelerometer_landing")
+    write_lines(f"{phones}/b.json", {"x": "fast", "y": "1"}, "", "{}{}")
+    expected = [
+        *(("customer_landing", 4, 21, 1), ("accelerometer_landing", 6, 15, 1)),
+        *(("step_trainer_landing", 4, 4, 0), ("customer_trusted", 2, 10, 0)),
+    ]
+    for _ in range(2):
+        assert_rows(lakehouse.run_quarantine(spark, lake), expected)
+    assert_rows(quarantined(spark, phones), [("b.json", "{}{}")])
+
+
+def test_a_mistyped_field_does_not_turn_a_refusal_into_consent(spark, folder):
+    write_lines(folder("in", "a.json"), *MISTYPED_REFUSAL)
+    trusted = lakehouse.run_customer_trusted(spark, folder("in"), folder("out"))
+    assert_rows(trusted.select("email"), [("willing",)])
+    assert_rows(quarantined(spark, folder("in")), [("a.json", MISTYPED_REFUSAL[-1])])
+
+
+def test_broken_lines_are_stored_even_if_nobody_is_trusted(spark, folder):
+    write_lines(folder("in", "a.json"), {"user_email": "a"}, "{")
+    write_lines(folder("customers", "a.json"))
+    paths = map(folder, ("in", "customers", "out"))
+    assert_rows(lakehouse.run_accelerometer_trusted(spark, *paths), [])
+    assert_rows(quarantined(spark, folder("in")), [("a.json", "{")])
+
+
+def test_publishing_keeps_fractions_after_whole_numbers_and_refuses_other_losses(
+    spark, folder, name
+):
+    def publish(delivery, **fields):
+        write_lines(folder(delivery, "a.json"), {"time_stamp": 0, **fields})
+        return lakehouse.run_publish_readings(spark, folder(delivery), name, folder("t"))
+
+    publish("first", x=1, tilt=1, serial=2**60 + 1)
+    publish("second", x=0.75, tilt=0.75, serial=2)
+    with pytest.raises(ValueError, match="cannot hold.*serial.*tilt"):
+        publish("third", tilt="steep", serial=0.5, new=1)
+    stored = spark.table(name).drop("time_stamp", "reading_month")
+    assert stored.columns == ["x", "serial", "tilt"]
+    assert_rows(stored, [(1.0, 2**60 + 1, 1.0), (0.75, 2, 0.75)])

@@ -4,6 +4,7 @@ from datetime import date
 import pytest
 
 from tablecraft.plans import purchases
+from tablecraft.sources import folders
 from tablecraft.sources.csv_files import read_csv, write_csv
 from tests.support import assert_rows, write_lines
 
@@ -101,3 +102,23 @@ def test_contacts_are_cleaned_in_place_and_stay_text(spark, table, folder):
     for output in (None, folder("customers") + "/"):
         cleaned = purchases.run_clean_contacts(spark, folder("customers"), output)
         assert_rows(cleaned, [clean, ("007", None, None, "", None)])
+
+
+@pytest.mark.parametrize("renames", [0, 1])
+def test_a_clean_that_stopped_in_place_can_be_rerun(spark, table, folder, monkeypatch, renames):
+    schema = "customer_id string, name string, email string, phone string, address string"
+    write_csv(table(schema, {"customer_id": " 7", "name": "ann"}), folder("in"))
+    allowed = [folders._rename] * renames
+    with monkeypatch.context() as stopping, pytest.raises(IndexError):
+        stopping.setattr(folders, "_rename", lambda *paths: allowed.pop()(*paths))
+        purchases.run_clean_contacts(spark, folder("in"))
+    assert_rows(purchases.run_clean_contacts(spark, folder("in")), [("7", "Ann", None, None, None)])
+
+
+def test_numbers_are_read_by_their_syntax(table):
+    cart = [{"quantity": 2.0, "price": "12f"}, {"quantity": 2.5, "price": "1e1"}]
+    body = json.dumps({"total_amount": "3d", "shopping_cart": cart})
+    documents = purchases.parse_documents(table(purchases.TEXT_SCHEMA, (1, body)))
+    items = purchases.transaction_items(documents).select("quantity", "price")
+    assert_rows(items, [(2, None), (None, 10.0)])
+    assert purchases.transactions(documents).first().total_amount is None

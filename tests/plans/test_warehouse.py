@@ -1,3 +1,4 @@
+import os
 from datetime import date
 from functools import partial
 
@@ -8,7 +9,7 @@ from tablecraft.plans import warehouse
 from tablecraft.plans.clickstream import LOG_SCHEMA
 from tablecraft.plans.star_schema import TABLE_SCHEMAS
 from tablecraft.plans.warehouse import Warehouse
-from tests.records import DAY_MS, MONDAY_MS, SONG, play
+from tests.records import DAY_MS, MONDAY_MS, SONG, play, spelled
 from tests.support import SPARK_FAILURES, assert_rows, write_lines
 
 MONDAY, TUESDAY = date(2024, 12, 30), date(2024, 12, 31)
@@ -85,3 +86,26 @@ def test_the_latest_play_wins_in_any_order_of_batches(table, folder, order):
     assert_rows(
         listeners.select("user_id", "plan_level", "last_ts"), [(7, "free", 5), (8, None, None)]
     )
+
+
+def test_sources_may_spell_their_fields_differently_if_the_load_is_told(spark, folder, name):
+    log_fields = {"user_id": "userId", "session_id": "sessionId"}
+    write_lines(folder("log", str(MONDAY), "a.json"), spelled(play(), log_fields))
+    write_lines(folder("songs", "a.json"), {**SONG, "year": 1999})
+    paths = folder("log", "{date}"), folder("songs"), folder("warehouse")
+    with pytest.raises(ValueError, match="'user_id', 'session_id'"):
+        warehouse.run_star_load(spark, *paths, name)
+
+    warehouse.run_star_load(spark, *paths, name, log_fields, {"release_year": "year"})
+    joined = spark.table(f"{name}.songplays").join(spark.table(f"{name}.songs"), "song_id")
+    assert_rows(joined.select("user_id", "release_year", "run_date"), [(7, 1999, MONDAY)])
+    listeners = warehouse.run_listener_upsert(spark, folder("log"), folder("t"), log_fields)
+    assert_rows(listeners.select("user_id"), [(7,)])
+
+
+def test_sources_without_records_load_as_zero_rows(spark, folder, name):
+    for source in ("log", "songs"):
+        os.mkdir(folder(source))
+    paths = folder("log", "{date}"), folder("songs"), folder("warehouse")
+    counts = warehouse.run_star_load(spark, *paths, name)
+    assert_rows(counts, [(table, 0, 0) for table in TABLE_SCHEMAS])

@@ -20,6 +20,15 @@ def registration(email, time, consent=None, serial=None) -> dict:
     return {"email": email, "registration_date": time, CONSENT: consent, "serial_number": serial}
 
 
+# A refusal with a quoted number and an unreadable one, a later consent, and a line cut short.
+MISTYPED_REFUSAL = [
+    {**registration("refused", "1"), "last_update_date": "n/a"},
+    registration("refused", 2, consent=2),
+    registration("willing", 1, consent="1"),
+    '{"email": "cut sho',
+]
+
+
 def play(**changes) -> dict:
     """A play of ``SONG``."""
     heard = {"song": "Blue", "artist": "Ash", "song_length": 232.5}
@@ -31,3 +40,8 @@ def play(**changes) -> dict:
         **heard,
         **changes,
     }
+
+
+def spelled(record: dict, fields: dict[str, str]) -> dict:
+    """A record under a source's own field names."""
+    return {fields.get(name, name): value for name, value in record.items()}

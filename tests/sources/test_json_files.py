@@ -1,7 +1,7 @@
-import json
 import math
 
-from tablecraft.session import session_settings
+import pytest
+
 from tablecraft.sources import json_files
 from tests.support import assert_rows, plan_of, write_lines
 
@@ -11,6 +11,7 @@ MALFORMED = [
     *('{"a": "x"', '{"a": "x", "n": ', '{"a": "x"} more', '{"a": "x"}}', '{"a": "x"}]'),
     *('{"a": "x"}{"a": "y"}', '{"a": "x"}, {"a": "y"}', '{"a": "x"},', '{"a": "x",}'),
     *("{'a': 'x'}", '{a: "x"}', '{"a": NaN}', '{"a": tru, "n": 1}', '{"other": [1, }'),
+    *('{"a": "x"}],"_closed":true} junk', '{"a": "x"}],"b":[{}', '{"a": [1, tru], "n": 1}'),
 ]
 WELL_FORMED = {
     "{}": (None, None),
@@ -19,6 +20,7 @@ WELL_FORMED = {
     '{"n": {"deep": 1}, "a": "x"}': ("x", None),
     '{"A": "x", "n": null}': (None, None),
     '{"a": "x", "a": "y"}': ("y", None),
+    '{"a": "c", "k": 1, "k": 2, "n": "x", "cart": "x"}': ("c", None),
 }
 
 
@@ -62,26 +64,17 @@ def test_tolerant_reading_keeps_or_drops_malformed_lines(spark, folder):
     assert plan_of(dropped).count("from_json") == 1
 
 
-def test_lines_are_numbered_across_files_and_splits(spark, folder):
-    lines = [f"line {number}" for number in range(1, 301)]
-    write_lines(folder("in", "b", "late.json"), *lines[200:])
-    write_lines(folder("in", "a.json"), *lines[:200])
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
-        assert_rows(
-            json_files.read_json_texts(spark, folder("in")), list(enumerate(lines, start=1))
-        )
-
-
-def test_array_files_give_one_text_per_element(spark, folder):
-    write_lines(folder("in", "a.json"), json.dumps([{"id": 1}, {"id": [2]}], indent=2))
-    write_lines(folder("in", "b.json"), '[{"id": 3')
-    texts = json_files.read_json_texts(spark, folder("in"), arrays=True)
-    assert_rows(texts, [(1, '{"id":1}'), (2, '{"id":[2]}'), (3, '[{"id": 3\n')])
+def test_a_mistyped_field_costs_only_its_own_value(spark, folder):
+    # Made up for the test: values that are mistyped on purpose.
+    values = ["5", 2.0, 1e3, 2.5, "12f", "0x1p3", "n/a", [1], True]
+    write_lines(folder("in", "a.json"), *({"id": "k", "n": each, "x": each} for each in values))
+    expected = [(5, 5.0), (2, 2.0), (1000, 1000.0), (None, 2.5), *[(None, None)] * 5]
+    found = json_files.read_json_lines(spark, folder("in"), "id string, n int, x double")
+    assert_rows(found, [("k", *row) for row in expected])
 
 
-def test_numbers_hold_when_the_files_would_later_be_split_differently(spark, folder):
-    write_lines(folder("in", "a.json"), *({"n": n} for n in range(50)))
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
-        texts = json_files.read_json_texts(spark, folder("in"))
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "70"}):
-        assert_rows(texts, [(n + 1, json.dumps({"n": n})) for n in range(50)])
+@pytest.mark.parametrize("schema", ["a string", "cart array<struct<n: int>>, a struct<b: int>"])
+def test_what_is_malformed_does_not_depend_on_the_fields_asked_for(table, schema):
+    texts = table("body string", *zip([*MALFORMED, *WELL_FORMED]))
+    judged = json_files.parse_json_objects(texts, "body", schema)
+    assert_rows(judged.where("malformed").select("body"), list(zip(MALFORMED)))

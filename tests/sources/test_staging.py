@@ -26,10 +26,10 @@ def test_all_drops_or_chosen_dates_replace_the_rows(spark, name, template):
 
 
 def test_fields_can_be_mapped_by_path(spark, name, template):
-    staged = stage_json(spark, name, template, [SECOND], json_paths=["$['id']", "$.user.tags[0]"])
+    staged = stage_json(spark, name, template, [SECOND], fields=["$['id']", "$.user.tags[0]"])
     assert_rows(staged, [(8, "t", SECOND)])
     with pytest.raises(ValueError, match="1 JSON paths"):
-        stage_json(spark, name, template, json_paths=["$.id"])
+        stage_json(spark, name, template, fields=["$.id"])
 
 
 def test_a_damaged_line_fails_the_load(spark, name, template):

@@ -3,11 +3,12 @@ import pytest
 
 @pytest.fixture
 def lose_last_commit(tmp_path):
-    """Leaves the checkpoint as after a crash between a batch's output and its commit."""
+    """Leaves every checkpoint as after a crash between a batch's output and its commit."""
 
     def lose() -> None:
-        last = max(tmp_path.rglob("commits/[0-9]*"), key=lambda commit: int(commit.name))
-        last.unlink()
-        last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+        for commits in tmp_path.rglob("commits"):
+            last = max(commits.glob("[0-9]*"), key=lambda commit: int(commit.name))
+            last.unlink()
+            last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
     return lose

@@ -1,9 +1,14 @@
 from datetime import datetime
 from functools import partial
 
+import pytest
+
+from tablecraft.plans.clickstream import LOG_SCHEMA
 from tablecraft.plans.star_schema import CATALOG_SCHEMA
+from tablecraft.sources.snapshots import SnapshotTable
+from tablecraft.sources.tables import as_struct
 from tablecraft.streaming import plays
-from tests.records import DAY_MS, HOUR_MS, MONDAY_MS, SONG, play
+from tests.records import DAY_MS, HOUR_MS, MONDAY_MS, SONG, play, spelled
 from tests.support import assert_rows, write_lines
 
 
@@ -25,3 +30,41 @@ def test_a_play_counts_once_in_its_own_hour_however_late(spark, folder, lose_las
     run()
     lose_last_commit()
     assert_rows(run(), [(datetime(2024, 12, 30), 2), (datetime(2025, 1, 29), 1)])
+
+
+def test_a_stream_leaves_the_callers_session_alone(spark, folder, monkeypatch):
+    seen = []
+    setting = partial(spark.conf.get, "spark.sql.shuffle.partitions")
+    replace = SnapshotTable.replace
+
+    def replace_and_look(table, rows):
+        seen.append(setting())
+        return replace(table, rows)
+
+    monkeypatch.setattr(SnapshotTable, "replace", replace_and_look)
+    write_lines(folder("in", "1.json"), {"event": play()})
+    paths = [f"$.event.{name}" for name in as_struct(LOG_SCHEMA).names]
+    counts = plays.count_hourly_plays(spark, *map(folder, ("in", "out", "progress")), None, paths)
+    assert_rows(counts, [(datetime(2024, 12, 30), 1)])
+    assert seen == [setting()]
+
+
+def test_the_whole_star_follows_files_in_their_own_spelling(spark, folder, lose_last_commit):
+    fields = {"user_id": "userId", "plan_level": "level"}
+    load = partial(plays.stream_star_load, spark, *map(folder, ("in", "songs", "star")))
+    run = partial(load, log_fields=fields, song_fields={"release_year": "year"})
+    write_lines(folder("songs", "a.json"), {**SONG, "year": 1999}, {"title": "No ids"})
+    first = [play(plan_level="free"), play(user_id=""), play(session_id=None, user_id="8")]
+    write_lines(folder("in", "1.json"), *(spelled(each, fields) for each in first))
+    with pytest.raises(ValueError, match="user_id"):
+        load()
+    run()
+
+    later = [play(), play(ts=MONDAY_MS + HOUR_MS, plan_level="paid", song="Unknown")]
+    write_lines(folder("in", "2.json"), *(spelled(each, fields) for each in later))
+    run()
+    lose_last_commit()
+    matched = (7, 1, "S1", datetime(2024, 12, 30), 1999, "paid")
+    assert_rows(run(), [matched, matched, (7, 1, None, datetime(2024, 12, 30, 1), None, "paid")])
+    stored = partial(plays.read_streamed_table, spark, folder("star"))
+    assert [stored(name).count() for name in ("users", "songs", "artists", "time")] == [2, 1, 1, 2]

@@ -4,8 +4,8 @@ from functools import partial
 from tablecraft.plans.lakehouse import run_customer_curated
 from tablecraft.plans.sensors import CONSENT
 from tablecraft.streaming import sensors
-from tests.records import registration
-from tests.support import assert_rows, write_lines
+from tests.records import MISTYPED_REFUSAL, registration
+from tests.support import assert_rows, files_below, write_lines
 
 
 def test_each_registration_file_is_ingested_once_however_old(spark, folder, lose_last_commit):
@@ -47,3 +47,27 @@ def test_late_files_insert_replace_and_remove_trusted_customers(spark, folder, l
     for _ in range(2):
         assert_rows(run(), [("kept", 5), ("replaced", 1), ("new", 9)])
         lose_last_commit()
+
+
+def test_a_mistyped_refusal_counts_and_broken_lines_are_kept_once(spark, folder):
+    write_lines(folder("in", "1.json"), *MISTYPED_REFUSAL)
+    for _ in range(2):
+        trusted = sensors.merge_trusted_customers(spark, *map(folder, ("in", "out", "progress")))
+    assert_rows(trusted.select("email"), [("willing",)])
+    broken = spark.read.json(folder("progress", "quarantine", "lines"))
+    assert_rows(broken.select("line"), [MISTYPED_REFUSAL[-1:]])
+
+
+def test_a_new_customer_leaves_the_stored_files_untouched(spark, folder):
+    run = partial(sensors.merge_trusted_customers, spark, *map(folder, ("in", "out", "progress")))
+
+    def stored():
+        files = files_below(folder("out")) | files_below(folder("progress", "first_registrations"))
+        return {path: time for path, time in files.items() if "/part-" in path}
+
+    write_lines(folder("in", "1.json"), *(registration(f"c{n}", 1, consent=1) for n in range(50)))
+    run()
+    before = stored()
+    write_lines(folder("in", "2.json"), registration("new", 2, consent=2))
+    assert run().count() == 51
+    assert before.items() < stored().items()

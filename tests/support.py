@@ -84,6 +84,12 @@ def write_lines(path: str, *records: dict | str) -> None:
     file.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
 
 
+def files_below(folder: str) -> dict[str, int]:
+    """Every file below a folder, with the time at which it was last written."""
+    files = (path for path in Path(folder).rglob("*") if path.is_file())
+    return {str(path): path.stat().st_mtime_ns for path in files}
+
+
 def plan_of(df: DataFrame) -> str:
     """The physical plan as text; the final adaptive one if the frame has been collected."""
     with redirect_stdout(StringIO()) as printed:

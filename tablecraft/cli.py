@@ -10,7 +10,7 @@ import json
 import logging
 import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from tablecraft.plans import (
@@ -113,9 +113,11 @@ def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentPa
     return parser
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs and reports."""
-    parser = argparse.ArgumentParser(prog="tablecraft", description=__doc__)
+def build_parser(
+    program: str = "tablecraft", commands: Mapping[str, Callable] | None = None
+) -> argparse.ArgumentParser:
+    """The parser for some ``commands``, by default for all jobs and reports."""
+    parser = argparse.ArgumentParser(prog=program, description=__doc__)
     parser.add_argument(
         "--conf",
         type=_setting,
@@ -125,8 +127,10 @@ def build_parser() -> argparse.ArgumentParser:
         help="a Spark setting, which overrides the library's own; may be repeated",
     )
     jobs = parser.add_subparsers(metavar="job", required=True)
-    for name, job in JOBS.items():
+    for name, job in (commands or JOBS).items():
         _add_command(jobs, name, job)
+    if commands:
+        return parser
 
     report = jobs.add_parser("report", help="Run a query over a folder of raw Parquet tables.")
     reports = report.add_subparsers(metavar="name", required=True)
@@ -135,9 +139,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run one command in the session that ``spark-submit`` configured, or else in a local one."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars((parser or build_parser()).parse_args(argv))
     function, rows, path = (arguments.pop(name, None) for name in ("function", "show", "save"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tablecraft").setLevel(logging.INFO)

@@ -13,14 +13,15 @@ def subfolder(root: str, *names: str) -> str:
     return posixpath.join(root, *names)
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme, so that two spellings compare equal."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.makeQualified(location).toString()
 
 
@@ -35,25 +36,25 @@ def require_apart(spark: SparkSession, output: str, *sources: str) -> None:
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The qualified paths that match a glob pattern, in order."""
-    file_system, location = _resolve(spark, pattern)
+    file_system, location = resolve(spark, pattern)
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or [])
 
 
 def file_size(spark: SparkSession, uri: str) -> int:
     """The bytes in a file that is named as ``DataFrame.inputFiles`` names it."""
-    file_system, location = _resolve(spark, unquote(uri))
+    file_system, location = resolve(spark, unquote(uri))
     return file_system.getFileStatus(location).getLen()
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file; fails if it exists."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     file_system.create(location, False).close()
 
 
 def _rename(spark: SparkSession, old: str, new: str) -> None:
-    file_system, location = _resolve(spark, old)
-    if not file_system.rename(location, _resolve(spark, new)[1]):
+    file_system, location = resolve(spark, old)
+    if not file_system.rename(location, resolve(spark, new)[1]):
         raise OSError(f"could not rename {old} to {new}")
 
 

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablecraft.sources.folders import subfolder
+from tablecraft.sources.folders import resolve, subfolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -50,6 +50,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def store(df: DataFrame, label: str) -> DataFrame:
+    """Like :func:`cut_lineage`, but as a compressed table from which single columns can be read.
+
+    The table gets a new folder of its own, which is removed when the application ends.
+    """
+    spark = df.sparkSession
+    path = scratch_folder(spark, label)
+    df.write.parquet(path, compression="zstd")
+    file_system, location = resolve(spark, path)
+    file_system.deleteOnExit(location)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Compute a frame once for the several actions of a ``with`` block.

@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecraft.llm.frames import hot_keys, salted_lookup, store
+from tablecraft.llm.frames import hot_keys, salted_lookup
+from tablecraft.sources.scratch import store
 
 LINK_SCHEMA = "node bigint, parent bigint"
 
@@ -45,9 +46,9 @@ def _summarize_nodes(links: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with its ``root``, the least node that it can reach.
 
-    ``links`` lead from a ``node`` to a smaller ``parent``. Each pass hangs a node on its grandparent
-    and links its other parents to its least one, until only stars are left. Paths halve in every
-    pass, and the centre of a large star is salted.
+    ``links`` lead from a ``node`` to a smaller ``parent``. Each pass hangs a node on its
+    grandparent and links its other parents to its least one, until only stars are left. Paths halve
+    in every pass, and the centre of a large star is salted.
     """
     while True:
         links = store(links, "links")

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tablecraft.functions.columns import column
-from tablecraft.llm.frames import row_key, store, unused_name, whole_text
+from tablecraft.llm.frames import row_key, unused_name, whole_text
 from tablecraft.llm.kernels import Words, over_texts, per_worker
 from tablecraft.llm.spans import replace_spans
+from tablecraft.sources.scratch import store
 
 # Words are parted by every ASCII character that is no letter or digit.
 SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -83,7 +84,7 @@ def _blocks(windows: DataFrame, block_bytes: int) -> list[DataFrame]:
 
 
 class _WindowSet:
-    """A block of benchmark windows, sorted by hash behind a table that rejects most other hashes."""
+    """A block of benchmark windows, sorted by hash behind a table that rejects most others."""
 
     def __init__(self, block: pa.Table):
         hashes = block["hash"].to_numpy().view(np.uint64)
@@ -173,7 +174,8 @@ def _with_findings(
         scanned = docs.select(row_key().alias(key), _scan(block, nothing).alias("found"))
         stored = store(scanned.where("found.n_hit > 0"), "benchmark_hits")
         hits = stored if hits is None else hits.union(stored)
-    merged = (F.flatten(F.collect_set(f"found.{each}")).alias(each) for each in ("spans", "item_ids"))
+    lists = ("spans", "item_ids")
+    merged = (F.flatten(F.collect_set(f"found.{each}")).alias(each) for each in lists)
     gathered = hits.groupBy(key).agg(F.struct(*merged).alias(earlier))
 
     earlier_ids = F.coalesce(F.col(earlier)["item_ids"], F.array())

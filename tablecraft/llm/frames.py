@@ -1,12 +1,10 @@
-"""What the operators share on the Spark side: row identity, stored steps and salted lookups."""
+"""What the operators share on the Spark side: row identity and salted lookups."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import ColumnOrName, column
 from tablecraft.session import shuffle_partitions
-from tablecraft.sources.scratch import scratch_folder
-from tablecraft.sources.tables import small_table
 
 HotKeys = dict[int, int]
 
@@ -29,13 +27,6 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def store(df: DataFrame, label: str) -> DataFrame:
-    """Compute a frame now into a table in the shared folder, which outlives any executor."""
-    path = scratch_folder(df.sparkSession, label)
-    df.write.parquet(path, compression="zstd")
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def hot_keys(counts: DataFrame, key: str, rows: str) -> HotKeys:
     """Into how many parts to cut each key that has more ``rows`` than half a shuffle partition.
 
@@ -54,7 +45,8 @@ def salted_lookup(
     if not hot:
         return rows.join(facts, key, how)
 
-    parts = F.broadcast(small_table(rows.sparkSession, hot.items(), "_hot bigint, _parts bigint"))
+    listed = ", ".join(f"({hashed}L, {parts}L)" for hashed, parts in hot.items())
+    parts = F.broadcast(rows.sparkSession.sql(f"VALUES {listed} AS hot(_hot, _parts)"))
     count = F.coalesce("_parts", F.lit(1))
 
     def salted(df: DataFrame, salt: Column) -> DataFrame:

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import ColumnOrName, column
-from tablecraft.llm.frames import hot_keys, salted_lookup, store
+from tablecraft.llm.frames import hot_keys, salted_lookup
 from tablecraft.llm.kernels import Words, over_texts
+from tablecraft.sources.scratch import store
 
 STATISTICS = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_lines bigint, n_dup_lines bigint, "

@@ -14,9 +14,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecraft.llm.frames import hot_keys, salted_lookup, store, whole_text
+from tablecraft.llm.frames import hot_keys, salted_lookup, whole_text
 from tablecraft.llm.kernels import Words, over_texts, per_worker, slices
 from tablecraft.llm.lattice import Lattice, PieceTrie, Vocabulary
+from tablecraft.sources.scratch import store
 
 # The scores of this many of the commonest words, of at most this many bytes, are broadcast.
 COMMON_WORDS = 200_000
@@ -30,7 +31,7 @@ _MEASURES = ("known", "word_score", "score")
 
 
 def _count_words(docs: DataFrame, held_out: Column) -> DataFrame:
-    """Per distinct ``word``: its ``uses`` in all texts, and as ``trained`` in those not held out."""
+    """Per ``word``: its ``uses`` in all texts, and as ``trained`` in those not held out."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,8 +161,9 @@ def score_likelihood(
 
     trie = per_worker(docs.sparkSession, PieceTrie, vocabulary.pieces)
     log_weights = np.log(vocabulary.probabilities)
+    prior = PRIOR_PIECES * vocabulary.probabilities
     for _ in range(adaptation_steps):
-        counts = PRIOR_PIECES * vocabulary.probabilities + _expected_counts(words, trie, log_weights)
+        counts = _expected_counts(words, trie, log_weights) + prior
         counts[-1] += ends
         log_weights = np.log(counts / counts.sum())
 

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import ColumnOrName, column
-from tablecraft.llm.frames import HotKeys, hot_keys, row_key, salted_lookup, store, unused_name
+from tablecraft.llm.frames import HotKeys, hot_keys, row_key, salted_lookup, unused_name
 from tablecraft.llm.spans import let
+from tablecraft.sources.scratch import store
 
 # An estimate decides alone only if it is this far from the threshold, in both senses.
 MARGIN_STANDARD_ERRORS = 6

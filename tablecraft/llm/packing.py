@@ -8,9 +8,9 @@ sequence ever holds two documents.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablecraft.llm.frames import store
 from tablecraft.llm.spans import let
 from tablecraft.llm.tokens import group_starts, tokenize
+from tablecraft.sources.scratch import store
 
 
 def _cuts(max_length: int):

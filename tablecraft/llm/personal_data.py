@@ -18,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecraft.llm.frames import hot_keys, salted_lookup, store, whole_text
+from tablecraft.llm.frames import hot_keys, salted_lookup, whole_text
 from tablecraft.llm.spans import (
     Cut,
     find_spans,
@@ -28,6 +28,7 @@ from tablecraft.llm.spans import (
     sorted_contains,
     with_cuts,
 )
+from tablecraft.sources.scratch import store
 
 # A generalised term keeps this many characters.
 STEM_LENGTH = 3
@@ -97,7 +98,8 @@ def entity_spans(text: Column) -> Column:
 
 def _blanked() -> Column:
     """The text with spaces in the place of its entities, so that their parts are no terms."""
-    return replace_spans(F.col("text"), F.col("spans"), lambda _, width: F.repeat(F.lit(" "), width))
+    space = F.lit(" ")
+    return replace_spans(F.col("text"), F.col("spans"), lambda _, width: F.repeat(space, width))
 
 
 def _text_key() -> Column:
@@ -149,7 +151,7 @@ def _document_counts(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
 def _disclosing_terms(
     marked: DataFrame, max_disclosure: float, min_texts: int, reach: int
 ) -> DataFrame:
-    """Per ``text_key`` of a text with entities: its ``copies`` and its sorted ``disclosing`` terms."""
+    """Per ``text_key`` of a text with entities: its ``copies`` and sorted ``disclosing`` terms."""
     supported = F.col("texts") >= min_texts
     mentions = store(_mentions(marked.where(F.size("spans") > 0), reach), "mentions")
     entities = store(_document_counts(mentions, ["entity"], "with_entity"), "entities")
@@ -168,7 +170,8 @@ def _disclosing_terms(
     chance = F.col("with_entity") / max(marked.count(), 1)
     given_term = F.col("together") / F.col("with_term")
     disclosure = F.try_divide(F.log(given_term / chance), -F.log(chance))
-    unsafe = salted_lookup(by_term, term_counts, "term", hot_terms).where(disclosure > max_disclosure)
+    measured = salted_lookup(by_term, term_counts, "term", hot_terms)
+    unsafe = measured.where(disclosure > max_disclosure)
 
     found = salted_lookup(beside, unsafe, "pair", hot_keys(pairs, "pair", "uses"))
     every_text = mentions.select("text_key", "copies", F.lit(None).alias("term"))
@@ -190,7 +193,8 @@ def _term_spans() -> Column:
     def discloses(span: Column) -> Column:
         return let(F.lower(span["value"]), lambda term: sorted_contains(F.col("disclosing"), term))
 
-    found = F.transform(F.filter(let(_blanked(), lambda t: find_spans(t, _TERM)), discloses), judged)
+    every_term = let(_blanked(), lambda blanked: find_spans(blanked, _TERM))
+    found = F.transform(F.filter(every_term, discloses), judged)
     return F.when(F.size("disclosing") > 0, found).otherwise(F.array())
 
 

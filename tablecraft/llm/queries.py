@@ -93,7 +93,7 @@ def power_of_two_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def host_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's statistics, the rules that it fails, its source's verdict, and if it stays."""
+    """Each document's statistics, the rules it fails, its source's verdict, and if it stays."""
     judged = apply_host_rules(read_documents(spark, data_dir), "source")
     base_failed = F.arrays_overlap("failed_rules", F.lit(["too_short", "repeated_words"]))
     return judged.select(

@@ -37,7 +37,7 @@ _HARMLESS = re.compile(
        | [0-9a-f]{8} (?:-[0-9a-f]{4}){3} -[0-9a-f]{12} )                       # UUID
     | [0-7][0-9A-HJKMNP-TV-Z]{25}                                              # ULID
     | [a-z_/-]+ [0-9]{0,4} | [A-Z_/-]+ [0-9]{0,4} | [0-9_/+-]+                 # words or numbers
-    | (?:[A-Z]?[a-z]{2,}+ [0-9]{0,4}+ [_/-]?)++                                # a name in camel case
+    | (?:[A-Z]?[a-z]{2,}+ [0-9]{0,4}+ [_/-]?)++                                # camel case
     """,
     re.VERBOSE,
 )

@@ -20,11 +20,11 @@ from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablecraft.llm.frames import store
 from tablecraft.llm.spans import let
 from tablecraft.llm.tokens import group_starts, narrowest_id_bytes, tokenize
 from tablecraft.session import session_settings
 from tablecraft.sources.folders import qualified, subfolder
+from tablecraft.sources.scratch import store
 
 MANIFEST = "manifest.json"
 INDEX_SCHEMA = (
@@ -187,7 +187,8 @@ def write_training_shards(
     Documents, each closed by ``end_id``, are laid end to end and cut into sequences; only the last
     of each lane is short, and is filled up with ``end_id``. The same corpus and ``key`` always give
     the same bytes. The shards are written in ``passes``, which divides the executors' shuffle space
-    by that number. The manifest comes last, so a folder without one is unfinished.
+    by that number. The manifest comes last, so a folder without one is unfinished. One task writes
+    one shard, so raise ``sequences_per_shard`` for a corpus of many terabytes.
 
     The index, also stored in ``index``, has per sequence: ``slot``, ``shard``, ``byte_offset``,
     ``sequence_id`` (its number before the permutation), ``n_tokens`` without padding, the ``parts``

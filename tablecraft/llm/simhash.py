@@ -22,8 +22,9 @@ from xxhash import xxh64_intdigest
 
 from tablecraft.functions.columns import column
 from tablecraft.llm.components import LINK_SCHEMA, connected_components, contract
-from tablecraft.llm.frames import hot_keys, row_key, salted_lookup, store, unused_name
+from tablecraft.llm.frames import hot_keys, row_key, salted_lookup, unused_name
 from tablecraft.llm.kernels import over_texts, slices
+from tablecraft.sources.scratch import store
 
 HASH_SEED = 42
 PIVOTS = np.array([xxh64_intdigest(b"pivot %d" % number) for number in range(32)], np.uint64)
@@ -113,8 +114,8 @@ def link_fingerprints(
         raise ValueError(f"buckets of {max_bucket} cannot be searched to {max_distance} bits")
 
     hands = max_distance + 1
-    first_masks = prints.sparkSession.range(1).select(_deal_bits(F.lit(-1), hands)).first()[0]
-    crowd = prints.select("fingerprint", F.lit(0).alias("bucket"), F.lit(first_masks).alias("masks"))
+    masks = prints.sparkSession.range(1).select(_deal_bits(F.lit(-1), hands)).first()[0]
+    crowd = prints.select("fingerprint", F.lit(0).alias("bucket"), F.lit(masks).alias("masks"))
     searchable = []
     while True:
         agreed = F.col("fingerprint").bitwiseAND(F.col("mask"))
@@ -151,7 +152,7 @@ def _fingerprint_rows(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _group_fingerprints(rows: DataFrame, max_distance: int, max_bucket: int) -> DataFrame:
-    """Per distinct fingerprint: its ``uses``, least ``doc_id`` and ``row``, and its group's root."""
+    """Per fingerprint: its ``uses``, least ``doc_id`` and ``row``, and its group's root."""
     distinct = rows.groupBy("fingerprint").agg(
         F.count("*").alias("uses"), F.min("row.doc_id").alias("doc_id"), F.min("row").alias("row")
     )

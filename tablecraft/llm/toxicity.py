@@ -15,9 +15,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablecraft.llm.frames import store, whole_text
+from tablecraft.llm.frames import whole_text
 from tablecraft.llm.kernels import Memo, over_texts, per_worker
 from tablecraft.llm.lexicon import FuzzyLexicon
+from tablecraft.sources.scratch import store
 
 # A hit's context is this many words on each side; a passage is this many in all.
 CONTEXT_WORDS = 6
@@ -243,9 +244,9 @@ def fit_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Per row: ``doc_id``, a ``score`` from 0 to 1 that depends on the text alone, and its ``hits``.
+    """Per row: ``doc_id``, a ``score`` from 0 to 1 that depends on the text alone, and ``hits``.
 
-    A hit is a span with the ``term`` that it spells, the ``edits`` to it and its ``context`` factor.
+    A hit is a span with the ``term`` it spells, the ``edits`` to that and its ``context`` factor.
     A null or empty text has no hits, and scores like any other text without them.
     """
     found = docs.select("doc_id", _findings(docs.sparkSession, model).alias("found"))

@@ -18,7 +18,8 @@ def test_odd_rows_are_each_measured(odd_corpus):
 
 
 def test_windows_and_lines_repeat_only_within_a_text(corpus):
-    texts = ["a b c", "a b c", "a b", "c a b", "a a a a", "a b c x a b\nc A b c", "x\n\n\nx\nx \n<|"]
+    texts = ["a b c", "a b c", "a b", "c a b", "a a a a", "a b c x a b\nc A b c"]
+    texts.append("x\n\n\nx\nx \n<|")
     assert_rows(
         check_documents(corpus(*texts), "source").select(MEASURED),
         [(number, *brute_force.statistics(text)) for number, text in enumerate(texts)],

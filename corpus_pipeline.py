@@ -7,6 +7,7 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecraft.cli import build_parser, main
 from tablecraft.llm.decontamination import decontaminate
 from tablecraft.llm.line_dedup import remove_boilerplate
 from tablecraft.llm.queries import TOXIC_FROM, packed_sequences, read_documents, toxicity_model
@@ -68,3 +69,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         stage(spark, docs, sf_dir).write.parquet(subfolder(output, name))
         docs = spark.read.parquet(subfolder(output, name))
     return docs
+
+
+if __name__ == "__main__":
+    main(parser=build_parser("corpus_pipeline.py", {"run": run}))

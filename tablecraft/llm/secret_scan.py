@@ -28,19 +28,24 @@ _MIN_ASSIGNED = 12
 _ACCESS_KEY = re.compile("AKIA[A-Z0-9]{14,}")
 _HEX = re.compile("[0-9a-f]{16,}")
 
-# Strings that look random and are no secret.
-_HARMLESS = re.compile(
+# Digests and generated ids. They are no secret, unless the text just before them says so.
+_KNOWN_FORMAT = re.compile(
     r"""
     (?i: (?:0x)? (?:[0-9a-f]{32} | [0-9a-f]{40} | [0-9a-f]{56} | [0-9a-f]{64}  # MD5, SHA-1, SHA-2
                   | [0-9a-f]{96} | [0-9a-f]{128})
        | (?:md5|sha1|sha224|sha256|sha384|sha512) [-_] .+                      # a named digest
        | [0-9a-f]{8} (?:-[0-9a-f]{4}){3} -[0-9a-f]{12} )                       # UUID
     | [0-7][0-9A-HJKMNP-TV-Z]{25}                                              # ULID
-    | [a-z_/-]+ [0-9]{0,4} | [A-Z_/-]+ [0-9]{0,4} | [0-9_/+-]+                 # words or numbers
-    | (?:[A-Z]?[a-z]{2,}+ [0-9]{0,4}+ [_/-]?)++                                # camel case
     """,
     re.VERBOSE,
 )
+_SECRET_NAME = re.compile(r"(?i)(key|token|secret|password|auth|bearer|credential)s?[\W_]*\Z")
+_NAME_REACH = 24
+
+# Words in one case, numbers, and names in camel case.
+_IDENTIFIER = re.compile(
+    "[a-z_/-]+[0-9]{0,4}|[A-Z_/-]+[0-9]{0,4}|[0-9_/+-]+|(?:[A-Z]?[a-z]{2,}+[0-9]{0,4}+[_/-]?)++"
+)
 
 # How the vocabularies' own tokenizer splits a text before it merges bytes.
 _UNITS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -62,6 +67,12 @@ def _pattern_spans(text: str) -> Iterator[tuple]:
         yield from ((*match.span(), kind) for match in pattern.finditer(text))
 
 
+def _is_harmless(value: str, text: str, start: int) -> bool:
+    if _KNOWN_FORMAT.fullmatch(value):
+        return not _SECRET_NAME.search(text, max(start - _NAME_REACH, 0), start)
+    return bool(_IDENTIFIER.fullmatch(value))
+
+
 def _chars_per_token(value: str, encoding: tiktoken.Encoding) -> float:
     parts = (value[start : start + _PART] for start in range(0, len(value), _PART))
     return len(value) / sum(len(encoding.encode_ordinary(part)) for part in parts)
@@ -88,7 +99,7 @@ def scan_secrets(
     def random_spans(text: str) -> Iterator[tuple]:
         for match in candidate.finditer(text):
             value = match[0].rstrip("=")
-            if _HARMLESS.fullmatch(value):
+            if _is_harmless(value, text, match.start()):
                 continue
             if _chars_per_token(value, encoding()) < max_chars_per_token:
                 yield *match.span(), "random"

@@ -48,6 +48,12 @@ def test_digests_identifiers_and_words_are_not_random(corpus):
     assert [row.redacted for row in scan_secrets(corpus(*texts), RANKS).collect()] == texts
 
 
+def test_a_digest_that_is_called_a_key_is_one(corpus):
+    value = hashlib.sha1(b"a key").hexdigest().upper()
+    rows = scan_secrets(corpus(f"X-Auth: {value}", f"Author: {value}"), RANKS).collect()
+    assert [row.redacted for row in rows] == ["X-Auth: [RANDOM]", f"Author: {value}"]
+
+
 def test_overlapping_spans_are_redacted_once(corpus):
     (row,) = scan_secrets(corpus("set token=0a1b2c3d4e5f60718293a4b5 now"), RANKS).collect()
     assert [span.kind for span in row.spans] == ["assign", "hex", "random"]

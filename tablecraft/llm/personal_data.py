@@ -199,14 +199,15 @@ def _term_spans() -> Column:
 
 
 def sanitise(
-    docs: DataFrame, max_disclosure: float = 0.9, min_texts: int = 2, reach: int = 100
+    docs: DataFrame, max_disclosure: float = 0.9, min_texts: int = 1, reach: int = 100
 ) -> DataFrame:
     """Per row: ``doc_id``, the ``spans`` to hide, ordered by start, and the ``sanitised`` text.
 
     A span's ``kind`` is one of ``KINDS``, ``generalised`` or ``removed``. A term occurs with an
     entity if it lies within ``reach`` characters of it. If it does so in at least ``min_texts``
     different texts and discloses more than ``max_disclosure``, it is hidden throughout those texts.
-    Exact copies count as documents but as one text, so they alone make no term suspect.
+    Exact copies count as documents but as one text. Most people are mentioned just once, so by
+    default one text is evidence enough; raising that hides fewer innocent rare words.
 
     A text without entities is never changed, and a null one comes back empty. An entity that every
     document holds carries no information, so no term discloses it.

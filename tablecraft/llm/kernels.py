@@ -67,14 +67,18 @@ def per_worker(spark: SparkSession, build: Callable[..., T], *arguments) -> Call
 
 
 class Memo(dict):
-    """Remembers a function's results by argument, and starts afresh when it holds ``limit``."""
+    """Remembers a function's results for at most ``limit`` arguments.
+
+    When full it forgets the later half, because frequent arguments are met early.
+    """
 
     def __init__(self, function: Callable, limit: int):
         self.function, self.limit = function, limit
 
     def __missing__(self, argument):
         if len(self) >= self.limit:
-            self.clear()
+            for _ in range(self.limit - self.limit // 2):
+                self.popitem()
         self[argument] = result = self.function(argument)
         return result
 

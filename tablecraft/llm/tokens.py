@@ -3,7 +3,8 @@
 import math
 import os
 import re
-import struct
+import string
+from array import array
 from collections.abc import Sequence
 from pathlib import Path
 
@@ -14,14 +15,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tablecraft.llm.frames import row_key
-from tablecraft.llm.kernels import Memo, over_texts, per_worker
+from tablecraft.llm.kernels import Memo, Words, over_texts, per_worker
 
 # Documents are dealt by hash into lanes, each of which is put in order by one task. The number of
 # lanes is bounded because their sizes are collected; it never limits what a lane holds.
 DOCUMENTS_PER_LANE = 256
 MAX_LANES = 1 << 16
 
-_REMEMBERED_WORDS = 500_000
+# About 120 MB in each Python worker.
+_REMEMBERED_WORDS = 800_000
 
 # The letters of Latin-1, and a run of them that only ASCII punctuation follows.
 _LETTERS = "".join(c for c in map(chr, [*range(0x80), *range(0xC0, 0x100)]) if c.isalpha())
@@ -34,6 +36,32 @@ def vocabulary_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _byte_flags(characters: str) -> np.ndarray:
+    return np.isin(np.arange(256), list(characters.encode()))
+
+
+_IS_LETTER, _IS_PUNCTUATION = _byte_flags(string.ascii_letters), _byte_flags(string.punctuation)
+
+
+def _layout(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each value begins among the bytes of all, and those bytes."""
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(values) + 1)
+    return offsets, np.frombuffer(data, np.uint8, offsets[-1])
+
+
+def _units(words: Words) -> tuple[pa.LargeBinaryArray, np.ndarray]:
+    """The words cut where punctuation follows a letter, and where each text's units begin."""
+    offsets, data = _layout(words.values)
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[1:-1] = _IS_LETTER.take(data[:-1]) & _IS_PUNCTUATION.take(data[1:])
+    cuts[offsets] = True
+    cuts = np.flatnonzero(cuts)
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+    firsts = np.searchsorted(cuts, offsets[np.cumsum([0, *words.counts])])
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers), firsts
+
+
 class _Encoder:
     """A tokenizer that encodes each distinct word once, if it treats words independently.
 
@@ -47,10 +75,14 @@ class _Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.subwords = self.tokenizer.model.tokenize
-        self.spelling = {ord(letter): self._spell(letter) for letter in _LETTERS}
-        self.words = Memo(self._word, _REMEMBERED_WORDS)
-        independent = self._by_word(_PROBE.encode()) == self._whole(_PROBE.encode())
-        self.encode = self._by_word if independent else self._whole
+        self.spelling = [self._spell(chr(code)) for code in range(0x100)]
+        self.ignores_case = self._spell("A") == "a"
+        self.known = Memo(self._unit, _REMEMBERED_WORDS)
+        self.by_word = self._by_word([_PROBE.encode()]) == [self._whole(_PROBE.encode())]
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """Each text's ids as unsigned little-endian 32-bit integers."""
+        return self._by_word(texts) if self.by_word else list(map(self._whole, texts))
 
     def _spell(self, letter: str) -> str:
         normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
@@ -61,21 +93,28 @@ class _Encoder:
     def _whole(self, text: bytes) -> bytes:
         return _packed(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids)
 
-    def _by_word(self, text: bytes) -> bytes:
-        return b"".join(map(self.words.__getitem__, text.split()))
+    def _by_word(self, texts: list[bytes]) -> list[bytes]:
+        units, firsts = _units(Words(texts, lower=self.ignores_case))
+        coded = units.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        encoded = pa.array(list(map(self.known.__getitem__, distinct)), pa.large_binary())
+        offsets, ids = _layout(encoded.take(coded.indices))
+        return [own.tobytes() for own in np.split(ids, offsets[firsts[1:-1]])]
 
-    def _word(self, word: bytes) -> bytes:
-        plain = _PLAIN_WORD.fullmatch(word.decode())
-        if not plain:
-            return self._whole(word)
-        letters, punctuation = plain.groups()
-        if punctuation:
-            return self.words[letters.encode()] + self.words[punctuation.encode()]
-        return _packed([token.id for token in self.subwords(letters.translate(self.spelling))])
+    def _unit(self, unit: bytes) -> bytes:
+        text = unit.decode()
+        # ASCII letters, by far the commonest case, are spelled as they are.
+        if not unit.isalpha():
+            if not (plain := _PLAIN_WORD.fullmatch(text)):
+                return self._whole(unit)
+            if plain[2]:
+                return self.known[plain[1].encode()] + self.known[plain[2].encode()]
+            text = text.translate(self.spelling)
+        return _packed([token.id for token in self.subwords(text)])
 
 
-def _packed(ids: Sequence[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+def _packed(ids: list[int]) -> bytes:
+    return array("I", ids).tobytes()
 
 
 def narrowest_id_bytes(tokenizer_path: str, *more_ids: int) -> int:
@@ -85,7 +124,7 @@ def narrowest_id_bytes(tokenizer_path: str, *more_ids: int) -> int:
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, id_bytes: int = 4) -> DataFrame:
-    """Per row: its ``row`` key, its ``lane``, ``n_tokens`` and ``ids``, which close with ``end_id``.
+    """Per row: its ``row`` key, its ``lane``, ``n_tokens`` and ``ids`` closed by ``end_id``.
 
     ``tokenizer_path`` is a ``tokenizers`` JSON file on the submitting machine. The ids are one
     binary value of unsigned little-endian integers. A special token that is spelled out in a text
@@ -96,8 +135,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, id_bytes: int =
     end = _packed([end_id])
 
     def kernel(texts: list[bytes]):
-        encode = encoder().encode
-        ids = [np.frombuffer(encode(text) + end, "<u4") for text in texts]
+        ids = [np.frombuffer(own + end, "<u4") for own in encoder().encode(texts)]
         return list(map(len, ids)), [each.astype(f"<u{id_bytes}").tobytes() for each in ids]
 
     lanes = min(max(math.ceil(docs.count() / DOCUMENTS_PER_LANE), 1), MAX_LANES)

@@ -90,8 +90,8 @@ def _numbered_elements(spark: SparkSession, path: str) -> DataFrame:
 def read_json_texts(spark: SparkSession, path: str, *, arrays: bool = False) -> DataFrame:
     """The unparsed records below a folder: ``doc_no`` from 1 in file order, and ``body``.
 
-    Records are lines, or with ``arrays`` the elements of the one JSON array in each file. Of an
-    array that was cut short, only the last element is damaged. A file that isn't an array counts
-    as one record.
+    Records are lines, or with ``arrays`` the elements of the one JSON array in each file, a string
+    standing for its content. Of an array that was cut short, only the last element is damaged. A
+    file that isn't an array counts as one record.
     """
     return _numbered_elements(spark, path) if arrays else _numbered_lines(spark, path)

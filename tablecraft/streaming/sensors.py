@@ -73,12 +73,12 @@ def merge_trusted_customers(
         winners, losers = earliest.contest(batch.withColumn("batch", F.lit(number)))
         if winners.isEmpty():
             return
-        displaced = sensors.filter_consent(losers).select("batch").distinct().collect()
-        touched = [number, *(row.batch for row in displaced)]
-        trusted = sensors.filter_consent(sensors.merge_registrations(earliest.read(), winners))
-        rows = trusted.where(F.col("batch").isin(touched))
+        displaced = sensors.filter_consent(losers).select("batch").distinct()
+        touched = [row.batch for row in displaced.collect()]
+        staying = earliest.read().where(F.col("batch").isin(touched)).subtract(losers)
+        trusted = sensors.filter_consent(staying.unionByName(winners))
         # The zone comes first: once the winners are stored, a repeated batch finds nothing to do.
-        replace_partitions(rows, output, "batch", touched, "json")
+        replace_partitions(trusted, output, "batch", [number, *touched], "json")
         earliest.add(winners)
 
     source = arrivals(spark, registrations, CUSTOMER_SCHEMA, checkpoint, files_per_batch, landed_as)

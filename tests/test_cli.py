@@ -14,10 +14,10 @@ def parse(*words):
 
 def test_arguments_take_the_types_of_the_jobs_parameters():
     backfill = parse(
-        "star-backfill", "log/{date}", "songs", "out", "2024-12-30", "--json-paths", '["$.a"]'
+        "star-backfill", "log/{date}", "songs", "out", "2024-12-30", "--log-fields", '["$.a"]'
     )
     assert (backfill.first_date, backfill.last_date) == (date(2024, 12, 30), None)
-    assert backfill.json_paths == ["$.a"]
+    assert backfill.log_fields == ["$.a"]
     model = parse("sales-model", "in", "out", "--no-by-city", "--test-share", "0.5")
     assert (model.by_city, model.test_share, model.seed) == (False, 0.5, 42)
     assert parse("consent-append", "in", "out", "--rule", "not_null").rule == "not_null"

@@ -32,6 +32,7 @@ INDEX_SCHEMA = (
     "parts array<struct<doc_id: bigint, start: bigint, length: bigint>>, crc32 bigint"
 )
 
+# Without this, the shuffle files of all passes would stay until the next garbage collection.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -184,6 +185,7 @@ def write_training_shards(
 ) -> DataFrame:
     """Write all documents' ids as shuffled shards into a new folder, and return their index.
 
+    ``path`` must be on storage that all executors share and that ``pyarrow.fs`` can open.
     Documents, each closed by ``end_id``, are laid end to end and cut into sequences; only the last
     of each lane is short, and is filled up with ``end_id``. The same corpus and ``key`` always give
     the same bytes. The shards are written in ``passes``, which divides the executors' shuffle space

@@ -37,6 +37,6 @@ def test_one_array_is_shared_by_tasks_and_a_cut_costs_only_its_last_element(spar
     write_lines(folder("in", "b.json"), "[]")
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "900"}):
         *sound, cut = sorted(read_json_texts(spark, folder("in"), arrays=True).collect())
-    compact = [json.dumps(each, ensure_ascii=False, separators=",:") for each in documents[:95]]
-    assert_rows(sound, list(enumerate([*compact, *awkward], start=1)))
+    read = [(number, json.loads(body) if number <= 95 else body) for number, body in sound]
+    assert read == list(enumerate(documents, start=1))
     assert tuple(cut) == (101, ' {"n": 100, "te\n')

@@ -13,7 +13,7 @@ from tablecraft.sources.scratch import store
 LINK_SCHEMA = "node bigint, parent bigint"
 
 
-def contract(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
+def as_stars(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
     """Links that connect what the given ones do: from each node to the least that it reaches."""
     nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
     left, right = np.split(ends, 2)
@@ -27,9 +27,9 @@ def contract(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes[below], "parent": nodes[root[below]]})
 
 
-def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _stars_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield contract(*(ends.to_numpy() for ends in batch.columns))
+        yield as_stars(*(ends.to_numpy() for ends in batch.columns))
 
 
 def _summarize_nodes(links: DataFrame) -> DataFrame:
@@ -61,4 +61,4 @@ def connected_components(links: DataFrame) -> DataFrame:
             least = nodes.select("node", "least").toDF(end, f"above_{end}")
             links = salted_lookup(links, least, end, hot)
         moved = links.selectExpr("if(parent = above_node, node, above_node) AS own", "above_parent")
-        links = moved.mapInArrow(_contract_batches, LINK_SCHEMA)
+        links = moved.mapInArrow(_stars_per_batch, LINK_SCHEMA)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tablecraft.functions.columns import column
-from tablecraft.llm.components import LINK_SCHEMA, connected_components, contract
+from tablecraft.llm.components import LINK_SCHEMA, as_stars, connected_components
 from tablecraft.llm.frames import hot_keys, row_key, salted_lookup, unused_name
 from tablecraft.llm.kernels import over_texts, slices
 from tablecraft.sources.scratch import store
@@ -88,7 +88,7 @@ def _search_buckets(
         for rows in slices(pc.list_value_length(batch["members"]), _ROWS_AT_ONCE):
             members = batch["members"][rows]
             buckets = pc.list_parent_indices(members).to_numpy()
-            yield contract(*close_pairs(members.flatten().to_numpy(), buckets, max_distance))
+            yield as_stars(*close_pairs(members.flatten().to_numpy(), buckets, max_distance))
 
 
 def _deal_bits(mask: Column, hands: int) -> Column:

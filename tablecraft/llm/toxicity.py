@@ -56,7 +56,8 @@ _FINDINGS = (
 
 # A word's share of toxic examples is shrunk as if it had also been seen in this many typical ones.
 _PRIOR_EXAMPLES = 2
-_MIN_SIGHTINGS = 3
+# The log of how much better its own share must explain its sightings than the usual share does.
+_MIN_LOG_RATIO = 6
 # A toxic example vouches for this many terms at most, and for none far rarer than its best.
 _TERMS_PER_EXAMPLE = 4
 
@@ -148,7 +149,7 @@ def _distinct_words() -> Column:
 
 
 def _telling_words(counts: DataFrame, usual: float) -> DataFrame:
-    """Each ``word`` that is found almost only in toxic examples, or whose stem is, as ``term``.
+    """Each ``word`` that is found mostly in toxic examples, or whose stem is, as ``term``.
 
     Stems pool the evidence of inflected forms that are each too rare to tell anything.
     """
@@ -159,7 +160,9 @@ def _telling_words(counts: DataFrame, usual: float) -> DataFrame:
     pooled = forms.groupBy("term").agg(F.sum(toxic).alias("toxic"), F.sum(seen).alias("seen"))
 
     weight = (toxic + _PRIOR_EXAMPLES * usual) / (seen + _PRIOR_EXAMPLES)
-    telling = pooled.where((toxic >= _MIN_SIGHTINGS) & (toxic > (3 + usual) / 4 * seen))
+    sides = ((toxic, usual), (seen - toxic, 1 - usual))
+    log_ratio = sum(F.zeroifnull(count * F.log(count / seen / share)) for count, share in sides)
+    telling = pooled.where((toxic / seen > (1 + usual) / 2) & (log_ratio >= _MIN_LOG_RATIO))
     # A word that tells by itself stays whole, so that its misspellings are caught as well.
     is_whole = (F.col("term") == word).alias("is_whole")
     best = F.max(F.struct(is_whole, weight.alias("weight"), "term", "seen")).alias("best")
@@ -172,7 +175,9 @@ def _learn_terms(examples: DataFrame, counts: DataFrame, max_terms: int) -> dict
 
     That drops the many words that merely happen to stand in a toxic text and its near copies.
     """
-    usual = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
+    usual = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
+    if usual in (None, 0, 1):
+        return {}
     uses = examples.where("toxic").select(F.xxhash64("text").alias("example"), "text")
     uses = uses.select("example", _distinct_words()).join(_telling_words(counts, usual), "word")
     best_first = Window.partitionBy("example").orderBy(F.desc("weight"), "term")
@@ -228,8 +233,8 @@ def fit_toxicity(
 
     At most ``max_examples`` labelled documents are used. The model holds ``known_terms``, at most
     ``max_terms`` learned ones, and at most fifty ordinary words per term. Null labels are ignored.
-    Equal texts are one example, toxic if any of them is. With no toxic example and no known term,
-    the model finds nothing.
+    Equal texts are one example, toxic if any of them is. No term is learned unless there are
+    examples of both kinds.
     """
     examples = store(_examples(docs, labels, max_examples), "examples")
     counts = (

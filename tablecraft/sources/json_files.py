@@ -96,6 +96,21 @@ def _typed(text: str, data_type: DataType) -> Column:
     return F.expr(parsed_sql(text, data_type.simpleString()))
 
 
+def _with_object(df: DataFrame, name: str, text: Column, fields: StructType) -> DataFrame:
+    """Add the fields of a text if it is exactly one JSON object and none is mistyped."""
+    # from_json stops after the first value and would overlook whatever follows it. In this
+    # envelope the seal is the second element only if the text is exactly one value.
+    envelope = F.from_json(
+        F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":""}}]}}')),
+        as_text(["_failed"]).add(_SEAL, ArrayType(StructType([*fields, *as_text([_SEAL])]))),
+        {**STRICT_JSON, "columnNameOfCorruptRecord": "_failed"},
+    )
+    # Behind a generator the text is parsed once; in a projection each filter would parse it again.
+    opened = df.select("*", F.inline(F.array(envelope)))
+    is_sealed = F.isnull("_failed") & F.get(_SEAL, 1)[_SEAL].isNotNull()
+    return opened.withColumn(name, F.when(is_sealed, F.get(_SEAL, 0))).drop("_failed", _SEAL)
+
+
 def parse_json_objects(
     df: DataFrame,
     text: str,
@@ -109,23 +124,18 @@ def parse_json_objects(
     A text is malformed unless it is exactly one complete JSON object, whatever the schema, and then
     all its fields are null. An absent or mistyped field is null. Of repeated keys the last counts.
     """
-    written = as_written(schema, field_names).names
-    # from_json stops after the first value and would overlook whatever follows it. In this
-    # envelope the seal is the second element only if the text is exactly one value.
-    envelope = F.from_json(
-        F.concat(F.lit(f'{{"{_SEAL}":['), column(text), F.lit(f',{{"{_SEAL}":""}}]}}')),
-        as_text(["_broken"]).add(_SEAL, ArrayType(as_text([*written, _SEAL]))),
-        {**STRICT_JSON, "columnNameOfCorruptRecord": "_broken"},
-    )
-    # Behind a generator the text is parsed once; in a projection each filter would parse it again.
-    opened = df.select("*", F.inline(F.array(envelope)))
-    sealed = F.col("_broken").isNull() & F.get(_SEAL, 1)[_SEAL].isNotNull()
-    records = opened.withColumn("_record", F.when(sealed, F.get(_SEAL, 0)))
-    values = (
-        _typed(f"_record.{quoted(name)}", field.dataType).alias(field.name)
-        for name, field in zip(written, as_struct(schema))
-    )
-    malformed = F.isnull("_record").alias("malformed")
+    written = as_written(schema, field_names)
+    # Only a text that fails in its types is parsed again, with fields that accept any value.
+    failed = F.when(F.isnull("_typed"), column(text))
+    records = _with_object(df, "_typed", column(text), written)
+    records = _with_object(records, "_texts", failed, as_text(written.names))
+
+    def value(field: StructField) -> Column:
+        salvaged = _typed(f"_texts.{quoted(field.name)}", field.dataType)
+        return F.when(F.isnull("_typed"), salvaged).otherwise(F.col("_typed")[field.name])
+
+    values = (value(field).alias(name) for field, name in zip(written, as_struct(schema).names))
+    malformed = (F.isnull("_typed") & F.isnull("_texts")).alias("malformed")
     parsed = records.select(*map(column, df.columns), malformed, *values)
     return parsed.where(~F.col("malformed")) if drop_malformed else parsed
 

@@ -61,7 +61,10 @@ def test_tolerant_reading_keeps_or_drops_malformed_lines(spark, folder):
     assert_rows(kept, [(None, False, 1), ('{"id": 2', True, None)])
     dropped = json_files.read_json_tolerant(spark, folder("in"), "id int", drop_malformed=True)
     assert_rows(dropped.select("id"), [(1,)])
-    assert plan_of(dropped).count("from_json") == 1
+    # Every text is parsed once, and no filter parses it again. Only failed ones get a second try.
+    parses = [step for step in plan_of(dropped).splitlines() if "from_json" in step]
+    assert [step.count("from_json") for step in parses] == [1, 1]
+    assert ["isnull(_typed" in step for step in parses] == [True, False]
 
 
 def test_a_mistyped_field_costs_only_its_own_value(spark, folder):

@@ -29,6 +29,8 @@ _REMEMBERED_WORDS = 800_000
 _LETTERS = "".join(c for c in map(chr, [*range(0x80), *range(0xC0, 0x100)]) if c.isalpha())
 _PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([!-/:-@]*)")
 _PROBE = f"It's  {_LETTERS}, (two)\tWords;\n\n12.5% camelCase end."
+# The first byte of the accents that compose with ASCII letters, some only with a small letter.
+_COMBINING_ACCENT = 0xCC
 
 
 def vocabulary_path(name: str) -> str:
@@ -94,7 +96,9 @@ class _Encoder:
         return _packed(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids)
 
     def _by_word(self, texts: list[bytes]) -> list[bytes]:
-        units, firsts = _units(Words(texts, lower=self.ignores_case))
+        if self.ignores_case:
+            texts = [text if _COMBINING_ACCENT in text else text.lower() for text in texts]
+        units, firsts = _units(Words(texts))
         coded = units.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         encoded = pa.array(list(map(self.known.__getitem__, distinct)), pa.large_binary())
@@ -103,8 +107,8 @@ class _Encoder:
 
     def _unit(self, unit: bytes) -> bytes:
         text = unit.decode()
-        # ASCII letters, by far the commonest case, are spelled as they are.
-        if not unit.isalpha():
+        # Small ASCII letters, by far the commonest case, are spelled as they are.
+        if not (unit.isalpha() and unit.islower()):
             if not (plain := _PLAIN_WORD.fullmatch(text)):
                 return self._whole(unit)
             if plain[2]:

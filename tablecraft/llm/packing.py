@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecraft.llm.spans import let
-from tablecraft.llm.tokens import group_starts, tokenize
+from tablecraft.llm.tokens import group_starts, narrowest_id_bytes, tokenize, widened
 from tablecraft.sources.scratch import store
 
 
@@ -46,14 +46,16 @@ def pack_power_of_two(
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError(f"max_length must be a power of two, not {max_length}")
 
-    tokens = store(tokenize(docs, tokenizer_path, end_id), "tokens")
+    # The ids are nearly all that is stored and shuffled, so they travel as narrow as they can.
+    id_bytes = narrowest_id_bytes(tokenizer_path, end_id)
+    tokens = store(tokenize(docs, tokenizer_path, end_id, id_bytes), "tokens")
     cuts = _cuts(max_length)
     bucket = ["length", "lane"]
     starts = group_starts(tokens.select("lane", F.inline(cuts)), bucket)
 
     def with_ids(ids):
         def part(cut):
-            return F.substring(ids, 4 * cut["start"] + 1, 4 * cut["length"])
+            return F.substring(ids, id_bytes * cut["start"] + 1, id_bytes * cut["length"])
 
         return F.transform(cuts, lambda cut: cut.withField("ids", part(cut)))
 
@@ -68,6 +70,6 @@ def pack_power_of_two(
             "row.doc_id",
             "start",
             F.col("n_tokens").alias("doc_tokens"),
-            "ids",
+            widened(F.col("ids"), id_bytes).alias("ids"),
         )
     )

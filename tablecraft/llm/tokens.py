@@ -10,7 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -127,6 +127,19 @@ def narrowest_id_bytes(tokenizer_path: str, *more_ids: int) -> int:
     return 2 if largest < 1 << 16 else 4
 
 
+def widened(ids: Column, id_bytes: int) -> Column:
+    """Binary ids of ``id_bytes`` each as 32-bit ones."""
+
+    @F.arrow_udf("binary")
+    def widen(narrow: pa.Array) -> pa.Array:
+        # Concatenating drops whatever lies before the first value of a sliced batch.
+        offsets, data = _layout(pa.concat_arrays([narrow.cast(pa.large_binary())]))
+        buffers = [None, pa.py_buffer(2 * offsets), pa.py_buffer(data.view("<u2").astype("<u4"))]
+        return pa.Array.from_buffers(pa.large_binary(), len(narrow), buffers).cast(narrow.type)
+
+    return ids if id_bytes == 4 else widen(ids)
+
+
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, id_bytes: int = 4) -> DataFrame:
     """Per row: its ``row`` key, its ``lane``, ``n_tokens`` and ``ids`` closed by ``end_id``.
 

@@ -198,11 +198,12 @@ def drop_near_duplicates(
     keepers = prints.groupBy("root").agg(F.min("row").alias(key)).select(key)
 
     others = F.to_json(F.struct(*(column(name) for name in docs.columns if name != "text")))
-    # With keys of exactly one type, the window can reuse the join's shuffle of the texts.
+    # Ranking comes first, so that a task sends one of a row's repeats however many it reads; a semi
+    # join would be moved ahead of it. With keys of exactly one type, the join reuses its shuffle.
     return (
         docs.withColumn(key, row_key().cast(keepers.schema[key].dataType))
-        .join(keepers, key, "left_semi")
         .withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(others)))
         .where(F.col(rank) == 1)
+        .join(keepers, key)
         .select(*map(column, docs.columns))
     )

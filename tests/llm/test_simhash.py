@@ -11,9 +11,10 @@ from tablecraft.llm.simhash import (
     link_fingerprints,
     near_duplicate_groups,
 )
+from tablecraft.session import session_settings
 from tests.llm import brute_force
 from tests.llm.conftest import ODD_ROWS
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 
 def clustered_fingerprints():
@@ -73,6 +74,17 @@ def test_one_whole_row_of_each_group_stays(odd_corpus):
     assert_rows(kept, [rows[3], *rows[5:]])
 
 
+def test_repeats_of_a_row_are_dropped_before_the_one_shuffle_of_the_texts(spark):
+    ids = spark.range(0, 900, 1, 4).selectExpr("if(id % 3 = 0, NULL, id) AS doc_id")
+    docs = ids.selectExpr("doc_id", "string(doc_id) AS text")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_near_duplicates(docs)
+        assert_rows(kept, docs.distinct())
+    # A plan is printed from its result down to its source.
+    _, before_shuffle = plan_of(kept).partition("Range")[0].split("Exchange")
+    assert "WindowGroupLimit" in before_shuffle
+
+
 def test_an_empty_corpus_has_no_groups(corpus):
     assert near_duplicate_groups(corpus()).collect() == []
     assert drop_near_duplicates(corpus()).collect() == []

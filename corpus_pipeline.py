@@ -13,8 +13,8 @@ from tablecraft.llm.line_dedup import remove_boilerplate
 from tablecraft.llm.queries import TOXIC_FROM, packed_sequences, read_documents, toxicity_model
 from tablecraft.llm.simhash import drop_near_duplicates
 from tablecraft.llm.toxicity import drop_toxic
-from tablecraft.sources.folders import subfolder
-from tablecraft.sources.scratch import scratch_folder
+from tablecraft.sources.folders import glob, subfolder
+from tablecraft.sources.scratch import scratch_folder, unique_name
 from tablecraft.sources.tables import read_table
 
 
@@ -24,13 +24,15 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources carry, and count ``n_chars`` anew. Every row stays.
+    """Remove the lines that many sources carry, and count any ``n_chars`` anew. Every row stays.
 
     Each such line is left in one place, or a widely copied article would vanish before the next
     stage could keep one copy of it.
     """
     cleaned = remove_boilerplate(docs, "source", keep_first=True)
-    return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
+    if "n_chars" not in docs.columns:
+        return cleaned
+    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,17 +59,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, resume: bool = False
+) -> DataFrame:
     """Apply the stages to ``documents`` and return the packed sequences.
 
     Each stage's result is written as Parquet to a new folder of its name below ``output``, by
     default in the shared scratch space, and read from there by the next.
+
+    ``resume`` continues a stopped run over the same tables: stages that it finished are not run
+    again. A folder that it left unfinished stays, and that stage is written beside it.
     """
     output = output or scratch_folder(spark, "corpus_pipeline")
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(subfolder(output, name))
-        docs = spark.read.parquet(subfolder(output, name))
+        folder = subfolder(output, name)
+        if resume and (finished := glob(spark, f"{folder}*/_SUCCESS")):
+            folder = finished[0].removesuffix("/_SUCCESS")
+        else:
+            if resume and glob(spark, folder):
+                folder = subfolder(output, unique_name(name))
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
 
 

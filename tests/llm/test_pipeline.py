@@ -1,11 +1,13 @@
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tablecraft.llm.queries import TOKENIZER_FILE
 from tablecraft.llm.tokens import vocabulary_path
 from tests.llm import brute_force
+from tests.support import SPARK_FAILURES, assert_rows
 
 
 def run(spark, data_dir, output):
@@ -71,6 +73,26 @@ def test_odd_rows_keep_their_columns_through_all_stages(spark, odd_corpus, table
     assert sum(piece["start"] == 0 for piece in pieces) == 8
 
 
+def test_line_dedup_adds_no_column(spark, corpus, folder):
+    docs = corpus("one line")
+    assert corpus_pipeline.without_boilerplate(spark, docs, folder()).dtypes == docs.dtypes
+
+
+def test_a_stopped_run_resumes_at_its_unfinished_stage(spark, corpus, folder, monkeypatch):
+    corpus("a", "b", "c").write.parquet(folder("documents.parquet"))
+    rules = ["doc_id > 0", "boolean(raise_error(text))", "doc_id < 2"]
+
+    def next_rule(spark, docs, sf_dir):
+        return docs.where(rules.pop(0))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", next_rule), ("second", next_rule)])
+    with pytest.raises(SPARK_FAILURES):
+        corpus_pipeline.run(spark, folder(), folder("stages"))
+    for _ in range(2):
+        resumed = corpus_pipeline.run(spark, folder(), folder("stages"), resume=True)
+        assert_rows(resumed, [(1, "b", "a")])
+
+
 def test_an_empty_corpus_passes_through(spark, corpus, table, folder):
     write_tables(folder, table, corpus())
     assert run(spark, folder(), folder("stages")) == [[]] * 5

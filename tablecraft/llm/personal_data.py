@@ -19,20 +19,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.llm.frames import hot_keys, salted_lookup, whole_text
-from tablecraft.llm.spans import (
-    Cut,
-    find_spans,
-    kind_tag,
-    let,
-    replace_spans,
-    sorted_contains,
-    with_cuts,
-)
+from tablecraft.llm.spans import find_spans, kind_tag, let, replace_spans, sorted_contains
 from tablecraft.sources.scratch import store
 
 # A generalised term keeps this many characters.
 STEM_LENGTH = 3
 
+# The counts of so many terms are broadcast and all others are joined. No result depends on it.
+_BROADCAST_TERMS = 100_000
+
 _TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 _TERM = f"{_TERM_CHARACTER}+"
 
@@ -117,66 +112,93 @@ def _terms(text: Column) -> Column:
     return let(distinct, lambda own: F.array_union(own, F.transform(own, _generalised)))
 
 
-def _mentions(marked: DataFrame, reach: int) -> DataFrame:
-    """Per distinct text and mention: the ``entity``, its ``context`` and the text's ``copies``."""
+def _mentions(holders: DataFrame) -> DataFrame:
+    """Per distinct text and ``entity`` in it: the text's ``copies``."""
 
-    def mention(span: Column, cut: Cut) -> Column:
+    def entity(span: Column) -> Column:
         value = span["value"]
         same = F.when(span["kind"].isin("card", "phone"), _digits(value)).otherwise(F.lower(value))
-        around = cut(span["start"], span["end"] + 2 * len(margin))
-        # A term that touches the extra character on either side is not wholly within reach.
-        whole = F.regexp_replace(around, f"^{_TERM}|(?<!{_TERM_CHARACTER}){_TERM}+\\z", "")
-        entity = F.xxhash64(span["kind"], same)
-        return F.struct(entity.alias("entity"), span["start"].alias("at"), whole.alias("context"))
-
-    margin = " " * (reach + 1)
-    padded = F.concat(F.lit(margin), _blanked(), F.lit(margin))
-    mentions = with_cuts(padded, lambda cut: F.transform("spans", lambda span: mention(span, cut)))
+        return F.xxhash64(span["kind"], same)
+
     return (
-        marked.select(_text_key(), mentions.alias("mentions"))
-        .select("text_key", F.inline_outer("mentions"))
-        .groupBy("text_key", "entity", "at", "context")
+        holders.select(_text_key(), F.array_distinct(F.transform("spans", entity)).alias("own"))
+        .select("text_key", F.explode_outer("own").alias("entity"))
+        .groupBy("text_key", "entity")
         .agg(F.count("*").alias("copies"))
     )
 
 
-def _document_counts(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """Per key: its rows as ``uses``, its distinct ``texts`` and, as ``name``, their documents."""
-    per_text = rows.groupBy(*keys, "text_key", "copies").count()
-    return per_text.groupBy(*keys).agg(
-        F.sum("count").alias("uses"), F.count("*").alias("texts"), F.sum("copies").alias(name)
-    )
-
+def _counted_entities(mentions: DataFrame, min_texts: int) -> DataFrame:
+    """The mentions of entities found in enough texts, with their documents as ``with_entity``.
 
-def _disclosing_terms(
-    marked: DataFrame, max_disclosure: float, min_texts: int, reach: int
-) -> DataFrame:
-    """Per ``text_key`` of a text with entities: its ``copies`` and sorted ``disclosing`` terms."""
-    supported = F.col("texts") >= min_texts
-    mentions = store(_mentions(marked.where(F.size("spans") > 0), reach), "mentions")
-    entities = store(_document_counts(mentions, ["entity"], "with_entity"), "entities")
-    recurring = salted_lookup(
-        mentions, entities.where(supported), "entity", hot_keys(entities, "entity", "uses")
+    Entities found in the very same texts are disclosed by the same terms, so one stands for all.
+    """
+    counts = mentions.groupBy("entity").agg(
+        F.count("*").alias("texts"),
+        F.sum("copies").alias("with_entity"),
+        F.bit_xor(F.xxhash64("text_key")).alias("texts_hash"),
     )
-    beside = recurring.withColumn("term", F.explode(_terms(F.col("context")))).dropna()
-    pair = F.struct("entity", "term", "with_entity").alias("pair")
-    beside = store(beside.select("text_key", "copies", pair), "neighbours")
-    pairs = store(_document_counts(beside, ["pair"], "together").where(supported), "pairs")
-
-    all_terms = marked.select(F.explode(_terms(_blanked())).alias("term"))
-    term_counts = all_terms.groupBy("term").agg(F.count("*").alias("with_term"))
-    by_term = pairs.select("pair", "together", "pair.term", "pair.with_entity")
-    hot_terms = hot_keys(by_term.groupBy("term").count(), "term", "count")
+    alike = counts.where(F.col("texts") >= min_texts).groupBy("texts_hash", "texts", "with_entity")
+    entities = store(alike.agg(F.min("entity").alias("entity")).drop("texts_hash"), "entities")
+    hot = hot_keys(entities, "entity", "texts")
+    return salted_lookup(mentions, entities, "entity", hot).drop("texts")
+
+
+def _counted_terms(marked: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Each text's row of ``bounds``, once per ``term`` whose ``with_term`` is below ``ceiling``."""
+    all_terms = marked.select(F.explode(_terms(_blanked())).alias("term")).dropna()
+    counts = store(all_terms.groupBy("term").agg(F.count("*").alias("with_term")), "term_counts")
+    common = counts.orderBy(F.desc("with_term"), "term").limit(_BROADCAST_TERMS)
+
+    texts = marked.where(F.size("spans") > 0).select(_text_key(), _blanked().alias("blanked"))
+    texts = texts.dropDuplicates(["text_key"]).join(bounds, "text_key")
+    uses = texts.select(*bounds.columns, F.explode(_terms(F.col("blanked"))).alias("term")).dropna()
+    is_rare, is_uncounted = F.col("with_term") < F.col("ceiling"), F.isnull("with_term")
+    # Most uses are of common terms, which are thus ruled out before any shuffle.
+    uses = uses.join(F.broadcast(common), "term", "left").where(is_rare | is_uncounted)
+    uses = store(uses, "term_uses")
+    others = uses.where(is_uncounted).drop("with_term").join(counts, "term")
+    return uses.unionByName(others).where(is_rare).drop("ceiling")
+
+
+def _disclosing_terms(marked: DataFrame, max_disclosure: float, min_texts: int) -> DataFrame:
+    """Per ``text_key`` of a text with entities: its ``copies`` and sorted ``disclosing`` terms."""
     chance = F.col("with_entity") / max(marked.count(), 1)
     given_term = F.col("together") / F.col("with_term")
     disclosure = F.try_divide(F.log(given_term / chance), -F.log(chance))
-    measured = salted_lookup(by_term, term_counts, "term", hot_terms)
-    unsafe = measured.where(disclosure > max_disclosure)
+    is_unsafe = (F.col("texts") >= min_texts) & (disclosure > max_disclosure)
+    # A term in this many documents is safe even if all of the entity's are among them. The added
+    # one keeps rounding from ruling out a term.
+    ceiling = F.col("with_entity") * F.pow(chance, max_disclosure - 1) + 1
+
+    mentions = store(_mentions(marked.where(F.size("spans") > 0)), "mentions")
+    entities = store(_counted_entities(mentions, min_texts), "counted_entities")
+    bounds = entities.groupBy("text_key", "copies").agg(
+        F.min("with_entity").alias("with_rarest"), F.max(ceiling).alias("ceiling")
+    )
+    terms = store(_counted_terms(marked, bounds), "counted_terms")
+
+    # A term found in one text tells most about that text's rarest entity, and needs no other.
+    is_lone = F.col("with_term") == F.col("copies")
+    lone = terms.where(is_lone).withColumns(
+        {"with_entity": F.col("with_rarest"), "together": F.col("copies"), "texts": F.lit(1)}
+    )
+
+    beside = terms.where(~is_lone).join(entities, ["text_key", "copies"])
+    pair = F.struct("entity", "term", "with_entity", "with_term").alias("pair")
+    beside = beside.where(F.col("with_term") < ceiling).select("text_key", "copies", pair)
+    beside = store(beside, "neighbours")
+    pairs = beside.groupBy("pair").agg(
+        F.count("*").alias("texts"), F.sum("copies").alias("together")
+    )
+    pairs = store(pairs, "pairs")
+    unsafe = pairs.select("*", "pair.*").where(is_unsafe)
+    shared = salted_lookup(beside, unsafe, "pair", hot_keys(pairs, "pair", "texts"))
 
-    found = salted_lookup(beside, unsafe, "pair", hot_keys(pairs, "pair", "uses"))
-    every_text = mentions.select("text_key", "copies", F.lit(None).alias("term"))
     return (
-        every_text.union(found.select("text_key", "copies", "term"))
+        mentions.select("text_key", "copies", F.lit(None).alias("term"))
+        .union(lone.where(is_unsafe).select("text_key", "copies", "term"))
+        .union(shared.select("text_key", "copies", "term"))
         .groupBy("text_key", "copies")
         .agg(F.sort_array(F.collect_set("term")).alias("disclosing"))
     )
@@ -198,13 +220,11 @@ def _term_spans() -> Column:
     return F.when(F.size("disclosing") > 0, found).otherwise(F.array())
 
 
-def sanitise(
-    docs: DataFrame, max_disclosure: float = 0.9, min_texts: int = 1, reach: int = 100
-) -> DataFrame:
+def sanitise(docs: DataFrame, max_disclosure: float = 0.9, min_texts: int = 1) -> DataFrame:
     """Per row: ``doc_id``, the ``spans`` to hide, ordered by start, and the ``sanitised`` text.
 
     A span's ``kind`` is one of ``KINDS``, ``generalised`` or ``removed``. A term occurs with an
-    entity if it lies within ``reach`` characters of it. If it does so in at least ``min_texts``
+    entity if it stands anywhere in the same text. If it does so in at least ``min_texts``
     different texts and discloses more than ``max_disclosure``, it is hidden throughout those texts.
     Exact copies count as documents but as one text. Most people are mentioned just once, so by
     default one text is evidence enough; raising that hides fewer innocent rare words.
@@ -214,7 +234,7 @@ def sanitise(
     """
     texts = docs.select("doc_id", whole_text().alias("text"))
     marked = texts.withColumn("spans", entity_spans(F.col("text")))
-    terms = store(_disclosing_terms(marked, max_disclosure, min_texts, reach), "disclosing_terms")
+    terms = store(_disclosing_terms(marked, max_disclosure, min_texts), "disclosing_terms")
 
     # Only texts with entities are shuffled.
     has_entities = F.size("spans") > 0

@@ -5,7 +5,7 @@ import re
 import string
 from collections import Counter, defaultdict
 from functools import cache
-from itertools import combinations
+from itertools import combinations, product
 
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
@@ -132,6 +132,36 @@ def personal_data(text):
     ]
 
 
+def disclosing_terms(texts, max_disclosure, min_texts):
+    """Per lower-case ASCII text: ``(start, end, kind)`` of the terms that give an entity away."""
+    parsed, holding = [], defaultdict(set)
+    for number, text in enumerate(texts):
+        spans = personal_data(text)
+        entities = {(kind, text[start:end]) for start, end, kind in spans}
+        for start, end, _ in spans:
+            text = text[:start] + " " * (end - start) + text[end:]
+        found = list(re.finditer("[a-z0-9]+", text))
+        terms = {word[0] for word in found}
+        terms |= {f"{term[:3]}*" for term in terms if len(term) > 3}
+        for each in entities | terms:
+            holding[each].add(number)
+        parsed.append((entities, terms, found))
+
+    def discloses(term, entity):
+        both, chance = holding[term] & holding[entity], len(holding[entity]) / len(texts)
+        if chance == 1 or len({texts[number] for number in both}) < min_texts:
+            return False
+        information = math.log(len(both) / len(holding[term]) / chance)
+        return information / -math.log(chance) > max_disclosure
+
+    def kind_of(term, unsafe):
+        return "generalised" if len(term) > 3 and f"{term[:3]}*" not in unsafe else "removed"
+
+    for entities, terms, found in parsed:
+        unsafe = {term for term, entity in product(terms, entities) if discloses(term, entity)}
+        yield [(*word.span(), kind_of(word[0], unsafe)) for word in found if word[0] in unsafe]
+
+
 def secrets(text):
     """``(start, end, kind)`` by start, then kind."""
     assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""

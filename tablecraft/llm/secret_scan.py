@@ -2,7 +2,8 @@
 
 A byte-pair vocabulary covers language and code with three or more characters per token, but needs
 a token for every one or two characters of a random string. That exposes keys of unknown formats.
-Digests and identifiers look just as random, so those of known forms are set aside first.
+Digests of known forms and identifiers made of words can look just as random, so they are set aside
+unless the text calls them a key.
 """
 
 import base64
@@ -42,10 +43,13 @@ _KNOWN_FORMAT = re.compile(
 _SECRET_NAME = re.compile(r"(?i)(key|token|secret|password|auth|bearer|credential)s?[\W_]*\Z")
 _NAME_REACH = 24
 
-# Words in one case, numbers, and names in camel case.
+# The shapes of words in one case, numbers, and names in camel case. Many keys have them too.
 _IDENTIFIER = re.compile(
     "[a-z_/-]+[0-9]{0,4}|[A-Z_/-]+[0-9]{0,4}|[0-9_/+-]+|(?:[A-Z]?[a-z]{2,}+[0-9]{0,4}+[_/-]?)++"
 )
+_LETTER_RUN = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# A word takes one token, or one for so many letters if it is longer.
+_LETTERS_PER_TOKEN = 3
 
 # How the vocabularies' own tokenizer splits a text before it merges bytes.
 _UNITS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -67,15 +71,26 @@ def _pattern_spans(text: str) -> Iterator[tuple]:
         yield from ((*match.span(), kind) for match in pattern.finditer(text))
 
 
-def _is_harmless(value: str, text: str, start: int) -> bool:
-    if _KNOWN_FORMAT.fullmatch(value):
-        return not _SECRET_NAME.search(text, max(start - _NAME_REACH, 0), start)
-    return bool(_IDENTIFIER.fullmatch(value))
+def _count_tokens(value: str, encoding: tiktoken.Encoding) -> int:
+    parts = (value[start : start + _PART] for start in range(0, len(value), _PART))
+    return sum(len(encoding.encode_ordinary(part)) for part in parts)
 
 
-def _chars_per_token(value: str, encoding: tiktoken.Encoding) -> float:
-    parts = (value[start : start + _PART] for start in range(0, len(value), _PART))
-    return len(value) / sum(len(encoding.encode_ordinary(part)) for part in parts)
+def _is_identifier(value: str, encoding: tiktoken.Encoding) -> bool:
+    """Whether a string has an identifier's shape, and its letter runs tokenise like words."""
+    if not _IDENTIFIER.fullmatch(value):
+        return False
+    runs = _LETTER_RUN.findall(value)
+    # The vocabulary knows words best as they stand in prose: in lower case, after a space.
+    prose = "".join(f" {run.lower()}" for run in runs)
+    letters = sum(max(len(run), _LETTERS_PER_TOKEN) for run in runs)
+    return _count_tokens(prose, encoding) * _LETTERS_PER_TOKEN <= letters
+
+
+def _is_harmless(value: str, text: str, start: int, encoding: tiktoken.Encoding) -> bool:
+    if _SECRET_NAME.search(text, max(start - _NAME_REACH, 0), start):
+        return False
+    return bool(_KNOWN_FORMAT.fullmatch(value)) or _is_identifier(value, encoding)
 
 
 def scan_secrets(
@@ -87,8 +102,9 @@ def scan_secrets(
 
     - ``assign``: a name such as ``password`` together with a value of 12 or more characters;
     - ``access``: a cloud access key; ``hex``: 16 or more lower-case hexadecimal digits;
-    - ``random``: ``min_length`` or more base64 characters that are no known digest or identifier
-      and have under ``max_chars_per_token`` by the tiktoken rank file at ``ranks_path``.
+    - ``random``: ``min_length`` or more base64 characters that have under ``max_chars_per_token``
+      by the tiktoken rank file at ``ranks_path``. Known digests and identifiers made of words
+      count only after a word such as ``key`` or ``bearer``.
 
     Kinds are found independently and may overlap. A null or empty text has no spans and an empty
     redaction. The scan shuffles nothing.
@@ -99,9 +115,8 @@ def scan_secrets(
     def random_spans(text: str) -> Iterator[tuple]:
         for match in candidate.finditer(text):
             value = match[0].rstrip("=")
-            if _is_harmless(value, text, match.start()):
-                continue
-            if _chars_per_token(value, encoding()) < max_chars_per_token:
+            looks_random = len(value) / _count_tokens(value, encoding()) < max_chars_per_token
+            if looks_random and not _is_harmless(value, text, match.start(), encoding()):
                 yield *match.span(), "random"
 
     def spans_of(text: str) -> list[tuple]:

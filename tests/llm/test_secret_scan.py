@@ -4,8 +4,11 @@ import hashlib
 import random
 import string
 import uuid
+from pathlib import Path
 
-from tablecraft.llm.secret_scan import scan_secrets
+import pytest
+
+from tablecraft.llm.secret_scan import _load_encoding, scan_secrets
 from tablecraft.llm.tokens import vocabulary_path
 from tests.llm import brute_force
 from tests.llm.conftest import ODD_ROWS
@@ -35,6 +38,33 @@ def test_keys_of_unknown_formats_are_found(corpus):
     assert sum(row.redacted == "é use [RANDOM]." for row in rows) >= 495
 
 
+@pytest.mark.parametrize(
+    "alphabet",
+    [
+        string.ascii_lowercase + string.digits,
+        string.ascii_lowercase + "234567",
+        string.ascii_lowercase,
+        string.ascii_uppercase,
+    ],
+)
+def test_keys_in_one_case_are_not_taken_for_identifiers(corpus, alphabet):
+    draw = random.Random(7)
+    keys = ["".join(draw.choices(alphabet, k=draw.randint(20, 64))) for _ in range(500)]
+    rows = scan_secrets(corpus(*(f"é use {key}." for key in keys)), RANKS).collect()
+    found = [key for key, row in zip(keys, rows) if row.redacted == "é use [RANDOM]."]
+    encoding = _load_encoding(Path(RANKS).read_bytes())
+    assert found == [key for key in keys if len(key) / len(encoding.encode(key)) < 1.9]
+    assert len(found) >= 400
+
+
+def test_an_identifier_that_is_called_a_key_is_one(corpus):
+    value = "go7up4we2it9no3my8at1"
+    texts = [f"Bearer {value}", f"Column {value}", "Bearer qzx7kvw42jhq9xzp3wfk81vbn"]
+    texts.append("key: DEFAULT_CONNECTION_TIMEOUT_MS")
+    expected = ["Bearer [RANDOM]", texts[1], "Bearer [RANDOM]", texts[3]]
+    assert [row.redacted for row in scan_secrets(corpus(*texts), RANKS).collect()] == expected
+
+
 def test_digests_identifiers_and_words_are_not_random(corpus):
     digest = hashlib.sha256(b"a file")
     texts = [

@@ -10,56 +10,76 @@ _MAX_STATES = 50_000
 
 def allowed_edits(term: str) -> int:
     """How many insertions, deletions and substitutions still count as spelling the term."""
-    return sum(len(term) >= length for length in EDIT_LENGTHS)
+    return sum(len(term.removesuffix("*")) >= length for length in EDIT_LENGTHS)
 
 
 class _Node:
     """A prefix in the trie, with the most edits that any term below it tolerates."""
 
-    __slots__ = ("budget", "children", "term")
+    __slots__ = ("budget", "children", "stem", "term")
 
     def __init__(self):
-        self.budget, self.children, self.term = 0, {}, None
+        self.budget, self.children, self.stem, self.term = 0, {}, None, None
+
+
+def _nearest(ends: Iterable[tuple[int, str | None]]) -> tuple[int, str] | None:
+    return min((end for end in ends if end[1] and end[0] <= allowed_edits(end[1])), default=None)
 
 
 class _State:
     """The prefixes that a word can still be spelling, each with the edits spent on it."""
 
-    __slots__ = ("active", "match", "moves")
+    __slots__ = ("active", "match", "moves", "stem_match")
 
     def __init__(self, active: tuple):
         self.active, self.moves = active, {}
-        ends = ((edits, node.term) for node, edits in zip(*active) if node.term)
-        self.match = min((end for end in ends if end[0] <= allowed_edits(end[1])), default=None)
+        self.match = _nearest((edits, node.term) for node, edits in zip(*active))
+        self.stem_match = _nearest((edits, node.stem) for node, edits in zip(*active))
 
 
 class FuzzyLexicon:
     """The product of a lexicon's trie and the Levenshtein automaton, made deterministic on demand.
 
-    Once a move has been worked out, it costs one lookup, however many terms there are.
+    Once a move has been worked out, it costs one lookup, however many terms there are. A term
+    that ends in a star is a stem: it matches every word whose beginning spells it.
     """
 
     def __init__(self, terms: Iterable[str]):
         self.root = _Node()
         for term in terms:
             path = [self.root]
-            for letter in term:
+            for letter in term.removesuffix("*"):
                 path.append(path[-1].children.setdefault(letter, _Node()))
             for node in path:
                 node.budget = max(node.budget, allowed_edits(term))
-            path[-1].term = term
+            if term.endswith("*"):
+                path[-1].stem = term
+            else:
+                path[-1].term = term
         self._forget_states()
 
-    def closest(self, word: str) -> tuple[int, str] | None:
+    def closest(self, word: str, exact_stems: bool = False) -> tuple[int, str] | None:
         """The edits to the nearest term that tolerates them, and that term; ties by spelling."""
         if len(self.states) > _MAX_STATES:
             self._forget_states()
-        state = self.start
+        state, found = self.start, []
         for letter in word:
             state = state.moves.get(letter) or self._move(state, letter)
             if not state.active:
-                return None
-        return state.match
+                break
+            if state.stem_match and not (exact_stems and state.stem_match[0]):
+                found.append(state.stem_match)
+        if state.match:
+            found.append(state.match)
+        return min(found) if found else None
+
+    def misspelled_stem(self, word: str) -> str | None:
+        """The word's beginning and a star, if its nearest term is a stem that it misspells."""
+        match = self.closest(word)
+        if not (match and match[0] and match[1].endswith("*")):
+            return None
+        heads = (word[:length] for length in range(1, len(word) + 1))
+        return next(f"{head}*" for head in heads if self.closest(head) == match)
 
     def _forget_states(self) -> None:
         self.states = {}

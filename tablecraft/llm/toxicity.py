@@ -8,6 +8,7 @@ severe as its worst passage, and labelled examples turn that severity into a pro
 import math
 import re
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 
@@ -66,7 +67,8 @@ _TERMS_PER_EXAMPLE = 4
 class ToxicityModel:
     """Lower-case terms with weights from 0 to 1, and the logistic curve over severity.
 
-    ``ordinary`` holds words that lie close to a term but are words in their own right.
+    ``ordinary`` holds words that lie close to a term but are words in their own right, and,
+    with a star, such beginnings that lie close to a stem.
     """
 
     terms: Mapping[str, float]
@@ -81,17 +83,17 @@ class ToxicityModel:
 class _Scanner:
     def __init__(self, terms: dict[str, float], ordinary: frozenset[str]):
         self.terms, self.ordinary = terms, ordinary
-        self.lexicon = FuzzyLexicon(term for term in terms if not term.endswith("*"))
+        self.lexicon = FuzzyLexicon(terms)
         self.matches = Memo(self._match, _REMEMBERED_WORDS)
 
     def _match(self, word: str) -> tuple[int, str] | None:
         word = word.lower()
         if word in self.ordinary:
             return None
-        for length in STEM_LENGTHS:
-            if (stem := f"{word[:length]}*") in self.terms:
-                return 0, stem
-        return self.lexicon.closest(word)
+        match = self.lexicon.closest(word)
+        if match and self.lexicon.misspelled_stem(word) in self.ordinary:
+            return self.lexicon.closest(word, exact_stems=True)
+        return match
 
     def scan(self, text: str) -> tuple[float, list[tuple]]:
         """A text's hits, and its severity: the root of the weight per word in its worst passage."""
@@ -163,7 +165,7 @@ def _telling_words(counts: DataFrame, usual: float) -> DataFrame:
     sides = ((toxic, usual), (seen - toxic, 1 - usual))
     log_ratio = sum(F.zeroifnull(count * F.log(count / seen / share)) for count, share in sides)
     telling = pooled.where((toxic / seen > (1 + usual) / 2) & (log_ratio >= _MIN_LOG_RATIO))
-    # A word that tells by itself stays whole, so that its misspellings are caught as well.
+    # A word that tells by itself stays whole, because a stem would match other words as well.
     is_whole = (F.col("term") == word).alias("is_whole")
     best = F.max(F.struct(is_whole, weight.alias("weight"), "term", "seen")).alias("best")
     found = forms.where(toxic > 0).select("word", "term").join(telling, "term")
@@ -188,12 +190,19 @@ def _learn_terms(examples: DataFrame, counts: DataFrame, max_terms: int) -> dict
     return dict(terms.distinct().orderBy(F.desc("weight"), "term").limit(max_terms).collect())
 
 
-def _learn_ordinary(counts: DataFrame, model: ToxicityModel, limit: int) -> frozenset[str]:
-    """The words that the lexicon takes for forms of a term, but that mostly clean texts use."""
-    clean = counts.where(2 * F.col("toxic") < F.col("seen")).withColumnRenamed("word", "text")
-    scanned = clean.withColumn("found", _findings(counts.sparkSession, model))
-    close = scanned.where("get(found.hits, 0).term != text").orderBy(F.desc("seen"), "text")
-    return frozenset(row.text for row in close.select("text").limit(limit).collect())
+def _learn_ordinary(counts: DataFrame, model: ToxicityModel) -> frozenset[str]:
+    """The words that the lexicon takes for forms of a term, but that mostly clean texts use.
+
+    Words that misspell a stem alike also pool their evidence, which then covers unseen endings.
+    """
+    words = counts.withColumnRenamed("word", "text")
+    scanned = words.withColumn("found", _findings(counts.sparkSession, model))
+    close = scanned.where("get(found.hits, 0).term != text").select("text", "seen", "toxic")
+    lexicon, clean_lead = FuzzyLexicon(model.terms), Counter()
+    for word, seen, toxic in close.collect():
+        for form in filter(None, (word, lexicon.misspelled_stem(word))):
+            clean_lead[form] += seen - 2 * toxic
+    return frozenset(form for form, lead in clean_lead.items() if lead > 0)
 
 
 def _calibrate(examples: DataFrame, model: ToxicityModel) -> ToxicityModel:
@@ -232,9 +241,9 @@ def fit_toxicity(
     """Learn a model from ``labels``, which give a ``doc_id`` and whether it is ``toxic``.
 
     At most ``max_examples`` labelled documents are used. The model holds ``known_terms``, at most
-    ``max_terms`` learned ones, and at most fifty ordinary words per term. Null labels are ignored.
-    Equal texts are one example, toxic if any of them is. No term is learned unless there are
-    examples of both kinds.
+    ``max_terms`` learned ones, and the examples' ordinary words that lie close to a term. Null
+    labels are ignored. Equal texts are one example, toxic if any of them is. No term is learned
+    unless there are examples of both kinds.
     """
     examples = store(_examples(docs, labels, max_examples), "examples")
     counts = (
@@ -244,7 +253,7 @@ def fit_toxicity(
     )
     counts = store(counts, "example_words")
     model = ToxicityModel({**_learn_terms(examples, counts, max_terms), **(known_terms or {})})
-    model = replace(model, ordinary=_learn_ordinary(counts, model, 50 * len(model.terms)))
+    model = replace(model, ordinary=_learn_ordinary(counts, model))
     return _calibrate(examples, model)
 
 

@@ -22,6 +22,35 @@ def test_the_automaton_agrees_with_edit_distances(terms, words):
         assert lexicon.closest(word) == min(within, default=None)
 
 
+@given(st.lists(st.from_regex(r"[abé]{1,9}\*?", fullmatch=True)), st.text("abéc", max_size=12))
+def test_a_stem_is_as_near_as_the_nearest_beginning_of_a_word(terms, ending):
+    def distance(word, term):
+        heads = [word[:size] for size in range(len(word) + 1)] if "*" in term else [word]
+        return min(brute_force.edit_distance(head, term.rstrip("*")) for head in heads)
+
+    lexicon = FuzzyLexicon(terms)
+    for word in [ending, *(term.rstrip("*")[1:] + ending for term in terms)]:
+        distances = [(distance(word, term), term) for term in terms]
+        within = [pair for pair in distances if pair[0] <= allowed_edits(pair[1].rstrip("*"))]
+        assert lexicon.closest(word) == min(within, default=None)
+
+
+def test_misspelled_stems_are_found(corpus):
+    model = ToxicityModel({"dummkopf*": 1.0, "depp*": 1.0})
+    docs = corpus("dumkopf Dummk0pfes dummkopferei dummy deppen depot")
+    (row,) = score_toxicity(docs, model).collect()
+    expected = [("dummkopf*", 1), ("dummkopf*", 1), ("dummkopf*", 0), ("depp*", 0)]
+    assert [(hit.term, hit.edits) for hit in row.hits] == expected
+
+
+def test_every_ordinary_word_near_a_stem_is_spared(corpus, table):
+    ordinary = [f"stump{number}" for number in range(80)]
+    model = fit_toxicity(corpus(" ".join(ordinary)), table(LABELS, (0, 0)), {"stupp*": 1.0})
+    assert model.ordinary == {*ordinary, "stump*"}
+    (row,) = score_toxicity(corpus("stumped st0ppy stuppy"), model).collect()
+    assert [hit[:4] for hit in row.hits] == [(8, 14, "stupp*", 1), (15, 21, "stupp*", 0)]
+
+
 def test_misspellings_are_found_in_their_place(corpus):
     (row,) = score_toxicity(corpus("İ D1mwit, ninkompop loaf oaf"), MODEL).collect()
     assert [hit[:4] for hit in row.hits] == [

@@ -187,7 +187,10 @@ def _learn_terms(examples: DataFrame, counts: DataFrame, max_terms: int) -> dict
         _TERMS_PER_EXAMPLE * F.col("seen") >= F.first("seen").over(best_first)
     )
     terms = uses.withColumn("vouched", vouched).where("vouched").select("term", "weight")
-    return dict(terms.distinct().orderBy(F.desc("weight"), "term").limit(max_terms).collect())
+    learned = terms.distinct().orderBy(F.desc("weight"), "term").limit(max_terms + 1).collect()
+    if len(learned) > max_terms:
+        raise ValueError(f"the labels teach more than {max_terms} terms; raise max_terms")
+    return dict(learned)
 
 
 def _learn_ordinary(counts: DataFrame, model: ToxicityModel) -> frozenset[str]:
@@ -240,10 +243,14 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn a model from ``labels``, which give a ``doc_id`` and whether it is ``toxic``.
 
-    At most ``max_examples`` labelled documents are used. The model holds ``known_terms``, at most
-    ``max_terms`` learned ones, and the examples' ordinary words that lie close to a term. Null
-    labels are ignored. Equal texts are one example, toxic if any of them is. No term is learned
-    unless there are examples of both kinds.
+    At most ``max_examples`` labelled documents are used. The model holds ``known_terms``, the
+    learned ones, and the examples' ordinary words that lie close to a term. Null labels are
+    ignored. Equal texts are one example, toxic if any of them is. No term is learned unless there
+    are examples of both kinds.
+
+    A term is learned if it is among the four most telling of some toxic example, and at least a
+    quarter as frequent as that example's best. An insult seen only beside far commoner ones thus
+    belongs in ``known_terms``. Learning more than ``max_terms`` raises a ``ValueError``.
     """
     examples = store(_examples(docs, labels, max_examples), "examples")
     counts = (

@@ -1,6 +1,7 @@
 # The insults in this file are made up for the tests.
 import random
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -103,6 +104,15 @@ def test_rare_inflections_pool_their_evidence_in_a_stem(corpus, table):
     assert_rows(drop_toxic(corpus("Dummkopferei", "dummy"), model, 0.3).select("doc_id"), [[1]])
 
 
+def test_a_lexicon_is_never_cut_to_fit(corpus, table):
+    texts = [f"{word} {number}" for word in ("oaf", "git") for number in range(5)]
+    docs = corpus(*texts, *(f"calm {number}" for number in range(60)))
+    labels = table(LABELS, *((i, int(i < 10)) for i in range(70)))
+    assert set(fit_toxicity(docs, labels, max_terms=2).terms) == {"oaf", "git"}
+    with pytest.raises(ValueError, match="max_terms"):
+        fit_toxicity(docs, labels, max_terms=1)
+
+
 def test_odd_rows_are_learned_from_scored_and_filtered(odd_corpus, table):
     labels = table(LABELS, (1, 1), (2, 0), (5, 1), (6, 0), (8, 0))
     model = fit_toxicity(odd_corpus, labels, known_terms={"twice": 1.0})

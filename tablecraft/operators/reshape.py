@@ -14,6 +14,10 @@ from tablecraft.functions.columns import column, indicator, quoted
 from tablecraft.operators.ordering import number_rows
 from tablecraft.sources.csv_files import csv_field, write_csv_lines
 from tablecraft.sources.scratch import cut_lineage
+from tablecraft.sources.tables import measure_bytes
+
+# Levels of up to this measured size are sent to every task.
+BROADCAST_LEVEL_BYTES = 8 * 1024 * 1024
 
 
 def stack_columns(
@@ -72,6 +76,16 @@ def _cell_sums(df: DataFrame, row: str, across: str, value: str) -> DataFrame:
     return cells.groupBy("row", "level").agg(F.sum("amount").alias("amount"))
 
 
+def _join_levels(cells: DataFrame, columns: DataFrame, key: str) -> DataFrame:
+    """Join cells to the table of their levels, without ever broadcasting the cells.
+
+    Spark estimates a checkpoint from the compressed files behind it. Left to choose, it takes
+    millions of cells for a small table and gathers them all in one process.
+    """
+    is_small = measure_bytes(columns) <= BROADCAST_LEVEL_BYTES
+    return cells.join(columns.hint("broadcast" if is_small else "merge"), key)
+
+
 @dataclass(frozen=True)
 class SparseMatrix:
     """A matrix of any ``width`` that holds only its occupied cells.
@@ -115,7 +129,8 @@ def sparse_sums(df: DataFrame, row: str, across: str, value: str) -> SparseMatri
     cells = cut_lineage(_cell_sums(df, row, across, value))
     columns = number_rows(cells.select("level").distinct(), [F.col("level")], "position")
     cell = F.struct("position", F.zeroifnull("amount").alias("amount"))
-    rows = cells.join(columns, "level").groupBy("row").agg(F.sort_array(F.collect_list(cell)))
+    placed = _join_levels(cells, columns, "level")
+    rows = placed.groupBy("row").agg(F.sort_array(F.collect_list(cell)))
     return SparseMatrix(columns, cut_lineage(rows.toDF("row", "cells")), columns.count())
 
 
@@ -140,10 +155,10 @@ def crosstab(df: DataFrame, row: str, across: str) -> DataFrame:
     columns = cells.groupBy("level").agg(F.sum("amount").alias("column_total"))
     columns = number_rows(columns, [F.col("level")], "position")
     width, total = columns.agg(F.count("*"), F.sum("column_total")).first()
+    grid = rows.withColumn("position", F.explode(F.sequence(F.lit(1), F.lit(width))))
     return (
-        rows.withColumn("position", F.explode(F.sequence(F.lit(1), F.lit(width))))
-        .join(columns, "position")
-        .join(cells, ["row", "level"], "left")
+        _join_levels(grid, columns, "position")
+        .join(cells.hint("merge"), ["row", "level"], "left")
         .select(
             F.col("row").alias("row_value"),
             F.col("level").alias("column_value"),

@@ -1,9 +1,12 @@
 import csv
+import re
 from pathlib import Path
 
+import pytest
+
 from tablecraft.operators import reshape
 from tablecraft.operators.significance import chi_square_test
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 
 def test_one_hot_has_sorted_levels_and_zeros_for_null(table):
@@ -44,6 +47,36 @@ def test_no_number_of_levels_is_too_many(spark):
     assert_rows(cells.selectExpr(*totals), [(20_002, 10_001, 10_001.0, 10_000)])
 
 
+@pytest.mark.parametrize(("level_bytes", "broadcasts"), [(1024, 1), (0, 0)])
+def test_only_levels_are_broadcast_and_only_if_they_are_small(
+    spark, monkeypatch, level_bytes, broadcasts
+):
+    plans = []
+    cut_lineage, number_rows = reshape.cut_lineage, reshape.number_rows
+
+    def recorded(df):
+        plans.append(plan_of(df))
+        return cut_lineage(df)
+
+    monkeypatch.setattr(reshape, "cut_lineage", recorded)
+    # Numbering has a small broadcast of its own, which is kept out of the plans.
+    monkeypatch.setattr(reshape, "number_rows", lambda *given: cut_lineage(number_rows(*given)))
+    monkeypatch.setattr(reshape, "BROADCAST_LEVEL_BYTES", level_bytes, raising=False)
+    df = spark.range(200).selectExpr("id", "id % 2 AS side", "3 AS n")
+
+    matrix = reshape.sparse_sums(df, "id", "side", "n")
+    matrix_plan = plans[-1]
+    counts = reshape.crosstab(df, "id", "side")
+    for plan in (matrix_plan, plan_of(counts)):
+        sent = re.findall(r"BroadcastExchange.*?Scan ExistingRDD\[(\w+)", plan, re.DOTALL)
+        assert sent == ["level"] * broadcasts
+    listed = matrix.rows.select("row", matrix.listed())
+    assert_rows(listed, [(n, "0,3" if n % 2 else "3,0") for n in range(200)])
+    assert_rows(
+        counts, [(n, str(s), int(n % 2 == s), 1, 100, 200) for n in range(200) for s in (0, 1)]
+    )
+
+
 def test_a_sparse_matrix_is_written_as_csv_with_a_column_per_level(table, folder):
     rows = [("r,1", 'a "b"', 2), ("r,1", "z\nz", -1), ("", "m", None), ("q", "", 4)]
     matrix = reshape.sparse_sums(table("r string, c string, n int", *rows), "r", "c", "n")

@@ -1,7 +1,8 @@
 """The sensor lake: five consent-gated jobs from the landing to the trusted and curated zones.
 
 Jobs talk to each other only through JSON Lines folders. Each replaces its whole output, so a job
-or a run that stopped halfway is simply started again.
+or a run that stopped halfway is simply started again. The five jobs write gzip files unless
+``compress`` is turned off, and read plain and compressed files alike.
 
 Where devices spell a field differently from its column, ``landed_as`` maps the column to the field,
 as in ``{"time_stamp": "timeStamp"}``. Trusted and curated zones always use the column names.
@@ -56,18 +57,28 @@ def zone_path(root: str, zone: str) -> str:
     return subfolder(root, ZONES[zone].folder)
 
 
+def _read_zone(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A stored zone as one side of a join that shuffles.
+
+    Spark takes the size of compressed files for that of their rows, and would broadcast zones that
+    are far too large for it.
+    """
+    return read_json_lines(spark, path, schema, strict=True).hint("merge")
+
+
 def run_customer_trusted(
     spark: SparkSession,
     registrations: str,
     output: str,
     landed_as: FieldNames = None,
     quarantine: str | None = None,
+    compress: bool = True,
 ) -> DataFrame:
     """Keep each email's earliest registration, if it gives research consent."""
     require_apart(spark, output, registrations)
 
     def store(landed: DataFrame) -> DataFrame:
-        return write_json_lines(sensors.trusted_customers(landed), output)
+        return write_json_lines(sensors.trusted_customers(landed), output, compress=compress)
 
     return screen(spark, registrations, CUSTOMER_SCHEMA, store, landed_as, quarantine)
 
@@ -79,25 +90,28 @@ def run_accelerometer_trusted(
     output: str,
     landed_as: FieldNames = None,
     quarantine: str | None = None,
+    compress: bool = True,
 ) -> DataFrame:
     """Keep the landed phone readings of trusted customers."""
     require_apart(spark, output, readings, customers)
-    trusted = read_json_lines(spark, customers, CUSTOMER_SCHEMA, strict=True)
+    trusted = _read_zone(spark, customers, CUSTOMER_SCHEMA)
 
     def store(landed: DataFrame) -> DataFrame:
-        return write_json_lines(sensors.trusted_readings(landed, trusted), output)
+        passed = sensors.trusted_readings(landed, trusted)
+        return write_json_lines(passed, output, compress=compress)
 
     return screen(spark, readings, READING_SCHEMA, store, landed_as, quarantine)
 
 
 def run_customer_curated(
-    spark: SparkSession, customers: str, readings: str, output: str
+    spark: SparkSession, customers: str, readings: str, output: str, compress: bool = True
 ) -> DataFrame:
     """Keep the trusted customers who have a trusted phone reading."""
     require_apart(spark, output, customers, readings)
-    trusted = read_json_lines(spark, customers, CUSTOMER_SCHEMA, strict=True)
-    their_readings = read_json_lines(spark, readings, READING_SCHEMA, strict=True)
-    return write_json_lines(sensors.curated_customers(trusted, their_readings), output)
+    trusted = _read_zone(spark, customers, CUSTOMER_SCHEMA)
+    their_readings = _read_zone(spark, readings, READING_SCHEMA)
+    curated = sensors.curated_customers(trusted, their_readings)
+    return write_json_lines(curated, output, compress=compress)
 
 
 def run_step_trainer_trusted(
@@ -107,29 +121,35 @@ def run_step_trainer_trusted(
     output: str,
     landed_as: FieldNames = None,
     quarantine: str | None = None,
+    compress: bool = True,
 ) -> DataFrame:
     """Keep the landed step-trainer rows of curated customers' devices."""
     require_apart(spark, output, device_rows, customers)
-    curated = read_json_lines(spark, customers, CUSTOMER_SCHEMA, strict=True)
+    curated = _read_zone(spark, customers, CUSTOMER_SCHEMA)
 
     def store(landed: DataFrame) -> DataFrame:
-        return write_json_lines(sensors.trusted_device_rows(landed, curated), output)
+        passed = sensors.trusted_device_rows(landed, curated)
+        return write_json_lines(passed, output, compress=compress)
 
     return screen(spark, device_rows, DEVICE_SCHEMA, store, landed_as, quarantine)
 
 
 def run_training_curated(
-    spark: SparkSession, device_rows: str, readings: str, output: str
+    spark: SparkSession, device_rows: str, readings: str, output: str, compress: bool = True
 ) -> DataFrame:
     """Pair trusted step-trainer rows and trusted phone readings of the same instant."""
     require_apart(spark, output, device_rows, readings)
-    devices = read_json_lines(spark, device_rows, DEVICE_SCHEMA, strict=True)
-    phones = read_json_lines(spark, readings, READING_SCHEMA, strict=True)
-    return write_json_lines(sensors.training_pairs(devices, phones), output)
+    devices = _read_zone(spark, device_rows, DEVICE_SCHEMA)
+    phones = _read_zone(spark, readings, READING_SCHEMA)
+    return write_json_lines(sensors.training_pairs(devices, phones), output, compress=compress)
 
 
 def run_lakehouse(
-    spark: SparkSession, root: str, database: str = "sensor_lake", landed_as: FieldNames = None
+    spark: SparkSession,
+    root: str,
+    database: str = "sensor_lake",
+    landed_as: FieldNames = None,
+    compress: bool = True,
 ) -> DataFrame:
     """Run the five zone jobs below a lake's root and name every zone as a table.
 
@@ -138,11 +158,12 @@ def run_lakehouse(
     at = {name: zone_path(root, name) for name in ZONES}
     trusted, curated = at["customer_trusted"], at["customer_curated"]
     readings, device_rows = at["accelerometer_trusted"], at["step_trainer_trusted"]
-    run_customer_trusted(spark, at["customer_landing"], trusted, landed_as)
-    run_accelerometer_trusted(spark, at["accelerometer_landing"], trusted, readings, landed_as)
-    run_customer_curated(spark, trusted, readings, curated)
-    run_step_trainer_trusted(spark, at["step_trainer_landing"], curated, device_rows, landed_as)
-    run_training_curated(spark, device_rows, readings, at["training_curated"])
+    options = {"landed_as": landed_as, "compress": compress}
+    run_customer_trusted(spark, at["customer_landing"], trusted, **options)
+    run_accelerometer_trusted(spark, at["accelerometer_landing"], trusted, readings, **options)
+    run_customer_curated(spark, trusted, readings, curated, compress)
+    run_step_trainer_trusted(spark, at["step_trainer_landing"], curated, device_rows, **options)
+    run_training_curated(spark, device_rows, readings, at["training_curated"], compress)
 
     create_database(spark, database, root)
     for name, zone in ZONES.items():

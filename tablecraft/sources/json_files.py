@@ -28,6 +28,14 @@ LINES_OPTIONS = {"recursiveFileLookup": "true", "mode": "DROPMALFORMED"}
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# One task reads a whole gzip file, so these are kept short. The fastest level already removes
+# most of what JSON Lines repeat.
+GZIP_OPTIONS = {
+    "compression": "gzip",
+    "zlib.compress.level": "BEST_SPEED",
+    "maxRecordsPerFile": "200000",
+}
+
 # A field name that no text can know.
 _SEAL = f"_{secrets.token_hex(8)}"
 
@@ -79,10 +87,19 @@ def read_json_lines(
 
 
 def write_json_lines(
-    df: DataFrame, path: str, *, append: bool = False, partition_by: Sequence[str] = ()
+    df: DataFrame,
+    path: str,
+    *,
+    append: bool = False,
+    partition_by: Sequence[str] = (),
+    compress: bool = False,
 ) -> DataFrame:
-    """Replace a JSON Lines folder, or add files to it, and return all its stored rows."""
-    df.write.mode("append" if append else "overwrite").partitionBy(*partition_by).json(path)
+    """Replace a JSON Lines folder, or add files to it, and return all its stored rows.
+
+    ``compress`` writes ``.json.gz`` files, which the readers here take like plain ones.
+    """
+    writer = df.write.options(**GZIP_OPTIONS) if compress else df.write
+    writer.mode("append" if append else "overwrite").partitionBy(*partition_by).json(path)
     logger.info("%s %s", "added to" if append else "replaced", path)
     stored = read_json_lines(df.sparkSession, path, df.schema, nested=False, strict=True)
     return stored.select(*map(column, df.columns)) if partition_by else stored

@@ -1,3 +1,7 @@
+import gzip
+import json
+from pathlib import Path
+
 import pytest
 
 from tablecraft.plans import lakehouse
@@ -5,7 +9,7 @@ from tablecraft.plans.lakehouse import zone_path
 from tablecraft.plans.sensors import CONSENT, CUSTOMER_SCHEMA
 from tablecraft.sources.quarantine import quarantine_of
 from tests.records import MISTYPED_REFUSAL, registration
-from tests.support import assert_rows, write_lines
+from tests.support import assert_rows, plan_of, write_lines
 
 ZONE_SIZES = {
     "customer_landing": 4,
@@ -51,6 +55,32 @@ def test_a_run_after_a_stop_gives_the_same_zones(spark, lake, name):
     assert_rows(training, [("active", "s1", 0.5)] * 2)
 
 
+@pytest.mark.parametrize(
+    ("options", "pattern", "unpack"),
+    [({}, "part*.json.gz", gzip.decompress), ({"compress": False}, "part*.json", bytes)],
+)
+def test_zones_are_gzip_files_unless_plain_ones_are_asked_for(
+    spark, lake, name, options, pattern, unpack
+):
+    assert dict(lakehouse.run_lakehouse(spark, lake, name, **options).collect()) == ZONE_SIZES
+    for zone in ZONE_SIZES.keys() - lakehouse.LANDING_ZONES:
+        files = Path(zone_path(lake, zone)).glob(pattern)
+        lines = [line for file in files for line in unpack(file.read_bytes()).splitlines()]
+        assert [type(json.loads(line)) for line in lines] == [dict] * ZONE_SIZES[zone]
+
+
+def test_no_zone_is_broadcast_for_the_small_size_of_its_files(spark, lake, name, monkeypatch):
+    plans, write = [], lakehouse.write_json_lines
+
+    def recorded(df, path, **options):
+        plans.append(plan_of(df))
+        return write(df, path, **options)
+
+    monkeypatch.setattr(lakehouse, "write_json_lines", recorded)
+    lakehouse.run_lakehouse(spark, lake, name)
+    assert ["Broadcast" in plan for plan in plans] == [False] * 5
+
+
 def test_landing_files_may_spell_their_fields_differently(spark, folder, name):
     landed_as = {"user_email": "user", "serial_number": "serialNumber", CONSENT: "optIn"}
     records = {

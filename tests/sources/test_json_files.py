@@ -81,3 +81,9 @@ def test_what_is_malformed_does_not_depend_on_the_fields_asked_for(table, schema
     texts = table("body string", *zip([*MALFORMED, *WELL_FORMED]))
     judged = json_files.parse_json_objects(texts, "body", schema)
     assert_rows(judged.where("malformed").select("body"), list(zip(MALFORMED)))
+
+
+def test_compressed_files_are_short_enough_to_be_shared_among_tasks(spark, folder):
+    stored = json_files.write_json_lines(spark.range(0, 200_001, 1, 1), folder(), compress=True)
+    assert [file.endswith(".json.gz") for file in stored.inputFiles()] == [True, True]
+    assert_rows(stored.selectExpr("count(*)", "count(DISTINCT id)"), [(200_001, 200_001)])

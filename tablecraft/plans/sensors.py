@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tablecraft.functions.custom import apply_rows
-from tablecraft.operators.joins import join_exists, join_on, union_all
+from tablecraft.operators.joins import join_exists, join_missing, join_on, union_all
 from tablecraft.operators.ordering import first_per_key
 from tablecraft.operators.profile import value_counts
 from tablecraft.operators.skew import salted_join
 from tablecraft.sources.scratch import cut_lineage
+from tablecraft.sources.tables import broadcast_if_small, measure_bytes
 
 # All times are epoch milliseconds.
 CUSTOMER_SCHEMA = """
@@ -33,10 +34,13 @@ CONSENT_RULES = {
 
 ConsentRule = str | Column | Callable[[Row], bool]
 
+_SAME_DEVICE = {"serial_number": "serial_number"}
 _OWN_DEVICE_AND_TIME = {"serial_number": "owned", "sensor_reading_time": "time_stamp"}
 
 # A device with up to this many owners multiplies its rows too little to need another route.
 _FEW_OWNERS = 16
+# Nor do up to this many of its rows at one instant multiply a reading too much.
+_FEW_ROWS_AT_ONCE = 16
 
 
 def filter_consent(customers: DataFrame, rule: ConsentRule = "not_null") -> DataFrame:
@@ -107,10 +111,62 @@ def connected_readings(
 ) -> DataFrame:
     """Each email's first registration with the distinct readings that connect to it.
 
-    Consent plays no role. Readings that meet no device row are dropped first. Only the others are
-    made distinct and given their customer's details, so copies never multiply.
+    Consent plays no role. The owners of crowded devices take a costlier route, on which neither
+    shared devices nor copies multiply rows. No result depends on the route.
     """
     customers = first_registrations(registrations)
+    crowded = cut_lineage(_crowded_devices(customers, device_rows))
+    if crowded.isEmpty():
+        return _connect_by_email(customers, readings, device_rows)
+
+    crowded = broadcast_if_small(crowded, measure_bytes(crowded))
+    routes = ((_connect_by_email, join_missing), (_connect_by_device, join_exists))
+    parts = []
+    for connect, pick in routes:
+        owners, rows = (pick(df, crowded, _SAME_DEVICE) for df in (customers, device_rows))
+        parts.append(connect(owners, readings, rows))
+    return union_all(parts)
+
+
+def _crowded_devices(customers: DataFrame, device_rows: DataFrame) -> DataFrame:
+    """The ``serial_number`` of each device with many owners, or with many rows of one instant."""
+
+    def above(most: int, keys: DataFrame) -> DataFrame:
+        sizes = value_counts(keys.dropna(), keys.columns, "size")
+        return sizes.where(F.col("size") > most).select("serial_number")
+
+    shared = above(_FEW_OWNERS, customers.select("serial_number"))
+    busy = above(_FEW_ROWS_AT_ONCE, device_rows.select("serial_number", "sensor_reading_time"))
+    return shared.union(busy).distinct()
+
+
+def _connect_by_email(
+    customers: DataFrame, readings: DataFrame, device_rows: DataFrame
+) -> DataFrame:
+    """Give device rows their owners' emails, so that the many readings are shuffled only once.
+
+    Repeats are removed within that join's partitions, and customers' details are added last.
+    """
+    # Without the hints, Spark would broadcast a million rows because their files are small.
+    customers = customers.hint("merge")
+    steps = device_rows.join(customers.select("email", "serial_number"), "serial_number")
+    steps = steps.selectExpr(
+        "email AS user_email", "sensor_reading_time AS time_stamp", "distance_from_object"
+    )
+    pairs = readings.join(steps.hint("merge"), ["user_email", "time_stamp"]).distinct()
+    measured = readings.drop("user_email").columns
+    detailed = join_on(pairs, customers, {"user_email": "email"})
+    return detailed.select(*customers.columns, *measured, "distance_from_object")
+
+
+def _connect_by_device(
+    customers: DataFrame, readings: DataFrame, device_rows: DataFrame
+) -> DataFrame:
+    """Give readings their customer's device, and spread the pairs of a crowded instant.
+
+    Readings that meet no device row are dropped first. Only the others are made distinct and given
+    their customer's details, so copies never multiply.
+    """
     to_device = {phone: device for device, phone in _OWN_DEVICE_AND_TIME.items()}
     connected = join_exists(_with_serial_number(readings, customers), device_rows, to_device)
     details = customers.drop("serial_number")

@@ -1,11 +1,13 @@
 import random
+import re
 
 import pytest
 
 from tablecraft.plans import sensors
 from tablecraft.plans.sensors import CONSENT, CUSTOMER_SCHEMA, DEVICE_SCHEMA, READING_SCHEMA
+from tablecraft.session import session_settings
 from tests.records import registration
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 
 @pytest.mark.parametrize(
@@ -70,6 +72,47 @@ def test_the_connected_count_matches_building_every_triple(table):
     assert_rows(counts, [(expected, 31)])
 
 
+@pytest.mark.parametrize(("sharers", "copies"), [(2, 2), (20, 2), (2, 20)])
+def test_the_extract_matches_building_every_triple(table, sharers, copies):
+    """Made up for the test: s0 is shared and s1 repeats its rows, either a little or a lot."""
+    owned = [(f"e{n}", "s0") for n in range(sharers)]
+    owned += [("a", "s1"), ("b", "s2"), ("c", None), (None, "s2")]
+    senders = ["e0", "e1", "a", "b", "c", "unknown", None]
+    phone = [(e, t, x, None, 1.0) for e in senders for t in (1, 2, None) for x in (0.5, 0.5, None)]
+    serials = ["s0", "s2", "s3", None, *["s1"] * copies]
+    device = [(t, s, d) for s in serials for t in (1, 3, None) for d in (7, 7, None)]
+    expected = {
+        (email, None, None, None, serial, 1, None, None, None, time, *measured, distance)
+        for email, serial in owned
+        for sender, time, *measured in phone
+        for at, source, distance in device
+        if None not in (email, serial, time) and (sender, at, source) == (email, time, serial)
+    }
+    first = (registration(email, 1, None, serial) for email, serial in owned)
+    extract = sensors.connected_readings(
+        table(CUSTOMER_SCHEMA, *first, registration("b", 2, 2, "s3")),
+        table(READING_SCHEMA, *phone),
+        table(DEVICE_SCHEMA, *device),
+    )
+    assert len(expected) == 16
+    assert_rows(extract, list(expected))
+
+
+def test_the_extract_shuffles_no_reading_with_its_device_or_details(spark, table):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        extract = sensors.connected_readings(
+            table(CUSTOMER_SCHEMA, registration("a", 1, 1, "s")).repartition(2),
+            table(READING_SCHEMA, ("a", 7, 0.5, 0.5, 0.5)).repartition(2),
+            table(DEVICE_SCHEMA, (7, "s", 1)).repartition(2),
+        )
+        plan = plan_of(extract, "formatted")
+    inputs = re.findall(r"\) Exchange\nInput .*?: (.*)\nArguments: hash", plan)
+    shuffled = [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+    reading = {"user_email", "time_stamp", "x", "y", "z"}
+    beside_readings = [columns - reading for columns in shuffled if "x" in columns]
+    assert beside_readings == [set(), {"distance_from_object"}]
+
+
 def test_nothing_landed_counts_zero(table):
     empty = map(table, (CUSTOMER_SCHEMA, READING_SCHEMA, DEVICE_SCHEMA))
     assert_rows(sensors.count_connected(*empty), [(0, 0)])

@@ -90,8 +90,8 @@ def files_below(folder: str) -> dict[str, int]:
     return {str(path): path.stat().st_mtime_ns for path in files}
 
 
-def plan_of(df: DataFrame) -> str:
+def plan_of(df: DataFrame, mode: str = "simple") -> str:
     """The physical plan as text; the final adaptive one if the frame has been collected."""
     with redirect_stdout(StringIO()) as printed:
-        df.explain()
+        df.explain(mode)
     return printed.getvalue().partition("== Initial Plan ==")[0]
